@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
 from duebook.functions.dates import Moment, instant
-from duebook.functions.money import MONEY_SUM, or_zero, to_cents
+from duebook.functions.money import MONEY_SUM, or_zero, sum_money, to_cents
 from duebook.operators.joins import lookup
 from duebook.settings import VOID
 from duebook.sources.ledger import Tables
@@ -46,7 +46,7 @@ def postings(payments: DataFrame) -> DataFrame:
 def payment_totals(payments: DataFrame, as_of: datetime) -> DataFrame:
     """``posted`` and ``c_posted`` by the cut-off, per document, category and status."""
     counted = as_of_cutoff(postings(payments), "period_date", as_of)
-    return counted.groupBy(POSTING_KEY).agg(F.sum("posted").alias("posted"), F.sum("c_posted").alias("c_posted"))
+    return counted.groupBy(POSTING_KEY).agg(*_in_both_currencies("posted"))
 
 
 def match_payments(documents: DataFrame, totals: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def invoice_cheques(check_lines: DataFrame) -> DataFrame:
 def match_check_lines(headers: DataFrame, check_lines: DataFrame, as_of: datetime) -> DataFrame:
     """Each invoice header that has cheques by the cut-off, with their sums."""
     cheques = as_of_cutoff(invoice_cheques(check_lines), "applied_at", as_of)
-    sums = cheques.groupBy("doc_no").agg(F.sum("amount").alias("amount"), F.sum("c_amount").alias("c_amount"))
+    sums = cheques.groupBy("doc_no").agg(*_in_both_currencies("amount"))
     return headers.select("doc_no", "invoice_no").join(sums, "doc_no")
 
 
@@ -109,7 +109,7 @@ def applied_totals(open_docs: DataFrame, matched: DataFrame) -> DataFrame:
     should be unique. The lines are counted and the sums multiplied; they are never paired up.
     """
     lines = open_docs.where(present("invoice_no")).groupBy("invoice_no").agg(F.count("*").alias("open_lines"))
-    sums = matched.groupBy("invoice_no").agg(F.sum("amount").alias("amount"), F.sum("c_amount").alias("c_amount"))
+    sums = matched.groupBy("invoice_no").agg(*_in_both_currencies("amount"))
     return charge_per_open_line(lines.join(sums, "invoice_no", "left"))
 
 
@@ -128,3 +128,7 @@ def open_amount(open_docs: DataFrame, applied: DataFrame, on: str | list[str] =
 def applied_cheques(open_docs: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """:func:`applied_totals` for the open lines, from the ledger's headers and cheques."""
     return applied_totals(open_docs, match_check_lines(tables["invoice_headers"], tables["check_lines"], as_of))
+
+
+def _in_both_currencies(amount: str) -> list[Column]:
+    return [sum_money(name).alias(name) for name in (amount, f"c_{amount}")]

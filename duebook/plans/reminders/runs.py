@@ -59,9 +59,16 @@ def run_reminders(
     return run
 
 
+def reminder_run(
+    spark: SparkSession, source: str, *, mode: str = RunMode.DRY_RUN, **options: Unpack[RunOptions]
+) -> DataFrame:
+    """Do the weekly run in the mode dry-run, test, trial-safe, trial or prod, and return its audit log."""
+    return run_reminders(spark, source, mode, **options).log()
+
+
 def reminder_dry_run(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Rehearse the weekly run: archive every letter, queue nothing, and return the audit log."""
-    return run_reminders(spark, source, RunMode.DRY_RUN, **options).log()
+    return reminder_run(spark, source, mode=RunMode.DRY_RUN, **options)
 
 
 def reminder_test_run(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:

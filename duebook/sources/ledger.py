@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from duebook.sources.schemas import SCHEMAS, padded_columns
 
@@ -26,9 +27,8 @@ def require_columns(rows: DataFrame, needed: Collection[str], table: str) -> Non
         raise MissingColumnsError(f"{table} lacks the columns {missing}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Bring rows to the declared columns and types of ``table``."""
-    schema = SCHEMAS[table]
+def conform(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Bring the rows of ``table`` to the declared columns and types."""
     if rows.schema == schema:
         return rows
     require_columns(rows, schema.names, table)
@@ -44,8 +44,10 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """
     if location.startswith(CATALOG_PREFIX):
         database = location.removeprefix(CATALOG_PREFIX)
-        return conform(spark.table(f"{database}.{table}" if database else table), table)
-    return conform(spark.read.options(**STRICT_READ).parquet(f"{location}/{table}.parquet"), table)
+        rows = spark.table(f"{database}.{table}" if database else table)
+    else:
+        rows = spark.read.options(**STRICT_READ).parquet(f"{location}/{table}.parquet")
+    return conform(rows, table, SCHEMAS[table])
 
 
 def normalize_keys(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
