@@ -1,4 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a hot join key only if both sides come straight out of a shuffle and no later
+step counts on the join's partitioning. An aggregate by the join key, before the join or after it, would
+share its shuffle with the join and so pin the hot key to one task. The joins here also match on a hash
+of the key, which gives them a shuffle of their own. The hash makes their sorts cheap as well, because
+document numbers all start alike and would otherwise have to be compared in full.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +16,22 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_of
 
-_UNLIMITED_PARTITIONS = 2**31 - 1
-
-
-def splittable(rows: DataFrame) -> DataFrame:
-    """The same rows in the same partitions, but without a partitioning that the next step may rely on.
-
-    Adaptive execution splits a hot join key only if both sides come straight out of a shuffle and no
-    later step counts on the join's partitioning. An aggregate by the join key, on either side of the
-    join or after it, would share its shuffle with the join and so pin the hot key to a single task.
-    """
-    return rows.coalesce(_UNLIMITED_PARTITIONS)
+_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` such that a hot key of ``rows`` is spread over many tasks."""
-    return splittable(rows.join(splittable(table), on if isinstance(on, str) else list(on), how))
+    """Join ``rows`` to ``table`` on keys of the same names, spreading out a hot key of ``rows``."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return _hashed(rows, keys).join(_hashed(table, keys), [_HASH, *keys], how).drop(_HASH)
 
 
 def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Like :func:`lookup`, but a null key matches a null key. Not for right or full joins."""
-    theirs = {name: f"_their_{name}" for name in on}
+    theirs = {name: f"_their_{name}" for name in (_HASH, *on)}
     same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items())
-    return splittable(rows.join(splittable(table.withColumnsRenamed(theirs)), same, how)).drop(*theirs.values())
+    joined = _hashed(rows, on).join(_hashed(table, on).withColumnsRenamed(theirs), same, how)
+    return joined.drop(_HASH, *theirs.values())
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_HASH, F.expr(f"hash({', '.join(f'string(`{key}`)' for key in keys)})"))

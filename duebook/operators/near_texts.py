@@ -21,10 +21,8 @@ MOST_EDITS = 2
 def near_pairs(texts: DataFrame) -> DataFrame:
     """For distinct values of ``text``, every pair ``text_a`` < ``text_b`` with its edit ``distance`` of 1 or 2."""
     known = texts.select(F.xxhash64("text").alias("id"), "text")
-    signatures = checkpoint(_signatures(known.join(_forks(known), "id")))
-    shared = signatures.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    filed = checkpoint(signatures.join(shared.where("low != high"), "signature", "left_semi").distinct())
-    ids = lookup(filed, filed.withColumnRenamed("id", "other_id"), "signature", "inner").where("id < other_id")
+    filed = _signatures(checkpoint(known.join(_forks(known), "id")))
+    ids = filed.join(filed.withColumnRenamed("id", "other_id"), "signature").where("id < other_id")
     pairs = (
         ids.select("id", "other_id")
         .distinct()

@@ -129,7 +129,7 @@ def invoice_lookup(tables: Tables, as_of: datetime, invoice_nos: DataFrame, rule
 def overdue_from_view(view: DataFrame) -> DataFrame:
     """The rows of a ready-made balance view that have a positive balance, under standard headings."""
     rows = standardize_column_aliases(view, VIEW_HEADINGS)
-    require_columns(rows, ["customer_name", "balance", "due_date"], "the balance view")
+    require_columns(rows.columns, ["customer_name", "balance", "due_date"], "the balance view")
     return rows.where(F.col("balance") > 0).select([name for name in VIEW_HEADINGS if name in rows.columns])
 
 

@@ -30,7 +30,7 @@ Targets = Collection[tuple[str, int]]
 def conform_report(report: DataFrame) -> DataFrame:
     """Prepare an overdue report from elsewhere for grouping: standard names and a numeric company."""
     rows = standardize_report_columns(report)
-    require_columns(rows, ["customer_name"], "the overdue report")
+    require_columns(rows.columns, ["customer_name"], "the overdue report")
     if "acct_no" in rows.columns:
         rows = rows.withColumn("acct_no", F.trim("acct_no"))
     if "company_no" in rows.columns:

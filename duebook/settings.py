@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import datetime
 from decimal import Decimal
 from enum import StrEnum
@@ -57,6 +57,7 @@ class Rules:
     from_roles: str = "SA01"
 
     def __post_init__(self) -> None:
+        _refuse_text_for_lists(self)
         edges = list(self.age_edges)
         if not edges or edges[0] < 0 or edges != sorted(set(edges)):
             raise ValueError(f"age_edges must be increasing day counts, not {self.age_edges}")
@@ -103,14 +104,11 @@ class MailSettings:
     rows_per_part: int = 10_000
 
     def __post_init__(self) -> None:
+        _refuse_text_for_lists(self)
         if self.rows_per_part < 1:
             raise ValueError("rows_per_part must be at least 1")
 
 
-DEFAULT_RULES = Rules()
-DEFAULT_MAIL = MailSettings()
-
-
 def load_settings(path: str) -> tuple[Rules, MailSettings]:
     """Read the ``[rules]`` and ``[mail]`` sections of a TOML file; unknown names are an error."""
     with open(path, "rb") as file:
@@ -126,5 +124,16 @@ def load_settings(path: str) -> tuple[Rules, MailSettings]:
     return Rules(**rules), MailSettings(**mail)
 
 
+def _refuse_text_for_lists(settings: Rules | MailSettings) -> None:
+    """A single text where a list belongs would be taken letter by letter."""
+    for setting in fields(settings):
+        if isinstance(setting.default, tuple) and isinstance(getattr(settings, setting.name), str):
+            raise TypeError(f"{setting.name} must be a list")
+
+
 def _frozen(value: object) -> object:
     return tuple(_frozen(item) for item in value) if isinstance(value, list) else value
+
+
+DEFAULT_RULES = Rules()
+DEFAULT_MAIL = MailSettings()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duebook.sources.paths import SharedPath
 from duebook.sources.schemas import SCHEMAS, padded_columns
 
 CATALOG_PREFIX = "catalog:"
@@ -20,18 +21,16 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def require_columns(rows: DataFrame, needed: Collection[str], table: str) -> None:
-    """Raise unless ``rows`` has all needed columns. Like Spark itself, this ignores case."""
-    found = {name.lower() for name in rows.columns}
+def require_columns(columns: Iterable[str], needed: Iterable[str], table: str) -> None:
+    """Raise unless all needed columns are there. Like Spark itself, this ignores case."""
+    found = {name.lower() for name in columns}
     if missing := [name for name in needed if name.lower() not in found]:
         raise MissingColumnsError(f"{table} lacks the columns {missing}")
 
 
 def conform(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
     """Bring the rows of ``table`` to the declared columns and types."""
-    if rows.schema == schema:
-        return rows
-    require_columns(rows, schema.names, table)
+    require_columns(rows.columns, schema.names, table)
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
 
@@ -39,15 +38,19 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one whole table under its declared schema.
 
     ``location`` is a folder of ``<table>.parquet`` files or directories, or ``catalog:<database>`` for
-    named tables and views. The stored schema is compared with the declared one instead of being
-    overridden, because a file reader would fill a missing column with nulls without a word.
+    named tables and views. The stored columns are checked first, because a reader with a declared
+    schema would take an empty folder for an empty table and fill a missing column with nulls.
     """
+    schema = SCHEMAS[table]
     if location.startswith(CATALOG_PREFIX):
         database = location.removeprefix(CATALOG_PREFIX)
-        rows = spark.table(f"{database}.{table}" if database else table)
-    else:
-        rows = spark.read.options(**STRICT_READ).parquet(f"{location}/{table}.parquet")
-    return conform(rows, table, SCHEMAS[table])
+        return conform(spark.table(f"{database}.{table}" if database else table), table, schema)
+    path = f"{location}/{table}.parquet"
+    stored = SharedPath(spark, path).parquet_columns()
+    if stored is None:
+        raise FileNotFoundError(f"there are no data files at {path}")
+    require_columns(stored, schema.names, table)
+    return spark.read.schema(schema).options(**STRICT_READ).parquet(path)
 
 
 def normalize_keys(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
@@ -65,18 +68,19 @@ class Ledger(Tables):
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location
-        self._opened: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
+        self._trimmed: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         """The table as stored."""
-        if table not in self._opened:
-            self._opened[table] = scan_table(self._spark, self._location, table)
-        return self._opened[table]
+        if table not in self._raw:
+            self._raw[table] = scan_table(self._spark, self._location, table)
+        return self._raw[table]
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in SCHEMAS:
-            raise KeyError(table)
-        return normalize_keys(self.raw(table))
+        if table not in self._trimmed:
+            self._trimmed[table] = normalize_keys(self.raw(table), padded_columns(SCHEMAS[table]))
+        return self._trimmed[table]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

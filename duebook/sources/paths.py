@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_HIDDEN = re.compile(r"(^|/)[_.]")
+
 
 class SharedPath:
     """A file or folder, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -32,7 +35,20 @@ class SharedPath:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _HIDDEN.search(name))
+
+    def parquet_columns(self) -> list[str] | None:
+        """The column names in the footer of one Parquet file at or below the path; none if there is no file."""
+        if not self.exists():
+            return None
+        root, files = str(self), self._files.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            if not _HIDDEN.search(file.getPath().toString().removeprefix(root)):
+                reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                schema = reader.readFooter(self._files.getConf(), file).getFileMetaData().getSchema()
+                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return None
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

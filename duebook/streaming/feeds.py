@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.sources.ledger import STRICT_READ, scan_table
+from duebook.sources.ledger import STRICT_READ, require_columns
 from duebook.sources.paths import SharedPath
 from duebook.sources.schemas import SCHEMAS
 
@@ -23,8 +23,8 @@ def arriving(spark: SparkSession, source: str, table: str) -> DataFrame:
     path = SharedPath(spark, f"{source}/{table}.parquet")
     if not path.exists():
         raise FileNotFoundError(f"there is no feed at {path}")
-    if path.names():
-        scan_table(spark, source, table)
+    if stored := path.parquet_columns():
+        require_columns(stored, SCHEMAS[table].names, table)
     batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_READ, maxBytesPerTrigger=batch_bytes)
     # A file source takes a plain path for a folder, but a pattern may match a file as well.
