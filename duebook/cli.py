@@ -7,14 +7,22 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from duebook.jobs import Job, all_jobs
+from duebook.jobs import Job, all_jobs, input_name
 from duebook.session import build_session
 from duebook.settings import load_settings
 
 _FROM_SETTINGS = ("rules", "mail")
-_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat, time: time.fromisoformat}
+_PARSERS = {int: int, float: float} | {kind: kind.fromisoformat for kind in (date, datetime, time)}
+_INPUTS = {
+    "source": "the folder of the ledger's Parquet tables, or catalog:<database>",
+    "database": "a JDBC address",
+    "reports": "a folder of CSV reports",
+    "runs": "the folder that the reminder runs wrote to",
+    "view": "the name of a table or view",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,19 +49,20 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="the folder of the ledger's Parquet tables, or catalog:<database>")
+        command.add_argument("source", metavar=input_name(job), help=_INPUTS[input_name(job)])
         command.add_argument("--settings", metavar="FILE", help="a TOML file with [rules] and [mail] sections")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="or else print this many rows")
         for keyword, kind in _keywords(job).items():
             if keyword not in _FROM_SETTINGS:
-                command.add_argument(f"--{keyword.replace('_', '-')}", default=argparse.SUPPRESS, **_reading(kind))
+                command.add_argument(f"--{keyword.replace('_', '-')}", **_reading(kind), **_default(job, keyword, kind))
     return parser
 
 
 def _keywords(job: Job) -> dict[str, Any]:
     """The job's keyword arguments with their types, including those of ``**options``."""
-    hints = {name: kind for name, kind in get_type_hints(job).items() if name not in ("spark", "source", "return")}
+    positional = ("spark", input_name(job), "return")
+    hints = {name: kind for name, kind in get_type_hints(job).items() if name not in positional}
     bundled = get_args(hints.pop("options", None))
     return hints | (get_type_hints(bundled[0]) if bundled else {})
 
@@ -64,3 +73,13 @@ def _reading(kind: Any) -> dict[str, Any]:
     if get_origin(kind) is Sequence:
         return {"nargs": "+"}
     return {"type": next((_PARSERS[option] for option in (kind, *get_args(kind)) if option in _PARSERS), str)}
+
+
+def _default(job: Job, keyword: str, kind: Any) -> dict[str, Any]:
+    """What leaving an option out means: none if that is allowed, and otherwise the job's own default."""
+    declared = inspect.signature(job).parameters.get(keyword)
+    if NoneType in get_args(kind):
+        return {"default": None}
+    if declared and declared.default is declared.empty:
+        return {"required": True}
+    return {"default": argparse.SUPPRESS, "help": f"default: {'now' if keyword == 'as_of' else declared.default}"}

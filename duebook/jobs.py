@@ -1,4 +1,4 @@
-"""Finding the jobs: the public functions of the plans and streams that take a session and a ledger."""
+"""Finding the jobs: the public functions of the plans and streams that take a session and one input."""
 
 from __future__ import annotations
 
@@ -28,7 +28,12 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
+def input_name(job: Job) -> str:
+    """What the job reads: for nearly all, the ledger at ``source``."""
+    return list(inspect.signature(job).parameters)[1]
+
+
 def _is_job(function: Job) -> bool:
     signature = inspect.signature(function)
     positional = [name for name, value in signature.parameters.items() if value.kind is value.POSITIONAL_OR_KEYWORD]
-    return positional == ["spark", "source"] and signature.return_annotation == "DataFrame"
+    return positional[:-1] == ["spark"] and signature.return_annotation == "DataFrame"

@@ -13,8 +13,9 @@ from duebook.functions.dates import Moment, days_between, instant
 from duebook.functions.money import CENTS, sum_cents
 from duebook.operators.balances import applied_cheques, open_amount, open_documents
 from duebook.operators.credits import credit_balances, credit_documents
-from duebook.operators.joins import lookup
+from duebook.operators.joins import fan_out, lookup
 from duebook.operators.overdue import company_scope, customer_po, is_intercompany
+from duebook.operators.skew import has_hot_key
 from duebook.settings import DEFAULT_RULES, STATUS_LABELS, VOID, Rules
 from duebook.sources.ledger import Tables
 
@@ -137,18 +138,21 @@ def reportable_items(tables: Tables, as_of: datetime, rules: Rules) -> DataFrame
     return exclude_unshipped(outside, unshipped_invoices(tables["invoice_headers"], rules.shipping_companies))
 
 
-def attach_all_customer_pos(headers: DataFrame, invoice_orders: DataFrame) -> DataFrame:
+def attach_all_customer_pos(headers: DataFrame, invoice_orders: DataFrame, skewed: bool = False) -> DataFrame:
     """Repeat each header for every purchase order quoted on it; a header without any stays once."""
-    return lookup(headers, invoice_orders.select("doc_no", F.trim("customer_po").alias("customer_po")), "doc_no")
+    orders = invoice_orders.select("doc_no", F.trim("customer_po").alias("customer_po"))
+    return fan_out(headers, orders, ["doc_no"], skewed)
 
 
-def exclude_void_header(rows: DataFrame, headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def exclude_void_header(
+    rows: DataFrame, headers: DataFrame, keep: Sequence[str] = (), skewed: bool = False
+) -> DataFrame:
     """Repeat each row for every header of its printed number that is not void, with the columns ``keep``.
 
     A row without any header stays once, and a row with only void headers drops.
     """
     voids = headers.select("invoice_no", (F.col("doc_status") == VOID).alias("void_header"), *keep)
-    return lookup(rows, voids, "invoice_no").where(~F.col("void_header").eqNullSafe(True)).drop("void_header")
+    return fan_out(rows, voids, ["invoice_no"], skewed).where("void_header IS NOT TRUE").drop("void_header")
 
 
 def customer_listings(customer_search: DataFrame) -> DataFrame:
@@ -156,9 +160,9 @@ def customer_listings(customer_search: DataFrame) -> DataFrame:
     return customer_search.where(F.col("party_type").isin("C", "B")).select("acct_no", "sub_code", "sales_region")
 
 
-def sales_region(rows: DataFrame, customer_search: DataFrame) -> DataFrame:
+def sales_region(rows: DataFrame, customer_search: DataFrame, skewed: bool = False) -> DataFrame:
     """Repeat each row for every listing of its sub-account, with that listing's region."""
-    return lookup(rows, customer_listings(customer_search), ["acct_no", "sub_code"])
+    return fan_out(rows, customer_listings(customer_search), ["acct_no", "sub_code"], skewed)
 
 
 def sales_order_lineage(rows: DataFrame, order_documents: DataFrame) -> DataFrame:
@@ -186,6 +190,15 @@ def order_by_document_date(rows: DataFrame) -> DataFrame:
     return rows.orderBy("customer_name", "doc_date", "invoice_no")
 
 
+def has_crowded_details(tables: Tables) -> bool:
+    """Whether one printed number has very many headers, one invoice orders or one sub-account listings."""
+    return has_hot_key(
+        tables["invoice_headers"].select("invoice_no"),
+        tables["invoice_orders"].select("doc_no"),
+        tables["customer_search"].select("acct_no", "sub_code"),
+    )
+
+
 def aging_report(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES, single_po: bool = False) -> DataFrame:
     """The aging report, in no particular order.
 
@@ -193,11 +206,12 @@ def aging_report(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES,
     ``single_po`` lists only the greatest purchase order of each invoice, as the overdue report does.
     """
     orders = customer_po(tables["invoice_orders"]) if single_po else tables["invoice_orders"]
-    headers = attach_all_customer_pos(tables["invoice_headers"], orders)
+    skewed = has_crowded_details(tables)
+    headers = tables["invoice_headers"].select("doc_no", "invoice_no", "doc_status")
     report = (
         reportable_items(tables, as_of, rules)
-        .transform(exclude_void_header, headers, keep=["customer_po"])
-        .transform(sales_region, tables["customer_search"])
+        .transform(exclude_void_header, attach_all_customer_pos(headers, orders, skewed), ["customer_po"], skewed)
+        .transform(sales_region, tables["customer_search"], skewed)
         .transform(sales_order_lineage, tables["order_documents"])
         .transform(status_label)
         .transform(customer_key)

@@ -15,8 +15,9 @@ from duebook.functions.columns import present
 from duebook.functions.dates import Moment, instant
 from duebook.functions.money import MONEY_SUM, or_zero, to_cents
 from duebook.operators.balances import as_of_cutoff
-from duebook.operators.joins import lookup
-from duebook.operators.running import HotGroups, Position, Total, running
+from duebook.operators.joins import fan_out, lookup
+from duebook.operators.running import Position, Total, running
+from duebook.operators.skew import HotGroups
 from duebook.sources.ledger import Tables
 
 LINE_KEY = ["acct_no", "doc_no", "line_no"]
@@ -58,26 +59,25 @@ def credit_refunds(issued: DataFrame, refunds: DataFrame) -> DataFrame:
     return _as_changes(matched, F.col("refunded_at"), F.col("refunded"), F.col("c_refunded"))
 
 
-def credit_applications(issued: DataFrame, check_headers: DataFrame) -> DataFrame:
+def credit_applications(issued: DataFrame, check_headers: DataFrame, skewed: bool = False) -> DataFrame:
     """A change for each credit line and cheque date, or a change of 0 for a line without cheques.
 
     Where no cheque gives a date, the line's last update does.
     """
-    cheques = credit_cheques(check_headers)
-    sums = cheques.groupBy(*LINE_KEY, "check_date").agg(
-        F.sum("applied").alias("applied"), F.sum("c_applied").alias("c_applied")
+    sums = (
+        credit_cheques(check_headers)
+        .groupBy(*LINE_KEY, "check_date")
+        .agg(F.sum("applied").alias("applied"), F.sum("c_applied").alias("c_applied"))
     )
-    # Unlike one left join, an inner and an anti join can also spread out a credit with very many cheques.
-    used = lookup(issued, sums, LINE_KEY, "inner")
-    unused = lookup(issued, cheques.select(LINE_KEY).distinct(), LINE_KEY, "left_anti")
-    matched = used.unionByName(unused, allowMissingColumns=True)
+    matched = fan_out(issued, sums, LINE_KEY, skewed)
     return _as_changes(matched, F.coalesce("check_date", "updated_at"), or_zero("applied"), or_zero("c_applied"))
 
 
-def credit_events(tables: Tables, as_of: datetime) -> DataFrame:
+def credit_events(tables: Tables, as_of: datetime, skewed: bool = False) -> DataFrame:
     """The refunds and the cheque applications of the credits issued by the cut-off, stacked."""
     issued = issued_credits(tables["credits"], as_of)
-    return credit_refunds(issued, tables["refunds"]).unionByName(credit_applications(issued, tables["check_headers"]))
+    applications = credit_applications(issued, tables["check_headers"], skewed)
+    return credit_refunds(issued, tables["refunds"]).unionByName(applications)
 
 
 def credit_changes(events: DataFrame) -> DataFrame:
@@ -118,7 +118,8 @@ def busy_credits(tables: Tables) -> HotGroups:
 
 def credit_history(tables: Tables, as_of: datetime) -> DataFrame:
     """Every change of every credit issued by the cut-off, in order, with the balance around it."""
-    changes = credit_running_total(credit_changes(credit_events(tables, as_of)), busy_credits(tables))
+    busy = busy_credits(tables)
+    changes = credit_running_total(credit_changes(credit_events(tables, as_of, bool(busy))), busy)
     history = credit_event_side(credit_event_balances(changes), as_of)
     return history.select(*CREDIT_KEY, "seq", *TOTALS, "change_date", "side", *CHANGE_AMOUNTS, *BALANCES)
 

@@ -25,7 +25,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
     while unfinished:
         ahead = state.selectExpr("node AS top", "top AS next_top", "hops AS next_hops", "done AS next_done")
         jumped = lookup(state.where("NOT done"), ahead, "top", "inner")
-        state = write_table(state.where("done").union(jumped.selectExpr("node", "next_top", "hops + next_hops", "next_done")))
+        advanced = jumped.selectExpr("node", "next_top AS top", "hops + next_hops AS hops", "next_done AS done")
+        state = write_table(state.where("done").unionByName(advanced))
         before, unfinished = unfinished, state.where("NOT done").count()
         # A chain that ends finishes at least one node in every pass, so what is left now never will.
         if unfinished == before:

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_of
+from duebook.sources.workspace import checkpoint
+
+# This many narrow rows make some tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
 
 _HASH = "_key_hash"
 
@@ -25,6 +29,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _hashed(rows, keys).join(_hashed(table, keys), [_HASH, *keys], how).drop(_HASH)
 
 
+def fan_out(rows: DataFrame, matches: DataFrame, on: Sequence[str], skewed: bool) -> DataFrame:
+    """A left join in which a row may have many matches. Pass ``skewed`` if one key may have very many.
+
+    Spark can split only the left side of a left join, but either side of an inner one. So with a hot
+    key among the matches, the matched and the unmatched rows are joined apart.
+    """
+    if not skewed:
+        return lookup(rows, matches, on)
+    stored = checkpoint(rows)
+    unmatched = lookup(stored, matches.select(*on).distinct(), on, "left_anti")
+    return lookup(stored, matches, on, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Like :func:`lookup`, but a null key matches a null key. Not for right or full joins."""
     theirs = {name: f"_their_{name}" for name in (_HASH, *on)}
@@ -33,5 +50,11 @@ def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     return joined.drop(_HASH, *theirs.values())
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once and count them, so that a few can be joined to a table without shuffling it."""
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
+
+
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(_HASH, F.expr(f"hash({', '.join(f'string(`{key}`)' for key in keys)})"))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from duebook.functions.money import money_text
 from duebook.functions.text import escape_html, or_empty
 from duebook.operators.joins import lookup
-from duebook.operators.running import HotGroups, Position, running
+from duebook.operators.running import Position, running
+from duebook.operators.skew import HotGroups
 from duebook.operators.statements import STATEMENT_KEY
 
 LOGO_CONTENT_ID = "logo"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.operators.running import HotGroups, Total, running
+from duebook.operators.running import Total, running
+from duebook.operators.skew import HotGroups
 
 
 def lower_median(rows: DataFrame, key: str, value: str, hot: HotGroups | None = None) -> DataFrame:

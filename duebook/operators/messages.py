@@ -29,6 +29,8 @@ HEADERS = ["from_header", "to_list", "cc_list", "recipients", "reply_to", "subje
 
 def check_mode(mode: str, mail: MailSettings) -> RunMode:
     """The run mode of that name. Raises if there is none, or if the settings lack what it needs."""
+    if mode not in list(RunMode):
+        raise ValueError(f"there is no mode {mode!r}; choose from {', '.join(RunMode)}")
     mode = RunMode(mode)
     if mode.listed_only and not mail.trial_targets:
         raise ValueError(f"a {mode} run needs trial_targets")

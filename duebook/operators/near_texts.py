@@ -50,11 +50,9 @@ def _forks(known: DataFrame) -> DataFrame:
     )
     forks = steps.groupBy("stem").agg(F.min("next").alias("low"), F.max("next").alias("high")).where("low != high")
     forward, taken = F.col("forward"), F.col("taken")
-    return (
-        lookup(steps, forks.select("stem"), "stem", "left_semi")
-        .groupBy("id")
-        .agg(F.collect_set(F.when(forward, taken)).alias("starts"), F.collect_set(F.when(~forward, taken)).alias("ends"))
-    )
+    starts, ends = F.collect_set(F.when(forward, taken)), F.collect_set(F.when(~forward, taken))
+    at_forks = lookup(steps, forks.select("stem"), "stem", "left_semi")
+    return at_forks.groupBy("id").agg(starts.alias("starts"), ends.alias("ends"))
 
 
 def _signatures(forked: DataFrame) -> DataFrame:

@@ -15,16 +15,13 @@ from duebook.functions.dates import Moment, day_of, days_between
 from duebook.functions.money import CENTS_SUM, sum_cents, to_cents
 from duebook.functions.text import contains_any
 from duebook.operators.balances import applied_cheques, open_amount, open_documents
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_few, fan_out, lookup
+from duebook.operators.skew import has_hot_key
 from duebook.settings import DEFAULT_RULES, VOID, Rules
 from duebook.sources.headings import VIEW_HEADINGS, standardize_column_aliases
 from duebook.sources.ledger import Tables, require_columns
-from duebook.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
-# Up to this many short keys, some tens of megabytes, are sent to every executor to filter a scan.
-MOST_BROADCAST_KEYS = 500_000
+logger = logging.getLogger(__name__)
 
 
 def past_due(rows: DataFrame, as_of: Moment) -> DataFrame:
@@ -69,7 +66,7 @@ def customer_po(invoice_orders: DataFrame) -> DataFrame:
 def attach_customer_po(rows: DataFrame, headers: DataFrame, po: DataFrame) -> DataFrame:
     """Repeat each row for every header of its printed number, with that header's purchase order."""
     by_number = headers.join(po, "doc_no", "left").select("invoice_no", "customer_po")
-    return lookup(rows, by_number, "invoice_no")
+    return fan_out(rows, by_number, ["invoice_no"], has_hot_key(headers.select("invoice_no")))
 
 
 def chased(
@@ -78,7 +75,7 @@ def chased(
     """The open lines that call for a reminder, with their open amounts and purchase orders.
 
     ``applied`` has to cover all open lines, because those that are not chased still weigh on the
-    cheque sums of their printed number. Only the wide rows are thinned out before they are joined.
+    cheque sums of their printed number.
     """
     candidates = (
         past_due(open_docs, as_of)
@@ -86,7 +83,8 @@ def chased(
         .transform(exclude_intercompany, rules.affiliate_patterns)
         .transform(exclude_voided_documents, tables["ar_documents"])
     )
-    return minimum_open_amount(open_amount(candidates, _with_po(applied, tables), on), rules.minimum_open_amount)
+    owing = minimum_open_amount(open_amount(candidates, applied, on), rules.minimum_open_amount)
+    return attach_customer_po(owing, tables["invoice_headers"], customer_po(tables["invoice_orders"]))
 
 
 def report_columns() -> list[Column | str]:
@@ -109,11 +107,11 @@ def invoice_lookup(tables: Tables, as_of: datetime, invoice_nos: DataFrame, rule
     Excluded companies are left out from the start, so their lines do not weigh on the cheque sums.
     Every table is first narrowed to the listed documents, so a short list shuffles next to nothing.
     """
-    numbers = _key_filter(invoice_nos.select(F.trim("invoice_no").alias("invoice_no")))
+    numbers = broadcast_if_few(invoice_nos.select(F.trim("invoice_no").alias("invoice_no")))
     in_scope = company_scope(tables["ar_documents"], exclude=rules.excluded_companies)
     documents = lookup(in_scope, numbers, "invoice_no", "left_semi")
     headers = lookup(tables["invoice_headers"], numbers, "invoice_no", "left_semi")
-    doc_nos = _key_filter(documents.select("doc_no").union(headers.select("doc_no")))
+    doc_nos = broadcast_if_few(documents.select("doc_no").union(headers.select("doc_no")).distinct())
     listed = {
         "ar_documents": documents,
         "invoice_headers": headers,
@@ -122,8 +120,9 @@ def invoice_lookup(tables: Tables, as_of: datetime, invoice_nos: DataFrame, rule
         "check_lines": lookup(tables["check_lines"], doc_nos.toDF("pay_doc_no"), "pay_doc_no", "left_semi"),
     }
     open_docs = open_documents(listed, as_of)
-    applied = _with_po(applied_cheques(open_docs, listed, as_of), listed)
-    return open_amount(open_docs, applied).select(report_columns()).drop("acct_no")
+    owing = open_amount(open_docs, applied_cheques(open_docs, listed, as_of))
+    quoted = attach_customer_po(owing, headers, customer_po(listed["invoice_orders"]))
+    return quoted.select(report_columns()).drop("acct_no")
 
 
 def overdue_from_view(view: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def order_by_due_date(rows: DataFrame) -> DataFrame:
 def days_overdue(rows: DataFrame, as_of: Moment) -> DataFrame:
     """Add the calendar days since the due date. Rows without that column come back as they are."""
     if "due_date" not in rows.columns:
-        log.warning("The report has no due date, so days overdue are unknown.")
+        logger.warning("The report has no due date, so days overdue are unknown.")
         return rows
     return rows.withColumn("days_overdue", days_between("due_date", as_of))
 
@@ -173,12 +172,3 @@ def first_customers(rows: DataFrame, count: int = 15) -> DataFrame:
     names = first.agg(F.sort_array(F.collect_list("customer_name")).alias("names"))
     places = names.select(F.posexplode("names").alias("place", "customer_name"))
     return places.select((F.col("place") + 1).alias("name_rank"), "customer_name")
-
-
-def _with_po(applied: DataFrame, tables: Tables) -> DataFrame:
-    return attach_customer_po(applied, tables["invoice_headers"], customer_po(tables["invoice_orders"]))
-
-
-def _key_filter(keys: DataFrame) -> DataFrame:
-    stored = checkpoint(keys.distinct())
-    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_KEYS else stored

@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import ColumnOrName, as_column
 from duebook.operators.joins import join_nulls_equal
+from duebook.operators.skew import HotGroups
 from duebook.sources.workspace import checkpoint
 
-HOT_GROUP_SETTING = "spark.duebook.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 25_000
-
-# A group that is not among this many largest holds under a ten-thousandth of the rows and fits a window.
-_MOST_HOT_GROUPS = 10_000
 _SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -123,28 +119,6 @@ class Following(RunningValue):
         return F.when(F.lead(_PLACE).over(rows).isNull(), carry).otherwise(self.over(rows))
 
 
-class HotGroups:
-    """The groups of ``rows`` that are too large for one task. Making one runs a small counting job.
-
-    It only steers the work and never changes a result. It may therefore be measured on any table that
-    is cheap to read and has groups of about the same sizes, by all of the keys or by some of them.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        least = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        self._digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        sizes = rows.groupBy(F.expr(self._digest).alias("digest")).count()
-        largest = sizes.where(F.col("count") > least).orderBy(F.desc("count")).limit(_MOST_HOT_GROUPS)
-        self._digests = [row.digest for row in largest.collect()]
-
-    def __len__(self) -> int:
-        return len(self._digests)
-
-    def hold_row(self) -> Column:
-        """Whether a row belongs to a hot group."""
-        return F.expr(f"{self._digest} IN ({', '.join(f'{digest}L' for digest in self._digests)})")
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -161,8 +135,8 @@ def running(
     if not hot:
         return _in_one_window(rows, keys, order, values)
     stored = checkpoint(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
-    ordinary = _in_one_window(stored.where(~hot.hold_row()).drop(_PLACE), keys, order, values)
-    sliced = _in_slices(stored.where(hot.hold_row()), keys, order, values)
+    ordinary = _in_one_window(stored.where(~hot.hold_row).drop(_PLACE), keys, order, values)
+    sliced = _in_slices(stored.where(hot.hold_row), keys, order, values)
     return ordinary.unionByName(sliced.select(*(F.col(f.name).cast(f.dataType) for f in ordinary.schema)))
 
 

@@ -35,18 +35,19 @@ def daily_receipts(check_lines: DataFrame) -> DataFrame:
 
 def invoice_documents(documents: DataFrame) -> DataFrame:
     """One row per invoice document, void or not. A line that appears under several statuses counts once."""
-    details = {"acct_no": "acct_no", "company_no": "company_no", "inv_day": day_of("inv_date"), "due_day": day_of("due_date")}
+    details = [F.min(name).alias(name) for name in ("acct_no", "company_no", "inv_day", "due_day")]
     lines = (
         documents.where((F.col("doc_category") == "IV") & present("doc_no"))
+        .withColumns({"inv_day": day_of("inv_date"), "due_day": day_of("due_date")})
         .groupBy("doc_no", "line_no")
         .agg(
-            *(F.min(detail).alias(name) for name, detail in details.items()),
+            *details,
             F.max("doc_total").alias("amount"),
             F.bool_or(F.isnull("doc_status") | (F.col("doc_status") == VOID)).alias("voided"),
         )
     )
     return lines.groupBy("doc_no").agg(
-        *(F.min(name).alias(name) for name in details),
+        *details,
         sum_money("amount").alias("amount"),
         F.bool_or("voided").alias("voided"),
     )

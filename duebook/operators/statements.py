@@ -18,7 +18,7 @@ from duebook.settings import DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
 from duebook.sources.headings import coerce_company_no, standardize_report_columns
 from duebook.sources.ledger import require_columns
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 STATEMENT_KEY = ["customer_name", "company_no"]
 CONTACT_LISTS = ["contact_to", "contact_cc", "contact_from"]
@@ -35,7 +35,7 @@ def conform_report(report: DataFrame) -> DataFrame:
         rows = rows.withColumn("acct_no", F.trim("acct_no"))
     if "company_no" in rows.columns:
         return coerce_company_no(rows)
-    log.warning("The report has no company, so statements are grouped by customer alone.")
+    logger.warning("The report has no company, so statements are grouped by customer alone.")
     return rows.withColumn("company_no", F.lit(None).cast("int"))
 
 

@@ -1,7 +1,9 @@
 -- The open items worked out afresh for each of twelve month ends.
 -- uses: trimmed_documents, trimmed_payments, trimmed_headers, invoice_cheques, trimmed_credits
 WITH cutoffs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2024-08-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) - INTERVAL 1 SECOND AS as_of
+    SELECT unnest(generate_series(
+        TIMESTAMP '2024-08-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH
+    )) - INTERVAL 1 SECOND AS as_of
 ), still_open AS (
     FROM trimmed_documents d JOIN cutoffs ON inv_date <= as_of
     WHERE doc_status IS NOT NULL AND (doc_status <> 11 OR updated_at > as_of) AND currency_state IN (0, 1)
@@ -53,7 +55,8 @@ WITH cutoffs AS (
         ORDER BY if(change_date > as_of, seq, NULL) NULLS LAST, change_date DESC NULLS LAST, seq
     )
 ), items AS (
-    SELECT as_of, company_no, 'invoice' AS item_type, post_gl_date, doc_total, round(doc_total - coalesce(p.paid, 0), 2) AS owed
+    SELECT as_of, company_no, 'invoice' AS item_type, post_gl_date, doc_total,
+        round(doc_total - coalesce(p.paid, 0), 2) AS owed
     FROM still_open LEFT JOIN paid p USING (as_of, invoice_no)
     UNION ALL
     SELECT as_of, company_no, 'credit', post_gl_date, doc_total, oa

@@ -6,7 +6,8 @@ WITH rates AS (
     GROUP BY 1, 2
     QUALIFY rate_day = max(rate_day) OVER (PARTITION BY currency)
 ), positions AS (
-    SELECT company_no, currency, count(*) AS open_rows, sum(c_open_balance) AS foreign_balance, sum(open_balance) AS book_value
+    SELECT company_no, currency, count(*) AS open_rows, sum(c_open_balance) AS foreign_balance,
+        sum(open_balance) AS book_value
     FROM open_invoices
     WHERE currency_state = 1
     GROUP BY ALL

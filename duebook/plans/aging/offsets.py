@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import present
 from duebook.functions.money import or_zero, sum_cents
 from duebook.operators.aging import open_items
-from duebook.operators.running import Following, HotGroups, Latest, Total, running
+from duebook.operators.running import Following, Latest, Total, running
+from duebook.operators.skew import HotGroups
 from duebook.settings import DEFAULT_AS_OF
 from duebook.sources.ledger import Ledger
 from duebook.sources.workspace import checkpoint

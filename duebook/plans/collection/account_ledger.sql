@@ -6,6 +6,7 @@ WITH entries AS (
     FROM invoice_settlements JOIN invoice_receipts r USING (doc_no)
     GROUP BY acct_no, applied_day, doc_no
 )
-SELECT acct_no, row_number() OVER so_far AS entry_no, entry_day, entry_type, doc_no, amount, sum(amount) OVER so_far AS balance
+SELECT acct_no, row_number() OVER so_far AS entry_no, entry_day, entry_type, doc_no, amount,
+    sum(amount) OVER so_far AS balance
 FROM entries
 WINDOW so_far AS (PARTITION BY acct_no ORDER BY entry_day, entry_type = 'receipt', doc_no)

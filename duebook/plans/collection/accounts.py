@@ -13,7 +13,8 @@ from duebook.functions.money import or_zero, ratio
 from duebook.operators import settlements
 from duebook.operators.joins import lookup
 from duebook.operators.medians import lower_median
-from duebook.operators.running import HotGroups, Position, Total, running
+from duebook.operators.running import Position, Total, running
+from duebook.operators.skew import HotGroups
 from duebook.settings import DEFAULT_AS_OF
 from duebook.sources.ledger import Ledger
 from duebook.sources.workspace import checkpoint

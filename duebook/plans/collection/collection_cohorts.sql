@@ -7,7 +7,8 @@ WITH horizons AS (
     )
     WHERE through <= DATE '2025-06-30'
 ), received AS (
-    SELECT *, (SELECT sum(r.amount) FROM invoice_receipts r WHERE r.doc_no = h.doc_no AND applied_day <= through) AS so_far
+    SELECT *,
+        (SELECT sum(r.amount) FROM invoice_receipts r WHERE r.doc_no = h.doc_no AND applied_day <= through) AS so_far
     FROM horizons h
 )
 SELECT

@@ -1,6 +1,7 @@
 -- uses: invoice_settlements, invoice_receipts
 WITH movements AS (
-    SELECT company_no, date_trunc('month', inv_day) AS moved_in, amount AS charged, 0 AS received FROM invoice_settlements
+    SELECT company_no, date_trunc('month', inv_day) AS moved_in, amount AS charged, 0 AS received
+        FROM invoice_settlements
     UNION ALL
     SELECT company_no, date_trunc('month', applied_day), 0, r.amount
     FROM invoice_settlements JOIN invoice_receipts r USING (doc_no)

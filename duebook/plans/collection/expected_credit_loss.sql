@@ -6,7 +6,8 @@ WITH RECURSIVE exits AS (
     WHERE from_state <> to_state
     GROUP BY 1, 2
 ), ways (age_state, reached, chance) AS (
-    SELECT state, state, 1::DOUBLE FROM unnest(['0_30', '31_60', '61_90', '91_180', '181_360', 'over_360']) states (state)
+    SELECT state, state, 1::DOUBLE
+        FROM unnest(['0_30', '31_60', '61_90', '91_180', '181_360', 'over_360']) states (state)
     UNION ALL
     SELECT age_state, to_state, ways.chance * exits.chance FROM ways JOIN exits ON from_state = reached
 ), unpaid AS (

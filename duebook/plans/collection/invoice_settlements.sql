@@ -11,7 +11,8 @@ WITH ranked AS (
     GROUP BY doc_no
     HAVING count(*) = count(*) FILTER (doc_status <> 11)
 ), progress AS (
-    SELECT doc_no, applied_day, amount AS received, sum(amount) OVER (PARTITION BY doc_no ORDER BY applied_day) AS so_far
+    SELECT doc_no, applied_day, amount AS received,
+        sum(amount) OVER (PARTITION BY doc_no ORDER BY applied_day) AS so_far
     FROM invoice_receipts
 ), settled AS (
     SELECT i.*, coalesce(sum(received), 0) AS paid, min(applied_day) FILTER (amount - so_far < 1) AS settled_day

@@ -48,9 +48,8 @@ def expected_credit_loss(
     moves = _moves(vintages, months, as_of, rules.age_edges).groupBy("from_state", "to_state").sum("invoices").collect()
     chances = loss_chances({(start, end): count for start, end, count in moves}, bucket_names(rules.age_edges))
     rows = (F.struct(F.lit(state).alias("age_state"), F.lit(p).alias("loss_chance")) for state, p in chances.items())
-    unpaid = (
-        vintages.groupBy(_state_on(as_of, rules.age_edges).alias("age_state"))
-        .agg(F.sum("invoices").alias("invoices"), F.sum("unpaid").alias("exposure"))
+    unpaid = vintages.groupBy(_state_on(as_of, rules.age_edges).alias("age_state")).agg(
+        F.sum("invoices").alias("invoices"), F.sum("unpaid").alias("exposure")
     )
     provisions = spark.range(1).select(F.inline(F.array(*rows))).join(unpaid, "age_state", "left")
     filled = provisions.withColumns({name: or_zero(name) for name in ("invoices", "exposure")})
@@ -82,7 +81,8 @@ def _vintages(ledger: Ledger, as_of: datetime) -> DataFrame:
 
 
 def _state_on(day: Moment, edges: Sequence[int]) -> Column:
-    return F.when(F.col("settled_day") <= day_of(day), SETTLED).otherwise(bucket_of(days_between("inv_day", day), edges))
+    bucket = bucket_of(days_between("inv_day", day), edges)
+    return F.when(F.col("settled_day") <= day_of(day), SETTLED).otherwise(bucket)
 
 
 def _moves(vintages: DataFrame, months: int, as_of: datetime, edges: Sequence[int]) -> DataFrame:

@@ -12,6 +12,7 @@ WITH postings AS (
 )
 SELECT
     doc_no, coalesce(p.total, 0) AS posted, coalesce(c.total, 0) AS applied, posted - applied AS difference,
-    CASE WHEN c.total IS NULL THEN 'no_cheque' WHEN p.total IS NULL THEN 'no_posting' ELSE 'amounts_differ' END AS finding
+    CASE WHEN c.total IS NULL THEN 'no_cheque' WHEN p.total IS NULL THEN 'no_posting' ELSE 'amounts_differ' END
+        AS finding
 FROM postings p FULL JOIN cheques c USING (doc_no)
 WHERE doc_no IS NOT NULL AND abs(difference) >= 0.01

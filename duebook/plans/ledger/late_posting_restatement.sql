@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, date_trunc('month', period_date)::DATE AS month_start, entered_at >= month_start + INTERVAL 1 MONTH AS late
+    SELECT *, date_trunc('month', period_date)::DATE AS month_start,
+        entered_at >= month_start + INTERVAL 1 MONTH AS late
     FROM payments
     WHERE period_date IS NOT NULL AND doc_status <> 11
 )

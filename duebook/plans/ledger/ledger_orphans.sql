@@ -1,4 +1,5 @@
--- uses: trimmed_documents, trimmed_payments, trimmed_headers, trimmed_credits, trimmed_order_documents, customer_listings
+-- uses: trimmed_documents, trimmed_payments, trimmed_headers, trimmed_credits
+-- uses: trimmed_order_documents, customer_listings
 WITH pointers (link_name, missing_key) AS (
     SELECT 'payment', pay_doc_no FROM trimmed_payments
     UNION ALL SELECT 'cheque', trim(pay_doc_no, ' ') FROM check_lines WHERE trim(doc_type, ' ') = 'AR'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import present
 from duebook.functions.money import sum_money
 from duebook.functions.text import empty_as_null
-from duebook.operators.running import Following, HotGroups, Position, Previous, running
+from duebook.operators.joins import broadcast_if_few
+from duebook.operators.running import Following, Position, Previous, running
+from duebook.operators.skew import HotGroups
 from duebook.session import in_parallel
 from duebook.sources.ledger import Ledger, normalize_keys
 from duebook.sources.schemas import SCHEMAS
 from duebook.sources.stored_tables import KeyedTable
-from duebook.sources.workspace import output_folder
+from duebook.sources.workspace import checkpoint, output_folder
 
 LINE_KEY = ["doc_no", "line_no"]
 LOADED = "loaded"
@@ -92,7 +95,9 @@ class CurrentDocuments:
         version = F.struct(*VERSION_ORDER)
         offered = normalize_keys(batch).where(present(*LINE_KEY)).groupBy(LINE_KEY).agg(F.max(version).alias("offered"))
         if self._lines.exists():
-            held = self._lines.read().select(*LINE_KEY, version.alias("held"))
+            offered = checkpoint(offered)
+            touched = self._lines.read(among=broadcast_if_few(offered.select(LINE_KEY)))
+            held = touched.select(*LINE_KEY, version.alias("held"))
             offered = offered.join(held, LINE_KEY, "left").where("held IS NULL OR offered > held")
         self._lines.merge(offered.select(*LINE_KEY, "offered.*"))
 
@@ -107,8 +112,14 @@ class CurrentDocuments:
 
 def current_documents_upsert(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
     """Upsert the documents of one extract into the table of latest versions kept in ``out``."""
+    return upsert_document_batches(spark, [Ledger(spark, source).raw("ar_documents")], out)
+
+
+def upsert_document_batches(spark: SparkSession, batches: Iterable[DataFrame], out: str | None = None) -> DataFrame:
+    """Upsert batches of raw document rows one after the other, and return the table of latest versions."""
     documents = CurrentDocuments(spark, output_folder(spark, out, "current-documents"))
-    documents.upsert(Ledger(spark, source).raw("ar_documents"))
+    for batch in batches:
+        documents.upsert(batch)
     return documents.read()
 
 
@@ -123,7 +134,8 @@ def document_status_history(spark: SparkSession, source: str, *, out: str | None
     starts = running(versions, LINE_KEY, ["valid_from"], looking_back, hot).where(
         "version_no = 1 OR doc_status IS DISTINCT FROM status_before"
     )
-    periods = running(starts, LINE_KEY, ["valid_from"], {"period": Position(), "valid_to": Following("valid_from")}, hot)
+    looking_ahead = {"period": Position(), "valid_to": Following("valid_from")}
+    periods = running(starts, LINE_KEY, ["valid_from"], looking_ahead, hot)
     history = KeyedTable(spark, output_folder(spark, out, "status-history"))
     history.replace(
         periods.select(

@@ -43,15 +43,15 @@ def late_payment_risk(
     A logistic regression weighs the account's record, overall and of late, against the invoice's size.
     An invoice to learn from sees the record as it stood when the invoice was issued, as a new one does.
     """
-    verdict_day = F.greatest(F.date_add("due_day", grace_days), "inv_day")
-    is_judged, is_new = verdict_day < day_of(learn_until), _is_new(learn_until, score_until)
+    outcome_day = F.greatest(F.date_add("due_day", grace_days), "inv_day")
+    is_decided, is_new = outcome_day < day_of(learn_until), _is_new(learn_until, score_until)
     invoices = checkpoint(
         invoice_settlements(Ledger(spark, source))
-        .where(is_judged | is_new)
+        .where(is_decided | is_new)
         .select(
             *("doc_no", "acct_no", is_new.alias("is_new")),
             (F.isnull("days_late") | (F.col("days_late") > grace_days)).alias("is_bad"),
-            (_month_no(verdict_day) + 1).alias("known_from"),
+            (_month_no(outcome_day) + 1).alias("known_from"),
             (_month_no(F.least("inv_day", day_of(learn_until))) + flag(is_new)).alias("month"),
             F.round(F.log("amount")).alias("size"),
             flag(days_between("due_day", "inv_day") > grace_days).alias("born_overdue"),
@@ -106,8 +106,8 @@ def _month_no(day: Column) -> Column:
 
 def _records(invoices: DataFrame, bad_share: float) -> DataFrame:
     """Each account's log-odds of a bad invoice, as known at the start of each month that matters to it."""
-    verdicts = invoices.where("NOT is_new").selectExpr("acct_no", "known_from AS month", "is_bad")
-    months = verdicts.unionByName(invoices.select("acct_no", "month"), allowMissingColumns=True)
+    outcomes = invoices.where("NOT is_new").selectExpr("acct_no", "known_from AS month", "is_bad")
+    months = outcomes.unionByName(invoices.select("acct_no", "month"), allowMissingColumns=True)
     counts = months.groupBy("acct_no", "month").agg(F.count("is_bad").alias("known"), F.count_if("is_bad").alias("bad"))
     ever = Window.partitionBy("acct_no").orderBy("month")
     records = []
@@ -118,10 +118,10 @@ def _records(invoices: DataFrame, bad_share: float) -> DataFrame:
     return counts.select("acct_no", "month", *records)
 
 
-def _fit_risk(judged: DataFrame) -> Column:
+def _fit_risk(decided: DataFrame) -> Column:
     """Fit on the counts of the rounded features, so that the optimiser's many passes read a small table."""
     cells = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        judged.groupBy(*_FEATURES, flag(F.col("is_bad")).alias("label")).count()
+        decided.groupBy(*_FEATURES, flag(F.col("is_bad")).alias("label")).count()
     )
     model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5).fit(checkpoint(cells))
     weights = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)

@@ -16,7 +16,7 @@ from duebook.sources.ledger import Ledger
 from duebook.sources.stored_tables import DailyTable, KeyedTable
 from duebook.sources.workspace import checkpoint, output_folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 SNAPSHOT_KEY = ["company_no", "customer_name", "invoice_no"]
 DEFAULT_LAST_WEEK = DEFAULT_AS_OF.date()
@@ -93,7 +93,7 @@ def overdue_weekly_backfill(
         days = missing[start : start + weeks_per_pass]
         rows = overdue_by_cutoff(ledger, [datetime.combine(day, run_time) for day in days], rules)
         stored.store(rows.withColumn("as_of_day", day_of(AS_OF)).drop(AS_OF), days)
-        log.info("Stored %d weeks from %s to %s.", len(days), days[0], days[-1])
+        logger.info("Stored %d weeks from %s to %s.", len(days), days[0], days[-1])
 
     return (
         stored.read()

@@ -12,9 +12,11 @@ from duebook.functions.money import ratio, sum_cents
 from duebook.operators import balances, overdue
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from duebook.sources.catalog import scan_query
+from duebook.sources.csv_files import csv_writer, read_csv
+from duebook.sources.headings import standardize_report_columns, with_report_headings
 from duebook.sources.ledger import Ledger
-from duebook.sources.paths import read_text
-from duebook.sources.workspace import checkpoint, write_table
+from duebook.sources.paths import SharedPath, read_text
+from duebook.sources.workspace import checkpoint, output_folder
 
 DEFAULT_LOOKUP = ("10000010", "10000020", "10000030", "10000080")
 
@@ -31,8 +33,30 @@ def overdue_invoices(
 
     ``rules`` names the companies that are left out and the patterns that mark a group company.
     """
-    rows = overdue.overdue_invoices(Ledger(spark, source), as_of, rules)
-    return write_table(overdue.order_by_due_date(rows), out, "overdue-invoices")
+    rows = overdue.order_by_due_date(overdue.overdue_invoices(Ledger(spark, source), as_of, rules))
+    folder = output_folder(spark, out, "overdue-invoices")
+    SharedPath(spark, folder).write_once(rows.write.format("parquet"))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def overdue_report_export(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the overdue report as CSV with display headings, for people, and return it as read back.
+
+    Once credit control has struck out what it does not want chased, a reminder run can take the files
+    as its ``report``.
+    """
+    rows = overdue.order_by_due_date(overdue.overdue_invoices(Ledger(spark, source), as_of, rules))
+    folder = output_folder(spark, out, "overdue-report")
+    shown = with_report_headings(rows)
+    SharedPath(spark, folder).write_once(csv_writer(shown))
+    return standardize_report_columns(read_csv(spark, folder, shown.schema))
 
 
 def open_invoices(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,9 @@
 -- The overdue list worked out afresh for each of 26 Mondays.
 -- uses: trimmed_documents, trimmed_payments, trimmed_headers, invoice_cheques, unvoided_documents
 WITH dated AS (
-    SELECT *, unnest(generate_series(TIMESTAMP '2025-01-06 12:00:00', TIMESTAMP '2025-06-30 12:00:00', INTERVAL 7 DAY)) AS as_of
+    SELECT *, unnest(generate_series(
+        TIMESTAMP '2025-01-06 12:00:00', TIMESTAMP '2025-06-30 12:00:00', INTERVAL 7 DAY
+    )) AS as_of
     FROM trimmed_documents
 ), still_open AS (
     FROM dated d

@@ -71,7 +71,8 @@ def reminder_effectiveness(spark: SparkSession, source: str, *, within_days: int
         _live_statements(ledger["reminder_log"])
         .withColumn("day", F.explode(days_after))
         .join(received.agg(F.sum("amount").alias("received")), [*STATEMENT_KEY, "day"], "left")
-        .groupBy(*STATEMENT_KEY, "run_day", F.when(F.col("reached"), "reached").otherwise("not_reached").alias("outcome"))
+        .withColumn("outcome", F.when(F.col("reached"), "reached").otherwise("not_reached"))
+        .groupBy(*STATEMENT_KEY, "run_day", "outcome")
         .agg(F.sum("received").alias("received"))
     )
     return statements.groupBy("run_day", "outcome").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,14 @@ from duebook.operators.joins import lookup
 from duebook.operators.messages import QUEUED
 from duebook.operators.run_history import is_attempt
 from duebook.operators.statements import STATEMENT_KEY
+from duebook.sources.ledger import conform
+from duebook.sources.run_store import RunStore
+from duebook.sources.schemas import INT, TEXT, TIME, table_schema
 from duebook.sources.stored_tables import KeyedTable
+from duebook.sources.workspace import output_folder
 
-RESULT_COLUMNS = [*STATEMENT_KEY, "status", "result_at"]
+RESULT_SCHEMA = table_schema(customer_name=TEXT, company_no=INT, status=TEXT, result_at=TIME)
+RESULT_COLUMNS = RESULT_SCHEMA.names
 
 
 class DeliveryLog:
@@ -52,3 +59,19 @@ class DeliveryLog:
     def unmatched(self) -> DataFrame:
         """The results that were set aside."""
         return self._unmatched.read()
+
+
+def merge_result_batches(run_log: DataFrame, batches: Iterable[DataFrame], out: str | None = None) -> DataFrame:
+    """Merge batches of results into the run's log kept in ``out``, and return where each statement stands."""
+    spark = run_log.sparkSession
+    deliveries = DeliveryLog(spark, output_folder(spark, out, "deliveries"))
+    deliveries.start(run_log)
+    for batch in batches:
+        deliveries.merge(batch)
+    return deliveries.read().select(*RESULT_COLUMNS, "invoice_count", "total_amount")
+
+
+def delivery_results_merge(spark: SparkSession, runs: str, *, label: str, results: Sequence[str] = ()) -> DataFrame:
+    """Merge the mail relay's Parquet ``results`` into the log of the run ``label`` in the folder ``runs``."""
+    batches = (conform(spark.read.parquet(path), path, RESULT_SCHEMA) for path in results)
+    return merge_result_batches(RunStore(spark, runs).read_log(label), batches, f"{runs}/deliveries/{label}")

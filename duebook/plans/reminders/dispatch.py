@@ -24,7 +24,7 @@ from duebook.sources.paths import read_text
 from duebook.sources.run_store import ARCHIVE, LOG, OUTBOX, RunStore
 from duebook.sources.workspace import checkpoint, output_folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -93,16 +93,33 @@ class ReminderRun:
 
         Each of them appears whole or not at all, and one that a stopped attempt finished is kept.
         """
-        composed = messages.compose_messages(statements, self.mode, self.label, self.mail, stationery.subject)
-        composed = checkpoint(letters.statement_file_name(composed, self.run_time))
+        composed = checkpoint(self.compose(statements, stationery))
         if not self.store.folder(self.letter_dataset, self.label).exists():
-            self.store.write_letters(self.letter_dataset, self.label, self._render(composed, invoices, stationery))
+            self.write_letters(composed, invoices, stationery)
         if not self.store.folder(LOG, self.label).exists():
             archive = f"{ARCHIVE}/{self.label}/"
             self.store.write_log(self.label, messages.run_log(composed, self.label, self.run_time, archive))
         totals = self._count(composed)
         self.store.write_totals(self.label, totals)
-        log.info("Run %s: %s", self.label, totals)
+        logger.info("Run %s: %s", self.label, totals)
+
+    def compose(self, statements: DataFrame, stationery: Stationery) -> DataFrame:
+        """The addressed statements with their status, headers and file name in this run."""
+        composed = messages.compose_messages(statements, self.mode, self.label, self.mail, stationery.subject)
+        return letters.statement_file_name(composed, self.run_time)
+
+    def write_letters(self, composed: DataFrame, invoices: DataFrame, stationery: Stationery) -> None:
+        """Render the letter of every composed statement that is not skipped into the outbox or archive."""
+        envelopes = composed.where(messages.is_addressed()).select(
+            *("message_id", *STATEMENT_KEY, *messages.HEADERS, "file_name"),
+            *("invoice_count", "total_amount", "max_days_overdue", "is_mixed"),
+            F.lit(self.mail.logo_path).cast("string").alias("logo_path"),
+            text_array(self.mail.attachments).alias("attachments"),
+        )
+        parts = letters.render_letters(
+            envelopes, invoices, stationery.template, self.run_time.year, self.mail.rows_per_part, stationery.layout
+        )
+        self.store.write_letters(self.letter_dataset, self.label, parts)
 
     def log(self) -> DataFrame:
         """The written audit log."""
@@ -128,17 +145,6 @@ class ReminderRun:
             *("message_id", *messages.HEADERS, "invoice_count", "total_amount"),
         )
 
-    def _render(self, composed: DataFrame, invoices: DataFrame, stationery: Stationery) -> DataFrame:
-        envelopes = composed.where(messages.is_addressed()).select(
-            *("message_id", *STATEMENT_KEY, *messages.HEADERS, "file_name"),
-            *("invoice_count", "total_amount", "max_days_overdue", "is_mixed"),
-            F.lit(self.mail.logo_path).cast("string").alias("logo_path"),
-            text_array(self.mail.attachments).alias("attachments"),
-        )
-        return letters.render_letters(
-            envelopes, invoices, stationery.template, self.run_time.year, self.mail.rows_per_part, stationery.layout
-        )
-
     def _count(self, composed: DataFrame) -> dict[str, object]:
         everyone, listed = (
             [total.alias(name) for name, total in run_history.outcome_counts(among).items()]

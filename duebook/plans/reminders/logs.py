@@ -18,7 +18,7 @@ from duebook.sources.run_store import read_run_logs, write_run_logs
 from duebook.sources.stored_tables import KeyedTable
 from duebook.sources.workspace import output_folder, write_table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def run_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +74,7 @@ def run_log_retention(
     KeyedTable(spark, f"{folder}/expired_runs", ["run_label"]).merge(run_history.run_summary(expiring))
     KeyedTable(spark, f"{folder}/letters_to_remove", letters.columns).merge(letters)
     stored.replace(lookup(before, expired, "run_label", "left_anti").distinct().hint("rebalance", "run_label"))
-    log.info("These copies of the log are no longer needed: %s", stored.superseded())
+    logger.info("These copies of the log are no longer needed: %s", stored.superseded())
 
     return (
         runs.join(stored.read().groupBy("run_label").agg(F.count("*").alias("rows")), "run_label", "left")

@@ -3,7 +3,8 @@ WITH days AS (
 ), slots AS (
     SELECT run_day, unnest(['dry-run', 'test', 'trial-safe', 'trial', 'prod', 'run']) AS run_mode FROM days
 ), numbered AS (
-    SELECT *, unnest(generate_series(1, 1 + (SELECT count(DISTINCT run_label) FROM reminder_log)))::INT AS run_no FROM slots
+    SELECT *, unnest(generate_series(1, 1 + (SELECT count(DISTINCT run_label) FROM reminder_log)))::INT AS run_no
+        FROM slots
 ), labelled AS (
     SELECT *, format('{} ({} {})', run_day::VARCHAR, run_mode, run_no) AS run_label FROM numbered
 )

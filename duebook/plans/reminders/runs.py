@@ -17,11 +17,12 @@ from duebook.operators.letters import whole_letters
 from duebook.operators.run_history import in_runs_of, is_attempt
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.plans.reminders.dispatch import ReminderRun, Stationery
+from duebook.plans.statements.grouping import read_report
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules, RunMode
-from duebook.sources.ledger import Ledger
+from duebook.sources.ledger import Ledger, require_columns
 from duebook.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class RunOptions(TypedDict, total=False):
@@ -30,6 +31,7 @@ class RunOptions(TypedDict, total=False):
     as_of: datetime
     rules: Rules
     mail: MailSettings
+    report: str | None
     out: str | None
 
 
@@ -41,18 +43,20 @@ def run_reminders(
     as_of: datetime = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
     mail: MailSettings = DEFAULT_MAIL,
+    report: str | None = None,
     out: str | None = None,
 ) -> ReminderRun:
     """Write one reminder per customer and company with overdue invoices, an audit log and the totals.
 
-    The cut-off is also the time of the run. An unknown mode, incomplete settings or an unreadable
-    table stop the run before it takes a label or writes anything.
+    The invoices come from the ledger, or from the exported CSV ``report`` if one is given. The cut-off
+    is also the time of the run. An unknown mode, incomplete settings or a missing table stop the run
+    before it takes a label or writes anything.
     """
     mode = messages.check_mode(mode, mail)
     stationery = Stationery.reminder(spark, mail)
     ledger = Ledger(spark, source)
-    invoices = statements.trial_targets(_invoices(ledger, as_of, rules), mail.trial_targets, mode.listed_only)
-    invoices = checkpoint(invoices)
+    invoices = _reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules)
+    invoices = checkpoint(statements.trial_targets(invoices, mail.trial_targets, mode.listed_only))
     addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
     run = ReminderRun.start(spark, mode, as_of, mail, out, ledger["reminder_log"])
     run.write(addressed, invoices, stationery)
@@ -162,7 +166,7 @@ def single_customer_test_send(
     run.write(_to_test_address(invoices, mail), invoices, stationery)
     if not run.totals()["statements"]:
         names = [row.customer_name for row in overdue.first_customers(everyone).collect()]
-        log.warning("Nothing is overdue for %r in company %s. Customers to try: %s", customer, company or "any", names)
+        logger.warning("Nothing is overdue for %r in company %s. Try one of %s.", customer, company or "any", names)
     return run.envelopes().select(
         *STATEMENT_KEY,
         *("from_header", "to_list", "cc_list", "reply_to", "subject"),
@@ -214,7 +218,7 @@ def statement_archive(
     invoices = checkpoint(_invoices(ledger, as_of, rules))
     addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
     run = ReminderRun.start(spark, RunMode.DRY_RUN, as_of, mail, out)
-    run.write(addressed, invoices, stationery)
+    run.write_letters(run.compose(addressed, stationery), invoices, stationery)
     total_text = money_text("total_amount").alias("total_text")
     return whole_letters(run.letter_parts()).select(*STATEMENT_KEY, "file_name", "invoice_count", total_text, "html")
 
@@ -224,6 +228,12 @@ def _invoices(ledger: Ledger, as_of: datetime, rules: Rules) -> DataFrame:
     return overdue.days_overdue(rows, as_of)
 
 
+def _reported_invoices(spark: SparkSession, report: str, as_of: datetime) -> DataFrame:
+    rows = read_report(spark, report, as_of)
+    require_columns(rows.columns, ["acct_no", "due_date"], report)
+    return rows.where("days_overdue > 0")
+
+
 def _to_test_address(invoices: DataFrame, mail: MailSettings) -> DataFrame:
     addressed = statements.address_to(statements.statement_groups(invoices), mail.test_to)
     return statements.complete_envelopes(addressed, mail)

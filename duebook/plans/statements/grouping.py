@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -14,11 +13,12 @@ from duebook.functions.text import address_line
 from duebook.operators import letters, statements
 from duebook.operators.joins import lookup
 from duebook.operators.overdue import days_overdue, overdue_invoices
-from duebook.operators.running import HotGroups
+from duebook.operators.skew import HotGroups
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
-from duebook.sources.csv_files import csv_reader
+from duebook.sources.csv_files import read_csv
 from duebook.sources.ledger import Ledger
+from duebook.sources.paths import SharedPath
 from duebook.sources.workspace import checkpoint
 
 
@@ -83,23 +83,24 @@ def statement_holds(
     return marked.drop("addressed")
 
 
-def read_report(spark: SparkSession, path: str, as_of: datetime, line_end: str = "\n") -> DataFrame:
+def read_report(spark: SparkSession, path: str, as_of: datetime) -> DataFrame:
     """Read an overdue report that was exported as CSV, going by its headings alone.
 
     An overdue invoice always has a customer, so an empty field there is an empty name.
     """
-    report = csv_reader(spark, line_end).option("enforceSchema", False).load(path)
+    report = read_csv(spark, path)
     return days_overdue(statements.conform_report(report).fillna("", ["customer_name"]), as_of)
 
 
-def report_files_to_statements(
-    spark: SparkSession, reports: Mapping[str, str], *, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Statement totals from exported overdue reports, given as a path for each named layout."""
+def report_files_to_statements(spark: SparkSession, reports: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Statement totals from the exported overdue reports in a folder; each file or subfolder is a layout."""
+    layouts = SharedPath(spark, reports).names()
+    if not layouts:
+        raise FileNotFoundError(f"there are no reports at {reports}")
     totals = (
-        statements.statement_groups(read_report(spark, path, as_of)).select(
+        statements.statement_groups(read_report(spark, f"{reports}/{layout}", as_of)).select(
             F.lit(layout).alias("layout"), *STATEMENT_KEY, "invoice_count", "total_amount", "max_days_overdue"
         )
-        for layout, path in reports.items()
+        for layout in layouts
     )
     return reduce(DataFrame.unionByName, totals)

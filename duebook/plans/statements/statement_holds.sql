@@ -1,6 +1,7 @@
 -- uses: overdue_invoices, statement_groups
 WITH held AS (
-    SELECT customer_name, company_no, count(DISTINCT acct_no) AS account_count, count(DISTINCT currency) AS currency_count
+    SELECT customer_name, company_no, count(DISTINCT acct_no) AS account_count,
+        count(DISTINCT currency) AS currency_count
     FROM overdue_invoices
     GROUP BY ALL
     HAVING account_count > 1 OR currency_count > 1

@@ -3,7 +3,8 @@ WITH dated AS (
     SELECT
         *,
         acct_no || doc_no || line_no || invoice_no IS NOT NULL AS keyed,
-        max(change_date) FILTER (side = 'past') OVER (PARTITION BY acct_no, doc_no, line_no, invoice_no, doc_date) AS last_past
+        max(change_date) FILTER (side = 'past')
+            OVER (PARTITION BY acct_no, doc_no, line_no, invoice_no, doc_date) AS last_past
     FROM credit_history
 )
 SELECT * EXCLUDE (keyed, last_past)

@@ -22,13 +22,12 @@ def credit_refunds(spark: SparkSession, source: str, **options: Unpack[Options])
 def credit_applications(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """The cheques that match each credit line, or a change of 0 where none does."""
     at = Stages(spark, source, **options)
-    return credits.credit_applications(at.issued, at.ledger["check_headers"])
+    return credits.credit_applications(at.issued, at.ledger["check_headers"], bool(at.busy))
 
 
 def credit_events(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """Refunds and cheque applications together."""
-    at = Stages(spark, source, **options)
-    return credits.credit_events(at.ledger, at.as_of)
+    return Stages(spark, source, **options).events
 
 
 def credit_changes(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
@@ -56,25 +55,25 @@ def credit_event_balances(spark: SparkSession, source: str, **options: Unpack[Op
 def first_change_after(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """The changes after the cut-off, ranked from the earliest."""
     at = Stages(spark, source, **options)
-    return credits.first_change_after(at.history, credits.busy_credits(at.ledger)).select(*CHANGE, "rank")
+    return credits.first_change_after(at.history, at.busy).select(*CHANGE, "rank")
 
 
 def last_change_through(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """The changes up to the cut-off, ranked from the latest."""
     at = Stages(spark, source, **options)
-    return credits.last_change_through(at.history, credits.busy_credits(at.ledger)).select(*CHANGE, "rank")
+    return credits.last_change_through(at.history, at.busy).select(*CHANGE, "rank")
 
 
 def ranked_credit_events(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """The dated changes, ranked on their own side of the cut-off."""
     at = Stages(spark, source, **options)
-    return credits.ranked_credit_events(at.history, credits.busy_credits(at.ledger)).select(*CHANGE, "side", "rank")
+    return credits.ranked_credit_events(at.history, at.busy).select(*CHANGE, "side", "rank")
 
 
 def attach_event_ranks(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """All changes with their rank on either side; those without one cannot give a dated balance."""
     at = Stages(spark, source, **options)
-    ranked = credits.attach_event_ranks(at.history, credits.busy_credits(at.ledger))
+    ranked = credits.attach_event_ranks(at.history, at.busy)
     return ranked.select(*CHANGE, "future_rank", "past_rank")
 
 
@@ -134,14 +133,15 @@ def exclude_unshipped(spark: SparkSession, source: str, **options: Unpack[Option
 def exclude_void_header(spark: SparkSession, source: str) -> DataFrame:
     """Every line once per header that is not void, or once if it has no header."""
     ledger = Ledger(spark, source)
-    return aging.exclude_void_header(ledger["ar_documents"], ledger["invoice_headers"]).select(LINE)
+    lines, skewed = ledger["ar_documents"].select(LINE), aging.has_crowded_details(ledger)
+    return aging.exclude_void_header(lines, ledger["invoice_headers"], skewed=skewed).select(LINE)
 
 
 def attach_all_customer_pos(spark: SparkSession, source: str) -> DataFrame:
     """Every header once per purchase order, which is what repeats rows in the aging report."""
     ledger = Ledger(spark, source)
     headers = ledger["invoice_headers"].select("doc_no", "invoice_no")
-    return aging.attach_all_customer_pos(headers, ledger["invoice_orders"])
+    return aging.attach_all_customer_pos(headers, ledger["invoice_orders"], aging.has_crowded_details(ledger))
 
 
 def sales_order_lineage(spark: SparkSession, source: str) -> DataFrame:
@@ -153,7 +153,8 @@ def sales_order_lineage(spark: SparkSession, source: str) -> DataFrame:
 def sales_region(spark: SparkSession, source: str) -> DataFrame:
     """Every line once per region that its sub-account is listed in."""
     ledger = Ledger(spark, source)
-    return aging.sales_region(ledger["ar_documents"], ledger["customer_search"]).select(*LINE, "sales_region")
+    located = aging.sales_region(ledger["ar_documents"], ledger["customer_search"], aging.has_crowded_details(ledger))
+    return located.select(*LINE, "sales_region")
 
 
 def status_label(spark: SparkSession, source: str) -> DataFrame:

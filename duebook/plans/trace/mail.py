@@ -166,7 +166,7 @@ def run_log(spark: SparkSession, source: str, *, mode: str = RunMode.PROD, **opt
 def write_run_log(
     spark: SparkSession, source: str, *, mode: str = RunMode.PROD, out: str | None = None, **options: Unpack[Options]
 ) -> DataFrame:
-    """That audit log as it comes back from CSV files in the new folder ``out``."""
+    """The audit log that a run would write, as it comes back from CSV files in the new folder ``out``."""
     folder = output_folder(spark, out, "preview-log")
     write_run_logs(run_log(spark, source, mode=mode, **options), folder)
     return read_run_logs(spark, folder)

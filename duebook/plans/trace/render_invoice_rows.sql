@@ -1,7 +1,8 @@
 -- uses: format_invoice_cells
 WITH escaped AS (
     SELECT *, [
-        cell.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;').replace('"', '&quot;').replace('''', '&#x27;')
+        cell.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;')
+            .replace('"', '&quot;').replace('''', '&#x27;')
         FOR cell IN [po_text, invoice_text, currency_text]
     ] AS free_text
     FROM format_invoice_cells

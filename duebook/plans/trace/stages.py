@@ -10,6 +10,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import aging, balances, credits, overdue, statements
+from duebook.operators.skew import HotGroups
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
 from duebook.sources.ledger import Ledger
 
@@ -74,15 +75,25 @@ class Stages:
         """The credit lines issued by the cut-off."""
         return credits.issued_credits(self.ledger["credits"], self.as_of)
 
+    @cached_property
+    def busy(self) -> HotGroups:
+        """The credit lines with very many changes."""
+        return credits.busy_credits(self.ledger)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The refunds and cheque applications of the issued credits."""
+        return credits.credit_events(self.ledger, self.as_of, bool(self.busy))
+
     @cached_property
     def changes(self) -> DataFrame:
-        """The changes of those credits."""
-        return credits.credit_changes(credits.credit_events(self.ledger, self.as_of))
+        """The events, added up by time."""
+        return credits.credit_changes(self.events)
 
     @cached_property
     def numbered_changes(self) -> DataFrame:
         """The changes in order, with running totals."""
-        return credits.credit_running_total(self.changes, credits.busy_credits(self.ledger))
+        return credits.credit_running_total(self.changes, self.busy)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -12,14 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever every partition turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -27,13 +22,34 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNLESS_STATED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``conf`` wins over the defaults; the master may come from spark-submit."""
-    settings = SparkConf().setAppName("duebook").setAll([*SESSION_DEFAULTS.items(), *(conf or {}).items()])
+    """Start or reuse a session. Query settings from ``conf``, spark-submit or the cluster stay as they are."""
+    settings = SparkConf().setAppName("duebook").setAll([*_AT_START.items(), *(conf or {}).items()])
     if master:
         settings.setMaster(master)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    spark = SparkSession.builder.config(conf=settings).getOrCreate()
+    _set_unless_stated(spark, _UNLESS_STATED)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session does not state itself."""
+    applied = _set_unless_stated(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -41,3 +57,10 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(max_workers=4) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def _set_unless_stated(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unstated = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unstated:
+        spark.conf.set(name, settings[name])
+    return unstated

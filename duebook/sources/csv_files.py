@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from duebook.sources.ledger import STRICT_READ
+from duebook.sources.paths import SharedPath
 
 # A file with line breaks inside its fields cannot be split among tasks, so each file is kept small.
 ROWS_PER_FILE = 500_000
 
+_LONGEST_HEADER = 2**16
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -24,11 +27,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
 
 
-def csv_reader(spark: SparkSession, line_end: str = "\n") -> DataFrameReader:
-    """A reader for standard CSV that fails on a broken row.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read standard CSV, as text unless a schema is given. A broken row or a wrong heading is an error.
 
-    The line ending is stated rather than guessed; guessing rewrites line breaks inside fields.
+    The line ending is taken from a header row, because Spark's own guess rewrites line breaks in fields.
     """
-    return spark.read.format("csv").options(
-        **_DIALECT, **STRICT_READ, lineSep=line_end, multiLine=True, mode="FAILFAST"
-    )
+    sample = SharedPath(spark, path).data_file()
+    header = sample.read_start(_LONGEST_HEADER).partition(b"\n")[0] if sample else b""
+    line_end = "\r\n" if header.endswith(b"\r") else "\n"
+    reader = spark.read.options(**_DIALECT, **STRICT_READ)
+    return reader.csv(path, schema, lineSep=line_end, multiLine=True, mode="FAILFAST", enforceSchema=False)

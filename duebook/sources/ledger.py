@@ -46,10 +46,10 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
         database = location.removeprefix(CATALOG_PREFIX)
         return conform(spark.table(f"{database}.{table}" if database else table), table, schema)
     path = f"{location}/{table}.parquet"
-    stored = SharedPath(spark, path).parquet_columns()
-    if stored is None:
+    sample = SharedPath(spark, path).data_file()
+    if sample is None:
         raise FileNotFoundError(f"there are no data files at {path}")
-    require_columns(stored, schema.names, table)
+    require_columns(sample.parquet_columns(), schema.names, table)
     return spark.read.schema(schema).options(**STRICT_READ).parquet(path)
 
 

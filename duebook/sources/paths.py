@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from importlib import resources
 from uuid import uuid4
 
@@ -37,26 +38,32 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not _HIDDEN.search(name))
 
-    def parquet_columns(self) -> list[str] | None:
-        """The column names in the footer of one Parquet file at or below the path; none if there is no file."""
+    def data_file(self) -> SharedPath | None:
+        """One of the files at or below the path that Spark would read, if there is any."""
         if not self.exists():
             return None
         root, files = str(self), self._files.listFiles(self._path, True)
         while files.hasNext():
-            file = files.next()
-            if not _HIDDEN.search(file.getPath().toString().removeprefix(root)):
-                reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                schema = reader.readFooter(self._files.getConf(), file).getFileMetaData().getSchema()
-                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+            file = files.next().getPath().toString()
+            if not _HIDDEN.search(file.removeprefix(root)):
+                return SharedPath(self._spark, file)
         return None
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in a Parquet file's footer, read without starting a Spark job."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._files.getConf(), self._path).getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+    def read_start(self, length: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(length))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
 
     def create(self, text: str) -> bool:
         """Create a small UTF-8 file. Returns false, and changes nothing, if the path is taken."""
@@ -66,10 +73,8 @@ class SharedPath:
             if self.exists():
                 return False
             raise
-        try:
+        with closing(stream):
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         return True
 
     def draft(self) -> SharedPath:

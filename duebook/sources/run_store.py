@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from duebook.sources.csv_files import csv_reader, csv_writer
+from duebook.sources.csv_files import csv_writer, read_csv
 from duebook.sources.paths import SharedPath
 from duebook.sources.schemas import SCHEMAS
 
@@ -50,9 +50,9 @@ def write_run_logs(log: DataFrame, folder: str) -> None:
     SharedPath(log.sparkSession, folder).write_once(csv_writer(rows).partitionBy("run_label"))
 
 
-def read_run_logs(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read all CSV logs of a folder, checking their headings. Missing text comes back empty."""
-    return _read_csv_log(spark, folder, SCHEMAS["reminder_log"], line_end)
+    return _read_csv_log(spark, folder, SCHEMAS["reminder_log"])
 
 
 class RunStore:
@@ -70,7 +70,8 @@ class RunStore:
         owner = owner or uuid4().hex
         for label in labels:
             claim = self._root / "claims" / label
-            if claim.create(owner) or claim.read_text() == owner:
+            unused = not any(self.folder(dataset, label).exists() for dataset in (LOG, OUTBOX, ARCHIVE))
+            if (unused and claim.create(owner)) or (claim.exists() and claim.read_text() == owner):
                 return label
         raise FileExistsError(f"no free run label below {self._root}")
 
@@ -92,7 +93,7 @@ class RunStore:
 
     def read_log(self, label: str) -> DataFrame:
         """Read the run's audit log."""
-        log = _read_csv_log(self._spark, str(self.folder(LOG, label)), _RUN_LOG, "\n")
+        log = _read_csv_log(self._spark, str(self.folder(LOG, label)), _RUN_LOG)
         return log.select(F.lit(label).alias("run_label"), "*")
 
     def write_totals(self, label: str, totals: Mapping[str, object]) -> None:
@@ -104,7 +105,6 @@ class RunStore:
         return json.loads((self._root / "totals" / f"{label}.json").read_text())
 
 
-def _read_csv_log(spark: SparkSession, folder: str, columns: StructType, line_end: str) -> DataFrame:
+def _read_csv_log(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     stored = StructType([StructField(LOG_HEADINGS.get(field.name, field.name), field.dataType) for field in columns])
-    log = csv_reader(spark, line_end).schema(stored).option("enforceSchema", False).load(folder)
-    return log.select(stored.names).toDF(*columns.names).fillna("")
+    return read_csv(spark, folder, stored).select(stored.names).toDF(*columns.names).fillna("")

@@ -23,12 +23,13 @@ MONEY = DecimalType(19, 4)
 _PADDED_ENDINGS = ("_no", "_category", "_type", "sub_code", "ledger", "currency", "salesperson")
 
 
-def _table(**columns: DataType) -> StructType:
+def table_schema(**columns: DataType) -> StructType:
+    """A schema of nullable columns."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
 SCHEMAS = {
-    "ar_documents": _table(
+    "ar_documents": table_schema(
         doc_no=TEXT,
         line_no=TEXT,
         invoice_no=TEXT,
@@ -51,7 +52,7 @@ SCHEMAS = {
         currency_state=INT,
         currency=TEXT,
     ),
-    "payments": _table(
+    "payments": table_schema(
         pay_doc_no=TEXT,
         pay_category=TEXT,
         doc_status=INT,
@@ -62,10 +63,10 @@ SCHEMAS = {
         period_date=TIME,
         entered_at=TIME,
     ),
-    "check_lines": _table(
+    "check_lines": table_schema(
         pay_doc_no=TEXT, pay_category=TEXT, doc_type=TEXT, amount=MONEY, c_amount=MONEY, applied_at=TIME
     ),
-    "invoice_headers": _table(
+    "invoice_headers": table_schema(
         doc_no=TEXT,
         invoice_no=TEXT,
         company_no=INT,
@@ -74,8 +75,8 @@ SCHEMAS = {
         master_airbill=TEXT,
         unit_prices=ArrayType(MONEY),
     ),
-    "invoice_orders": _table(doc_no=TEXT, customer_po=TEXT),
-    "credits": _table(
+    "invoice_orders": table_schema(doc_no=TEXT, customer_po=TEXT),
+    "credits": table_schema(
         doc_no=TEXT,
         line_no=TEXT,
         invoice_no=TEXT,
@@ -87,10 +88,10 @@ SCHEMAS = {
         c_void_total=MONEY,
         updated_at=TIME,
     ),
-    "check_headers": _table(
+    "check_headers": table_schema(
         acct_no=TEXT, credit_doc_no=TEXT, credit_line_no=TEXT, check_date=TIME, applied=MONEY, c_applied=MONEY
     ),
-    "refunds": _table(
+    "refunds": table_schema(
         doc_no=TEXT,
         line_no=TEXT,
         invoice_no=TEXT,
@@ -100,12 +101,14 @@ SCHEMAS = {
         doc_total=MONEY,
         c_doc_total=MONEY,
     ),
-    "order_documents": _table(
+    "order_documents": table_schema(
         doc_no=TEXT, doc_category=TEXT, parent_category=TEXT, parent_doc_no=TEXT, sales_order_no=TEXT
     ),
-    "customer_search": _table(acct_no=TEXT, sub_code=TEXT, sales_region=TEXT, party_type=TEXT),
-    "contacts": _table(contact_id=LongType(), acct_no=TEXT, email=TEXT, role_code=TEXT, division=TEXT, department=TEXT),
-    "reminder_log": _table(
+    "customer_search": table_schema(acct_no=TEXT, sub_code=TEXT, sales_region=TEXT, party_type=TEXT),
+    "contacts": table_schema(
+        contact_id=LongType(), acct_no=TEXT, email=TEXT, role_code=TEXT, division=TEXT, department=TEXT
+    ),
+    "reminder_log": table_schema(
         run_label=TEXT,
         logged_at=TIME,
         customer_name=TEXT,

@@ -116,7 +116,7 @@ class DailyTable:
         """Make ``rows`` the content of ``days``: of all of them, or of none if the job stops."""
         load = self._root / f"{_next_number(self._root):08d}-days"
         draft = load.draft()
-        rows.write.partitionBy(self._day_column).parquet(str(draft))
+        rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(str(draft))
         (draft / "_days").create(" ".join(day.isoformat() for day in days))
         (draft / "_schema").create(rows.schema.toDDL())
         draft.move_to(load)

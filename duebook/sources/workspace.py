@@ -35,13 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, out: str | None = None, purpose: str = "scratch") -> DataFrame:
-    """Write the rows to a new Parquet folder and return them as read from there.
+def write_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new scratch table and return them as read from there.
 
     Unlike a checkpoint, the result has true size statistics. Loops need that: the estimate for a join
     is the product of its sides and would grow beyond all bounds from pass to pass.
     """
     spark = rows.sparkSession
-    folder = output_folder(spark, out, purpose)
-    rows.write.mode("errorifexists").parquet(folder)
+    folder = output_folder(spark, None, "scratch")
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import present
 from duebook.functions.money import MONEY_SUM, or_zero, sum_money
 from duebook.operators.credits import LINE_KEY, credit_cheques, paid_refunds
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_few, lookup
 from duebook.operators.messages import FAILED, SUCCESS
 from duebook.operators.run_history import in_modes, is_attempt
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.settings import RunMode
 from duebook.sources.ledger import Ledger, normalize_keys
 from duebook.sources.stored_tables import KeyedTable
-from duebook.sources.workspace import checkpoint, output_folder, write_table
+from duebook.sources.workspace import checkpoint, output_folder
 from duebook.streaming.feeds import arriving, catch_up, no_rows_yet, on_update
 
 
@@ -27,21 +27,21 @@ def stream_credit_overuse(spark: SparkSession, source: str, *, out: str | None =
     folder = output_folder(spark, out, "credit-overuse")
     credits = Ledger(spark, source)["credits"].where("doc_total < 0")
     worth = F.max(or_zero("void_total") - F.col("doc_total")).cast(MONEY_SUM)
-    worths = write_table(credits.groupBy(LINE_KEY).agg(worth.alias("worth")))
+    worths = checkpoint(credits.groupBy(LINE_KEY).agg(worth.alias("worth")))
     cheques = credit_cheques(normalize_keys(arriving(spark, source, "check_headers"))).select(*LINE_KEY, "applied")
     refunds = paid_refunds(normalize_keys(arriving(spark, source, "refunds"))).select(*LINE_KEY, "doc_total")
     uses = cheques.union(refunds).where(present(*LINE_KEY))
     totals = uses.groupBy(LINE_KEY).agg(F.count("*").alias("uses"), sum_money("applied").alias("used"))
     alerts = KeyedTable(spark, f"{folder}/alerts", LINE_KEY)
 
-    def judge(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
+    def reassess(batch: DataFrame) -> None:
+        changed = broadcast_if_few(batch)
         excess = worths.join(changed, LINE_KEY).withColumn("excess", F.expr("used - worth"))
         alerts.replace_groups(changed.select(LINE_KEY), excess.where("excess >= 0.01"))
 
-    catch_up(on_update(totals, judge, f"{folder}/progress"))
+    catch_up(spark, on_update(totals, reassess, f"{folder}/progress"))
     if not alerts.exists():
-        judge(no_rows_yet(totals))
+        reassess(no_rows_yet(totals))
     return alerts.read()
 
 
@@ -49,7 +49,7 @@ def stream_failure_alerts(spark: SparkSession, source: str, *, out: str | None =
     """Keep an alert in ``out/alerts`` for every customer whose live reminders failed since the last success.
 
     A late success can close some failures and leave others open, so the attempts are kept in a table,
-    and each batch judges anew the customers that it touched.
+    and each batch reassesses the customers that it touched.
     """
     folder = output_folder(spark, out, "failure-alerts")
     live = is_attempt() & in_modes(RunMode.PROD, RunMode.TRIAL) & present(*STATEMENT_KEY)
@@ -58,15 +58,15 @@ def stream_failure_alerts(spark: SparkSession, source: str, *, out: str | None =
     logged = arriving(spark, source, "reminder_log").where(live)
     distinct = logged.groupBy(attempts.key).agg(F.max("total_amount").alias("total_amount"))
 
-    def judge(batch: DataFrame) -> None:
+    def reassess(batch: DataFrame) -> None:
         changed = checkpoint(batch)
         attempts.merge(changed)
-        customers = changed.select(STATEMENT_KEY).distinct()
+        customers = broadcast_if_few(changed.select(STATEMENT_KEY).distinct())
         alerts.replace_groups(customers, open_failures(checkpoint(attempts.read(among=customers))))
 
-    catch_up(on_update(distinct, judge, f"{folder}/progress"))
+    catch_up(spark, on_update(distinct, reassess, f"{folder}/progress"))
     if not alerts.exists():
-        judge(no_rows_yet(distinct))
+        reassess(no_rows_yet(distinct))
     return alerts.read()
 
 
@@ -104,9 +104,9 @@ def stream_mail_outages(
         .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures"))
     )
     is_outage = (F.col("attempts") >= least_attempts) & (2 * F.col("failures") >= F.col("attempts"))
-    judged = counts.select(
+    marked = counts.select(
         "run_label", F.col("window.start").alias("window_start"), "attempts", "failures", is_outage.alias("is_outage")
     )
     windows = KeyedTable(spark, f"{folder}/windows", ["run_label", "window_start"])
-    catch_up(on_update(judged, windows.merge, f"{folder}/progress"))
-    return windows.read() if windows.exists() else no_rows_yet(judged)
+    catch_up(spark, on_update(marked, windows.merge, f"{folder}/progress"))
+    return windows.read() if windows.exists() else no_rows_yet(marked)

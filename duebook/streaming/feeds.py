@@ -7,12 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from duebook.session import default_settings
 from duebook.sources.ledger import STRICT_READ, require_columns
 from duebook.sources.paths import SharedPath
 from duebook.sources.schemas import SCHEMAS
 
 BATCH_SIZE_SETTING = "spark.duebook.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 32 * 2**30
+DEFAULT_BATCH_BYTES = 8 * 2**30
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -23,8 +31,8 @@ def arriving(spark: SparkSession, source: str, table: str) -> DataFrame:
     path = SharedPath(spark, f"{source}/{table}.parquet")
     if not path.exists():
         raise FileNotFoundError(f"there is no feed at {path}")
-    if stored := path.parquet_columns():
-        require_columns(stored, SCHEMAS[table].names, table)
+    if sample := path.data_file():
+        require_columns(sample.parquet_columns(), SCHEMAS[table].names, table)
     batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_READ, maxBytesPerTrigger=batch_bytes)
     # A file source takes a plain path for a folder, but a pattern may match a file as well.
@@ -42,12 +50,13 @@ def append_to(rows: DataFrame, folder: str, progress: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=folder, checkpointLocation=progress)
 
 
-def catch_up(*streams: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, *streams: DataStreamWriter) -> None:
     """Run the streams side by side until they have worked off all files that are there now."""
     started = []
     try:
-        for stream in streams:
-            started.append(stream.trigger(availableNow=True).start())
+        with default_settings(spark, _STATE_ON_DISK):
+            for stream in streams:
+                started.append(stream.trigger(availableNow=True).start())
         for query in started:
             query.awaitTermination()
     finally:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import present
 from duebook.functions.dates import day_of, days_between, instant
 from duebook.functions.money import MONEY_SUM, sum_money
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_few, lookup
 from duebook.operators.settlements import invoice_documents, receipts
 from duebook.settings import VOID
 from duebook.sources.ledger import Ledger, normalize_keys
+from duebook.sources.paths import SharedPath
 from duebook.sources.stored_tables import KeyedTable
-from duebook.sources.workspace import checkpoint, output_folder, write_table
+from duebook.sources.workspace import checkpoint, output_folder
 from duebook.streaming.feeds import append_to, arriving, catch_up, no_rows_yet, on_update
 
 
@@ -43,12 +44,20 @@ def stream_open_balances(spark: SparkSession, source: str, *, out: str | None =
         F.count("*").alias("receipts"), sum_money("amount").alias("paid"), F.max("applied_at").alias("last_paid_at")
     )
 
-    def upsert(changed: DataFrame) -> None:
-        balances.merge(changed.join(invoices, "doc_no").withColumn("open_amount", F.expr("invoice_total - paid")))
+    def upsert(batch: DataFrame) -> None:
+        changed = invoices.join(broadcast_if_few(batch), "doc_no")
+        balances.merge(changed.withColumn("open_amount", F.expr("invoice_total - paid")))
+
+    def set_aside(batch: DataFrame, number: int) -> None:
+        target = SharedPath(spark, f"{folder}/unknown/batch={number}")
+        if not target.exists():
+            known = invoices.join(broadcast_if_few(batch.select("doc_no").distinct()), "doc_no", "left_semi")
+            target.write_once(lookup(batch, known, "doc_no", "left_anti").write.format("parquet"))
 
     catch_up(
+        spark,
         on_update(totals, upsert, f"{folder}/progress/balances"),
-        append_to(lines.join(invoices, "doc_no", "left_anti"), f"{folder}/unknown", f"{folder}/progress/unknown"),
+        lines.writeStream.foreachBatch(set_aside).option("checkpointLocation", f"{folder}/progress/unknown"),
     )
     return balances.read()
 
@@ -76,6 +85,7 @@ def stream_daily_payments(spark: SparkSession, source: str, *, out: str | None =
     )
     days = KeyedTable(spark, f"{folder}/days", ["period_day"])
     catch_up(
+        spark,
         on_update(totals, days.merge, f"{folder}/progress/days"),
         append_to(postings.where(~dated).dropDuplicates(), f"{folder}/undated", f"{folder}/progress/undated"),
     )
@@ -103,7 +113,7 @@ def stream_invoice_receipt_match(
         .select("doc_no", "inv_date", "applied_at", "amount")
         .withColumn("days_to_receipt", days_between("inv_date", "applied_at"))
     )
-    catch_up(append_to(matches, f"{folder}/matches", f"{folder}/progress"))
+    catch_up(spark, append_to(matches, f"{folder}/matches", f"{folder}/progress"))
     return spark.read.schema(matches.schema).parquet(f"{folder}/matches")
 
 
@@ -119,7 +129,7 @@ def stream_remittance_sessions(
     folder = output_folder(spark, out, "remittances")
     gap = timedelta(hours=gap_hours)
     documents = Ledger(spark, source)["ar_documents"].where(F.col("acct_no") != "")
-    owners = write_table(documents.groupBy("doc_no").agg(F.min("acct_no").alias("acct_no")))
+    owners = checkpoint(documents.groupBy("doc_no").agg(F.min("acct_no").alias("acct_no")))
     sums = (
         _arriving_receipts(spark, source)
         .groupBy("doc_no", _period("applied_at", gap).alias("slot"))
@@ -134,12 +144,12 @@ def stream_remittance_sessions(
     remittances = KeyedTable(spark, f"{folder}/remittances", ["acct_no", "started_at"])
 
     def regroup(batch: DataFrame) -> None:
-        changed = checkpoint(lookup(batch, owners, "doc_no", "inner"))
+        changed = checkpoint(owners.join(broadcast_if_few(batch), "doc_no"))
         slots.merge(changed)
-        accounts = changed.select("acct_no").distinct()
+        accounts = broadcast_if_few(changed.select("acct_no").distinct())
         remittances.replace_groups(accounts, string_slots(checkpoint(slots.read(among=accounts)), gap))
 
-    catch_up(on_update(sums, regroup, f"{folder}/progress"))
+    catch_up(spark, on_update(sums, regroup, f"{folder}/progress"))
     if not remittances.exists():
         regroup(no_rows_yet(sums))
     return remittances.read()

@@ -122,8 +122,9 @@ def test_own_buckets_and_one_order_per_invoice(spark, source):
 
 def test_offsets_equal_paying_one_debt_after_the_other(spark):
     draw = random.Random(5)
+    days = [at("01-01"), at("02-01"), at("03-01")]
     documents = [
-        (1, f"A{draw.randrange(12)}", f"D{number:03}", Decimal(draw.randint(-4, 4) * 5), at(f"0{draw.randint(1, 3)}-01"))
+        (1, f"A{draw.randrange(12)}", f"D{number:03}", Decimal(draw.randint(-4, 4) * 5), draw.choice(days))
         for number in range(150)
     ]
     queues = defaultdict(lambda: ([], []))

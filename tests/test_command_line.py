@@ -17,7 +17,9 @@ def test_the_example_settings_are_the_defaults():
     assert load_settings(str(Path(__file__).parents[1] / "settings.example.toml")) == (Rules(), MailSettings())
 
 
-@pytest.mark.parametrize("text", ["[rule]", "[rules]\nminimum = 1", "[rules]\nage_edges = [60, 30]", "[mail]\ntest_to = 'a@b'"])
+@pytest.mark.parametrize(
+    "text", ["[rule]", "[rules]\nminimum = 1", "[rules]\nage_edges = [60, 30]", "[mail]\ntest_to = 'a@b'"]
+)
 def test_faulty_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises((TypeError, ValueError)):
@@ -28,7 +30,8 @@ def test_options_follow_the_jobs_keywords():
     parse = cli.build_parser().parse_args
     backfill = parse(["overdue_weekly_backfill", "ledger", "--first-week", "2025-01-06", "--recompute"])
     assert (backfill.first_week, backfill.recompute) == (date(2025, 1, 6), True)
-    assert parse(["single_customer_test_send", "ledger", "--company", "2"]).company == 2
+    preview = parse(["single_customer_test_send", "ledger", "--company", "2"])
+    assert (preview.customer, preview.company) == (None, 2)
     assert parse(["invoice_lookup", "ledger", "--invoice-nos", "7", "8"]).invoice_nos == ["7", "8"]
     assert parse(["reminder_run", "ledger", "--mode", "prod", "--as-of", "2025-06-01T08:00"]).as_of == at("06-01 08:00")
 

@@ -6,18 +6,20 @@ import pytest
 
 from duebook.definitions import defined_names, sql_definition
 from duebook.jobs import all_jobs
-from duebook.operators.running import HOT_GROUP_SETTING
+from duebook.operators.skew import HOT_GROUP_SETTING
 from tests.comparison import assert_matches_sql
 
 DEFINED_JOBS = [name for name in all_jobs() if name in defined_names()]
 MAIN_JOBS = ["overdue_invoices", "aging_report", "reminder_prod_run", "invoice_settlements"]
-ORDERED_JOBS = [
+SKEW_AWARE_JOBS = [
     "account_ledger",
+    "aging_report",
     "balance_confirmation_sample",
     "credit_history",
     "credit_offset_proposal",
     "document_status_history",
     "duplicate_receipts",
+    "overdue_invoices",
     "statement_lines",
     "unusual_invoice_amounts",
 ]
@@ -34,8 +36,8 @@ def test_job_on_the_sample_ledger(spark, sample, name):
     assert assert_matches_sql(all_jobs()[name](spark, source), source, sql_definition(name)) > 0
 
 
-@pytest.mark.parametrize("name", ORDERED_JOBS)
-def test_job_with_its_groups_cut_into_slices(spark, configure, rough, name):
+@pytest.mark.parametrize("name", SKEW_AWARE_JOBS)
+def test_job_when_nearly_every_key_counts_as_hot(spark, configure, rough, name):
     configure({HOT_GROUP_SETTING: 2})
     assert assert_matches_sql(all_jobs()[name](spark, rough), rough, sql_definition(name)) > 0
 

@@ -149,7 +149,10 @@ def test_models_answer_without_a_useful_history(spark, ledger, history):
 def test_segments_are_tight_and_ordered(spark, source):
     accounts = payer_segments(spark, source).collect()
     records = [row for row in defined_rows(source, "payment_behaviour") if row["invoices"] >= 5]
-    habits = [(r["acct_no"], r["late"] / r["invoices"], r["unsettled"] / r["invoices"], r["median_delay"]) for r in records]
+    habits = [
+        (row["acct_no"], row["late"] / row["invoices"], row["unsettled"] / row["invoices"], row["median_delay"])
+        for row in records
+    ]
     assert_same_rows([row[:4] for row in accounts], habits)
     points, segment = np.array([row[1:4] for row in accounts]), np.array([row.segment for row in accounts])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -9,7 +9,7 @@ import pytest
 
 from duebook import MailSettings
 from duebook.operators import letters
-from duebook.operators.running import HOT_GROUP_SETTING
+from duebook.operators.skew import HOT_GROUP_SETTING
 from duebook.plans.reminders.runs import basic_statement_send, statement_archive
 from duebook.plans.trace.mail import render_basic_statement, render_statement
 from duebook.settings import DEFAULT_AS_OF
@@ -99,7 +99,8 @@ def test_basic_statements_span_companies(spark, rough):
 @pytest.mark.parametrize(("render", "total"), [(render_statement, "2,469.00"), (render_basic_statement, "1,234.50")])
 def test_own_template(spark, ledger, tmp_path, render, total):
     template = tmp_path / "letter.html"
-    template.write_text("Grüße {{ customer_name }} {{logo_url}}|{{invoice_rows}}|{{total_overdue:,.2f}} {{year}}", "utf-8")
+    text = "Grüße {{ customer_name }} {{logo_url}}|{{invoice_rows}}|{{total_overdue:,.2f}} {{year}}"
+    template.write_text(text, "utf-8")
     source = ledger(ar_documents=[document("1", "1234.5", c_doc_total=2469, customer_name="<b>{{year}}")])
     (row,) = render(spark, source, mail=MailSettings(template=str(template), basic_template=str(template))).collect()
     head, _, tail = row.html.split("|")

@@ -73,7 +73,8 @@ def test_a_backfill_resumes_and_recomputes_single_weeks(spark, ledger, out, monk
         store(table, rows, days)
 
     def totals(source):
-        return {row.as_of_day.day: row.total_oa for row in history.overdue_weekly_backfill(spark, source, **weeks).collect()}
+        stored = history.overdue_weekly_backfill(spark, source, **weeks).collect()
+        return {row.as_of_day.day: row.total_oa for row in stored}
 
     with monkeypatch.context() as patch:
         patch.setattr(DailyTable, "store", store_one_pass_only)
@@ -91,7 +92,8 @@ def test_retention_keeps_a_summary_and_removes_nothing_twice(spark, ledger, out)
     source = ledger(reminder_log=[old, old, *straddling])
     first = run_log_retention(spark, source, out=out).drop("last_logged_at").collect()
     assert_same_rows(first, [("old", "expired", 2, 0, 1), ("straddling", "kept", 3, 2, 0)])
-    assert run_log_retention(spark, source, out=out).drop("last_logged_at").collect() == [("straddling", "kept", 2, 2, 0)]
+    second = run_log_retention(spark, source, out=out).drop("last_logged_at").collect()
+    assert second == [("straddling", "kept", 2, 2, 0)]
     (summary,) = KeyedTable(spark, f"{out}/expired_runs", ["run_label"]).read().collect()
     assert (summary.run_label, summary.statements, summary.total_amount) == ("old", 1, 100)
     letters = KeyedTable(spark, f"{out}/letters_to_remove", ["run_label", "saved_file"])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook import Ledger, Rules
-from duebook.operators import overdue
+from duebook.operators import joins, overdue
 from duebook.plans.overdue import reports
 from duebook.settings import DEFAULT_AS_OF
 from duebook.sources.ledger import MissingColumnsError
@@ -104,7 +104,8 @@ def test_the_greatest_purchase_order_is_quoted_by_text(listed):
 
 def test_rules_and_cut_off_are_parameters(spark, source):
     rules = Rules(excluded_companies=(), affiliate_patterns=("100%",), minimum_open_amount=Decimal(100))
-    found = {row.invoice_no for row in reports.overdue_invoices(spark, source, as_of=at("07-01"), rules=rules).collect()}
+    report = reports.overdue_invoices(spark, source, as_of=at("07-01"), rules=rules)
+    found = {row.invoice_no for row in report.collect()}
     assert found == {"plain", "supplier cheque", "due today", "due last night", "company 3", "affiliate", "half a cent"}
 
 
@@ -116,9 +117,9 @@ def test_the_report_is_written_in_order(spark, configure, rough, out):
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("most_broadcast", [0, overdue.MOST_BROADCAST_KEYS])
+@pytest.mark.parametrize("most_broadcast", [0, joins.MOST_BROADCAST_ROWS])
 def test_lookup_shows_open_invoices_that_are_not_chased(spark, source, monkeypatch, most_broadcast):
-    monkeypatch.setattr(overdue, "MOST_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", most_broadcast)
     shown = ["due today", "affiliate", "no name", "owes 0.99", "voided later"]
     asked = [*shown, *shown, "company 3", "paid at cut-off", *(f"unknown {n}" for n in range(5000))]
     found = reports.invoice_lookup(spark, source, invoice_nos=asked).collect()

@@ -41,7 +41,8 @@ def test_nothing_runs_in_python_in_one_task_or_as_a_product(spark, rough, plan_o
 def test_scans_are_narrow_and_filtered(spark, rough, plan_of):
     plan = plan_of(REPORTS["overdue"](Ledger(spark, rough)))
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan))
-    for condition in ("LessThanOrEqual(period_date", "LessThanOrEqual(applied_at", "LessThan(due_date", "In(company_no"):
+    cutoffs = ["LessThanOrEqual(period_date", "LessThanOrEqual(applied_at", "LessThan(due_date"]
+    for condition in (*cutoffs, "In(company_no"):
         assert condition in pushed
     assert not re.search("unit_prices|salesperson|entered_at|airbill", plan)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from duebook import MailSettings
+from duebook.plans.overdue.reports import overdue_report_export
 from duebook.plans.reminders import runs
-from duebook.plans.reminders.delivery import DeliveryLog
+from duebook.plans.reminders.delivery import RESULT_SCHEMA, DeliveryLog, delivery_results_merge
 from duebook.plans.trace.mail import write_outbox, write_statement_archive
 from duebook.sources.run_store import LOG_HEADINGS, RunStore, read_run_logs
 from tests.comparison import assert_same_rows
@@ -76,7 +78,8 @@ def test_the_outbox_reaches_only_whom_the_mode_allows(spark, source, mode, messa
     mail = MailSettings(trial_targets=MAIL.trial_targets, logo_path="logo.png", attachments=("terms.pdf",))
     outbox = write_outbox(spark, source, mode=mode, mail=mail).collect()
     assert len({row.message_id for row in outbox}) == len(outbox) == messages
-    assert {(row.recipients, row.logo_path, row.attachments) for row in outbox} == {(recipients, "logo.png", "terms.pdf")}
+    assert {row.recipients for row in outbox} == {recipients}
+    assert {(row.logo_path, row.attachments) for row in outbox} == {("logo.png", "terms.pdf")}
     assert all(row.part_count == 1 and "100.00" in row.html for row in outbox)
 
 
@@ -105,12 +108,37 @@ def test_a_run_without_contacts_fails_instead_of_skipping_everyone(spark, source
     assert not Path(out).exists()
 
 
+def test_a_label_is_never_given_twice(spark, out):
+    Path(out, "log", "run_label=copied in").mkdir(parents=True)
+    labels, store = ["copied in", "first", "second", "third"], RunStore(spark, out)
+    claimed = [store.claim(labels, owner) for owner in (None, "resume", None, "resume")]
+    assert claimed == ["first", "second", "third", "second"]
+
+
 def test_nothing_overdue_gives_an_empty_run(spark, ledger):
     run = runs.run_reminders(spark, ledger(), "prod")
     assert run.report().isEmpty()
     assert run.totals()["statements"] == 0
 
 
+def test_a_run_from_an_edited_report_and_its_results(spark, source, tmp_path, out):
+    (exported,) = overdue_report_export(spark, source).inputFiles()
+    lines = Path(urlparse(exported).path).read_text("utf-8").splitlines()
+    kept = [line for line in lines if "Acme" not in line]
+    edited = [line.replace("2025-05-31", "2025-06-30") if "Cog" in line else line for line in kept]
+    (tmp_path / "edited.csv").write_text("\r\n".join(edited), "utf-8")
+
+    run = runs.run_reminders(spark, source, "prod", report=str(tmp_path / "edited.csv"), out=out)
+
+    (message,) = run.letter_parts().collect()
+    assert (message.customer_name, message.to_list, message.total_amount) == ("Bolt", "ap@bolt.example", 100)
+    assert "<td>05/31/2025</td>" in message.html
+    results = str(tmp_path / "results")
+    spark.createDataFrame([("Bolt", 1, "FAILED", at("07-01"))], RESULT_SCHEMA).write.parquet(results)
+    final = delivery_results_merge(spark, out, label=run.label, results=[results]).collect()
+    assert {row.customer_name: row.status for row in final} == {"Bolt": "FAILED", "Mute": "SKIPPED_NO_EMAIL"}
+
+
 def test_a_resume_that_is_stopped_itself_queues_each_message_once(spark, source, out, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -134,7 +162,8 @@ def test_a_resume_that_is_stopped_itself_queues_each_message_once(spark, source,
 
 
 def test_a_preview_ignores_contacts(spark, source):
-    (row,) = runs.single_customer_test_send(spark, source, customer="Acme", company=2, recipient="me@example.org").collect()
+    preview = runs.single_customer_test_send(spark, source, customer="Acme", company=2, recipient="me@example.org")
+    (row,) = preview.collect()
     assert row[1:5] == (2, "Accounts Receivable Department <ar2@example.org>", "me@example.org", "audit@example.org")
     assert runs.single_customer_test_send(spark, source, customer=None, company=2).count() == 5
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators.medians import lower_median
-from duebook.operators.running import HOT_GROUP_SETTING, Following, HotGroups, Latest, Position, Previous, Total, running
+from duebook.operators.running import Following, Latest, Position, Previous, Total, running
+from duebook.operators.skew import HOT_GROUP_SETTING, HotGroups
 from tests.comparison import assert_same_rows
 
 
@@ -48,7 +49,7 @@ def test_running_values(configure, groups, rows, hot_rows):
 
 def test_only_large_groups_are_hot(configure, rows):
     configure({HOT_GROUP_SETTING: 50})
-    hot = rows.where(HotGroups(rows, ["key"]).hold_row())
+    hot = rows.where(HotGroups(rows, ["key"]).hold_row)
     assert {row.key for row in hot.collect()} == {"hot", "sparse", None}
 
 

@@ -90,7 +90,7 @@ def test_a_log_with_windows_line_ends(spark, tmp_path):
     folder.mkdir()
     lines = [",".join(LOG_HEADINGS.values()), '2025-06-30 09:00:00,"A\nB",,N,,,FAILED,1,2.50,,refused', ""]
     (folder / "log.csv").write_bytes("\r\n".join(lines).encode())
-    (row,) = read_run_logs(spark, str(tmp_path), line_end="\r\n").collect()
+    (row,) = read_run_logs(spark, str(tmp_path)).collect()
     assert row == ("old", at("06-30 09:00"), "A\nB", None, "N", "", "", "FAILED", 1, 2.5, "", "refused")
 
 
@@ -115,7 +115,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, out):
     table = KeyedTable(spark, out, ["id"])
     table.replace(spark.range(2))
     with pytest.raises(JOB_FAILURE):
-        table.merge(spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.merge(spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('stop')) AS id"))
     assert table.read().count() == 2
     table.merge(spark.range(3))
     assert table.read().count() == 3

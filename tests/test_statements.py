@@ -69,7 +69,8 @@ def test_the_earliest_invoice_with_an_account_decides_the_envelope(spark, ledger
             contact(4, "SA01", "desk@example.org,spare@example.org", acct_no="A2"),
         ],
     )
-    mail = MailSettings(reply_addresses={1: "one@example.org", 2: ""}, mailbox="box@example.org", trial_targets=(("Acme", 9),))
+    replies = {1: "one@example.org", 2: ""}
+    mail = MailSettings(reply_addresses=replies, mailbox="box@example.org", trial_targets=(("Acme", 9),))
     found = {row.company_no: row for row in customer_statements(spark, source, mail=mail).collect()}
     assert found[1][2:6] == ("A2", 3, 207, "right@example.com")
     assert found[1].cc_list == "audit@example.org, right@example.com, desk@example.org, spare@example.org"
@@ -81,7 +82,8 @@ def test_the_earliest_invoice_with_an_account_decides_the_envelope(spark, ledger
 
 
 def test_configured_addresses_are_cleaned():
-    assert clean_addresses(["a@example.org, b@example.org", "", " A@example.org "]) == ["a@example.org", "b@example.org"]
+    configured = ["a@example.org, b@example.org", "", " A@example.org "]
+    assert clean_addresses(configured) == ["a@example.org", "b@example.org"]
 
 
 @pytest.mark.parametrize(
@@ -107,11 +109,11 @@ def test_statements_from_exported_reports(spark, tmp_path, caplog):
     files = {
         "full": 'Company No.,Customer Name,Due Date,OA,C_OA\n1.0,"A, ""B""\n ",2025-06-20 23:00:00,1,2.50\n'
         '1,"A, ""B""\n ",2025-06-29,1,\nx,C,,1,4\n',
-        "bare": "OA,Customer Name\n1.25,C\n2,C\n",
+        "bare": "\ufeffOA,Customer Name\r\n1.25,C\r\n2,C\r\n",
     }
     for layout, text in files.items():
         (tmp_path / layout).write_text(text, encoding="utf-8")
-    statements = report_files_to_statements(spark, {layout: str(tmp_path / layout) for layout in files})
+    statements = report_files_to_statements(spark, str(tmp_path))
     assert_same_rows(
         statements.collect(),
         [
