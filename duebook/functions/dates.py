@@ -13,11 +13,14 @@ Moment = date | ColumnOrName
 """A fixed day or time, or a column that gives each row its own."""
 
 
+def instant_sql(moment: date) -> str:
+    """A fixed day or time as an SQL literal."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
 def instant(moment: Moment) -> Column:
     """The moment as a timestamp column; a fixed day means its first instant."""
-    if isinstance(moment, date):
-        return F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return as_column(moment)
+    return F.expr(instant_sql(moment)) if isinstance(moment, date) else as_column(moment)
 
 
 def day_of(moment: Moment) -> Column:

@@ -119,10 +119,10 @@ def charge_per_open_line(numbers: DataFrame) -> DataFrame:
     return numbers.withColumns(paid).drop("open_lines", "amount", "c_amount")
 
 
-def open_amount(open_docs: DataFrame, applied: DataFrame, on: str | list[str] = "invoice_no") -> DataFrame:
+def open_amount(open_docs: DataFrame, applied: DataFrame) -> DataFrame:
     """Add ``oa`` and ``c_oa`` in cents, and any other columns of ``applied``. A null total stays null."""
     amounts = {f"{c}oa": to_cents(F.col(f"{c}doc_total") - or_zero(f"{c}paid")) for c in ("", "c_")}
-    return lookup(open_docs, applied, on).withColumns(amounts)
+    return lookup(open_docs, applied, "invoice_no").withColumns(amounts)
 
 
 def applied_cheques(open_docs: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:

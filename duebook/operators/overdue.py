@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection
 from datetime import datetime
 from decimal import Decimal
@@ -14,15 +15,24 @@ from duebook.functions.columns import present
 from duebook.functions.dates import Moment, day_of, days_between
 from duebook.functions.money import CENTS_SUM, sum_cents, to_cents
 from duebook.functions.text import contains_any
+from duebook.operators import joins
 from duebook.operators.balances import applied_cheques, open_amount, open_documents
-from duebook.operators.joins import broadcast_if_few, fan_out, lookup
 from duebook.operators.skew import has_hot_key
 from duebook.settings import DEFAULT_RULES, VOID, Rules
 from duebook.sources.headings import VIEW_HEADINGS, standardize_column_aliases
 from duebook.sources.ledger import Tables, require_columns
+from duebook.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+_DOCUMENT_KEYS = {
+    "ar_documents": "doc_no",
+    "invoice_headers": "doc_no",
+    "invoice_orders": "doc_no",
+    "payments": "pay_doc_no",
+    "check_lines": "pay_doc_no",
+}
+
 
 def past_due(rows: DataFrame, as_of: Moment) -> DataFrame:
     """The rows that fell due before the day of the cut-off."""
@@ -55,7 +65,7 @@ def exclude_voided_documents(rows: DataFrame, documents: DataFrame) -> DataFrame
     """The numbered rows whose document has no void line, and none without a status, at any date."""
     status = F.col("doc_status")
     voided = documents.where(status.isNull() | (status == VOID)).select("doc_no").distinct()
-    return lookup(rows.where(present("doc_no")), voided, "doc_no", "left_anti")
+    return joins.lookup(rows.where(present("doc_no")), voided, "doc_no", "left_anti")
 
 
 def customer_po(invoice_orders: DataFrame) -> DataFrame:
@@ -66,12 +76,10 @@ def customer_po(invoice_orders: DataFrame) -> DataFrame:
 def attach_customer_po(rows: DataFrame, headers: DataFrame, po: DataFrame) -> DataFrame:
     """Repeat each row for every header of its printed number, with that header's purchase order."""
     by_number = headers.join(po, "doc_no", "left").select("invoice_no", "customer_po")
-    return fan_out(rows, by_number, ["invoice_no"], has_hot_key(headers.select("invoice_no")))
+    return joins.fan_out(rows, by_number, ["invoice_no"], has_hot_key(headers.select("invoice_no")))
 
 
-def chased(
-    open_docs: DataFrame, applied: DataFrame, tables: Tables, as_of: Moment, rules: Rules, on: str | list[str]
-) -> DataFrame:
+def chased(open_docs: DataFrame, applied: DataFrame, tables: Tables, as_of: datetime, rules: Rules) -> DataFrame:
     """The open lines that call for a reminder, with their open amounts and purchase orders.
 
     ``applied`` has to cover all open lines, because those that are not chased still weigh on the
@@ -83,7 +91,7 @@ def chased(
         .transform(exclude_intercompany, rules.affiliate_patterns)
         .transform(exclude_voided_documents, tables["ar_documents"])
     )
-    owing = minimum_open_amount(open_amount(candidates, applied, on), rules.minimum_open_amount)
+    owing = minimum_open_amount(open_amount(candidates, applied), rules.minimum_open_amount)
     return attach_customer_po(owing, tables["invoice_headers"], customer_po(tables["invoice_orders"]))
 
 
@@ -94,34 +102,49 @@ def report_columns() -> list[Column | str]:
     return [*names, *money, "oa", "c_oa", "post_gl_date", "customer_po"]
 
 
-def overdue_invoices(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The invoice lines that are past due and still owed at the cut-off, in no particular order."""
+def bearing_on(tables: Tables, lines: DataFrame) -> Tables:
+    """The part of the ledger that the amounts of some document lines depend on; all of it if they are many.
+
+    Each table is filtered where it is read, so a question about a few invoices shuffles next to nothing.
+    """
+    wanted = checkpoint(lines.select("doc_no", "invoice_no"))
+    if wanted.count() > joins.MOST_BROADCAST_ROWS:
+        return tables
+    numbered = tables["ar_documents"].select(wanted.columns).union(tables["invoice_headers"].select(wanted.columns))
+    namesakes = numbered.join(F.broadcast(wanted.select("invoice_no")), "invoice_no", "left_semi")
+    doc_nos = joins.broadcast_if_few(wanted.unionByName(namesakes).select("doc_no").distinct())
+    return {
+        table: joins.join_nulls_equal(tables[table], doc_nos.toDF(key), [key], "left_semi")
+        for table, key in _DOCUMENT_KEYS.items()
+    }
+
+
+def overdue_invoices(
+    tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES, only: Column | None = None
+) -> DataFrame:
+    """The invoice lines that are past due and still owed at the cut-off, in no particular order.
+
+    ``only`` is a condition on customer, account or company. It is much cheaper than a filter afterwards.
+    """
+    if only is not None:
+        return overdue_invoices(bearing_on(tables, tables["ar_documents"].where(only)), as_of, rules).where(only)
     open_docs = open_documents(tables, as_of)
     applied = applied_cheques(open_docs, tables, as_of)
-    return chased(open_docs, applied, tables, as_of, rules, "invoice_no").select(report_columns())
+    return chased(open_docs, applied, tables, as_of, rules).select(report_columns())
 
 
 def invoice_lookup(tables: Tables, as_of: datetime, invoice_nos: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The balances of the open lines with a listed ``invoice_no``, whether or not they would be chased.
 
     Excluded companies are left out from the start, so their lines do not weigh on the cheque sums.
-    Every table is first narrowed to the listed documents, so a short list shuffles next to nothing.
     """
-    numbers = broadcast_if_few(invoice_nos.select(F.trim("invoice_no").alias("invoice_no")))
+    numbers = joins.broadcast_if_few(invoice_nos.select(F.trim("invoice_no").alias("invoice_no")))
     in_scope = company_scope(tables["ar_documents"], exclude=rules.excluded_companies)
-    documents = lookup(in_scope, numbers, "invoice_no", "left_semi")
-    headers = lookup(tables["invoice_headers"], numbers, "invoice_no", "left_semi")
-    doc_nos = broadcast_if_few(documents.select("doc_no").union(headers.select("doc_no")).distinct())
-    listed = {
-        "ar_documents": documents,
-        "invoice_headers": headers,
-        "invoice_orders": lookup(tables["invoice_orders"], doc_nos, "doc_no", "left_semi"),
-        "payments": lookup(tables["payments"], doc_nos.toDF("pay_doc_no"), "pay_doc_no", "left_semi"),
-        "check_lines": lookup(tables["check_lines"], doc_nos.toDF("pay_doc_no"), "pay_doc_no", "left_semi"),
-    }
+    lines = joins.lookup(in_scope, numbers, "invoice_no", "left_semi")
+    listed = ChainMap({"ar_documents": lines}, bearing_on(tables, lines))
     open_docs = open_documents(listed, as_of)
     owing = open_amount(open_docs, applied_cheques(open_docs, listed, as_of))
-    quoted = attach_customer_po(owing, headers, customer_po(listed["invoice_orders"]))
+    quoted = attach_customer_po(owing, listed["invoice_headers"], customer_po(listed["invoice_orders"]))
     return quoted.select(report_columns()).drop("acct_no")
 
 

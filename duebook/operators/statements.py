@@ -64,12 +64,15 @@ def statement_groups(invoices: DataFrame) -> DataFrame:
     )
 
 
+def is_customer(customer: str, company: int | None = None) -> Column:
+    """Whether a row has exactly that customer name, and that company if one is given."""
+    named = F.col("customer_name") == customer
+    return named if company is None else named & (F.col("company_no") == company)
+
+
 def select_statements(rows: DataFrame, customer: str | None = None, company: int | None = None) -> DataFrame:
-    """The rows of one exact customer name, optionally in one company. Without a customer, all rows."""
-    if customer is None:
-        return rows
-    named = rows.where(F.col("customer_name") == customer)
-    return named if company is None else named.where(F.col("company_no") == company)
+    """The rows of one customer, optionally in one company. Without a customer, all rows."""
+    return rows if customer is None else rows.where(is_customer(customer, company))
 
 
 def is_listed(targets: Targets) -> Column:

@@ -1,9 +1,9 @@
-"""The overdue list and the open items at many cut-offs, for about the price of one.
+"""The overdue list and the open items at many cut-offs, in one pass over the ledger.
 
-Running a report once per cut-off would scan and shuffle the ledger each time. Here the payments of a
-document are summed once into a short list, with at most one entry per cut-off. Documents are joined to
-it once and only then repeated per cut-off, where the ordinary rules at once drop the closed ones. Each
-result has a column ``as_of``.
+A balance changes only when money comes in, so it is worked out per *spell*: a run of cut-offs, numbered
+from ``since`` up to but not including ``until``, over which nothing changes. Most lines have one or two
+spells, and none has more than there are cut-offs. All joins run on spells. Only the finished rows are
+repeated per cut-off, which they get as the column ``as_of``.
 """
 
 from __future__ import annotations
@@ -11,34 +11,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
-from duebook.functions.dates import instant
-from duebook.functions.money import MONEY_SUM, sum_money
+from duebook.functions.dates import instant_sql
 from duebook.operators import aging, balances, credits, overdue
 from duebook.operators.joins import lookup
-from duebook.settings import DEFAULT_RULES, Rules
+from duebook.settings import DEFAULT_RULES, VOID, Rules
 from duebook.sources.ledger import Tables
 
 AS_OF = "as_of"
-_NUMBER_KEY = ["invoice_no", AS_OF]
 
 
 def overdue_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The overdue list at each of the cut-offs."""
-    open_docs = _open_documents(tables, cutoffs, rounded=False)
-    rows = overdue.chased(open_docs, _applied_cheques(open_docs, tables, cutoffs), tables, AS_OF, rules, _NUMBER_KEY)
-    return rows.select(AS_OF, *overdue.report_columns())
+    cutoffs = sorted(set(cutoffs))
+    open_spells = _open_spells(tables, cutoffs, rounded=False)
+    chased = overdue.chased(open_spells, _paid_spells(open_spells, tables, cutoffs), tables, cutoffs[-1], rules)
+    return overdue.past_due(_per_cutoff(chased, overdue.report_columns(), cutoffs), AS_OF)
 
 
 def open_items_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The aged open invoices and unused credits at each of the cut-offs."""
-    open_docs = _open_documents(tables, cutoffs, rounded=True)
-    invoices = balances.open_amount(open_docs, _applied_cheques(open_docs, tables, cutoffs), _NUMBER_KEY)
+    cutoffs = sorted(set(cutoffs))
+    open_spells = _open_spells(tables, cutoffs, rounded=True)
+    owing = balances.open_amount(open_spells, _paid_spells(open_spells, tables, cutoffs))
+    invoices = _per_cutoff(owing, aging.ITEM_COLUMNS, cutoffs)
 
-    history = _per_cutoff(credits.credit_history(tables, max(cutoffs)), cutoffs)
+    history = credits.credit_history(tables, cutoffs[-1]).withColumn(AS_OF, F.explode(_as_array(cutoffs)))
     issued = credits.credit_event_side(balances.as_of_cutoff(history, "doc_date", AS_OF), AS_OF)
     unused = credits.credit_open_balance(credits.credit_row_as_of(issued, per=[AS_OF]))
     credit_lines = credits.credit_documents(unused, tables["ar_documents"], per=[AS_OF])
@@ -47,41 +48,57 @@ def open_items_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rul
     return aging.attach_aging(items, AS_OF, rules.age_edges)
 
 
-def _open_documents(tables: Tables, cutoffs: Sequence[datetime], rounded: bool) -> DataFrame:
-    amounts = ["posted", "c_posted"]
-    postings = _by_first_cutoff(balances.postings(tables["payments"]), "period_date", cutoffs)
-    matched = balances.match_payments(tables["ar_documents"], _entries(postings, balances.POSTING_KEY, amounts))
-    return balances.open_lines(_sum_entries(_per_cutoff(matched, cutoffs), amounts), AS_OF, rounded)
-
-
-def _applied_cheques(open_docs: DataFrame, tables: Tables, cutoffs: Sequence[datetime]) -> DataFrame:
-    amounts = ["amount", "c_amount"]
-    cheques = _by_first_cutoff(balances.invoice_cheques(tables["check_lines"]), "applied_at", cutoffs)
+def _open_spells(tables: Tables, cutoffs: Sequence[datetime], rounded: bool) -> DataFrame:
+    """Each document line once per spell in which it is invoiced, not void and open by the same balance."""
+    postings = balances.as_of_cutoff(balances.postings(tables["payments"]), "period_date", cutoffs[-1])
+    # A change of nothing at the first cut-off gives a document the spell before its first posting.
+    changes = postings.withColumn("seen", _first_to_see("period_date", cutoffs)).selectExpr(
+        *balances.POSTING_KEY, "stack(2, seen, posted, c_posted, 0, NULL, NULL) AS (since, posted, c_posted)"
+    )
+    posted = _spells(changes, balances.POSTING_KEY, ["posted", "c_posted"])
+
+    invoiced = balances.as_of_cutoff(tables["ar_documents"], "inv_date", cutoffs[-1])
+    matched = balances.match_payments(balances.not_void_as_of(invoiced, cutoffs[0]), posted)
+    voided = F.when(F.col("doc_status") == VOID, _first_to_see("updated_at", cutoffs))
+    in_force = {
+        "since": F.greatest("since", _first_to_see("inv_date", cutoffs)),
+        "until": F.least("until", voided, F.lit(len(cutoffs))),
+    }
+    unpaid = balances.open_by_currency(balances.open_balance(matched, rounded))
+    return unpaid.withColumns(in_force).where("since < until")
+
+
+def _paid_spells(open_spells: DataFrame, tables: Tables, cutoffs: Sequence[datetime]) -> DataFrame:
+    """What is taken off each open line of a printed number, from ``paid_since`` to ``paid_until``."""
+    cheques = balances.as_of_cutoff(balances.invoice_cheques(tables["check_lines"]), "applied_at", cutoffs[-1])
+    cheques = cheques.select("doc_no", "amount", "c_amount", _first_to_see("applied_at", cutoffs).alias("since"))
     numbered = lookup(cheques, tables["invoice_headers"].select("doc_no", "invoice_no"), "doc_no", "inner")
-    lines = open_docs.where(present("invoice_no")).groupBy(_NUMBER_KEY).agg(F.count("*").alias("open_lines"))
-    matched = lookup(lines, _entries(numbered, ["invoice_no"], amounts), "invoice_no")
-    return balances.charge_per_open_line(_sum_entries(matched, amounts))
+    openings = open_spells.selectExpr("invoice_no", "stack(2, since, 1, until, -1) AS (since, open_lines)")
+    changes = numbered.unionByName(openings, allowMissingColumns=True).where(present("invoice_no"))
+    spells = _spells(changes, ["invoice_no"], ["open_lines", "amount", "c_amount"]).where("open_lines > 0")
+    return balances.charge_per_open_line(spells).withColumnsRenamed({"since": "paid_since", "until": "paid_until"})
 
 
-def _per_cutoff(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    return rows.withColumn(AS_OF, F.explode(F.array(*map(instant, sorted(set(cutoffs))))))
+def _spells(changes: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Turn changes into running totals per spell; the last spell has no ``until``."""
+    sums = changes.groupBy(*key, "since").agg(*(F.sum(name).alias(name) for name in amounts))
+    in_order = Window.partitionBy(*key).orderBy("since")
+    totals = {name: F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) for name in amounts}
+    return sums.withColumns(totals | {"until": F.lead("since").over(in_order)})
 
 
-def _by_first_cutoff(rows: DataFrame, dated: str, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Add ``counts_from``, the first cut-off that takes the row in, and drop the rows that none does."""
-    first = F.coalesce(*(F.when(F.col(dated) <= cutoff, cutoff) for cutoff in map(instant, sorted(cutoffs))))
-    return balances.as_of_cutoff(rows, dated, max(cutoffs)).withColumn("counts_from", first)
+def _per_cutoff(rows: DataFrame, columns: Sequence[Column | str], cutoffs: Sequence[datetime]) -> DataFrame:
+    """The columns of each row, once per cut-off that lies in both its open spell and its paid spell."""
+    since, until = F.greatest("since", "paid_since"), F.least("until", "paid_until")
+    covered = F.slice(_as_array(cutoffs), since + 1, F.greatest(until - since, F.lit(0)))
+    return rows.where(since < until).select(covered.alias(AS_OF), *columns).withColumn(AS_OF, F.explode(AS_OF))
 
 
-def _entries(rows: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Per key, a list of the amounts that each cut-off adds. It is never longer than the list of cut-offs."""
-    sums = rows.groupBy(*key, "counts_from").agg(*(sum_money(name).alias(name) for name in amounts))
-    return sums.groupBy(*key).agg(F.collect_list(F.struct("counts_from", *amounts)).alias("entries"))
+def _first_to_see(time: str, cutoffs: Sequence[datetime]) -> Column:
+    """The number of the first cut-off at or after the time; null if there is none."""
+    cases = (f"WHEN {time} <= {instant_sql(cutoff)} THEN {number}" for number, cutoff in enumerate(cutoffs))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _sum_entries(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Replace ``entries`` by the sums of those that count at the row's cut-off."""
-    counted = F.filter("entries", lambda entry: entry["counts_from"] <= F.col(AS_OF))
-    zero = F.lit(0).cast(MONEY_SUM)
-    sums = {name: F.aggregate(counted[name], zero, lambda total, amount: total + amount) for name in amounts}
-    return rows.withColumns(sums).drop("entries")
+def _as_array(cutoffs: Sequence[datetime]) -> Column:
+    return F.expr(f"array({', '.join(map(instant_sql, cutoffs))})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -77,7 +78,8 @@ def invoice_lookup(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Spot-check the balances of the open invoices with the listed printed numbers, overdue or not."""
-    listed = spark.createDataFrame([(number,) for number in invoice_nos], "invoice_no string")
+    numbers = F.from_json(F.lit(json.dumps(list(invoice_nos))), "array<string>")
+    listed = spark.range(1).select(F.explode(numbers).alias("invoice_no"))
     return overdue.order_by_due_date(overdue.invoice_lookup(Ledger(spark, source), as_of, listed, rules))
 
 

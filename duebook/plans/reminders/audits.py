@@ -11,7 +11,7 @@ from duebook.functions.money import ratio, sum_money
 from duebook.operators.joins import lookup
 from duebook.operators.messages import SUCCESS
 from duebook.operators.run_history import in_modes
-from duebook.operators.settlements import daily_receipts
+from duebook.operators.settlements import receipts
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.settings import RunMode
 from duebook.sources.ledger import Ledger
@@ -38,13 +38,11 @@ def repeat_reminder_audit(spark: SparkSession, source: str) -> DataFrame:
 def reminder_streaks(spark: SparkSession, source: str, *, least_runs: int = 4) -> DataFrame:
     """Candidates for escalation: customers listed on at least ``least_runs`` live run days in a row.
 
-    A week without a run breaks no streak. The run days, and a customer's rows once they are reduced
-    to one per day, are bounded by the calendar, so they are safe to broadcast and to sort.
+    A week without a run breaks no streak. A customer's rows are reduced to one per day before they
+    are sorted, so the calendar bounds the window.
     """
     history = Ledger(spark, source)["reminder_log"]
-    calendar = history.where(in_modes(RunMode.PROD)).agg(F.sort_array(F.collect_set(day_of("logged_at"))).alias("days"))
-    run_days = calendar.select(F.posexplode("days").alias("day_no", "run_day"))
-    listings = _live_statements(history).join(F.broadcast(run_days), "run_day")
+    listings = _live_statements(history).join(F.broadcast(_live_run_days(history)), "run_day")
     listed_so_far = F.row_number().over(Window.partitionBy(STATEMENT_KEY).orderBy("day_no"))
     streaks = (
         listings.withColumn("days_missed", F.col("day_no") - listed_so_far)
@@ -63,17 +61,26 @@ def reminder_streaks(spark: SparkSession, source: str, *, least_runs: int = 4) -
 def reminder_effectiveness(spark: SparkSession, source: str, *, within_days: int = 7) -> DataFrame:
     """For each live run day, how many customers paid something soon after, by whether they were reached."""
     ledger = Ledger(spark, source)
-    documents = ledger["ar_documents"].select(*STATEMENT_KEY, "doc_no").distinct()
-    receipts = daily_receipts(ledger["check_lines"].where("amount > 0"))
-    received = lookup(documents, receipts, "doc_no", "inner").groupBy(*STATEMENT_KEY, "day")
+    history = ledger["reminder_log"]
     days_after = F.sequence(F.date_add("run_day", 1), F.date_add("run_day", within_days))
+    following = _live_run_days(history).select("run_day", F.explode(days_after).alias("day"))
+    by_document = (
+        receipts(ledger["check_lines"])
+        .where("amount > 0")
+        .join(F.broadcast(following), day_of("applied_at") == F.col("day"))
+        .groupBy("doc_no", "run_day")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    documents = ledger["ar_documents"].select(*STATEMENT_KEY, "doc_no").distinct()
+    by_statement = (
+        lookup(documents, by_document, "doc_no", "inner")
+        .groupBy(*STATEMENT_KEY, "run_day")
+        .agg(F.sum("amount").alias("received"))
+    )
     statements = (
-        _live_statements(ledger["reminder_log"])
-        .withColumn("day", F.explode(days_after))
-        .join(received.agg(F.sum("amount").alias("received")), [*STATEMENT_KEY, "day"], "left")
+        _live_statements(history)
+        .join(by_statement, [*STATEMENT_KEY, "run_day"], "left")
         .withColumn("outcome", F.when(F.col("reached"), "reached").otherwise("not_reached"))
-        .groupBy(*STATEMENT_KEY, "run_day", "outcome")
-        .agg(F.sum("received").alias("received"))
     )
     return statements.groupBy("run_day", "outcome").agg(
         F.count("*").alias("statements"),
@@ -83,6 +90,13 @@ def reminder_effectiveness(spark: SparkSession, source: str, *, within_days: int
     )
 
 
+def _live_run_days(history: DataFrame) -> DataFrame:
+    """The days with a live run, numbered in order. The calendar bounds them, so they are safe to broadcast."""
+    days = F.sort_array(F.collect_set(day_of("logged_at")))
+    calendar = history.where(in_modes(RunMode.PROD)).agg(days.alias("days"))
+    return calendar.select(F.posexplode("days").alias("day_no", "run_day"))
+
+
 def _live_statements(history: DataFrame) -> DataFrame:
     """One row per customer, company and day on which a live run listed them."""
     return (

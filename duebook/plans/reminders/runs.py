@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import datetime
 from typing import TypedDict, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_text, or_zero
@@ -55,7 +55,8 @@ def run_reminders(
     mode = messages.check_mode(mode, mail)
     stationery = Stationery.reminder(spark, mail)
     ledger = Ledger(spark, source)
-    invoices = _reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules)
+    covered = statements.is_listed(mail.trial_targets) if mode.listed_only else None
+    invoices = _reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules, covered)
     invoices = checkpoint(statements.trial_targets(invoices, mail.trial_targets, mode.listed_only))
     addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
     run = ReminderRun.start(spark, mode, as_of, mail, out, ledger["reminder_log"])
@@ -160,12 +161,13 @@ def single_customer_test_send(
     mail = replace(mail, test_to=(recipient,)) if recipient else mail
     mode = messages.check_mode(RunMode.TEST, mail)
     stationery = Stationery.reminder(spark, mail)
-    everyone = _invoices(Ledger(spark, source), as_of, rules)
-    invoices = checkpoint(statements.select_statements(everyone, customer, company))
+    ledger = Ledger(spark, source)
+    wanted = None if customer is None else statements.is_customer(customer, company)
+    invoices = checkpoint(_invoices(ledger, as_of, rules, wanted))
     run = ReminderRun.start(spark, mode, as_of, mail, out)
     run.write(_to_test_address(invoices, mail), invoices, stationery)
     if not run.totals()["statements"]:
-        names = [row.customer_name for row in overdue.first_customers(everyone).collect()]
+        names = [row.customer_name for row in overdue.first_customers(_invoices(ledger, as_of, rules)).collect()]
         logger.warning("Nothing is overdue for %r in company %s. Try one of %s.", customer, company or "any", names)
     return run.envelopes().select(
         *STATEMENT_KEY,
@@ -223,8 +225,8 @@ def statement_archive(
     return whole_letters(run.letter_parts()).select(*STATEMENT_KEY, "file_name", "invoice_count", total_text, "html")
 
 
-def _invoices(ledger: Ledger, as_of: datetime, rules: Rules) -> DataFrame:
-    rows = overdue.overdue_invoices(ledger, as_of, rules).drop("open_balance", "c_open_balance", "post_gl_date")
+def _invoices(ledger: Ledger, as_of: datetime, rules: Rules, only: Column | None = None) -> DataFrame:
+    rows = overdue.overdue_invoices(ledger, as_of, rules, only).drop("open_balance", "c_open_balance", "post_gl_date")
     return overdue.days_overdue(rows, as_of)
 
 

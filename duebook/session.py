@@ -26,8 +26,6 @@ _UNLESS_STATED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever every partition turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
 }
 
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from duebook.functions.dates import instant
 from duebook.sources.paths import SharedPath
 from duebook.sources.workspace import output_folder
 
@@ -46,8 +46,5 @@ def scan_query(
     """Run Spark SQL over the named tables, binding its ``:name`` markers. A faulty query raises."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    bound = {
-        name: F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if isinstance(value, datetime) else value
-        for name, value in parameters.items()
-    }
+    bound = {name: instant(value) if isinstance(value, datetime) else value for name, value in parameters.items()}
     return spark.sql(sql, bound)

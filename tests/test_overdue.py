@@ -7,12 +7,15 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import Ledger, Rules
-from duebook.operators import joins, overdue
+from duebook.definitions import sql_definition
+from duebook.operators import joins, overdue, timeline
 from duebook.plans.overdue import reports
 from duebook.settings import DEFAULT_AS_OF
 from duebook.sources.ledger import MissingColumnsError
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.ledgers import at, cheque, document, header, posting
 
 DOCUMENTS = [
@@ -126,6 +129,19 @@ def test_lookup_shows_open_invoices_that_are_not_chased(spark, source, monkeypat
     assert sorted(row.invoice_no for row in found) == sorted(shown)
 
 
+@pytest.mark.parametrize("condition", ["acct_no = 'A0'", "company_no = 2", "customer_name LIKE 'Q%'"])
+def test_narrowing_the_ledger_first_equals_filtering_afterwards(spark, rough, condition):
+    narrowed = overdue.overdue_invoices(Ledger(spark, rough), DEFAULT_AS_OF, only=F.expr(condition))
+    assert assert_matches_sql(narrowed, rough, f"FROM ({sql_definition('overdue_invoices')}) WHERE {condition}") > 0
+
+
+def test_many_cut_offs_at_once_equal_one_at_a_time(spark, rough):
+    tables, cutoffs = Ledger(spark, rough), [at("06-30 12:00:01"), at("03-09 02:30"), at("06-30 11:59:59")]
+    together = timeline.overdue_by_cutoff(tables, cutoffs).collect()
+    apart = [(cutoff, *row) for cutoff in cutoffs for row in overdue.overdue_invoices(tables, cutoff).collect()]
+    assert_same_rows(together, apart)
+
+
 def test_view_headings_are_resolved_by_preference_not_by_position(spark):
     rows = [("x", "N2", "B", 5, at("02-01")), ("y", "N1", "B", 5, at("01-01")), ("z", "N3", "A", 0, at("01-01"))]
     view = spark.createDataFrame(rows, ["inv_no", "InvoiceNo.", "Customer Name", "BalanceAmount", "DueDate"])
