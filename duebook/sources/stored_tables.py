@@ -28,6 +28,7 @@ class KeyedTable:
 
     A merge writes only the rows that it is given, so its cost follows the batch and not the table.
     After ``compact_after`` merges the table is written out whole again, which keeps reading cheap.
+    A table that is only ever replaced needs no key.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32) -> None:
@@ -63,6 +64,8 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or update ``rows``, one per key, but remove the keys of those where ``delete`` is true."""
+        if not self.key:
+            raise ValueError(f"the table at {self._root} has no key to merge by")
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         if not self.exists():
             self.replace(rows.where(~deleted))
