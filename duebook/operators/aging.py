@@ -68,15 +68,15 @@ def attach_aging(items: DataFrame, as_of: Moment, edges: Sequence[int]) -> DataF
     """Add the days since posting and put ``oa`` in the bucket of that age; all other buckets get 0."""
     aged = items.withColumn("age_days", days_between("post_gl_date", as_of))
     named = aged.withColumn("bucket", bucket_of(F.col("age_days"), edges))
-    bucket, amount, zero = F.col("bucket"), F.col("oa"), F.lit(0).cast(CENTS)
-    amounts = {f"age_{name}": F.when(bucket == name, amount).otherwise(zero) for name in bucket_names(edges)}
+    amounts = {f"age_{name}": F.expr(f"if(bucket = '{name}', oa, 0)") for name in bucket_names(edges)}
     return named.withColumns(amounts).drop("bucket")
 
 
 def material_balance(items: DataFrame) -> DataFrame:
     """Invoices that owe at least 1, and credits with anything left at all."""
     total, amount = F.col("doc_total"), F.col("oa")
-    return items.where(((total > 0) & (amount >= 1)) | ((total < 0) & (amount < 0)))
+    material = ((total > 0) & (amount >= 1)) | ((total < 0) & (amount < 0))
+    return items.where(material).withColumn("oa", amount.cast(CENTS))
 
 
 def invoice_items(tables: Tables, as_of: datetime) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
 from duebook.functions.dates import Moment, instant
-from duebook.functions.money import MONEY_SUM, or_zero, sum_money, to_cents
+from duebook.functions.money import CENTS_SUM, MONEY_SUM, or_zero, sum_money
 from duebook.operators.joins import lookup
 from duebook.settings import VOID
 from duebook.sources.ledger import Tables
@@ -120,8 +120,12 @@ def charge_per_open_line(numbers: DataFrame) -> DataFrame:
 
 
 def open_amount(open_docs: DataFrame, applied: DataFrame) -> DataFrame:
-    """Add ``oa`` and ``c_oa`` in cents, and any other columns of ``applied``. A null total stays null."""
-    amounts = {f"{c}oa": to_cents(F.col(f"{c}doc_total") - or_zero(f"{c}paid")) for c in ("", "c_")}
+    """Add ``oa`` and ``c_oa`` in cents, and any other columns of ``applied``. A null total stays null.
+
+    The amounts keep the widest type here. A printed number with millions of lines and cheques comes
+    out hugely negative, and has to reach the filters that drop it without overflowing.
+    """
+    amounts = {f"{c}oa": F.round(F.col(f"{c}doc_total") - or_zero(f"{c}paid"), 2).cast(CENTS_SUM) for c in ("", "c_")}
     return lookup(open_docs, applied, "invoice_no").withColumns(amounts)
 
 

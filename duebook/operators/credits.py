@@ -164,8 +164,8 @@ def credit_row_as_of(history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def credit_open_balance(selected: DataFrame) -> DataFrame:
     """Read the ``balance`` in cents off the selected changes and keep the credits that have some left."""
     exact = F.when(F.col("side") == PAST, F.col("balance_after")).otherwise(F.col("balance_before"))
-    balances = selected.withColumns({"picked_from": F.coalesce("side", F.lit(UNDATED)), "balance": to_cents(exact)})
-    return balances.where(F.col("balance") < 0)
+    unused = selected.where(F.round(exact, 2) < 0)
+    return unused.withColumns({"picked_from": F.coalesce("side", F.lit(UNDATED)), "balance": to_cents(exact)})
 
 
 def credit_balances(tables: Tables, as_of: datetime) -> DataFrame:

@@ -97,9 +97,9 @@ def chased(open_docs: DataFrame, applied: DataFrame, tables: Tables, as_of: date
 
 def report_columns() -> list[Column | str]:
     """The columns of the overdue report, with all money in cents."""
-    money = (to_cents(name).alias(name) for name in ("doc_total", "c_doc_total", "open_balance", "c_open_balance"))
+    money = ("doc_total", "c_doc_total", "open_balance", "c_open_balance", "oa", "c_oa")
     names = ("company_no", "invoice_no", "acct_no", "customer_name", "currency", "doc_date", "due_date")
-    return [*names, *money, "oa", "c_oa", "post_gl_date", "customer_po"]
+    return [*names, *(to_cents(name).alias(name) for name in money), "post_gl_date", "customer_po"]
 
 
 def bearing_on(tables: Tables, lines: DataFrame) -> Tables:

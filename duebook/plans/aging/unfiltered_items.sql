@@ -8,7 +8,7 @@ WITH open_by_a_cent AS (
     FROM open_by_a_cent JOIN numbered_cheques USING (invoice_no)
     GROUP BY invoice_no
 ), items AS (
-    SELECT 'invoice' AS item_type, o.*, round(doc_total - coalesce(p.paid, 0), 2)::DECIMAL(19, 2) AS oa
+    SELECT 'invoice' AS item_type, o.*, round(doc_total - coalesce(p.paid, 0), 2)::DECIMAL(38, 2) AS oa
     FROM open_by_a_cent o LEFT JOIN paid p USING (invoice_no)
     UNION ALL BY NAME
     SELECT 'credit' AS item_type, d.*, balance AS oa

@@ -1,4 +1,4 @@
--- uses: attach_aging
+-- uses: open_items
 SELECT doc_no, line_no, invoice_no, doc_status, post_gl_date, oa, COLUMNS('^age_')
-FROM attach_aging
+FROM open_items
 WHERE item_type = 'credit'

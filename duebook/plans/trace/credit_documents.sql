@@ -1,2 +1,2 @@
 -- uses: unfiltered_items
-SELECT * EXCLUDE (item_type) FROM unfiltered_items WHERE item_type = 'credit'
+SELECT * EXCLUDE (item_type) REPLACE (oa::DECIMAL(19, 2) AS oa) FROM unfiltered_items WHERE item_type = 'credit'

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from duebook.definitions import defined_names, sql_definition
@@ -46,3 +48,27 @@ def test_job_when_nearly_every_key_counts_as_hot(spark, configure, rough, name):
 def test_job_when_no_table_is_small_enough_to_broadcast(spark, configure, rough, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert assert_matches_sql(all_jobs()[name](spark, rough), rough, sql_definition(name)) > 0
+
+
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Make Spark forget all shuffle output a few times during the test, as the loss of an executor would."""
+    runtime, finished = spark._jsc.sc().env(), threading.Event()
+
+    def forget():
+        for _ in range(3):
+            if not finished.wait(0.8):
+                runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
+@pytest.mark.usefixtures("vanishing_shuffles")
+@pytest.mark.parametrize("name", ["account_ledger", "customer_groups"])
+def test_job_while_shuffle_output_gets_lost(spark, configure, rough, name):
+    configure({HOT_GROUP_SETTING: 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert assert_matches_sql(all_jobs()[name](spark, rough), rough, sql_definition(name)) > 0

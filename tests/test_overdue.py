@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duebook import Ledger, Rules
 from duebook.definitions import sql_definition
 from duebook.operators import joins, overdue, timeline
+from duebook.plans.aging.reports import open_items
 from duebook.plans.overdue import reports
 from duebook.settings import DEFAULT_AS_OF
 from duebook.sources.ledger import MissingColumnsError
@@ -142,6 +143,16 @@ def test_many_cut_offs_at_once_equal_one_at_a_time(spark, rough):
     assert_same_rows(together, apart)
 
 
+def test_an_amount_too_negative_for_the_report_is_dropped_without_overflowing(spark, ledger):
+    source = ledger(
+        ar_documents=[*[document("copied")] * 2000, document("plain")],
+        invoice_headers=[header("copied")],
+        check_lines=[cheque("copied", 10**14)],
+    )
+    for job in (reports.overdue_invoices, open_items):
+        assert [row.invoice_no for row in job(spark, source).collect()] == ["plain"]
+
+
 def test_view_headings_are_resolved_by_preference_not_by_position(spark):
     rows = [("x", "N2", "B", 5, at("02-01")), ("y", "N1", "B", 5, at("01-01")), ("z", "N3", "A", 0, at("01-01"))]
     view = spark.createDataFrame(rows, ["inv_no", "InvoiceNo.", "Customer Name", "BalanceAmount", "DueDate"])
