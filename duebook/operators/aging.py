@@ -15,7 +15,7 @@ from duebook.operators.balances import applied_cheques, open_amount, open_docume
 from duebook.operators.credits import credit_balances, credit_documents
 from duebook.operators.joins import fan_out, lookup
 from duebook.operators.overdue import company_scope, customer_po, is_intercompany
-from duebook.operators.skew import has_hot_key
+from duebook.operators.skew import has_hot_key, sort_evenly
 from duebook.settings import DEFAULT_RULES, STATUS_LABELS, VOID, Rules
 from duebook.sources.ledger import Tables
 
@@ -187,7 +187,7 @@ def customer_key(rows: DataFrame) -> DataFrame:
 
 def order_by_document_date(rows: DataFrame) -> DataFrame:
     """Sort by customer, then document date; the printed number breaks ties."""
-    return rows.orderBy("customer_name", "doc_date", "invoice_no")
+    return sort_evenly(rows, ["customer_name", "doc_date", "invoice_no"])
 
 
 def has_crowded_details(tables: Tables) -> bool:

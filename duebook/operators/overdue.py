@@ -17,7 +17,7 @@ from duebook.functions.money import CENTS_SUM, sum_cents, to_cents
 from duebook.functions.text import contains_any
 from duebook.operators import joins
 from duebook.operators.balances import applied_cheques, open_amount, open_documents
-from duebook.operators.skew import has_hot_key
+from duebook.operators.skew import has_hot_key, sort_evenly
 from duebook.settings import DEFAULT_RULES, VOID, Rules
 from duebook.sources.headings import VIEW_HEADINGS, standardize_column_aliases
 from duebook.sources.ledger import Tables, require_columns
@@ -157,7 +157,7 @@ def overdue_from_view(view: DataFrame) -> DataFrame:
 
 def order_by_due_date(rows: DataFrame) -> DataFrame:
     """Sort by customer, then due date; the printed number, if there is one, breaks ties."""
-    return rows.orderBy([name for name in ("customer_name", "due_date", "invoice_no") if name in rows.columns])
+    return sort_evenly(rows, [name for name in ("customer_name", "due_date", "invoice_no") if name in rows.columns])
 
 
 def days_overdue(rows: DataFrame, as_of: Moment) -> DataFrame:

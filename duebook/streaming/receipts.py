@@ -125,6 +125,7 @@ def stream_remittance_sessions(
     Spark's session windows would need a watermark, and a late line has to be able to join two
     remittances. So the stream sums lines per document and time slot of one gap, within which no
     remittance can end, and each batch strings together the slots of the accounts that it touched.
+    A document is taken to stay with its account from one start to the next.
     """
     folder = output_folder(spark, out, "remittances")
     gap = timedelta(hours=gap_hours)
