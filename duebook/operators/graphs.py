@@ -40,13 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
     neighbour with the least hash, itself included. The graph shrinks by a constant share per pass
-    whatever its shape, and a node's neighbours are only ever aggregated, never gathered.
+    whatever its shape, and a node's neighbours are only ever aggregated, never gathered. The first pass
+    goes by the nodes themselves, which finishes at once every star around its least node.
     """
     merges = []
     edges = write_table(_without_repeats(edges))
     while not edges.isEmpty():
         both_ways = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        choice = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))["other"]
+        priority = F.xxhash64(F.lit(len(merges)), "other") if merges else F.lit(0)
+        choice = F.min(F.struct(priority, "other"))["other"]
         merged = write_table(both_ways.groupBy("node").agg(choice.alias("component")))
         merges.append(merged)
         edges = write_table(_without_repeats(_rename(_rename(edges, "a", merged), "b", merged)))

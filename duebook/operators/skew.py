@@ -48,7 +48,7 @@ def has_hot_key(*join_keys: DataFrame) -> bool:
     return bool(HotGroups(reduce(DataFrame.union, digests), ["key"]))
 
 
-def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sort_evenly(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Sort by the columns. Ties go by the partition they come from, so a mass of them need not meet in one task."""
     return rows.orderBy(*columns, F.spark_partition_id())
 
