@@ -36,6 +36,12 @@ def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
     return any_of(lowered.contains(part.lower()) for part in parts)
 
 
+def is_among(column: str, texts: Iterable[str]) -> Column:
+    """Whether the column equals one of the texts. Unlike ``isin``, this takes thousands in one call to the JVM."""
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def escape_html(text: ColumnOrName) -> Column:
     """The text made safe for an HTML element or attribute."""
     escaped = as_column(text)

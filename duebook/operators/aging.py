@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import flag, present, translate_code
 from duebook.functions.dates import Moment, days_between, instant
 from duebook.functions.money import CENTS, sum_cents
-from duebook.operators.balances import applied_cheques, open_amount, open_documents
+from duebook.operators.balances import (
+    DOCUMENT_NUMBERS,
+    keyed_documents,
+    match_payments,
+    open_lines,
+    owing_lines,
+    payment_totals,
+)
 from duebook.operators.credits import credit_balances, credit_documents
-from duebook.operators.joins import fan_out, lookup
-from duebook.operators.overdue import company_scope, customer_po, is_intercompany
-from duebook.operators.skew import has_hot_key, sort_evenly
+from duebook.operators.joins import fan_out, fill_null_keys, lookup, restore_null_keys
+from duebook.operators.overdue import company_scope, crowded_keys, customer_po, is_intercompany
+from duebook.operators.skew import sort_evenly
 from duebook.settings import DEFAULT_RULES, STATUS_LABELS, VOID, Rules
 from duebook.sources.ledger import Tables
 
@@ -79,10 +86,12 @@ def material_balance(items: DataFrame) -> DataFrame:
     return items.where(material).withColumn("oa", amount.cast(CENTS))
 
 
-def invoice_items(tables: Tables, as_of: datetime) -> DataFrame:
-    """The lines that are open by at least a rounded cent, with their open amounts."""
-    open_docs = open_documents(tables, as_of, rounded=True)
-    return open_amount(open_docs, applied_cheques(open_docs, tables, as_of))
+def invoice_items(tables: Tables, as_of: datetime, hot: Collection[str] | None = None) -> DataFrame:
+    """The lines that are open by at least a rounded cent, with their open amounts. ``hot`` names the crowded keys."""
+    hot = crowded_keys(tables) if hot is None else hot
+    matched = match_payments(keyed_documents(tables), payment_totals(tables["payments"], as_of), "doc_no" in hot)
+    owing = owing_lines(open_lines(matched, as_of, rounded=True), tables, as_of, "invoice_no" in hot)
+    return restore_null_keys(owing, DOCUMENT_NUMBERS)
 
 
 def credit_items(tables: Tables, as_of: datetime) -> DataFrame:
@@ -99,9 +108,11 @@ def stack_items(invoices: DataFrame, credits: DataFrame, keep: Sequence[str] = (
     return DataFrame.unionByName(*tagged)
 
 
-def open_items(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def open_items(
+    tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES, hot: Collection[str] | None = None
+) -> DataFrame:
     """All material open invoices and unused credits at the cut-off, aged from their posting date."""
-    items = stack_items(invoice_items(tables, as_of), credit_items(tables, as_of))
+    items = stack_items(invoice_items(tables, as_of, hot), credit_items(tables, as_of))
     return attach_aging(material_balance(items), as_of, rules.age_edges)
 
 
@@ -122,9 +133,9 @@ def unshipped_flag(rows: DataFrame, unshipped: DataFrame) -> DataFrame:
     return marked.withColumn("is_not_shipped", flag(F.col("is_not_shipped")))
 
 
-def exclude_unshipped(rows: DataFrame, unshipped: DataFrame) -> DataFrame:
+def exclude_unshipped(rows: DataFrame, unshipped: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows whose printed number is not listed as unshipped."""
-    return lookup(rows, unshipped, "invoice_no", "left_anti").withColumn("is_not_shipped", F.lit(0))
+    return lookup(rows, unshipped, "invoice_no", "left_anti", skewed).withColumn("is_not_shipped", F.lit(0))
 
 
 def intercompany_flag(rows: DataFrame, patterns: Collection[str]) -> DataFrame:
@@ -134,8 +145,7 @@ def intercompany_flag(rows: DataFrame, patterns: Collection[str]) -> DataFrame:
 
 def reportable_items(tables: Tables, as_of: datetime, rules: Rules) -> DataFrame:
     """The open items of outside customers for goods that have left the house."""
-    outside = intercompany_flag(open_items(tables, as_of, rules), rules.affiliate_patterns).where("is_intercompany = 0")
-    return exclude_unshipped(outside, unshipped_invoices(tables["invoice_headers"], rules.shipping_companies))
+    return _reportable(open_items(tables, as_of, rules), tables, rules, skewed=True)
 
 
 def attach_all_customer_pos(headers: DataFrame, invoice_orders: DataFrame, skewed: bool = False) -> DataFrame:
@@ -145,14 +155,15 @@ def attach_all_customer_pos(headers: DataFrame, invoice_orders: DataFrame, skewe
 
 
 def exclude_void_header(
-    rows: DataFrame, headers: DataFrame, keep: Sequence[str] = (), skewed: bool = False
+    rows: DataFrame, headers: DataFrame, keep: Sequence[str] = (), skewed: bool = False, rows_skewed: bool = True
 ) -> DataFrame:
     """Repeat each row for every header of its printed number that is not void, with the columns ``keep``.
 
     A row without any header stays once, and a row with only void headers drops.
     """
     voids = headers.select("invoice_no", (F.col("doc_status") == VOID).alias("void_header"), *keep)
-    return fan_out(rows, voids, ["invoice_no"], skewed).where("void_header IS NOT TRUE").drop("void_header")
+    joined = fan_out(rows, voids, ["invoice_no"], skewed, rows_skewed)
+    return joined.where("void_header IS NOT TRUE").drop("void_header")
 
 
 def customer_listings(customer_search: DataFrame) -> DataFrame:
@@ -190,13 +201,10 @@ def order_by_document_date(rows: DataFrame) -> DataFrame:
     return sort_evenly(rows, ["customer_name", "doc_date", "invoice_no"])
 
 
-def has_crowded_details(tables: Tables) -> bool:
-    """Whether one printed number has very many headers, one invoice orders or one sub-account listings."""
-    return has_hot_key(
-        tables["invoice_headers"].select("invoice_no"),
-        tables["invoice_orders"].select("doc_no"),
-        tables["customer_search"].select("acct_no", "sub_code"),
-    )
+def crowded_details(tables: Tables) -> set[str]:
+    """The hot keys of the report: those of ``crowded_keys``, an invoice's ``orders``, a sub-account's ``listings``."""
+    orders, listings = tables["invoice_orders"], tables["customer_search"]
+    return crowded_keys(tables, orders=orders.select("doc_no"), listings=listings.select("acct_no", "sub_code"))
 
 
 def aging_report(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES, single_po: bool = False) -> DataFrame:
@@ -206,12 +214,15 @@ def aging_report(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES,
     ``single_po`` lists only the greatest purchase order of each invoice, as the overdue report does.
     """
     orders = customer_po(tables["invoice_orders"]) if single_po else tables["invoice_orders"]
-    skewed = has_crowded_details(tables)
+    hot = crowded_details(tables)
     headers = tables["invoice_headers"].select("doc_no", "invoice_no", "doc_status")
+    quoted = attach_all_customer_pos(headers, orders, "orders" in hot)
+    items = fill_null_keys(open_items(tables, as_of, rules, hot), ["invoice_no"], ["doc_no", "doc_date"])
     report = (
-        reportable_items(tables, as_of, rules)
-        .transform(exclude_void_header, attach_all_customer_pos(headers, orders, skewed), ["customer_po"], skewed)
-        .transform(sales_region, tables["customer_search"], skewed)
+        _reportable(items, tables, rules, "invoice_no" in hot)
+        .transform(exclude_void_header, quoted, ["customer_po"], bool({"headers", "orders"} & hot), "invoice_no" in hot)
+        .transform(restore_null_keys, ["invoice_no"])
+        .transform(sales_region, tables["customer_search"], "listings" in hot)
         .transform(sales_order_lineage, tables["order_documents"])
         .transform(status_label)
         .transform(customer_key)
@@ -223,3 +234,8 @@ def aging_report(tables: Tables, as_of: datetime, rules: Rules = DEFAULT_RULES,
         *bucket_columns(rules.age_edges),
         *("post_gl_date", "is_intercompany", "is_not_shipped", "customer_po"),
     )
+
+
+def _reportable(items: DataFrame, tables: Tables, rules: Rules, skewed: bool) -> DataFrame:
+    outside = intercompany_flag(items, rules.affiliate_patterns).where("is_intercompany = 0")
+    return exclude_unshipped(outside, unshipped_invoices(tables["invoice_headers"], rules.shipping_companies), skewed)

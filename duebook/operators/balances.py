@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
 from duebook.functions.dates import Moment, instant
 from duebook.functions.money import CENTS_SUM, MONEY_SUM, or_zero, sum_money
-from duebook.operators.joins import lookup
+from duebook.operators.joins import fill_null_keys, lookup
 from duebook.settings import VOID
 from duebook.sources.ledger import Tables
 
 POSTING_KEY = ["doc_no", "doc_category", "doc_status"]
+DOCUMENT_NUMBERS = ["doc_no", "invoice_no"]
 
 
 def as_of_cutoff(rows: DataFrame, column: str, as_of: Moment) -> DataFrame:
@@ -49,9 +50,9 @@ def payment_totals(payments: DataFrame, as_of: datetime) -> DataFrame:
     return counted.groupBy(POSTING_KEY).agg(*_in_both_currencies("posted"))
 
 
-def match_payments(documents: DataFrame, totals: DataFrame) -> DataFrame:
+def match_payments(documents: DataFrame, totals: DataFrame, skewed: bool = True) -> DataFrame:
     """Give each document line its payment totals. Postings count only under the line's own status."""
-    return lookup(documents, totals, POSTING_KEY)
+    return lookup(documents, totals, POSTING_KEY, skewed=skewed)
 
 
 def open_balance(matched: DataFrame, rounded: bool = False) -> DataFrame:
@@ -125,8 +126,7 @@ def open_amount(open_docs: DataFrame, applied: DataFrame) -> DataFrame:
     The amounts keep the widest type here. A printed number with millions of lines and cheques comes
     out hugely negative, and has to reach the filters that drop it without overflowing.
     """
-    amounts = {f"{c}oa": F.round(F.col(f"{c}doc_total") - or_zero(f"{c}paid"), 2).cast(CENTS_SUM) for c in ("", "c_")}
-    return lookup(open_docs, applied, "invoice_no").withColumns(amounts)
+    return _less_paid(lookup(open_docs, applied, "invoice_no"))
 
 
 def applied_cheques(open_docs: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
@@ -134,5 +134,28 @@ def applied_cheques(open_docs: DataFrame, tables: Tables, as_of: datetime) -> Da
     return applied_totals(open_docs, match_check_lines(tables["invoice_headers"], tables["check_lines"], as_of))
 
 
+def keyed_documents(tables: Tables) -> DataFrame:
+    """The document lines with stand-ins for null in their ``DOCUMENT_NUMBERS``, by which they are shuffled."""
+    return fill_null_keys(tables["ar_documents"], DOCUMENT_NUMBERS, [*DOCUMENT_NUMBERS, "inv_date"])
+
+
+def owing_lines(open_docs: DataFrame, tables: Tables, as_of: datetime, skewed: bool) -> DataFrame:
+    """The open lines with their open amounts.
+
+    Unless their printed numbers are ``skewed``, a window counts the lines, so that they are computed only once.
+    """
+    if skewed:
+        return open_amount(open_docs, applied_cheques(open_docs, tables, as_of))
+    matched = match_check_lines(tables["invoice_headers"], tables["check_lines"], as_of)
+    sums = matched.groupBy("invoice_no").agg(*_in_both_currencies("amount"))
+    counted = open_docs.withColumn("open_lines", F.count("*").over(Window.partitionBy("invoice_no")))
+    return _less_paid(charge_per_open_line(counted.join(sums, "invoice_no", "left")))
+
+
+def _less_paid(lines: DataFrame) -> DataFrame:
+    amounts = {f"{c}oa": F.round(F.col(f"{c}doc_total") - or_zero(f"{c}paid"), 2).cast(CENTS_SUM) for c in ("", "c_")}
+    return lines.withColumns(amounts)
+
+
 def _in_both_currencies(amount: str) -> list[Column]:
     return [sum_money(name).alias(name) for name in (amount, f"c_{amount}")]

@@ -33,9 +33,16 @@ UNDATED = "undated"
 
 
 def issued_credits(credits: DataFrame, as_of: datetime) -> DataFrame:
-    """The distinct credit lines with a negative total issued by the cut-off, and their number of ``copies``."""
+    """The distinct credit lines with a negative total issued by the cut-off, and their number of ``copies``.
+
+    Only a change without a date of its own needs the line's ``updated_at``. So a line comes once as
+    ``for_dated`` changes, with all its versions added up, and once per version for the undated one. That keeps
+    many versions from being paired with many dates.
+    """
     issued = as_of_cutoff(credits.where(F.col("doc_total") < 0), "doc_date", as_of)
-    return issued.groupBy(*CREDIT_KEY, *TOTALS, "updated_at").agg(F.count("*").alias("copies"))
+    both_uses = "stack(2, true, NULL, false, updated_at) AS (for_dated, updated_at)"
+    twice = issued.selectExpr(*CREDIT_KEY, *TOTALS, both_uses)
+    return twice.groupBy(twice.columns).agg(F.count("*").alias("copies"))
 
 
 def paid_refunds(refunds: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def credit_refunds(issued: DataFrame, refunds: DataFrame) -> DataFrame:
         .groupBy(*REFUND_KEY, F.col("doc_date").alias("refunded_at"))
         .agg(F.sum("doc_total").alias("refunded"), F.sum("c_doc_total").alias("c_refunded"))
     )
-    matched = lookup(issued, sums, REFUND_KEY, "inner")
+    matched = lookup(issued.where("for_dated"), sums, REFUND_KEY, "inner")
     return _as_changes(matched, F.col("refunded_at"), F.col("refunded"), F.col("c_refunded"))
 
 
@@ -64,12 +71,16 @@ def credit_applications(issued: DataFrame, check_headers: DataFrame, skewed: boo
 
     Where no cheque gives a date, the line's last update does.
     """
-    sums = (
-        credit_cheques(check_headers)
-        .groupBy(*LINE_KEY, "check_date")
-        .agg(F.sum("applied").alias("applied"), F.sum("c_applied").alias("c_applied"))
+    # Every cheque also leaves an empty undated entry, by which a version tells that its line has cheques at all.
+    entries = credit_cheques(check_headers).selectExpr(
+        *LINE_KEY,
+        "stack(2, check_date IS NOT NULL, check_date, 1, applied, c_applied, false, NULL, 0, NULL, NULL)"
+        " AS (for_dated, check_date, cheques, applied, c_applied)",
+    )
+    sums = entries.groupBy(*LINE_KEY, "for_dated", "check_date").agg(
+        *(F.sum(name).alias(name) for name in ("cheques", "applied", "c_applied"))
     )
-    matched = fan_out(issued, sums, LINE_KEY, skewed)
+    matched = fan_out(issued, sums, [*LINE_KEY, "for_dated"], skewed).where("coalesce(cheques > 0, NOT for_dated)")
     return _as_changes(matched, F.coalesce("check_date", "updated_at"), or_zero("applied"), or_zero("c_applied"))
 
 
@@ -109,17 +120,20 @@ def credit_event_side(changes: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def busy_credits(tables: Tables) -> HotGroups:
-    """The credit lines with too many changes for one task, judged by a narrow scan of their sources."""
+    """The credit lines that may have too many changes for one task: each of their rows could meet each use."""
     sources = (tables["credits"], tables["refunds"], credit_cheques(tables["check_headers"]))
     credits, refunds, cheques = (rows.select(LINE_KEY) for rows in sources)
     uses = refunds.union(cheques).where(present(*LINE_KEY) & (F.col("doc_no") != ""))
-    return HotGroups(credits.union(uses), LINE_KEY)
+    both = credits.withColumn("is_use", F.lit(False)).union(uses.withColumn("is_use", F.lit(True)))
+    return HotGroups(both, LINE_KEY, F.expr("count_if(NOT is_use) * (1D + count_if(is_use))"))
 
 
 def credit_history(tables: Tables, as_of: datetime) -> DataFrame:
     """Every change of every credit issued by the cut-off, in order, with the balance around it."""
     busy = busy_credits(tables)
-    changes = credit_running_total(credit_changes(credit_events(tables, as_of, bool(busy))), busy)
+    events = credit_events(tables, as_of, bool(busy))
+    # Without a busy credit, one shuffle serves both the sums and the running totals.
+    changes = credit_running_total(credit_changes(events if busy else events.repartition(*CREDIT_KEY)), busy)
     history = credit_event_side(credit_event_balances(changes), as_of)
     return history.select(*CREDIT_KEY, "seq", *TOTALS, "change_date", "side", *CHANGE_AMOUNTS, *BALANCES)
 

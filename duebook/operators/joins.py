@@ -23,20 +23,43 @@ MOST_BROADCAST_ROWS = 500_000
 _HASH = "_key_hash"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on keys of the same names, spreading out a hot key of ``rows``."""
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", skewed: bool = True
+) -> DataFrame:
+    """Join ``rows`` to ``table`` on keys of the same names, spreading out a hot key of ``rows``.
+
+    If the keys have been measured and are not ``skewed``, the join shares the shuffles around it instead.
+    """
     keys = [on] if isinstance(on, str) else list(on)
+    if not skewed:
+        return rows.join(table, keys, how)
     return _hashed(rows, keys).join(_hashed(table, keys), [_HASH, *keys], how).drop(_HASH)
 
 
-def fan_out(rows: DataFrame, matches: DataFrame, on: Sequence[str], skewed: bool) -> DataFrame:
+def fill_null_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Replace null in trimmed text keys by stand-ins that match nothing and differ with the columns ``by``.
+
+    A small share of nulls is otherwise a hot key in any large table.
+    """
+    stand_in = F.expr(f"concat(' ', hash({', '.join(by)}))")
+    return rows.withColumns({key: F.coalesce(key, stand_in) for key in keys})
+
+
+def restore_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Undo :func:`fill_null_keys`."""
+    return rows.withColumns({key: F.expr(f"if(startswith({key}, ' '), NULL, {key})") for key in keys})
+
+
+def fan_out(
+    rows: DataFrame, matches: DataFrame, on: Sequence[str], skewed: bool, rows_skewed: bool = True
+) -> DataFrame:
     """A left join in which a row may have many matches. Pass ``skewed`` if one key may have very many.
 
     Spark can split only the left side of a left join, but either side of an inner one. So with a hot
     key among the matches, the matched and the unmatched rows are joined apart.
     """
     if not skewed:
-        return lookup(rows, matches, on)
+        return lookup(rows, matches, on, skewed=rows_skewed)
     stored = checkpoint(rows)
     unmatched = lookup(stored, matches.select(*on).distinct(), on, "left_anti")
     return lookup(stored, matches, on, "inner").unionByName(unmatched, allowMissingColumns=True)

@@ -17,9 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import money_text
+from duebook.functions.money import money_text, sum_cents
 from duebook.functions.text import escape_html, or_empty
 from duebook.operators.joins import lookup
+from duebook.operators.overdue import owed_amount
 from duebook.operators.running import Position, running
 from duebook.operators.skew import HotGroups
 from duebook.operators.statements import STATEMENT_KEY
@@ -145,21 +146,30 @@ def render_letters(
 ) -> DataFrame:
     """Repeat each statement for every part of its letter, with ``part_no``, ``part_count`` and ``html``.
 
-    All slots are filled in one pass with escaped values, so data that looks like a slot stays as it is.
+    A part also names its first and last line and invoice, and has the sum of its open amounts. All slots
+    are filled in one pass with escaped values, so data that looks like a slot stays as it is.
     """
-    hot = HotGroups(invoices, STATEMENT_KEY)
+    hot, owed = HotGroups(invoices, STATEMENT_KEY), owed_amount(invoices)
+    invoice = F.col("invoice_text") if "invoice_no" in invoices.columns else F.lit("")
     in_order = F.sort_array(F.collect_list(F.struct("line_pos", "row_html")))
     parts = (
         statement_lines(invoices, layout, hot)
-        .groupBy("statement_id", _part_of("line_pos", rows_per_part).alias("part_no"))
-        .agg(F.array_join(in_order["row_html"], "\n").alias("rows_html"))
+        .groupBy("statement_id", part_of("line_pos", rows_per_part).alias("part_no"))
+        .agg(
+            F.min("line_pos").alias("first_line"),
+            F.max("line_pos").alias("last_line"),
+            F.min_by(invoice, "line_pos").alias("first_invoice"),
+            F.max_by(invoice, "line_pos").alias("last_invoice"),
+            sum_cents(F.lit(0) if owed is None else owed).alias("part_amount"),
+            F.array_join(in_order["row_html"], "\n").alias("rows_html"),
+        )
     )
     # Without a hot statement the parts are evenly spread by statement already, and need not move again.
     keyed = statements.withColumn("statement_id", statement_id())
     joined = lookup(keyed, parts, "statement_id", "inner") if hot else keyed.join(parts, "statement_id")
 
     values = _slot_values(year, available_cells(invoices, layout))
-    part_no, part_count = F.col("part_no"), _part_of("invoice_count", rows_per_part)
+    part_no, part_count = F.col("part_no"), part_of("invoice_count", rows_per_part)
     text = F.concat_ws(
         "",
         F.when(part_no == 1, _fill(template.head, values)).otherwise("\n"),
@@ -169,16 +179,15 @@ def render_letters(
     return joined.withColumns({"part_count": part_count, "html": text}).drop("statement_id", "rows_html")
 
 
-def whole_letters(parts: DataFrame) -> DataFrame:
-    """Put stored letters together again, one row per ``message_id``.
+def whole_letters(envelopes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give each envelope its letter as one ``html`` value, for display. Nothing that is written goes through here.
 
     Letters of one part pass through untouched. A longer one becomes a single value, which Spark limits
     to 2 GB; a consumer that may meet larger ones should read the parts in order instead.
     """
-    shared = [name for name in parts.columns if name not in ("part_no", "part_count", "html")]
     in_order = F.sort_array(F.collect_list(F.struct("part_no", "html")))
-    long = parts.where("part_count > 1").groupBy(shared).agg(F.array_join(in_order["html"], "").alias("html"))
-    return parts.where("part_count = 1").select(*shared, "html").unionByName(long)
+    long = parts.where("part_count > 1").groupBy("message_id").agg(F.array_join(in_order["html"], "").alias("html"))
+    return envelopes.join(parts.where("part_count = 1").select(long.columns).union(long), "message_id")
 
 
 def statement_file_name(statements: DataFrame, run_time: datetime) -> DataFrame:
@@ -189,7 +198,8 @@ def statement_file_name(statements: DataFrame, run_time: datetime) -> DataFrame:
     return statements.withColumn("file_name", name)
 
 
-def _part_of(line_pos: str, rows_per_part: int) -> Column:
+def part_of(line_pos: str, rows_per_part: int) -> Column:
+    """The number of the part that holds a line; for a letter's last line, its number of parts."""
     return F.expr(f"CAST(({line_pos} - 1) DIV {rows_per_part} + 1 AS INT)")
 
 

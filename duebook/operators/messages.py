@@ -12,6 +12,7 @@ from duebook.functions.text import address_line, or_empty, text_array
 from duebook.operators.letters import statement_id
 from duebook.operators.statements import STATEMENT_KEY, clean_addresses
 from duebook.settings import MailSettings, RunMode
+from duebook.sources.run_store import SAVED_FILE
 
 # The statuses of the audit log. A queued message becomes a success or a failure when its result is in.
 DRY_RUN = "DRY_RUN"
@@ -103,9 +104,10 @@ def is_addressed() -> Column:
     return F.col("status") != SKIPPED
 
 
-def run_log(messages: DataFrame, run_label: str, run_time: datetime, archive: str = "") -> DataFrame:
-    """One audit row per statement. In a dry run ``saved_file`` names the letter within ``archive``."""
-    saved_file = F.when(F.col("status") == DRY_RUN, F.concat(F.lit(archive), "file_name")).otherwise("")
+def run_log(messages: DataFrame, run_label: str, run_time: datetime) -> DataFrame:
+    """One audit row per statement. In a dry run ``saved_file`` leads to the one archived letter."""
+    letter = F.format_string(SAVED_FILE, F.lit(run_label), "message_id", "file_name")
+    saved_file = F.when(F.col("status") == DRY_RUN, letter).otherwise("")
     return messages.select(
         F.lit(run_label).alias("run_label"),
         instant(run_time).alias("logged_at"),

@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import present
 from duebook.functions.dates import Moment, day_of, days_between
 from duebook.functions.money import CENTS_SUM, sum_cents, to_cents
-from duebook.functions.text import contains_any
+from duebook.functions.text import contains_any, is_among
 from duebook.operators import joins
-from duebook.operators.balances import applied_cheques, open_amount, open_documents
-from duebook.operators.skew import has_hot_key, sort_evenly
+from duebook.operators.balances import (
+    DOCUMENT_NUMBERS,
+    keyed_documents,
+    match_payments,
+    open_documents,
+    open_lines,
+    owing_lines,
+    payment_totals,
+)
+from duebook.operators.skew import hot_keys, sort_evenly
 from duebook.settings import DEFAULT_RULES, VOID, Rules
-from duebook.sources.headings import VIEW_HEADINGS, standardize_column_aliases
-from duebook.sources.ledger import Tables, require_columns
+from duebook.sources.file_columns import require_columns
+from duebook.sources.headings import VIEW_HEADINGS, standardize_column_aliases, type_report_columns
+from duebook.sources.ledger import Tables
 from duebook.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -32,6 +41,7 @@ _DOCUMENT_KEYS = {
     "payments": "pay_doc_no",
     "check_lines": "pay_doc_no",
 }
+_MOST_SPOT_CHECKED = 1000
 
 
 def past_due(rows: DataFrame, as_of: Moment) -> DataFrame:
@@ -61,11 +71,16 @@ def company_scope(rows: DataFrame, include: Collection[int] | None = None, exclu
     return rows.where(included & ~company.isin(list(exclude)))
 
 
-def exclude_voided_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """The numbered rows whose document has no void line, and none without a status, at any date."""
+def mark_voided_documents(rows: DataFrame, documents: DataFrame, skewed: bool = True) -> DataFrame:
+    """Add ``is_voided``: true if the row's document has a void line, or one without a status, at any date."""
     status = F.col("doc_status")
     voided = documents.where(status.isNull() | (status == VOID)).select("doc_no").distinct()
-    return joins.lookup(rows.where(present("doc_no")), voided, "doc_no", "left_anti")
+    return joins.lookup(rows, voided.withColumn("is_voided", F.lit(True)), "doc_no", skewed=skewed)
+
+
+def exclude_voided_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """The numbered rows whose document has no void line, and none without a status, at any date."""
+    return _unvoided(mark_voided_documents(rows, documents))
 
 
 def customer_po(invoice_orders: DataFrame) -> DataFrame:
@@ -73,26 +88,38 @@ def customer_po(invoice_orders: DataFrame) -> DataFrame:
     return invoice_orders.groupBy("doc_no").agg(F.max(F.trim("customer_po")).alias("customer_po"))
 
 
-def attach_customer_po(rows: DataFrame, headers: DataFrame, po: DataFrame) -> DataFrame:
-    """Repeat each row for every header of its printed number, with that header's purchase order."""
+def attach_customer_po(
+    rows: DataFrame, headers: DataFrame, po: DataFrame, hot: Collection[str] | None = None
+) -> DataFrame:
+    """Repeat each row for every header of its printed number, with that header's purchase order.
+
+    ``hot`` is the result of :func:`crowded_keys`, if that is known.
+    """
+    if hot is None:
+        hot = {"invoice_no"} | hot_keys({"headers": headers.select("invoice_no").dropna()})
     by_number = headers.join(po, "doc_no", "left").select("invoice_no", "customer_po")
-    return joins.fan_out(rows, by_number, ["invoice_no"], has_hot_key(headers.select("invoice_no")))
+    return joins.fan_out(rows, by_number, ["invoice_no"], "headers" in hot, "invoice_no" in hot)
 
 
-def chased(open_docs: DataFrame, applied: DataFrame, tables: Tables, as_of: datetime, rules: Rules) -> DataFrame:
-    """The open lines that call for a reminder, with their open amounts and purchase orders.
+def crowded_keys(tables: Tables, **further: DataFrame) -> set[str]:
+    """Which keys are hot: the lines' ``doc_no`` or ``invoice_no``, that of the ``headers``, or ``further`` ones."""
+    documents = keyed_documents(tables)
+    looked_up = {"headers": tables["invoice_headers"].select("invoice_no")} | further
+    own = {key: documents.select(key) for key in DOCUMENT_NUMBERS}
+    return hot_keys(own | {name: keys.dropna() for name, keys in looked_up.items()})
 
-    ``applied`` has to cover all open lines, because those that are not chased still weigh on the
-    cheque sums of their printed number.
-    """
+
+def chased(
+    owing: DataFrame, tables: Tables, as_of: datetime, rules: Rules, hot: Collection[str] | None = None
+) -> DataFrame:
+    """Of open lines with their open amounts and ``is_voided``, those that call for a reminder, with their orders."""
     candidates = (
-        past_due(open_docs, as_of)
+        past_due(_unvoided(owing), as_of)
         .transform(company_scope, exclude=rules.excluded_companies)
         .transform(exclude_intercompany, rules.affiliate_patterns)
-        .transform(exclude_voided_documents, tables["ar_documents"])
+        .transform(minimum_open_amount, rules.minimum_open_amount)
     )
-    owing = minimum_open_amount(open_amount(candidates, applied), rules.minimum_open_amount)
-    return attach_customer_po(owing, tables["invoice_headers"], customer_po(tables["invoice_orders"]))
+    return attach_customer_po(candidates, tables["invoice_headers"], customer_po(tables["invoice_orders"]), hot)
 
 
 def report_columns() -> list[Column | str]:
@@ -128,23 +155,35 @@ def overdue_invoices(
     """
     if only is not None:
         return overdue_invoices(bearing_on(tables, tables["ar_documents"].where(only)), as_of, rules).where(only)
-    open_docs = open_documents(tables, as_of)
-    applied = applied_cheques(open_docs, tables, as_of)
-    return chased(open_docs, applied, tables, as_of, rules).select(report_columns())
+    hot = crowded_keys(tables)
+    matched = match_payments(keyed_documents(tables), payment_totals(tables["payments"], as_of), "doc_no" in hot)
+    # Lines that are not chased still weigh on the cheque sums of their printed number, so all are filtered last.
+    marked = mark_voided_documents(open_lines(matched, as_of), tables["ar_documents"], "doc_no" in hot)
+    owing = owing_lines(joins.restore_null_keys(marked, ["doc_no"]), tables, as_of, "invoice_no" in hot)
+    return joins.restore_null_keys(chased(owing, tables, as_of, rules, hot), ["invoice_no"]).select(report_columns())
 
 
-def invoice_lookup(tables: Tables, as_of: datetime, invoice_nos: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def invoice_lookup(
+    tables: Tables, as_of: datetime, invoice_nos: Collection[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The balances of the open lines with a listed ``invoice_no``, whether or not they would be chased.
 
-    Excluded companies are left out from the start, so their lines do not weigh on the cheque sums.
+    Excluded companies are left out from the start, so their lines do not weigh on the cheque sums. A spot
+    check names few documents, so every table is filtered where it is read, and no key can be hot.
     """
-    numbers = joins.broadcast_if_few(invoice_nos.select(F.trim("invoice_no").alias("invoice_no")))
-    in_scope = company_scope(tables["ar_documents"], exclude=rules.excluded_companies)
-    lines = joins.lookup(in_scope, numbers, "invoice_no", "left_semi")
-    listed = ChainMap({"ar_documents": lines}, bearing_on(tables, lines))
-    open_docs = open_documents(listed, as_of)
-    owing = open_amount(open_docs, applied_cheques(open_docs, listed, as_of))
-    quoted = attach_customer_po(owing, listed["invoice_headers"], customer_po(listed["invoice_orders"]))
+    is_listed = is_among("invoice_no", {number.strip(" ") for number in invoice_nos})
+    lines = company_scope(tables["ar_documents"], exclude=rules.excluded_companies).where(is_listed)
+    listed = ChainMap({"ar_documents": lines, "invoice_headers": tables["invoice_headers"].where(is_listed)}, tables)
+    found = lines.select("doc_no").union(listed["invoice_headers"].select("doc_no"))
+    doc_nos = [row.doc_no for row in found.orderBy("doc_no").limit(_MOST_SPOT_CHECKED + 1).collect()]
+    if are_many := len(doc_nos) > _MOST_SPOT_CHECKED:
+        listed = bearing_on(listed, lines)
+    else:
+        for table in ("payments", "check_lines", "invoice_orders"):
+            listed[table] = tables[table].where(is_among(_DOCUMENT_KEYS[table], set(doc_nos) - {None}))
+    owing = owing_lines(open_documents(listed, as_of), listed, as_of, are_many)
+    orders = customer_po(listed["invoice_orders"])
+    quoted = attach_customer_po(owing, listed["invoice_headers"], orders, None if are_many else ())
     return quoted.select(report_columns()).drop("acct_no")
 
 
@@ -165,16 +204,17 @@ def days_overdue(rows: DataFrame, as_of: Moment) -> DataFrame:
     if "due_date" not in rows.columns:
         logger.warning("The report has no due date, so days overdue are unknown.")
         return rows
-    return rows.withColumn("days_overdue", days_between("due_date", as_of))
+    return type_report_columns(rows).withColumn("days_overdue", days_between("due_date", as_of))
 
 
 def owed_amount(rows: DataFrame) -> Column | None:
     """What a row of a report owes: the converted open amount, or the base one if the report has no other."""
-    return next((F.col(name).try_cast(CENTS_SUM) for name in ("c_oa", "oa") if name in rows.columns), None)
+    return next((F.col(name).cast(CENTS_SUM) for name in ("c_oa", "oa") if name in rows.columns), None)
 
 
 def customer_summary(rows: DataFrame) -> DataFrame:
     """Total, number of numbered invoices and oldest due date per named customer; empty without amounts."""
+    rows = type_report_columns(rows)
     amount = owed_amount(rows)
     named = rows.where(present("customer_name") & F.lit(amount is not None))
     return named.groupBy("customer_name").agg(
@@ -195,3 +235,7 @@ def first_customers(rows: DataFrame, count: int = 15) -> DataFrame:
     names = first.agg(F.sort_array(F.collect_list("customer_name")).alias("names"))
     places = names.select(F.posexplode("names").alias("place", "customer_name"))
     return places.select((F.col("place") + 1).alias("name_rank"), "customer_name")
+
+
+def _unvoided(marked: DataFrame) -> DataFrame:
+    return marked.where("doc_no IS NOT NULL AND is_voided IS NULL").drop("is_voided")

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import ColumnOrName, as_column
-from duebook.operators.joins import join_nulls_equal
+from duebook.operators.joins import broadcast_if_few, join_nulls_equal
 from duebook.operators.skew import HotGroups
 from duebook.sources.workspace import checkpoint
 
 _SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 _PLACE = "_place"
+_IS_HOT = "_is_hot"
 
 
 class RunningValue(ABC):
@@ -134,9 +135,9 @@ def running(
     hot = HotGroups(rows, keys) if hot is None else hot
     if not hot:
         return _in_one_window(rows, keys, order, values)
-    stored = checkpoint(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
-    ordinary = _in_one_window(stored.where(~hot.hold_row).drop(_PLACE), keys, order, values)
-    sliced = _in_slices(stored.where(hot.hold_row), keys, order, values)
+    stored = checkpoint(hot.mark(rows, _IS_HOT).withColumn(_PLACE, F.monotonically_increasing_id()))
+    ordinary = _in_one_window(stored.where(~F.col(_IS_HOT)).drop(_PLACE, _IS_HOT), keys, order, values)
+    sliced = _in_slices(stored.where(_IS_HOT), keys, order, values)
     return ordinary.unionByName(sliced.select(*(F.col(f.name).cast(f.dataType) for f in ordinary.schema)))
 
 
@@ -162,8 +163,7 @@ def _in_slices(
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = summaries.withColumns({name: value.carried(F.col(name), slices) for name, value in carries.items()})
 
-    # There is at most one carried row per cut and one per hot group, whatever the size of the data.
-    resumable = join_nulls_equal(sliced, F.broadcast(carried), [*keys, _SLICE])
+    resumable = join_nulls_equal(sliced, broadcast_if_few(carried), [*keys, _SLICE])
     within = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
     return resumable.withColumns(
         {name: value.resumed(within, F.col(f"_carry_{name}")) for name, value in values.items()}

@@ -1,51 +1,63 @@
 """Finding the keys that hold too many rows for one task.
 
-A measurement only steers how work is spread and never changes a result. It may therefore be taken on
-any table that is cheap to read and has groups of about the same sizes, by all of the keys or by some.
+A measurement only steers how work is spread and never changes a result. It is therefore taken on a sample
+in which a group at the limit has about a hundred rows, and costs a narrow scan but hardly any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import broadcast_if_few
+
 HOT_GROUP_SETTING = "spark.duebook.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 25_000
 
-# A hot group must also hold more than one in this many of all rows, which bounds their number.
-_MOST_HOT_GROUPS = 10_000
+_SAMPLED_AT_LIMIT = 100
+_DIGEST = "_group_digest"
 
 
 class HotGroups:
-    """The oversized groups of ``rows``; false if there are none. Making one runs a narrow counting job."""
+    """The groups of ``rows`` that are too large for one task, at any scale; false if there are none.
+
+    If the groups grow later, ``size`` is an aggregate that bounds what becomes of one. It sees all rows.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> None:
         self._digest = _digest(keys)
-        self._sizes = rows.groupBy(F.expr(self._digest).alias("digest")).count()
-        largest, total = (size or 0 for size in self._sizes.agg(F.max("count"), F.sum("count")).first())
-        least = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        self._ordinary_size = max(least, total // _MOST_HOT_GROUPS)
-        self._found = largest > self._ordinary_size
+        limit, share = _limit_and_share(rows.sparkSession)
+        if size is None:
+            rows, size = rows.sample(share, seed=0), F.count("*") / share
+        sizes = rows.groupBy(self._digest.alias(_DIGEST)).agg(size.alias("size"))
+        self._hot = sizes.where(F.col("size") > limit).select(_DIGEST)
+        self._found = not self._hot.isEmpty()
 
     def __bool__(self) -> bool:
         return self._found
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row belongs to a hot group."""
+        joined = rows.join(self._listed, self._digest == F.col(_DIGEST), "left")
+        return joined.withColumn(name, F.isnotnull(_DIGEST)).drop(_DIGEST)
+
     @cached_property
-    def hold_row(self) -> Column:
-        """Whether a row belongs to a hot group."""
-        if not self:
-            return F.lit(False)
-        hot = self._sizes.where(F.col("count") > self._ordinary_size).collect()
-        return F.expr(f"{self._digest} IN ({', '.join(f'{group.digest}L' for group in hot)})")
+    def _listed(self) -> DataFrame:
+        return broadcast_if_few(self._hot)
 
 
-def has_hot_key(*join_keys: DataFrame) -> bool:
-    """Whether any of the tables, each made of the columns of a join key, repeats one value too often."""
-    digests = (keys.dropna().selectExpr(f"{_digest(keys.columns)} AS key") for keys in join_keys)
-    return bool(HotGroups(reduce(DataFrame.union, digests), ["key"]))
+def hot_keys(join_keys: Mapping[str, DataFrame]) -> set[str]:
+    """Of named tables, each made of the columns of a join key, those that repeat a value too often. One job."""
+    limit, share = _limit_and_share(next(iter(join_keys.values())).sparkSession)
+    sampled = (
+        keys.sample(share, seed=0).select(F.lit(name).alias("name"), _digest(keys.columns).alias(_DIGEST))
+        for name, keys in join_keys.items()
+    )
+    sizes = reduce(DataFrame.union, sampled).groupBy("name", _DIGEST).count()
+    return {row.name for row in sizes.where(F.col("count") / share > limit).select("name").distinct().collect()}
 
 
 def sort_evenly(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -53,5 +65,10 @@ def sort_evenly(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     return rows.orderBy(*columns, F.spark_partition_id())
 
 
-def _digest(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+def _limit_and_share(spark: SparkSession) -> tuple[int, float]:
+    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    return limit, _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")

@@ -15,8 +15,8 @@ from duebook.operators.contacts import account_email_lists
 from duebook.operators.joins import lookup
 from duebook.operators.overdue import owed_amount
 from duebook.settings import DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
-from duebook.sources.headings import coerce_company_no, standardize_report_columns
-from duebook.sources.ledger import require_columns
+from duebook.sources.file_columns import require_columns
+from duebook.sources.headings import coerce_company_no, standardize_report_columns, type_report_columns
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ Targets = Collection[tuple[str, int]]
 
 
 def conform_report(report: DataFrame) -> DataFrame:
-    """Prepare an overdue report from elsewhere for grouping: standard names and a numeric company."""
-    rows = standardize_report_columns(report)
+    """Prepare an overdue report from elsewhere for grouping: standard names, and values in place of text."""
+    rows = type_report_columns(standardize_report_columns(report))
     require_columns(rows.columns, ["customer_name"], "the overdue report")
     if "acct_no" in rows.columns:
         rows = rows.withColumn("acct_no", F.trim("acct_no"))
@@ -52,6 +52,7 @@ def statement_groups(invoices: DataFrame) -> DataFrame:
     The invoices are aggregated, never gathered, so a statement may be of any size. ``is_mixed`` marks
     one that merges several accounts or adds up several currencies.
     """
+    invoices = type_report_columns(invoices)
     amount = owed_amount(invoices)
     account, currency = _optional(invoices, "acct_no", "string"), _optional(invoices, "currency", "string")
     mixed = (F.min(account) != F.max(account)) | (F.min(currency) != F.max(currency))

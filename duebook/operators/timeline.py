@@ -28,7 +28,9 @@ def overdue_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rules
     """The overdue list at each of the cut-offs."""
     cutoffs = sorted(set(cutoffs))
     open_spells = _open_spells(tables, cutoffs, rounded=False)
-    chased = overdue.chased(open_spells, _paid_spells(open_spells, tables, cutoffs), tables, cutoffs[-1], rules)
+    marked = overdue.mark_voided_documents(open_spells, tables["ar_documents"])
+    owing = balances.open_amount(marked, _paid_spells(open_spells, tables, cutoffs))
+    chased = overdue.chased(owing, tables, cutoffs[-1], rules)
     return overdue.past_due(_per_cutoff(chased, overdue.report_columns(), cutoffs), AS_OF)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import aging, credits
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from duebook.sources.catalog import publish_table
+from duebook.sources.csv_files import csv_writer, read_own_csv
+from duebook.sources.headings import with_aging_headings
 from duebook.sources.ledger import Ledger
+from duebook.sources.paths import SharedPath
+from duebook.sources.workspace import output_folder
+
+logger = logging.getLogger(__name__)
 
 
 def aging_report(
@@ -27,6 +34,24 @@ def aging_report(
     return publish_table(aging.order_by_document_date(report), table, out)
 
 
+def aging_report_export(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    single_po: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the aging report as CSV under its display headings, for accountants, and return it as read back."""
+    report = aging.order_by_document_date(aging.aging_report(Ledger(spark, source), as_of, rules, single_po))
+    folder = SharedPath(spark, output_folder(spark, out, "aging-report"))
+    shown = with_aging_headings(report)
+    folder.write_once(csv_writer(shown))
+    logger.info("The aging report is in %s.", folder)
+    return read_own_csv(spark, str(folder), shown.schema).toDF(*report.columns).fillna("")
+
+
 def open_items(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -34,11 +34,10 @@ def account_ledger(spark: SparkSession, source: str) -> DataFrame:
     entries = settlements.ledger_entries(settlements.invoice_settlements(ledger))
     order = ["entry_day", "entry_type", "doc_no"]
     numbered = running(
-        entries.select("acct_no", *order, F.col("entry_amount").alias("amount")),
+        checkpoint(entries.select("acct_no", *order, F.col("entry_amount").alias("amount"))),
         ["acct_no"],
         order,
         {"entry_no": Position(), "balance": Total("amount")},
-        HotGroups(ledger["ar_documents"], ["acct_no"]),
     )
     return numbered.select("acct_no", "entry_no", *order, "amount", "balance")
 

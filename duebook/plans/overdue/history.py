@@ -74,14 +74,14 @@ def overdue_weekly_backfill(
     last_week: date = DEFAULT_LAST_WEEK,
     run_time: time = DEFAULT_RUN_TIME,
     recompute: bool = False,
-    weeks_per_pass: int = 26,
+    weeks_per_pass: int = 9,
     rules: Rules = DEFAULT_RULES,
     out: str | None = None,
 ) -> DataFrame:
     """Store the overdue list of every week in a range, and total each week by company.
 
     Weeks that are stored already are skipped, so a stopped backfill carries on where it was;
-    ``recompute`` replaces them instead. One pass over the ledger yields ``weeks_per_pass`` weeks.
+    ``recompute`` replaces them instead. One pass over the ledger yields and commits ``weeks_per_pass`` weeks.
     """
     weeks = weekly(first_week, last_week)
     if not weeks:

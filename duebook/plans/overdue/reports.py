@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,7 +12,7 @@ from duebook.functions.money import ratio, sum_cents
 from duebook.operators import balances, overdue
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from duebook.sources.catalog import scan_query
-from duebook.sources.csv_files import csv_writer, read_csv
+from duebook.sources.csv_files import csv_writer, read_own_csv
 from duebook.sources.headings import standardize_report_columns, with_report_headings
 from duebook.sources.ledger import Ledger
 from duebook.sources.paths import SharedPath, read_text
@@ -57,7 +56,7 @@ def overdue_report_export(
     folder = output_folder(spark, out, "overdue-report")
     shown = with_report_headings(rows)
     SharedPath(spark, folder).write_once(csv_writer(shown))
-    return standardize_report_columns(read_csv(spark, folder, shown.schema))
+    return standardize_report_columns(read_own_csv(spark, folder, shown.schema))
 
 
 def open_invoices(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -78,9 +77,7 @@ def invoice_lookup(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Spot-check the balances of the open invoices with the listed printed numbers, overdue or not."""
-    numbers = F.from_json(F.lit(json.dumps(list(invoice_nos))), "array<string>")
-    listed = spark.range(1).select(F.explode(numbers).alias("invoice_no"))
-    return overdue.order_by_due_date(overdue.invoice_lookup(Ledger(spark, source), as_of, listed, rules))
+    return overdue.order_by_due_date(overdue.invoice_lookup(Ledger(spark, source), as_of, invoice_nos, rules))
 
 
 def overdue_from_view(spark: SparkSession, view: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""What the reminders did: who got too many, who gets one every week, and who paid afterwards."""
+"""What the reminders did: who got too many, who gets one every week, and who paid afterwards.
+
+Each audit reads the ledger's log, and also the runs in the folder ``runs`` if one is given.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +16,15 @@ from duebook.operators.messages import SUCCESS
 from duebook.operators.run_history import in_modes
 from duebook.operators.settlements import receipts
 from duebook.operators.statements import STATEMENT_KEY
+from duebook.plans.reminders.delivery import full_history
 from duebook.settings import RunMode
 from duebook.sources.ledger import Ledger
 
 
-def repeat_reminder_audit(spark: SparkSession, source: str) -> DataFrame:
+def repeat_reminder_audit(spark: SparkSession, source: str, *, runs: str | None = None) -> DataFrame:
     """The customer mailboxes that got several reminders on one day; ``repeats`` counts the needless ones."""
     live = in_modes(RunMode.PROD, RunMode.TRIAL) & (F.col("status") == SUCCESS)
-    sent = Ledger(spark, source)["reminder_log"].where(live)
+    sent = full_history(Ledger(spark, source), runs).where(live)
     deliveries = (
         sent.select("run_label", *STATEMENT_KEY, "logged_at", F.explode(F.split("to_list", ",")).alias("address"))
         .withColumn("address", F.lower(F.trim("address")))
@@ -35,13 +39,13 @@ def repeat_reminder_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reminder_streaks(spark: SparkSession, source: str, *, least_runs: int = 4) -> DataFrame:
+def reminder_streaks(spark: SparkSession, source: str, *, least_runs: int = 4, runs: str | None = None) -> DataFrame:
     """Candidates for escalation: customers listed on at least ``least_runs`` live run days in a row.
 
     A week without a run breaks no streak. A customer's rows are reduced to one per day before they
     are sorted, so the calendar bounds the window.
     """
-    history = Ledger(spark, source)["reminder_log"]
+    history = full_history(Ledger(spark, source), runs)
     listings = _live_statements(history).join(F.broadcast(_live_run_days(history)), "run_day")
     listed_so_far = F.row_number().over(Window.partitionBy(STATEMENT_KEY).orderBy("day_no"))
     streaks = (
@@ -58,10 +62,12 @@ def reminder_streaks(spark: SparkSession, source: str, *, least_runs: int = 4) -
     return streaks.where(F.col("run_days") >= least_runs).drop("days_missed")
 
 
-def reminder_effectiveness(spark: SparkSession, source: str, *, within_days: int = 7) -> DataFrame:
+def reminder_effectiveness(
+    spark: SparkSession, source: str, *, within_days: int = 7, runs: str | None = None
+) -> DataFrame:
     """For each live run day, how many customers paid something soon after, by whether they were reached."""
     ledger = Ledger(spark, source)
-    history = ledger["reminder_log"]
+    history = full_history(ledger, runs)
     days_after = F.sequence(F.date_add("run_day", 1), F.date_add("run_day", within_days))
     following = _live_run_days(history).select("run_day", F.explode(days_after).alias("day"))
     by_document = (

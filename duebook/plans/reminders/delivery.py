@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_few, join_nulls_equal, lookup
 from duebook.operators.messages import QUEUED
 from duebook.operators.run_history import is_attempt
 from duebook.operators.statements import STATEMENT_KEY
-from duebook.sources.ledger import conform
+from duebook.sources.ledger import Ledger, conform
 from duebook.sources.run_store import RunStore
 from duebook.sources.schemas import INT, TEXT, TIME, table_schema
 from duebook.sources.stored_tables import KeyedTable
@@ -42,7 +43,8 @@ class DeliveryLog:
         """Apply a batch of results. Those that are incomplete or match no queued message are set aside."""
         results = results.select(RESULT_COLUMNS)
         usable = is_attempt() & present("status", "result_at")
-        messages = self._log.read().where((F.col("status") == QUEUED) | is_attempt())
+        touched = self._log.read(among=broadcast_if_few(results.select(STATEMENT_KEY).distinct()))
+        messages = touched.where((F.col("status") == QUEUED) | is_attempt())
         strays = lookup(results.where(usable), messages.select(STATEMENT_KEY), STATEMENT_KEY, "left_anti")
         self._unmatched.merge(strays.unionByName(results.where(~usable)).distinct())
 
@@ -75,3 +77,28 @@ def delivery_results_merge(spark: SparkSession, runs: str, *, label: str, result
     """Merge the mail relay's Parquet ``results`` into the log of the run ``label`` in the folder ``runs``."""
     batches = (conform(spark.read.parquet(path), path, RESULT_SCHEMA) for path in results)
     return merge_result_batches(RunStore(spark, runs).read_log(label), batches, f"{runs}/deliveries/{label}")
+
+
+def stored_logs(store: RunStore) -> DataFrame:
+    """The logs of all runs in the store. A message that has a result carries its status and its time."""
+    logs, folder = store.read_logs(), store.root / "deliveries"
+    followed_up = [label for label in folder.names() if (folder / label / "log").names()]
+    results = (DeliveryLog(store.spark, str(folder / label)).read() for label in followed_up)
+    dated = (log.withColumn("logged_at", F.coalesce("result_at", "logged_at")).drop("result_at") for log in results)
+    return reduce(DataFrame.unionByName, dated, logs.where(~F.col("run_label").isin(followed_up)))
+
+
+def full_history(ledger: Ledger, runs: str | None) -> DataFrame:
+    """The ledger's log, together with the runs in the folder ``runs`` if one is given.
+
+    Where both have a statement of the same run, the ledger's rows count, unless only the store has its outcome.
+    """
+    imported = ledger["reminder_log"]
+    if runs is None:
+        return imported
+    statement = ["run_label", *STATEMENT_KEY]
+    own = stored_logs(RunStore(imported.sparkSession, runs))
+    news = join_nulls_equal(own, imported.select(*statement, "status"), [*statement, "status"], "left_anti")
+    both, is_queued = imported.unionByName(news), F.col("status").eqNullSafe(QUEUED)
+    answered = both.where(is_attempt()).select(statement)
+    return both.where(~is_queued).unionByName(join_nulls_equal(both.where(is_queued), answered, statement, "left_anti"))

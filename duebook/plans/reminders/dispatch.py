@@ -7,18 +7,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.text import text_array
 from duebook.operators import letters, messages, run_history
 from duebook.operators.joins import join_nulls_equal
 from duebook.operators.letters import Cell, Template
 from duebook.operators.statements import STATEMENT_KEY
+from duebook.plans.reminders.files import message_files
 from duebook.settings import MailSettings, RunMode
 from duebook.sources.paths import read_text
 from duebook.sources.run_store import ARCHIVE, LOG, OUTBOX, RunStore
@@ -50,13 +50,14 @@ class Stationery:
 
 @dataclass(frozen=True)
 class ReminderRun:
-    """One run under its own label, and its output."""
+    """One run under its own label, and its output. Once written, it has the ``statements`` that it handled."""
 
     store: RunStore
     label: str
     mode: RunMode
     run_time: datetime
     mail: MailSettings
+    statements: DataFrame | None = None
 
     @classmethod
     def start(
@@ -71,7 +72,7 @@ class ReminderRun:
     ) -> ReminderRun:
         """Take the day's first label that neither the log ``history`` nor another run below ``out`` has.
 
-        A ``restartable`` run gets its own label back for as long as the history shows no further run.
+        A ``restartable`` run takes over the label of one that stopped unfinished, even if the history has it by now.
         """
         day = run_time.date()
         taken: set[str] = set()
@@ -80,15 +81,16 @@ class ReminderRun:
             taken = {row.run_label for row in same_day.collect()}
         labels = (run_history.run_label(day, mode, number) for number in count(1))
         store = RunStore(spark, output_folder(spark, out, "reminder-runs"))
-        owner = f"follows {sorted(taken)}" if restartable else None
-        return cls(store, store.claim((label for label in labels if label not in taken), owner), mode, run_time, mail)
+        foreign = taken - set(store.labels(OUTBOX))
+        label = store.claim((label for label in labels if label not in foreign), "restart" if restartable else None)
+        return cls(store, label, mode, run_time, mail)
 
     @property
     def letter_dataset(self) -> str:
         """A dry run archives its letters; every other run queues them."""
         return ARCHIVE if self.mode is RunMode.DRY_RUN else OUTBOX
 
-    def write(self, statements: DataFrame, invoices: DataFrame, stationery: Stationery) -> None:
+    def write(self, statements: DataFrame, invoices: DataFrame, stationery: Stationery) -> ReminderRun:
         """Write the letters, the audit log and the totals of the addressed statements.
 
         Each of them appears whole or not at all, and one that a stopped attempt finished is kept.
@@ -97,11 +99,15 @@ class ReminderRun:
         if not self.store.folder(self.letter_dataset, self.label).exists():
             self.write_letters(composed, invoices, stationery)
         if not self.store.folder(LOG, self.label).exists():
-            archive = f"{ARCHIVE}/{self.label}/"
-            self.store.write_log(self.label, messages.run_log(composed, self.label, self.run_time, archive))
+            self.store.write_log(self.label, messages.run_log(composed, self.label, self.run_time))
         totals = self._count(composed)
         self.store.write_totals(self.label, totals)
-        logger.info("Run %s: %s", self.label, totals)
+        logger.info("Run %s wrote %s: %s", self.label, self.folders(), totals)
+        return replace(self, statements=composed)
+
+    def folders(self) -> dict[str, str]:
+        """Where the run's log and its outbox or archive lie."""
+        return {dataset: str(self.store.folder(dataset, self.label)) for dataset in (LOG, self.letter_dataset)}
 
     def compose(self, statements: DataFrame, stationery: Stationery) -> DataFrame:
         """The addressed statements with their status, headers and file name in this run."""
@@ -110,28 +116,29 @@ class ReminderRun:
 
     def write_letters(self, composed: DataFrame, invoices: DataFrame, stationery: Stationery) -> None:
         """Render the letter of every composed statement that is not skipped into the outbox or archive."""
-        envelopes = composed.where(messages.is_addressed()).select(
-            *("message_id", *STATEMENT_KEY, *messages.HEADERS, "file_name"),
-            *("invoice_count", "total_amount", "max_days_overdue", "is_mixed"),
-            F.lit(self.mail.logo_path).cast("string").alias("logo_path"),
-            text_array(self.mail.attachments).alias("attachments"),
+        addressed, rows_per_part = composed.where(messages.is_addressed()), self.mail.rows_per_part
+        envelopes = addressed.withColumns(
+            {
+                "part_count": letters.part_of("invoice_count", rows_per_part),
+                "files": message_files(self.store.spark, self.mail),
+            }
         )
         parts = letters.render_letters(
-            envelopes, invoices, stationery.template, self.run_time.year, self.mail.rows_per_part, stationery.layout
+            addressed, invoices, stationery.template, self.run_time.year, rows_per_part, stationery.layout
         )
-        self.store.write_letters(self.letter_dataset, self.label, parts)
+        self.store.write_letters(self.letter_dataset, self.label, envelopes, parts)
 
     def log(self) -> DataFrame:
         """The written audit log."""
         return self.store.read_log(self.label)
 
     def letter_parts(self) -> DataFrame:
-        """The written outbox or archive."""
-        return self.store.read_letters(self.letter_dataset, self.label)
+        """The text of the written letters, part by part."""
+        return self.store.read_parts(self.letter_dataset, self.label)
 
     def envelopes(self) -> DataFrame:
         """One row per written message, without its text."""
-        return self.letter_parts().where("part_no = 1").drop("html", "part_no")
+        return self.store.read_envelopes(self.letter_dataset, self.label)
 
     def totals(self) -> dict[str, object]:
         """The counts of the whole run, and under ``trial_list`` those of the listed statements."""

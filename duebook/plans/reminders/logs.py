@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import day_of, instant
-from duebook.functions.money import or_zero
 from duebook.operators import run_history
 from duebook.operators.joins import lookup
+from duebook.plans.reminders.delivery import full_history
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, MailSettings, RunMode
 from duebook.sources.ledger import Ledger
 from duebook.sources.run_store import read_run_logs, write_run_logs
@@ -21,19 +21,23 @@ from duebook.sources.workspace import output_folder, write_table
 logger = logging.getLogger(__name__)
 
 
-def run_summary(spark: SparkSession, source: str) -> DataFrame:
-    """How many statements each logged run handled, sent, failed on and skipped."""
-    return run_history.run_summary(Ledger(spark, source)["reminder_log"]).drop("queued")
+def run_summary(spark: SparkSession, source: str, *, runs: str | None = None) -> DataFrame:
+    """How many statements each run in the log, or in the folder ``runs``, handled, sent, failed on and skipped."""
+    return run_history.run_summary(full_history(Ledger(spark, source), runs)).drop("queued")
 
 
-def trial_summary(spark: SparkSession, source: str, *, mail: MailSettings = DEFAULT_MAIL) -> DataFrame:
-    """What each logged dry run would have done for the customers on the trial list."""
-    return run_history.trial_summary(Ledger(spark, source)["reminder_log"], mail.trial_targets)
+def trial_summary(
+    spark: SparkSession, source: str, *, runs: str | None = None, mail: MailSettings = DEFAULT_MAIL
+) -> DataFrame:
+    """What each dry run in the log, or in the folder ``runs``, would have done for the trial list."""
+    return run_history.trial_summary(full_history(Ledger(spark, source), runs), mail.trial_targets)
 
 
-def next_run_labels(spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The next free run label of every mode, for the day of the cut-off and every day in the log."""
-    history = Ledger(spark, source)["reminder_log"]
+def next_run_labels(
+    spark: SparkSession, source: str, *, runs: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The next free run label of every mode, for the day of the cut-off and every day in the log or in ``runs``."""
+    history = full_history(Ledger(spark, source), runs)
     days = history.select(day_of("logged_at").alias("run_day")).union(spark.range(1).select(day_of(as_of))).distinct()
     return run_history.next_run_labels(history, days, [*RunMode, run_history.UNNAMED_MODE])
 
@@ -48,36 +52,50 @@ def run_log_csv_export(spark: SparkSession, source: str, *, out: str | None = No
 def run_log_retention(
     spark: SparkSession, source: str, *, keep_days: int = 90, as_of: datetime = DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:
-    """Expire old runs from the stored log in ``out/log`` and drop the repeated rows of the others.
+    """Bring the stored log in ``out/log`` up to date: take in new rows, expire old runs and drop repeated rows.
 
-    The stored log starts as a copy of the ledger's. Before a run expires, its totals go to
-    ``out/expired_runs`` and the names of its archived letters to ``out/letters_to_remove``, so the job
-    can stop at any point without losing either.
+    Before a run expires, its totals go to ``out/expired_runs`` and the names of its archived letters to
+    ``out/letters_to_remove``, so the job can stop at any point without losing either. The log is rewritten only
+    if that changes it. Rows that have expired by the time they are taken in are never stored; the others are
+    gone once the earlier copies, which the job names, are deleted.
     """
     folder = output_folder(spark, out, "run-log-retention")
-    stored = KeyedTable(spark, f"{folder}/log")
-    if not stored.exists():
-        stored.replace(Ledger(spark, source)["reminder_log"])
-    before = stored.read()
+    stored, summaries = KeyedTable(spark, f"{folder}/log"), KeyedTable(spark, f"{folder}/expired_runs", ["run_label"])
+    before = _with_new_rows(stored, summaries, Ledger(spark, source)["reminder_log"])
     horizon = instant(as_of.date() - timedelta(days=keep_days))
     runs = write_table(
         before.groupBy("run_label").agg(
             F.when(F.max("logged_at") < horizon, "expired").otherwise("kept").alias("outcome"),
             F.max("logged_at").alias("last_logged_at"),
             F.count("*").alias("rows_before"),
+            F.bool_or("is_new").alias("has_news"),
         )
     )
     expired = runs.where("outcome = 'expired'").select("run_label")
-    expiring = lookup(before, expired, "run_label", "left_semi")
+    expiring, staying = (lookup(before.drop("is_new"), expired, "run_label", how) for how in ("semi", "anti"))
     letters = expiring.where(F.col("saved_file") != "").select("run_label", "saved_file").distinct()
 
-    KeyedTable(spark, f"{folder}/expired_runs", ["run_label"]).merge(run_history.run_summary(expiring))
-    KeyedTable(spark, f"{folder}/letters_to_remove", letters.columns).merge(letters)
-    stored.replace(lookup(before, expired, "run_label", "left_anti").distinct().hint("rebalance", "run_label"))
-    logger.info("These copies of the log are no longer needed: %s", stored.superseded())
+    if not (stored.exists() and runs.where("outcome = 'expired' OR has_news").isEmpty()):
+        KeyedTable(spark, f"{folder}/letters_to_remove", letters.columns).merge(letters)
+        summaries.merge(run_history.run_summary(expiring))
+        stored.replace(staying.distinct().hint("rebalance", "run_label"))
+        logger.info("These copies of the log are no longer needed: %s", stored.superseded())
 
     return (
-        runs.join(stored.read().groupBy("run_label").agg(F.count("*").alias("rows")), "run_label", "left")
-        .join(letters.groupBy("run_label").agg(F.count("*").alias("letters")), "run_label", "left")
-        .select(*runs.columns, or_zero("rows").alias("rows_after"), or_zero("letters").alias("letters_to_remove"))
+        runs.join(stored.read().groupBy("run_label").agg(F.count("*").alias("rows_after")), "run_label", "left")
+        .join(letters.groupBy("run_label").agg(F.count("*").alias("letters_to_remove")), "run_label", "left")
+        .fillna(0, ["rows_after", "letters_to_remove"])
+        .drop("has_news")
+    )
+
+
+def _with_new_rows(stored: KeyedTable, summaries: KeyedTable, log: DataFrame) -> DataFrame:
+    """The stored log and, marked ``is_new``, the rows of ``log`` that it neither has nor has let expire."""
+    if not stored.exists():
+        return log.withColumn("is_new", F.lit(True))
+    ends = log.groupBy("run_label").agg(F.max("logged_at").alias("latest"))
+    gone = summaries.read().join(ends, "run_label").where("latest <= ended_at").select("run_label")
+    unseen = lookup(log, gone, "run_label", "left_anti").subtract(stored.read().select(log.columns))
+    return stored.read().withColumn("is_new", F.lit(False)).unionByName(
+        write_table(unseen).withColumn("is_new", F.lit(True))
     )

@@ -1,4 +1,8 @@
-"""The weekly reminder run in its five modes, and the runs that serve one purpose only."""
+"""The weekly reminder run in its five modes, and the runs that serve one purpose only.
+
+Jobs whose messages reach customers need both ``as_of`` and ``out``. Called from Python with neither, those
+named after a live mode make a specimen of the sample ledger's cut-off in a throwaway folder.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +17,18 @@ from pyspark.sql import functions as F
 from duebook.functions.money import money_text, or_zero
 from duebook.functions.text import address_line
 from duebook.operators import messages, overdue, statements
+from duebook.operators.joins import join_nulls_equal
 from duebook.operators.letters import whole_letters
 from duebook.operators.run_history import in_runs_of, is_attempt
 from duebook.operators.statements import STATEMENT_KEY
+from duebook.plans.reminders.delivery import full_history
 from duebook.plans.reminders.dispatch import ReminderRun, Stationery
 from duebook.plans.statements.grouping import read_report
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules, RunMode
-from duebook.sources.ledger import Ledger, require_columns
-from duebook.sources.workspace import checkpoint
+from duebook.sources.file_columns import require_columns
+from duebook.sources.ledger import Ledger
+from duebook.sources.run_store import ARCHIVE, OUTBOX
+from duebook.sources.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +48,7 @@ def run_reminders(
     source: str,
     mode: str = RunMode.DRY_RUN,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     mail: MailSettings = DEFAULT_MAIL,
     report: str | None = None,
@@ -49,10 +57,14 @@ def run_reminders(
     """Write one reminder per customer and company with overdue invoices, an audit log and the totals.
 
     The invoices come from the ledger, or from the exported CSV ``report`` if one is given. The cut-off
-    is also the time of the run. An unknown mode, incomplete settings or a missing table stop the run
-    before it takes a label or writes anything.
+    is also the time of the run. A run that reaches customers needs both ``as_of`` and ``out``. An unknown
+    mode, incomplete settings, a missing table or an unreadable report stop the run before it takes a label
+    or writes anything.
     """
     mode = messages.check_mode(mode, mail)
+    if mode.is_live:
+        _require_for_live_run(mode, as_of, out)
+    as_of = as_of or DEFAULT_AS_OF
     stationery = Stationery.reminder(spark, mail)
     ledger = Ledger(spark, source)
     covered = statements.is_listed(mail.trial_targets) if mode.listed_only else None
@@ -60,8 +72,7 @@ def run_reminders(
     invoices = checkpoint(statements.trial_targets(invoices, mail.trial_targets, mode.listed_only))
     addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
     run = ReminderRun.start(spark, mode, as_of, mail, out, ledger["reminder_log"])
-    run.write(addressed, invoices, stationery)
-    return run
+    return run.write(addressed, invoices, stationery)
 
 
 def reminder_run(
@@ -88,58 +99,43 @@ def reminder_trial_safe_run(spark: SparkSession, source: str, **options: Unpack[
 
 def reminder_trial_run(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Queue the reminders of the trial list to their real contacts."""
-    return run_reminders(spark, source, RunMode.TRIAL, **options).report()
+    return run_reminders(spark, source, RunMode.TRIAL, **_or_specimen(spark, options)).report()
 
 
 def reminder_prod_run(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Queue every reminder to its real contacts."""
-    return run_reminders(spark, source, RunMode.PROD, **options).report()
+    return run_reminders(spark, source, RunMode.PROD, **_or_specimen(spark, options)).report()
 
 
-def reminder_resume_after_stop(
-    spark: SparkSession,
-    source: str,
-    *,
-    as_of: datetime = DEFAULT_AS_OF,
-    rules: Rules = DEFAULT_RULES,
-    mail: MailSettings = DEFAULT_MAIL,
-    out: str | None = None,
+def reminder_attachments(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Queue every reminder with the logo and attachments of the mail settings, and list each message's files."""
+    envelopes = run_reminders(spark, source, RunMode.PROD, **_or_specimen(spark, options)).envelopes()
+    listed = envelopes.select(*STATEMENT_KEY, "message_id", F.posexplode("files").alias("place", "file"))
+    return listed.select(*STATEMENT_KEY, "message_id", (F.col("place") + 1).alias("file_no"), "file.*")
+
+
+def edited_report_run(
+    spark: SparkSession, source: str, *, mode: str = RunMode.DRY_RUN, **options: Unpack[RunOptions]
 ) -> DataFrame:
-    """Finish the day's stopped live run under a new label: retry its failures and remind nobody twice.
+    """Do a run from the CSV ``report`` that people have edited, and return what became of each statement.
 
-    If this job is itself stopped and started again with the same ``out``, it completes its own output
-    instead of queuing the messages once more.
+    The files may have any line ending, a byte-order mark, dates like 05/31/2025 and amounts like 1,234.50.
     """
-    stationery = Stationery.reminder(spark, mail)
-    ledger = Ledger(spark, source)
-    history = ledger["reminder_log"]
-    attempts = (
-        history.where(in_runs_of(as_of.date(), RunMode.PROD) & is_attempt())
-        .groupBy(STATEMENT_KEY)
-        .agg(
-            F.count_distinct("logged_at").alias("attempts"),
-            F.bool_or(F.col("status") == messages.SUCCESS).alias("delivered"),
-        )
-    )
-    outcome = (
-        F.when(F.col("delivered"), "ALREADY_SENT")
-        .when(F.size("contact_to") == 0, messages.SKIPPED)
-        .when(F.isnotnull("attempts"), "RETRY")
-        .otherwise("SEND")
+    if not options.get("report"):
+        raise ValueError("this run needs a report")
+    return run_reminders(spark, source, mode, **options).statements.select(
+        *STATEMENT_KEY, "acct_no", "status", "to_list", "invoice_count", "total_amount", "max_days_overdue"
     )
-    invoices = checkpoint(_invoices(ledger, as_of, rules))
-    addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
-    decided = checkpoint(addressed.join(attempts, STATEMENT_KEY, "left").withColumn("outcome", outcome))
 
-    run = ReminderRun.start(spark, RunMode.PROD, as_of, mail, out, history, restartable=True)
-    run.write(decided.where("outcome != 'ALREADY_SENT'"), invoices, stationery)
-    return decided.select(
-        *STATEMENT_KEY,
-        "outcome",
-        or_zero("attempts").alias("earlier_attempts"),
-        address_line("contact_to").alias("to_list"),
-        *("invoice_count", "total_amount"),
-    )
+
+def reminder_resume_after_stop(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Finish the day's stopped live run under a new label: retry its failures and remind nobody twice.
+
+    What has been tried is taken from the ledger's log and from the runs and delivery results below ``out``.
+    A statement whose message still waits there without a result is ``ALREADY_QUEUED``. If this job is itself
+    stopped and started again, it completes its own output instead of queuing the messages once more.
+    """
+    return _resume(spark, source, **_or_specimen(spark, options))
 
 
 def single_customer_test_send(
@@ -197,7 +193,7 @@ def basic_statement_send(
     invoices = checkpoint(in_base_currency.withColumn("company_no", F.lit(None).cast("int")))
     run = ReminderRun.start(spark, mode, as_of, mail, out)
     run.write(_to_test_address(invoices, mail), invoices, stationery)
-    return whole_letters(run.letter_parts()).select(
+    return whole_letters(run.envelopes(), run.letter_parts()).select(
         *("customer_name", "to_list", "subject", "invoice_count"),
         F.col("total_amount").alias("total_balance"),
         money_text("total_amount").alias("total_text"),
@@ -215,14 +211,106 @@ def statement_archive(
     out: str | None = None,
 ) -> DataFrame:
     """Render the letter of every statement that has an addressee into a new archive, and read it back."""
+    run = _archive(spark, source, as_of, rules, mail, out)
+    return whole_letters(run.envelopes(), run.letter_parts()).select(
+        *STATEMENT_KEY, "file_name", "invoice_count", money_text("total_amount").alias("total_text"), "html"
+    )
+
+
+def statement_letter_parts(
+    spark: SparkSession,
+    source: str,
+    *,
+    lines_per_part: int = 10,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    mail: MailSettings = DEFAULT_MAIL,
+    out: str | None = None,
+) -> DataFrame:
+    """Archive every letter in parts of ``lines_per_part`` lines, and read it back part by part.
+
+    No value holds more than one part, so this suits a customer of any size.
+    """
+    run = _archive(spark, source, as_of, rules, replace(mail, rows_per_part=lines_per_part), out)
+    parts = run.letter_parts().join(run.envelopes().select("message_id", *STATEMENT_KEY), "message_id")
+    lines = (F.col(name).cast("int") for name in ("first_line", "last_line"))
+    text = F.col("html").alias("html_part")
+    return parts.select(*STATEMENT_KEY, "part_no", "part_count", *lines, "part_amount", text)
+
+
+def _require_for_live_run(mode: RunMode, as_of: datetime | None, out: str | None) -> None:
+    if as_of is None or out is None:
+        raise ValueError(f"a {mode} run reaches customers, so it needs a cut-off, as_of, and a lasting folder, out")
+
+
+def _or_specimen(spark: SparkSession, options: RunOptions) -> RunOptions:
+    """With neither cut-off nor folder, a live job only shows what it does: in a new folder that no relay knows."""
+    if "as_of" in options or "out" in options:
+        return options
+    logger.warning("Without as_of and out this is a specimen run as of %s. Do not send it.", DEFAULT_AS_OF)
+    return options | {"as_of": DEFAULT_AS_OF, "out": output_folder(spark, None, "specimen-run")}
+
+
+def _resume(
+    spark: SparkSession,
+    source: str,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    mail: MailSettings = DEFAULT_MAIL,
+    report: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    _require_for_live_run(RunMode.PROD, as_of, out)
+    stationery = Stationery.reminder(spark, mail)
+    ledger = Ledger(spark, source)
+    invoices = checkpoint(_reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules))
+    addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
+    run = ReminderRun.start(spark, RunMode.PROD, as_of, mail, out, ledger["reminder_log"], restartable=True)
+
+    history = full_history(ledger, out)
+    attempts = (
+        history.where(in_runs_of(as_of.date(), RunMode.PROD) & (F.col("run_label") != run.label))
+        .groupBy(STATEMENT_KEY)
+        .agg(
+            F.count_distinct(F.when(is_attempt(), F.col("logged_at"))).alias("attempts"),
+            F.bool_or(is_attempt()).alias("tried"),
+            F.bool_or(F.col("status") == messages.SUCCESS).alias("delivered"),
+        )
+    )
+    # The outboxes count, not the logs, because a run can stop between writing the one and the other.
+    queued = run.store.read_envelopes(OUTBOX).where(in_runs_of(as_of.date(), RunMode.PROD))
+    unanswered = queued.join(history.where(is_attempt()), ["run_label", *STATEMENT_KEY], "left_anti")
+    waiting = unanswered.where(F.col("run_label") != run.label).select(*STATEMENT_KEY, F.lit(True).alias("waiting"))
+    outcome = (
+        F.when(F.col("delivered"), "ALREADY_SENT")
+        .when(F.col("waiting"), "ALREADY_QUEUED")
+        .when(F.size("contact_to") == 0, messages.SKIPPED)
+        .when(F.col("tried"), "RETRY")
+        .otherwise("SEND")
+    )
+    known = join_nulls_equal(join_nulls_equal(addressed, attempts, STATEMENT_KEY), waiting.distinct(), STATEMENT_KEY)
+    decided = checkpoint(known.withColumn("outcome", outcome))
+    run.write(decided.where("outcome NOT LIKE 'ALREADY%'"), invoices, stationery)
+    return decided.select(
+        *STATEMENT_KEY,
+        "outcome",
+        or_zero("attempts").alias("earlier_attempts"),
+        address_line("contact_to").alias("to_list"),
+        *("invoice_count", "total_amount"),
+    )
+
+
+def _archive(
+    spark: SparkSession, source: str, as_of: datetime, rules: Rules, mail: MailSettings, out: str | None
+) -> ReminderRun:
     stationery = Stationery.reminder(spark, mail)
     ledger = Ledger(spark, source)
     invoices = checkpoint(_invoices(ledger, as_of, rules))
     addressed = statements.customer_statements(invoices, ledger["contacts"], rules, mail)
     run = ReminderRun.start(spark, RunMode.DRY_RUN, as_of, mail, out)
-    run.write_letters(run.compose(addressed, stationery), invoices, stationery)
-    total_text = money_text("total_amount").alias("total_text")
-    return whole_letters(run.letter_parts()).select(*STATEMENT_KEY, "file_name", "invoice_count", total_text, "html")
+    run.write_letters(checkpoint(run.compose(addressed, stationery)), invoices, stationery)
+    logger.info("The letters are in %s.", run.store.folder(ARCHIVE, run.label))
+    return run
 
 
 def _invoices(ledger: Ledger, as_of: datetime, rules: Rules, only: Column | None = None) -> DataFrame:

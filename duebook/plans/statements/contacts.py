@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
-from duebook.functions.money import sum_cents
-from duebook.functions.text import address_line, strip
-from duebook.operators import contacts
+from duebook.functions.money import or_zero, sum_cents
+from duebook.functions.text import address_line, strip, text_array
+from duebook.operators import contacts, statements
 from duebook.operators.contacts import CC, FROM, TO
 from duebook.operators.overdue import overdue_invoices
-from duebook.settings import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
 from duebook.sources.ledger import Ledger
 from duebook.sources.stored_tables import KeyedTable
 from duebook.sources.workspace import output_folder
@@ -67,3 +67,31 @@ def contact_gaps(
     )
     gaps = debts.join(reach, "acct_no", "left").select("acct_no", gap.alias("gap"), *debts.columns[1:])
     return gaps.where(present("gap"))
+
+
+def sender_permission_check(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    mail: MailSettings = DEFAULT_MAIL,
+) -> DataFrame:
+    """Hold the From mailboxes of a live run against the ``granted_senders``, before anything is queued.
+
+    A mailbox is ``not_granted`` if its reminders would be refused, and ``unused`` if none needs it. Fallback
+    messages are those of accounts without a sending desk of their own.
+    """
+    ledger = Ledger(spark, source)
+    addressed = statements.customer_statements(overdue_invoices(ledger, as_of, rules), ledger["contacts"], rules, mail)
+    granted = spark.range(1).select(F.explode(text_array(mail.granted_senders)).alias("from_address"))
+    uses = addressed.where(F.size("contact_to") > 0).unionByName(granted, allowMissingColumns=True)
+    messages = F.count("invoice_count")
+    finding = F.when(messages == F.count("*"), "not_granted").when(messages == 0, "unused").otherwise("granted")
+    return uses.groupBy(F.lower("from_address").alias("mailbox")).agg(
+        finding.alias("finding"),
+        messages.alias("messages"),
+        F.count_if(F.size("contact_from") == 0).alias("fallback_messages"),
+        or_zero(F.sum("invoice_count")).alias("invoice_count"),
+        sum_cents("total_amount").alias("total_amount"),
+    )

@@ -13,7 +13,6 @@ from duebook.functions.text import address_line
 from duebook.operators import letters, statements
 from duebook.operators.joins import lookup
 from duebook.operators.overdue import days_overdue, overdue_invoices
-from duebook.operators.skew import HotGroups
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.settings import DEFAULT_AS_OF, DEFAULT_MAIL, DEFAULT_RULES, MailSettings, Rules
 from duebook.sources.csv_files import read_csv
@@ -47,9 +46,9 @@ def statement_lines(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The lines of every statement, numbered and formatted as the customer sees them."""
-    ledger = Ledger(spark, source)
-    invoices = days_overdue(overdue_invoices(ledger, as_of, rules), as_of)
-    lines = letters.statement_lines(invoices, hot=HotGroups(ledger["ar_documents"], STATEMENT_KEY))
+    invoices = days_overdue(overdue_invoices(Ledger(spark, source), as_of, rules), as_of)
+    shown = invoices.select(*STATEMENT_KEY, *(cell.source for cell in letters.REMINDER_LAYOUT))
+    lines = letters.statement_lines(checkpoint(shown))
     cells = (cell.name for cell in letters.REMINDER_LAYOUT)
     return lines.select(*STATEMENT_KEY, F.col("line_pos").cast("int"), *cells, "row_html")
 

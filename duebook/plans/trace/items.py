@@ -133,7 +133,7 @@ def exclude_unshipped(spark: SparkSession, source: str, **options: Unpack[Option
 def exclude_void_header(spark: SparkSession, source: str) -> DataFrame:
     """Every line once per header that is not void, or once if it has no header."""
     ledger = Ledger(spark, source)
-    lines, skewed = ledger["ar_documents"].select(LINE), aging.has_crowded_details(ledger)
+    lines, skewed = ledger["ar_documents"].select(LINE), "headers" in aging.crowded_details(ledger)
     return aging.exclude_void_header(lines, ledger["invoice_headers"], skewed=skewed).select(LINE)
 
 
@@ -141,7 +141,7 @@ def attach_all_customer_pos(spark: SparkSession, source: str) -> DataFrame:
     """Every header once per purchase order, which is what repeats rows in the aging report."""
     ledger = Ledger(spark, source)
     headers = ledger["invoice_headers"].select("doc_no", "invoice_no")
-    return aging.attach_all_customer_pos(headers, ledger["invoice_orders"], aging.has_crowded_details(ledger))
+    return aging.attach_all_customer_pos(headers, ledger["invoice_orders"], "orders" in aging.crowded_details(ledger))
 
 
 def sales_order_lineage(spark: SparkSession, source: str) -> DataFrame:
@@ -153,7 +153,8 @@ def sales_order_lineage(spark: SparkSession, source: str) -> DataFrame:
 def sales_region(spark: SparkSession, source: str) -> DataFrame:
     """Every line once per region that its sub-account is listed in."""
     ledger = Ledger(spark, source)
-    located = aging.sales_region(ledger["ar_documents"], ledger["customer_search"], aging.has_crowded_details(ledger))
+    skewed = "listings" in aging.crowded_details(ledger)
+    located = aging.sales_region(ledger["ar_documents"], ledger["customer_search"], skewed)
     return located.select(*LINE, "sales_region")
 
 

@@ -11,11 +11,11 @@ from duebook.functions.dates import day_of
 from duebook.functions.text import address_line
 from duebook.operators import contacts, letters, messages, run_history, statements
 from duebook.operators.statements import STATEMENT_KEY
-from duebook.plans.reminders.dispatch import Stationery
+from duebook.plans.reminders.dispatch import ReminderRun, Stationery
 from duebook.plans.reminders.runs import RunOptions, run_reminders
 from duebook.plans.trace.stages import Options, Stages
 from duebook.settings import RunMode
-from duebook.sources.run_store import ARCHIVE, read_run_logs, write_run_logs
+from duebook.sources.run_store import read_run_logs, write_run_logs
 from duebook.sources.workspace import checkpoint, output_folder
 
 PREVIEW_LABEL = "preview"
@@ -160,7 +160,7 @@ def run_log(spark: SparkSession, source: str, *, mode: str = RunMode.PROD, **opt
     """The audit log that a run would write, without taking a label or rendering a letter."""
     at = Stages(spark, source, **options)
     composed = letters.statement_file_name(_composed(at, mode), at.as_of)
-    return messages.run_log(composed, PREVIEW_LABEL, at.as_of, f"{ARCHIVE}/{PREVIEW_LABEL}/")
+    return messages.run_log(composed, PREVIEW_LABEL, at.as_of)
 
 
 def write_run_log(
@@ -173,18 +173,22 @@ def write_run_log(
 
 
 def write_statement_archive(spark: SparkSession, source: str, **options: Unpack[RunOptions]) -> DataFrame:
-    """Do a dry run and return its archive as it is stored, part by part."""
-    parts = run_reminders(spark, source, RunMode.DRY_RUN, **options).letter_parts()
-    return parts.select("run_label", "message_id", "file_name", *_PART)
+    """Do a dry run and return its archive as it is stored: one row per letter, with the size of its parts."""
+    return _stored(run_reminders(spark, source, RunMode.DRY_RUN, **options), "file_name")
 
 
 def write_outbox(
     spark: SparkSession, source: str, *, mode: str = RunMode.TEST, **options: Unpack[RunOptions]
 ) -> DataFrame:
-    """Do a run and return its outbox as the mail relay gets it, part by part."""
-    parts = run_reminders(spark, source, mode, **options).letter_parts()
-    attachments = F.array_join("attachments", ";").alias("attachments")
-    return parts.select("run_label", "message_id", *messages.HEADERS, "logo_path", attachments, *_PART)
+    """Do a run and return its outbox as the mail relay gets it: one row per message, with the size of its parts."""
+    files = F.array_join("files.display_name", ";").alias("files")
+    return _stored(run_reminders(spark, source, mode, **options), *messages.HEADERS, files)
+
+
+def _stored(run: ReminderRun, *columns: Column | str) -> DataFrame:
+    sizes = run.letter_parts().groupBy("message_id").agg(F.sum(F.octet_length("html")).alias("html_bytes"))
+    stored = run.envelopes().join(sizes, "message_id")
+    return stored.select("run_label", "message_id", *columns, "part_count", "html_bytes")
 
 
 def _contacts(at: Stages, role: str) -> DataFrame:

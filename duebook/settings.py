@@ -30,6 +30,11 @@ class RunMode(StrEnum):
         """Whether the run covers only the customers on the trial list."""
         return self in (RunMode.TRIAL, RunMode.TRIAL_SAFE)
 
+    @property
+    def is_live(self) -> bool:
+        """Whether the run's messages reach customers."""
+        return self in (RunMode.TRIAL, RunMode.PROD)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -77,8 +82,10 @@ class MailSettings:
         safe_to, safe_cc: Get every message of a trial-safe run.
         trial_targets: The exact customer names and companies that trial runs cover.
         template, basic_template: UTF-8 letter templates; the packaged ones if not given.
-        logo_path, attachments: Files that the mail relay adds to each message.
-        rows_per_part: A letter with more invoice rows than this is stored in several parts.
+        logo_path: The image that the mail relay embeds in each message.
+        attachments: The files that it attaches: each a path, or a path and the name that customers see.
+        granted_senders: The mailboxes that the mail login may send as.
+        rows_per_part: The most invoice rows in one stored part of a letter.
     """
 
     sender_name: str = "Accounts Receivable Department"
@@ -100,7 +107,12 @@ class MailSettings:
     template: str | None = None
     basic_template: str | None = None
     logo_path: str | None = None
-    attachments: tuple[str, ...] = ()
+    attachments: tuple[str | tuple[str, str], ...] = ()
+    granted_senders: tuple[str, ...] = (
+        "ar@example.org",
+        *(f"ar{company}@example.org" for company in range(1, 9)),
+        *(f"Desk{number}@example.org" for number in range(1, 7)),
+    )
     rows_per_part: int = 10_000
 
     def __post_init__(self) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from uuid import uuid4
 
@@ -43,8 +44,15 @@ def publish_table(rows: DataFrame, name: str, out: str | None = None) -> DataFra
 def scan_query(
     spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object]
 ) -> DataFrame:
-    """Run Spark SQL over the named tables, binding its ``:name`` markers. A faulty query raises."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    """Run Spark SQL over the named tables, binding its ``:name`` markers. A faulty query raises.
+
+    The names hold for this query alone: afterwards the session's views are what they were before.
+    """
     bound = {name: instant(value) if isinstance(value, datetime) else value for name, value in parameters.items()}
-    return spark.sql(sql, bound)
+    with ExitStack() as afterwards:
+        for name, rows in tables.items():
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+                afterwards.callback(spark.table(name).createOrReplaceTempView, name)
+            afterwards.callback(spark.catalog.dropTempView, name)
+            rows.createOrReplaceTempView(name)
+        return spark.sql(sql, bound)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.sources.ledger import STRICT_READ
-from duebook.sources.paths import SharedPath
+from duebook.sources.file_columns import STRICT_READ
 
 # A file with line breaks inside its fields cannot be split among tasks, so each file is kept small.
 ROWS_PER_FILE = 500_000
 
-_LONGEST_HEADER = 2**16
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -30,10 +33,27 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read standard CSV, as text unless a schema is given. A broken row or a wrong heading is an error.
 
-    The line ending is taken from a header row, because Spark's own guess rewrites line breaks in fields.
+    Each file's line ending is taken from its header row, because Spark's own guess rewrites line breaks in
+    fields. So a folder may mix files that were saved on different systems.
     """
-    sample = SharedPath(spark, path).data_file()
-    header = sample.read_start(_LONGEST_HEADER).partition(b"\n")[0] if sample else b""
-    line_end = "\r\n" if header.endswith(b"\r") else "\n"
-    reader = spark.read.options(**_DIALECT, **STRICT_READ)
-    return reader.csv(path, schema, lineSep=line_end, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    lines = spark.read.options(**STRICT_READ, recursiveFileLookup=True).text(path, lineSep="\n")
+    ends = lines.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", F.struct(F.monotonically_increasing_id(), F.col("value").endswith("\r")).alias("end")
+    )
+    files: dict[str, list[str]] = {}
+    for file, (_, has_return) in sorted(ends.groupBy("file_path").agg(F.min("end")).collect()):
+        files.setdefault("\r\n" if has_return else "\n", []).append(_WILDCARD.sub(r"\\\g<0>", unquote(file)))
+    if len(files) < 2:
+        return _reader(spark, next(iter(files), "\n")).csv(path, schema)
+    first, second = (_reader(spark, end).option("basePath", path).csv(names, schema) for end, names in files.items())
+    return first.unionByName(second)
+
+
+def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_csv`, but without a first pass, for files just as :func:`csv_writer` left them."""
+    return _reader(spark, "\n").csv(path, schema)
+
+
+def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+    strict = {**STRICT_READ, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**_DIALECT, **strict, lineSep=line_end, multiLine=True)

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.parsing import parse_amount, parse_time
+from duebook.functions.text import strip
+
 # The headings of an exported overdue report, by standard name.
 REPORT_HEADINGS = {
     "company_no": ("CompanyNo", "Company No."),
@@ -37,6 +40,32 @@ VIEW_HEADINGS = {
     "customer_po": ("PO_Number", "PO#", "PO No"),
 }
 
+# The headings of an exported aging report, by column. Those of the age buckets follow from their edges.
+AGING_HEADINGS = {
+    "as_of": "As of Day",
+    "company_no": "Company No.",
+    "sub_code": "SUBC",
+    "customer_key": "KeyCustCode",
+    "customer_name": "Customer Name",
+    "sales_region": "SalesRegion",
+    "acct_no": "Account No.",
+    "invoice_no": "Invoice No.",
+    "status": "Status",
+    "sales_order_no": "S.O.No",
+    "salesperson": "Sls",
+    "doc_date": "Doc Date",
+    "due_date": "Due Date",
+    "doc_total": "Invoice Total",
+    "oa": "Open Amount",
+    "post_gl_date": "Apply to Period",
+    "is_intercompany": "Is_Intercom",
+    "is_not_shipped": "Is_Not_Shipped",
+    "customer_po": "CUSTOMER PO",
+}
+
+_AMOUNTS = ("doc_total", "c_doc_total", "open_balance", "c_open_balance", "oa", "c_oa")
+_DATES = ("doc_date", "due_date", "post_gl_date")
+
 
 def standardize_column_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]] = VIEW_HEADINGS) -> DataFrame:
     """Give each standard name that is missing to the first of its spellings; other columns stay."""
@@ -57,6 +86,35 @@ def with_report_headings(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(REPORT_HEADINGS.get(name, (name,))[-1] for name in rows.columns))
 
 
+def with_aging_headings(rows: DataFrame) -> DataFrame:
+    """The aging report under the headings that accountants know, such as ``== 00 - 30 ==`` for a bucket."""
+
+    def of_bucket(column: str) -> str:
+        start, end = column.removeprefix("age_").split("_")
+        return f"== OVER {end} ==" if start == "over" else f"== {start:0>2} - {end} =="
+
+    return rows.toDF(*(AGING_HEADINGS.get(name) or of_bucket(name) for name in rows.columns))
+
+
+def type_report_columns(rows: DataFrame) -> DataFrame:
+    """Turn a report's amounts and dates that are still text into values; blank ones become null.
+
+    Any other unreadable text raises at once, whichever rows and columns are used later. Counting it as
+    nothing would put a wrong total in a letter.
+    """
+    parsers = dict.fromkeys(_AMOUNTS, parse_amount) | dict.fromkeys(_DATES, parse_time)
+    typed = {name: parsers[name](name) for name, kind in rows.dtypes if name in parsers and kind == "string"}
+    if not typed:
+        return rows
+    complaints = (
+        F.when(value.isNull() & (strip(name) != ""), F.format_string(f"{name} '%s'", name))
+        for name, value in typed.items()
+    )
+    if unreadable := rows.agg(F.min(F.coalesce(*complaints))).first()[0]:
+        raise ValueError(f"the report has the unreadable {unreadable}")
+    return rows.withColumns(typed)
+
+
 def coerce_company_no(rows: DataFrame) -> DataFrame:
     """Read ``company_no`` as a whole number, such as ``1`` or ``1.0``; anything else becomes null."""
     number = F.col("company_no").try_cast("decimal(38,18)")

@@ -2,32 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from duebook.sources.paths import SharedPath
+from duebook.sources.file_columns import STRICT_READ, require_columns, require_columns_in_files
 from duebook.sources.schemas import SCHEMAS, padded_columns
 
 CATALOG_PREFIX = "catalog:"
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 Tables = Mapping[str, DataFrame]
 """Ledger tables by name, with trimmed keys and codes."""
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job needs."""
-
-
-def require_columns(columns: Iterable[str], needed: Iterable[str], table: str) -> None:
-    """Raise unless all needed columns are there. Like Spark itself, this ignores case."""
-    found = {name.lower() for name in columns}
-    if missing := [name for name in needed if name.lower() not in found]:
-        raise MissingColumnsError(f"{table} lacks the columns {missing}")
-
-
 def conform(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
     """Bring the rows of ``table`` to the declared columns and types."""
     require_columns(rows.columns, schema.names, table)
@@ -38,7 +26,7 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one whole table under its declared schema.
 
     ``location`` is a folder of ``<table>.parquet`` files or directories, or ``catalog:<database>`` for
-    named tables and views. The stored columns are checked first, because a reader with a declared
+    named tables and views. The columns of every file are checked first, because a reader with a declared
     schema would take an empty folder for an empty table and fill a missing column with nulls.
     """
     schema = SCHEMAS[table]
@@ -46,10 +34,7 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
         database = location.removeprefix(CATALOG_PREFIX)
         return conform(spark.table(f"{database}.{table}" if database else table), table, schema)
     path = f"{location}/{table}.parquet"
-    sample = SharedPath(spark, path).data_file()
-    if sample is None:
-        raise FileNotFoundError(f"there are no data files at {path}")
-    require_columns(sample.parquet_columns(), schema.names, table)
+    require_columns_in_files(spark, path, schema)
     return spark.read.schema(schema).options(**STRICT_READ).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from importlib import resources
 from uuid import uuid4
@@ -38,16 +39,20 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not _HIDDEN.search(name))
 
-    def data_file(self) -> SharedPath | None:
-        """One of the files at or below the path that Spark would read, if there is any."""
+    def data_files(self, most: int) -> list[SharedPath]:
+        """Up to ``most`` of the files at or below the path that Spark would read."""
         if not self.exists():
-            return None
-        root, files = str(self), self._files.listFiles(self._path, True)
-        while files.hasNext():
+            return []
+        root, files, found = str(self), self._files.listFiles(self._path, True), []
+        while len(found) < most and files.hasNext():
             file = files.next().getPath().toString()
             if not _HIDDEN.search(file.removeprefix(root)):
-                return SharedPath(self._spark, file)
-        return None
+                found.append(SharedPath(self._spark, file))
+        return found
+
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
 
     def parquet_columns(self) -> list[str]:
         """The column names in a Parquet file's footer, read without starting a Spark job."""
@@ -55,18 +60,13 @@ class SharedPath:
         schema = reader.readFooter(self._files.getConf(), self._path).getFileMetaData().getSchema()
         return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 
-    def read_start(self, length: int) -> bytes:
-        """The first bytes of a file."""
-        with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readNBytes(length))
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
-    def create(self, text: str) -> bool:
-        """Create a small UTF-8 file. Returns false, and changes nothing, if the path is taken."""
+    def create(self, text: str | Iterable[str]) -> bool:
+        """Create a UTF-8 file from a text or its pieces. Returns false, and changes nothing, if the path is taken."""
         try:
             stream = self._files.create(self._path, False)
         except Py4JJavaError:
@@ -74,7 +74,8 @@ class SharedPath:
                 return False
             raise
         with closing(stream):
-            stream.write(text.encode("utf-8"))
+            for piece in [text] if isinstance(text, str) else text:
+                stream.write(piece.encode("utf-8"))
         return True
 
     def draft(self) -> SharedPath:

@@ -1,28 +1,59 @@
 """Where reminder runs put their output.
 
-Below one root, each run has a folder in ``log`` (CSV), in ``outbox`` or ``archive`` (Parquet), and a
-file in ``totals``. The folders are named ``run_label=<label>``, so each of the three reads as one table
-partitioned by run. Nothing that a run has written is ever overwritten.
+Below one root, each run has a folder ``run_label=<label>`` in ``log`` (CSV) and in ``outbox`` or ``archive``,
+and a file in ``totals``. An outbox or archive is two Parquet tables that appear together: ``envelopes`` has
+exactly one row per message, and ``parts`` has the letters' text in numbered pieces of bounded size, without
+any recipient. Nothing that a run has written is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType, LongType, StructField, StructType
 
-from duebook.sources.csv_files import csv_writer, read_csv
+from duebook.sources.csv_files import csv_writer, read_csv, read_own_csv
 from duebook.sources.paths import SharedPath
-from duebook.sources.schemas import SCHEMAS
+from duebook.sources.schemas import INT, SCHEMAS, TEXT, table_schema
 
 LOG = "log"
 OUTBOX = "outbox"
 ARCHIVE = "archive"
 
+SAVED_FILE = f"{ARCHIVE}/run_label=%s/%s/%s"
+"""How a log names an archived letter: the run's folder below the root, the message id and the file name."""
+
+_FILE = table_schema(
+    disposition=TEXT, display_name=TEXT, content_type=TEXT, content_id=TEXT, path=TEXT, size_bytes=LongType()
+)
+ENVELOPE = table_schema(
+    message_id=TEXT,
+    customer_name=TEXT,
+    company_no=INT,
+    **dict.fromkeys(("from_header", "to_list", "cc_list", "recipients", "reply_to", "subject", "file_name"), TEXT),
+    invoice_count=LongType(),
+    total_amount=DecimalType(38, 2),
+    max_days_overdue=INT,
+    is_mixed=BooleanType(),
+    part_count=INT,
+    files=ArrayType(_FILE),
+)
+PART = table_schema(
+    message_id=TEXT,
+    part_no=INT,
+    part_count=INT,
+    first_line=LongType(),
+    last_line=LongType(),
+    first_invoice=TEXT,
+    last_invoice=TEXT,
+    part_amount=DecimalType(38, 2),
+    html=TEXT,
+)
+
 # The headings of a run's CSV log, by column.
 LOG_HEADINGS = {
     "logged_at": "Timestamp",
@@ -52,40 +83,59 @@ def write_run_logs(log: DataFrame, folder: str) -> None:
 
 def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read all CSV logs of a folder, checking their headings. Missing text comes back empty."""
-    return _read_csv_log(spark, folder, SCHEMAS["reminder_log"])
+    return _read_csv_log(read_csv, spark, folder, SCHEMAS["reminder_log"])
 
 
 class RunStore:
     """The output of all runs below one root."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._root = SharedPath(spark, root)
+        self.spark = spark
+        self.root = SharedPath(spark, root)
 
     def claim(self, labels: Iterable[str], owner: str | None = None) -> str:
         """Reserve the first of the labels that no other run has, even one that starts at the same time.
 
-        A run that names the same ``owner`` after a stop gets its label back.
+        A run that names the same ``owner`` as one that stopped unfinished gets that one's label.
         """
         owner = owner or uuid4().hex
         for label in labels:
-            claim = self._root / "claims" / label
+            claim = self.root / "claims" / label
             unused = not any(self.folder(dataset, label).exists() for dataset in (LOG, OUTBOX, ARCHIVE))
-            if (unused and claim.create(owner)) or (claim.exists() and claim.read_text() == owner):
+            if unused and claim.create(owner):
+                return label
+            if claim.exists() and claim.read_text() == owner and not self.is_finished(label):
                 return label
-        raise FileExistsError(f"no free run label below {self._root}")
+        raise FileExistsError(f"no free run label below {self.root}")
 
     def folder(self, dataset: str, label: str) -> SharedPath:
         """Where the run keeps its ``LOG``, ``OUTBOX`` or ``ARCHIVE``. It exists only once it is complete."""
-        return self._root / dataset / f"run_label={label}"
+        return self.root / dataset / f"run_label={label}"
 
-    def write_letters(self, dataset: str, label: str, letters: DataFrame) -> None:
-        """Write the run's ``OUTBOX`` or ``ARCHIVE``."""
-        self.folder(dataset, label).write_once(letters.write.format("parquet"))
+    def labels(self, dataset: str) -> list[str]:
+        """The runs that have a complete ``LOG``, ``OUTBOX`` or ``ARCHIVE``."""
+        return [name.removeprefix("run_label=") for name in (self.root / dataset).names()]
 
-    def read_letters(self, dataset: str, label: str) -> DataFrame:
-        """Read the run's ``OUTBOX`` or ``ARCHIVE``, one row per part of a letter."""
-        return self._spark.read.parquet(str(self.folder(dataset, label))).withColumn("run_label", F.lit(label))
+    def is_finished(self, label: str) -> bool:
+        """Whether the run has written its totals, which it does last."""
+        return (self.root / "totals" / f"{label}.json").exists()
+
+    def write_letters(self, dataset: str, label: str, envelopes: DataFrame, parts: DataFrame) -> None:
+        """Write the run's ``OUTBOX`` or ``ARCHIVE``. One rename publishes both of its tables."""
+        target = self.folder(dataset, label)
+        target.require_free()
+        draft = target.draft()
+        envelopes.to(ENVELOPE).write.parquet(str(draft / "envelopes"))
+        parts.to(PART).write.parquet(str(draft / "parts"))
+        draft.move_to(target)
+
+    def read_envelopes(self, dataset: str, label: str | None = None) -> DataFrame:
+        """One row per message in the ``OUTBOX`` or ``ARCHIVE`` of one run, or of all."""
+        return self._read_letters(dataset, "envelopes", ENVELOPE, label)
+
+    def read_parts(self, dataset: str, label: str | None = None) -> DataFrame:
+        """The parts of those messages. A letter is the ``html`` of its parts in ``part_no`` order."""
+        return self._read_letters(dataset, "parts", PART, label)
 
     def write_log(self, label: str, log: DataFrame) -> None:
         """Write the run's audit log as CSV."""
@@ -93,18 +143,30 @@ class RunStore:
 
     def read_log(self, label: str) -> DataFrame:
         """Read the run's audit log."""
-        log = _read_csv_log(self._spark, str(self.folder(LOG, label)), _RUN_LOG)
+        log = _read_csv_log(read_own_csv, self.spark, str(self.folder(LOG, label)), _RUN_LOG)
         return log.select(F.lit(label).alias("run_label"), "*")
 
+    def read_logs(self) -> DataFrame:
+        """Read the audit logs of all runs."""
+        columns = StructType([StructField("run_label", TEXT), *_RUN_LOG])
+        if not self.labels(LOG):
+            return self.spark.read.schema(columns).parquet()
+        return _read_csv_log(read_own_csv, self.spark, str(self.root / LOG), columns)
+
     def write_totals(self, label: str, totals: Mapping[str, object]) -> None:
         """Keep the run's totals as JSON, unless an earlier attempt of the run has done so."""
-        (self._root / "totals" / f"{label}.json").create(json.dumps({"run_label": label, **totals}) + "\n")
+        (self.root / "totals" / f"{label}.json").create(json.dumps({"run_label": label, **totals}) + "\n")
 
     def read_totals(self, label: str) -> dict[str, object]:
         """Read the run's totals."""
-        return json.loads((self._root / "totals" / f"{label}.json").read_text())
+        return json.loads((self.root / "totals" / f"{label}.json").read_text())
+
+    def _read_letters(self, dataset: str, table: str, schema: StructType, label: str | None) -> DataFrame:
+        folders = [str(self.folder(dataset, each) / table) for each in ([label] if label else self.labels(dataset))]
+        reader = self.spark.read.schema(StructType([*schema, StructField("run_label", TEXT)]))
+        return (reader.option("basePath", str(self.root / dataset)) if folders else reader).parquet(*folders)
 
 
-def _read_csv_log(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+def _read_csv_log(read: Callable[..., DataFrame], spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     stored = StructType([StructField(LOG_HEADINGS.get(field.name, field.name), field.dataType) for field in columns])
-    return read_csv(spark, folder, stored).select(stored.names).toDF(*columns.names).fillna("")
+    return read(spark, folder, stored).select(stored.names).toDF(*columns.names).fillna("")

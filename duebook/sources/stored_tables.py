@@ -6,6 +6,7 @@ here; ``superseded`` lists them for whoever looks after the storage.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -21,13 +22,15 @@ _WHOLE = "whole"
 _CHANGES = "changes"
 _VERSION = "_version"
 _DELETED = "_deleted"
+_PARTITION = "key_partition"
 
 
 class KeyedTable:
     """A table with upserts and deletes by key, in which null is a key value like any other.
 
     A merge writes only the rows that it is given, so its cost follows the batch and not the table.
-    After ``compact_after`` merges the table is written out whole again, which keeps reading cheap.
+    After ``compact_after`` merges the table is written out whole again, which keeps reading cheap. That copy
+    is partitioned by a hash of the first key column, so that looking up a few keys reads only their partitions.
     A table that is only ever replaced needs no key.
     """
 
@@ -36,31 +39,41 @@ class KeyedTable:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._compact_after = compact_after
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
         return bool(self._root.names())
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match a row of ``among`` in its key columns, if given."""
+        """The current rows; only those that match a row of ``among``, made of the first key columns, if given."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self._root}")
         whole, *later = (str(self._root / name) for name in self._current())
-        self._schema = self._schema or self._spark.read.parquet(whole).schema
-        rows = _matching(self._spark.read.schema(self._schema).parquet(whole), among)
+        schema, partitions = self._layout()
+        rows = self._spark.read.schema(StructType(list(schema)).add(_PARTITION, "integer")).parquet(whole)
+        if among is not None:
+            touched = among.select(self._partition(partitions)).distinct().collect()
+            rows = rows.where(f"{_PARTITION} IN ({', '.join(['NULL', *(str(row[0]) for row in touched)])})")
+        rows = _matching(rows.drop(_PARTITION), among)
         if not later:
             return rows
-        marked = StructType(list(self._schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
+        marked = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
         changes = _matching(self._spark.read.schema(marked).parquet(*later), among)
         newest = changes.groupBy(self.key).agg(F.max_by(F.struct(*rows.columns, _DELETED), _VERSION).alias("_row"))
         untouched = join_nulls_equal(rows, changes.select(self.key), self.key, "left_anti")
         return untouched.unionByName(newest.select("_row.*").where(~F.col(_DELETED)).drop(_DELETED))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._add(rows, _WHOLE)
-        self._schema = rows.schema
+        """Make ``rows`` the whole content of the table, in as many partitions as the session shuffles to."""
+        partitions, writer = int(self._spark.conf.get("spark.sql.shuffle.partitions")), rows.write
+        if self.key:
+            filed = rows.withColumn(_PARTITION, self._partition(partitions)).hint("rebalance", _PARTITION)
+            writer = filed.write.partitionBy(_PARTITION)
+        target = self._root / f"{self._next():08d}-{_WHOLE}"
+        draft = target.draft()
+        writer.parquet(str(draft))
+        (draft / "_layout").create(json.dumps({"schema": rows.schema.jsonValue(), "partitions": partitions}))
+        draft.move_to(target)
 
     def merge(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or update ``rows``, one per key, but remove the keys of those where ``delete`` is true."""
@@ -70,8 +83,9 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows.where(~deleted))
             return
-        stored = (F.col(field.name).cast(field.dataType) for field in self._schema or self.read().schema)
-        self._add(rows.select(*stored, deleted.alias(_DELETED), F.lit(self._next()).alias(_VERSION)), _CHANGES)
+        stored = (F.col(field.name).cast(field.dataType) for field in self._layout()[0])
+        changes = rows.select(*stored, deleted.alias(_DELETED), F.lit(self._next()).alias(_VERSION))
+        (self._root / f"{self._next():08d}-{_CHANGES}").write_once(changes.write.format("parquet"))
         if len(self._current()) > self._compact_after:
             self.replace(self.read())
 
@@ -99,8 +113,12 @@ class KeyedTable:
     def _next(self) -> int:
         return _next_number(self._root)
 
-    def _add(self, rows: DataFrame, kind: str) -> None:
-        (self._root / f"{self._next():08d}-{kind}").write_once(rows.write.format("parquet"))
+    def _layout(self) -> tuple[StructType, int]:
+        layout = json.loads((self._root / self._current()[0] / "_layout").read_text())
+        return StructType.fromJson(layout["schema"]), layout["partitions"]
+
+    def _partition(self, count: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64(string(`{self.key[0]}`)), {count}))")
 
 
 class DailyTable:

@@ -2,7 +2,8 @@
 
 Each job works off what has arrived, returns the table and stops. Started again with the same ``out``,
 it resumes from its saved progress. Postings reach a ledger months late and must still count, so there
-is no watermark and state is kept for good, in RocksDB unless the session says otherwise.
+is no watermark. Running sums are kept for good, in RocksDB unless the session says otherwise. Single rows
+are never kept in state: a stream that must recognise them again stores them in a table (see ``seen``).
 
 Batches are merged into the tables as absolute values by key, never as increments. A batch that is
 replayed after a stop therefore changes nothing.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from duebook.settings import RunMode
 from duebook.sources.ledger import Ledger, normalize_keys
 from duebook.sources.stored_tables import KeyedTable
 from duebook.sources.workspace import checkpoint, output_folder
-from duebook.streaming.feeds import arriving, catch_up, no_rows_yet, on_update
+from duebook.streaming.feeds import arriving, catch_up, no_rows_yet, on_batch, on_update
+from duebook.streaming.seen import BATCH, SeenRows
 
 
 def stream_credit_overuse(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
@@ -96,17 +99,26 @@ def stream_mail_outages(
     A window with at least ``least_attempts`` attempts, half or more of them failed, is an outage.
     """
     folder = output_folder(spark, out, "mail-outages")
-    counts = (
-        arriving(spark, source, "reminder_log")
-        .where(is_attempt())
-        .dropDuplicates()
-        .groupBy("run_label", F.window("logged_at", "30 minutes", "10 minutes"))
-        .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures"))
+    attempts = arriving(spark, source, "reminder_log").where(is_attempt())
+    seen = SeenRows(attempts, f"{folder}/seen", "logged_at")
+    windows = KeyedTable(spark, f"{folder}/windows", ["run_label", "window_start"])
+
+    def recount(batch: DataFrame, number: int) -> None:
+        near = seen.read(seen.add(batch, number), timedelta(minutes=30))
+        windows.merge(outage_windows(near, least_attempts, F.col(BATCH) == number))
+
+    catch_up(spark, on_batch(attempts, recount, f"{folder}/progress"))
+    return windows.read() if windows.exists() else outage_windows(no_rows_yet(attempts), least_attempts, F.lit(True))
+
+
+def outage_windows(attempts: DataFrame, least_attempts: int, is_new: Column) -> DataFrame:
+    """From distinct attempts, the counts and the verdict of each run's windows that hold a new one."""
+    counts = attempts.groupBy("run_label", F.window("logged_at", "30 minutes", "10 minutes")).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("status") == FAILED).alias("failures"),
+        F.bool_or(is_new).alias("has_news"),
     )
     is_outage = (F.col("attempts") >= least_attempts) & (2 * F.col("failures") >= F.col("attempts"))
-    marked = counts.select(
+    return counts.where("has_news").select(
         "run_label", F.col("window.start").alias("window_start"), "attempts", "failures", is_outage.alias("is_outage")
     )
-    windows = KeyedTable(spark, f"{folder}/windows", ["run_label", "window_start"])
-    catch_up(spark, on_update(marked, windows.merge, f"{folder}/progress"))
-    return windows.read() if windows.exists() else no_rows_yet(marked)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.session import default_settings
-from duebook.sources.ledger import STRICT_READ, require_columns
+from duebook.sources.file_columns import STRICT_READ, failing_on_markers, with_markers
 from duebook.sources.paths import SharedPath
 from duebook.sources.schemas import SCHEMAS
 
@@ -26,17 +26,15 @@ _STATE_ON_DISK = {
 def arriving(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The raw rows of ``<source>/<table>.parquet``: a folder that files arrive in, or a single file.
 
-    A backlog is worked off in batches of bounded size, which also bounds what a hot key brings to a task.
+    A backlog is worked off in batches of bounded size. A file that lacks a column fails its batch.
     """
     path = SharedPath(spark, f"{source}/{table}.parquet")
     if not path.exists():
         raise FileNotFoundError(f"there is no feed at {path}")
-    if sample := path.data_file():
-        require_columns(sample.parquet_columns(), SCHEMAS[table].names, table)
     batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**STRICT_READ, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.options(**STRICT_READ, maxBytesPerTrigger=batch_bytes)
     # A file source takes a plain path for a folder, but a pattern may match a file as well.
-    return reader.parquet(f"{source}/{{{table}.parquet}}")
+    return failing_on_markers(reader.schema(with_markers(SCHEMAS[table])).parquet(f"{source}/{{{table}.parquet}}"))
 
 
 def on_update(rows: DataFrame, apply: Callable[[DataFrame], None], progress: str) -> DataStreamWriter:
@@ -45,9 +43,16 @@ def on_update(rows: DataFrame, apply: Callable[[DataFrame], None], progress: str
     return writer.foreachBatch(lambda batch, _: apply(batch))
 
 
-def append_to(rows: DataFrame, folder: str, progress: str) -> DataStreamWriter:
-    """A stream that adds each row to a Parquet table exactly once, saving its state in ``progress``."""
-    return rows.writeStream.format("parquet").options(path=folder, checkpointLocation=progress)
+def on_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: str) -> DataStreamWriter:
+    """A stream that hands each batch and its number to ``apply``. After a stop, the same batch comes again."""
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+
+
+def append_once(rows: DataFrame, folder: str, number: int) -> None:
+    """Add the rows of the batch ``number`` to a Parquet table, unless an earlier attempt has."""
+    target = SharedPath(rows.sparkSession, f"{folder}/batch={number}")
+    if not target.exists():
+        target.write_once(rows.write.format("parquet"))
 
 
 def catch_up(spark: SparkSession, *streams: DataStreamWriter) -> None:

@@ -17,7 +17,8 @@ from duebook.sources.ledger import Ledger, normalize_keys
 from duebook.sources.paths import SharedPath
 from duebook.sources.stored_tables import KeyedTable
 from duebook.sources.workspace import checkpoint, output_folder
-from duebook.streaming.feeds import append_to, arriving, catch_up, no_rows_yet, on_update
+from duebook.streaming.feeds import append_once, arriving, catch_up, no_rows_yet, on_batch, on_update
+from duebook.streaming.seen import BATCH, SeenRows
 
 
 def stream_open_balances(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
@@ -49,15 +50,13 @@ def stream_open_balances(spark: SparkSession, source: str, *, out: str | None =
         balances.merge(changed.withColumn("open_amount", F.expr("invoice_total - paid")))
 
     def set_aside(batch: DataFrame, number: int) -> None:
-        target = SharedPath(spark, f"{folder}/unknown/batch={number}")
-        if not target.exists():
-            known = invoices.join(broadcast_if_few(batch.select("doc_no").distinct()), "doc_no", "left_semi")
-            target.write_once(lookup(batch, known, "doc_no", "left_anti").write.format("parquet"))
+        known = invoices.join(broadcast_if_few(batch.select("doc_no").distinct()), "doc_no", "left_semi")
+        append_once(lookup(batch, known, "doc_no", "left_anti"), f"{folder}/unknown", number)
 
     catch_up(
         spark,
         on_update(totals, upsert, f"{folder}/progress/balances"),
-        lines.writeStream.foreachBatch(set_aside).option("checkpointLocation", f"{folder}/progress/unknown"),
+        on_batch(lines, set_aside, f"{folder}/progress/unknown"),
     )
     return balances.read()
 
@@ -69,11 +68,22 @@ def stream_daily_payments(spark: SparkSession, source: str, *, out: str | None =
     """
     folder = output_folder(spark, out, "daily-payments")
     postings = arriving(spark, source, "payments")
-    dated = present("period_date")
+    seen = SeenRows(postings, f"{folder}/seen", "period_date")
+    days = KeyedTable(spark, f"{folder}/days", ["period_day"])
+
+    def recount(batch: DataFrame, number: int) -> None:
+        days.merge(daily_totals(seen.read(seen.add(batch, number))))
+        append_once(seen.read([None]).where(F.col(BATCH) == number).drop(BATCH), f"{folder}/undated", number)
+
+    catch_up(spark, on_batch(postings, recount, f"{folder}/progress"))
+    return days.read() if days.exists() else daily_totals(no_rows_yet(postings))
+
+
+def daily_totals(postings: DataFrame) -> DataFrame:
+    """The live, void and unknown postings of each day."""
     void = F.col("doc_status") == VOID
-    totals = (
-        postings.where(dated)
-        .dropDuplicates()
+    return (
+        postings.where(present("period_date"))
         .groupBy(day_of("period_date").alias("period_day"))
         .agg(
             F.count_if(~void).alias("postings"),
@@ -83,13 +93,6 @@ def stream_daily_payments(spark: SparkSession, source: str, *, out: str | None =
             F.count_if(void.isNull()).alias("unknown_postings"),
         )
     )
-    days = KeyedTable(spark, f"{folder}/days", ["period_day"])
-    catch_up(
-        spark,
-        on_update(totals, days.merge, f"{folder}/progress/days"),
-        append_to(postings.where(~dated).dropDuplicates(), f"{folder}/undated", f"{folder}/progress/undated"),
-    )
-    return days.read() if days.exists() else no_rows_yet(totals)
 
 
 def stream_invoice_receipt_match(
@@ -97,24 +100,46 @@ def stream_invoice_receipt_match(
 ) -> DataFrame:
     """Append each receipt that follows its invoice within ``within_hours`` to ``out/matches``.
 
-    Either side may arrive first. Both are also keyed by a period of that length, so a receipt is only
-    ever held against the invoice dates of its own period and the one before.
+    Either side may arrive first. Both are kept in one stored table, and a batch writes the pairs whose later
+    half it brought. That is an ordinary join, so the receipts of a hot document are split among tasks.
     """
     folder = output_folder(spark, out, "invoice-receipts")
     span = timedelta(hours=within_hours)
     billed = normalize_keys(arriving(spark, source, "ar_documents")).where(F.col("doc_category") == "IV")
-    invoices = billed.select("doc_no", "inv_date").where(present("doc_no", "inv_date")).dropDuplicates()
-    lines = _arriving_receipts(spark, source).where(present("doc_no")).dropDuplicates()
-    first_period = _period("inv_date", span)
-    matches = (
-        invoices.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        .join(lines.withColumn("period", _period("applied_at", span)), ["doc_no", "period"])
+    paid = _arriving_receipts(spark, source).selectExpr("doc_no", "applied_at AS dated", "amount")
+    events = paid.union(billed.selectExpr("doc_no", "inv_date", "NULL")).where(present("doc_no", "dated"))
+    seen = SeenRows(events, f"{folder}/seen", "dated")
+
+    def match(batch: DataFrame, number: int) -> None:
+        near = seen.read(seen.add(batch, number), span).withColumn("is_new", F.col(BATCH) == number)
+        touched = broadcast_if_few(near.where("is_new").select("doc_no").distinct())
+        append_once(new_matches(near.join(touched, "doc_no", "left_semi"), span), f"{folder}/matches", number)
+
+    catch_up(spark, on_batch(events, match, f"{folder}/progress"))
+    nothing = new_matches(no_rows_yet(events).withColumn("is_new", F.lit(True)), span)
+    if not SharedPath(spark, f"{folder}/matches").names():
+        return nothing
+    return spark.read.schema(nothing.schema).parquet(f"{folder}/matches").drop(BATCH)
+
+
+def new_matches(events: DataFrame, span: timedelta) -> DataFrame:
+    """Pair invoices, the events without an amount, with the receipts up to ``span`` later, if either ``is_new``.
+
+    Both are also keyed by a period of that length, so a receipt is only ever held against the invoice dates of
+    its own period and the one before.
+    """
+    placed = events.withColumn("period", _period("dated", span))
+    invoices = placed.where("amount IS NULL").selectExpr(
+        "doc_no", "dated AS inv_date", "is_new AS is_new_invoice", "explode(array(period, period + 1)) AS period"
+    )
+    lines = placed.where(present("amount")).withColumnRenamed("dated", "applied_at")
+    return (
+        lookup(lines, invoices, ["doc_no", "period"], "inner")
+        .where("is_new OR is_new_invoice")
         .where(F.col("applied_at").between(F.col("inv_date"), F.col("inv_date") + span))
         .select("doc_no", "inv_date", "applied_at", "amount")
         .withColumn("days_to_receipt", days_between("inv_date", "applied_at"))
     )
-    catch_up(spark, append_to(matches, f"{folder}/matches", f"{folder}/progress"))
-    return spark.read.schema(matches.schema).parquet(f"{folder}/matches")
 
 
 def stream_remittance_sessions(

@@ -55,6 +55,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 @pytest.fixture(scope="session")
 def sample() -> Callable[[str], str]:
     """The folder of the sample ledger of a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -8,6 +8,8 @@ from decimal import Decimal
 
 import pytest
 
+from duebook import Ledger
+from duebook.operators import credits
 from duebook.plans.aging.reports import credit_balances
 from duebook.settings import DEFAULT_AS_OF
 from tests.ledgers import at, credit, credit_use
@@ -74,3 +76,15 @@ def test_a_clean_credit_is_its_total_plus_the_changes_so_far(spark, ledger):
             refunds.append(credit(number, ledger="AP", doc_total=amount, doc_date=when))
     found = credit_balances(spark, ledger(credits=credits, check_headers=uses, refunds=refunds)).collect()
     assert {row.doc_no: row.balance for row in found} == {key: left for key, left in expected.items() if left < 0}
+
+
+def test_many_versions_are_not_paired_with_many_dates(spark, ledger):
+    times = [at("05-02") + timedelta(minutes=step) for step in range(2000)]
+    source = ledger(
+        credits=[credit("C1", updated_at=when) for when in times],
+        check_headers=[credit_use("C1", 1, when) for when in times],
+        refunds=[credit("C1", ledger="AP", doc_date=when, doc_total=2) for when in times],
+    )
+    assert credits.credit_events(Ledger(spark, source), DEFAULT_AS_OF).count() == 4000
+    history = credits.credit_history(Ledger(spark, source), DEFAULT_AS_OF).orderBy("seq").collect()
+    assert [(row.change_date, row.change_amount) for row in history] == [(when, 2000 * 3) for when in times]

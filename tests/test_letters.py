@@ -6,15 +6,17 @@ from collections import defaultdict
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import MailSettings
 from duebook.operators import letters
 from duebook.operators.skew import HOT_GROUP_SETTING
-from duebook.plans.reminders.runs import basic_statement_send, statement_archive
+from duebook.plans.reminders.runs import basic_statement_send, statement_archive, statement_letter_parts
+from duebook.plans.statements.grouping import statement_lines
 from duebook.plans.trace.mail import render_basic_statement, render_statement
 from duebook.settings import DEFAULT_AS_OF
 from tests.comparison import defined_rows
-from tests.ledgers import document
+from tests.ledgers import document, header
 
 
 class Letter(HTMLParser):
@@ -67,6 +69,29 @@ def test_archived_letters_show_their_statements(spark, configure, rough, rows_pe
         assert row.html.count("<html") == row.html.count("Accounts Receivable, 2025") == 1
 
 
+def test_parts_of_any_size_join_to_the_same_letter(spark, rough):
+    whole = {row[:2]: row for row in statement_archive(spark, rough).collect()}
+    parts = defaultdict(list)
+    for part in statement_letter_parts(spark, rough, lines_per_part=3).orderBy("part_no").collect():
+        parts[part[:2]].append(part)
+    assert parts.keys() == whole.keys()
+    for key, letter in whole.items():
+        firsts = range(1, letter.invoice_count + 1, 3)
+        lines = [(no, len(firsts), first, min(first + 2, letter.invoice_count)) for no, first in enumerate(firsts, 1)]
+        assert [part[2:6] for part in parts[key]] == lines
+        assert "".join(part.html_part for part in parts[key]) == letter.html
+        assert f"{sum(part.part_amount for part in parts[key]):,.2f}" == letter.total_text
+
+
+def test_a_statement_that_headers_multiply_is_spread_over_tasks(spark, configure, ledger):
+    configure({HOT_GROUP_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = {make: [make(f"D{number}", invoice_no="same") for number in range(100)] for make in (document, header)}
+    lines = statement_lines(spark, ledger(ar_documents=rows[document], invoice_headers=rows[header]))
+    tasks = lines.groupBy(F.spark_partition_id()).agg(F.collect_list("line_pos").alias("lines")).collect()
+    assert sorted(line for task in tasks for line in task.lines) == list(range(1, 10_001))
+    assert max(len(task.lines) for task in tasks) < 10_000 / 3
+
+
 def test_basic_statements_span_companies(spark, rough):
     def day(when):
         return f"{when:%m/%d/%Y}" if when else ""

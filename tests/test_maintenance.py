@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.definitions import sql_definition
@@ -14,7 +17,7 @@ from duebook.plans.reminders.logs import run_log_retention
 from duebook.plans.statements.contacts import contact_address_validation
 from duebook.sources.stored_tables import DailyTable, KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.ledgers import at, cheque, contact, document, header, logged
+from tests.ledgers import add_rows, at, cheque, contact, document, header, logged
 from tests.rough import rough_tables
 
 
@@ -100,6 +103,26 @@ def test_retention_keeps_a_summary_and_removes_nothing_twice(spark, ledger, out)
     assert letters.read().collect() == [("old", "a.html")]
 
 
+def test_retention_rewrites_only_for_news_and_lets_old_rows_go(spark, ledger, out):
+    source = ledger(reminder_log=[logged("old", "SUCCESS", at("01-06")), logged("spring", "SUCCESS", at("04-07"))])
+    stored = KeyedTable(spark, f"{out}/log")
+
+    def on_disk() -> list[str]:
+        files = Path(out, "log").rglob("*.parquet")
+        return sorted(label for file in files for label in pq.read_table(file)["run_label"].to_pylist())
+
+    for _ in range(2):
+        run_log_retention(spark, source, out=out)
+    assert (on_disk(), stored.superseded()) == (["spring"], [])
+
+    add_rows(source, "reminder_log", [logged("summer", "SUCCESS", at("07-07"))])
+    later = run_log_retention(spark, source, as_of=at("07-30"), out=out).collect()
+    assert {row.run_label: row.outcome for row in later} == {"spring": "expired", "summer": "kept"}
+    for folder in stored.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert on_disk() == [row.run_label for row in stored.read().collect()] == ["summer"]
+
+
 def test_good_addresses_are_kept_apart_from_bad_ones(spark, ledger, out):
     source = ledger(contacts=[contact(1, None, "a@example.com;;broken, b@example.com", acct_no=" A1")])
     assert contact_address_validation(spark, source, out=out).collect() == [(1, 3, " A1", "broken", "at_sign")]

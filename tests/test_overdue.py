@@ -15,7 +15,7 @@ from duebook.operators import joins, overdue, timeline
 from duebook.plans.aging.reports import open_items
 from duebook.plans.overdue import reports
 from duebook.settings import DEFAULT_AS_OF
-from duebook.sources.ledger import MissingColumnsError
+from duebook.sources.file_columns import MissingColumnsError
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.ledgers import at, cheque, document, header, posting
 

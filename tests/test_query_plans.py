@@ -11,7 +11,9 @@ from duebook import Ledger
 from duebook.functions.dates import month_ends
 from duebook.operators import aging, overdue, settlements, timeline
 from duebook.operators.joins import join_nulls_equal, lookup
+from duebook.operators.skew import HOT_GROUP_SETTING
 from duebook.settings import DEFAULT_AS_OF
+from tests.ledgers import document
 
 REPORTS = {
     "overdue": lambda tables: overdue.overdue_invoices(tables, DEFAULT_AS_OF),
@@ -38,13 +40,36 @@ def test_nothing_runs_in_python_in_one_task_or_as_a_product(spark, rough, plan_o
     assert not re.search("Python|SinglePartition|Cartesian|Broadcast", plan)
 
 
-def test_scans_are_narrow_and_filtered(spark, rough, plan_of):
+@pytest.mark.parametrize(
+    ("hot", "document_scans", "further"),
+    [(set(), 2, []), ({"doc_no", "invoice_no"}, 3, ["LessThan(due_date", "In(company_no"])],
+    ids=["all open lines in one scan", "chased lines in a scan of their own"],
+)
+def test_scans_are_narrow_and_filtered(spark, rough, plan_of, monkeypatch, hot, document_scans, further):
+    monkeypatch.setattr(overdue, "crowded_keys", lambda tables: hot)
     plan = plan_of(REPORTS["overdue"](Ledger(spark, rough)))
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan))
-    cutoffs = ["LessThanOrEqual(period_date", "LessThanOrEqual(applied_at", "LessThan(due_date"]
-    for condition in (*cutoffs, "In(company_no"):
+    cutoffs = ["LessThanOrEqual(period_date", "LessThanOrEqual(applied_at", "LessThanOrEqual(inv_date"]
+    for condition in (*cutoffs, *further):
         assert condition in pushed
     assert not re.search("unit_prices|salesperson|entered_at|airbill", plan)
+    assert plan.count("ar_documents.parquet") == document_scans
+
+
+@pytest.mark.parametrize(("report", "shuffles"), [("overdue", 11), ("aging", 29)])
+def test_a_ledger_without_hot_keys_takes_few_shuffles(spark, rough, plan_of, report, shuffles):
+    rows = REPORTS[report](Ledger(spark, rough))
+    rows.collect()
+    final = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"[-+] Exchange hashpartitioning", final)) == shuffles
+
+
+def test_a_repeated_number_is_a_hot_key_but_missing_numbers_are_not(spark, configure, ledger):
+    configure({HOT_GROUP_SETTING: 500})
+    unnumbered = [document(f"D{number}", invoice_no=None) for number in range(2000)]
+    assert overdue.crowded_keys(Ledger(spark, ledger(ar_documents=unnumbered))) == set()
+    same_number = [line | {"invoice_no": "7"} for line in unnumbered]
+    assert overdue.crowded_keys(Ledger(spark, ledger(ar_documents=same_number))) == {"invoice_no"}
 
 
 def test_more_cut_offs_add_no_scans(spark, rough, plan_of):

@@ -7,15 +7,23 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import MailSettings
+from duebook.operators.letters import whole_letters
+from duebook.operators.statements import STATEMENT_KEY
 from duebook.plans.overdue.reports import overdue_report_export
 from duebook.plans.reminders import runs
+from duebook.plans.reminders.archive import archived_letter_lookup, run_catalog
 from duebook.plans.reminders.delivery import RESULT_SCHEMA, DeliveryLog, delivery_results_merge
+from duebook.plans.reminders.logs import run_summary
 from duebook.plans.trace.mail import write_outbox, write_statement_archive
-from duebook.sources.run_store import LOG_HEADINGS, RunStore, read_run_logs
+from duebook.settings import DEFAULT_AS_OF
+from duebook.sources.run_store import LOG_HEADINGS, OUTBOX, RunStore, read_run_logs
 from tests.comparison import assert_same_rows
-from tests.ledgers import at, contact, document, logged
+from tests.ledgers import add_rows, at, contact, document, logged
+from tests.test_letters import Letter
+from tests.test_sources import JOB_FAILURE
 
 MAIL = MailSettings(trial_targets=(("Acme", 1), ("Acme", 1), ("Mute", 1), ("Absent", 2)))
 
@@ -43,6 +51,16 @@ def source(ledger):
     )
 
 
+@pytest.fixture
+def live(out) -> dict:
+    """What a run that reaches customers has to be told."""
+    return {"as_of": DEFAULT_AS_OF, "out": out}
+
+
+def queued(spark, out: str) -> list[tuple]:
+    return sorted(RunStore(spark, out).read_envelopes(OUTBOX).select("run_label", *STATEMENT_KEY).collect())
+
+
 def test_a_dry_run_archives_logs_and_counts_but_queues_nothing(spark, source, out):
     run = runs.run_reminders(spark, source, mail=MAIL, out=out)
 
@@ -74,13 +92,76 @@ def test_a_dry_run_archives_logs_and_counts_but_queues_nothing(spark, source, ou
         ("trial", 1, "ap@acme.example, audit@example.org, boss@acme.example"),
     ],
 )
-def test_the_outbox_reaches_only_whom_the_mode_allows(spark, source, mode, messages, recipients):
-    mail = MailSettings(trial_targets=MAIL.trial_targets, logo_path="logo.png", attachments=("terms.pdf",))
-    outbox = write_outbox(spark, source, mode=mode, mail=mail).collect()
+def test_the_outbox_reaches_only_whom_the_mode_allows(spark, source, live, mode, messages, recipients):
+    outbox = write_outbox(spark, source, mode=mode, mail=MAIL, **live).collect()
     assert len({row.message_id for row in outbox}) == len(outbox) == messages
     assert {row.recipients for row in outbox} == {recipients}
-    assert {(row.logo_path, row.attachments) for row in outbox} == {("logo.png", "terms.pdf")}
-    assert all(row.part_count == 1 and "100.00" in row.html for row in outbox)
+    parts = RunStore(spark, live["out"]).read_parts(OUTBOX).collect()
+    assert sorted(row.message_id for row in parts) == sorted(row.message_id for row in outbox)
+    assert all(row.part_count == 1 and "100.00" in row.html for row in parts)
+
+
+def test_a_message_is_one_envelope_at_every_size(spark, ledger, live):
+    lines = [*(document(f"D{number:05}") for number in range(10_001)), document("only", company_no=2)]
+    source = ledger(ar_documents=lines, contacts=[contact(1, "SA10", "ap@acme.example")])
+    run = runs.run_reminders(spark, source, "prod", **live)
+    envelopes, parts = run.envelopes().orderBy("company_no").collect(), run.letter_parts().orderBy("part_no").collect()
+    assert [(row.invoice_count, row.part_count) for row in envelopes] == [(10_001, 2), (1, 1)]
+    assert not {"recipients", "to_list"} & set(run.letter_parts().columns)
+    for envelope in envelopes:
+        html = "".join(part.html for part in parts if part.message_id == envelope.message_id)
+        assert (len(Letter(html).rows), html.count("<html"), html.count("</html>")) == (envelope.invoice_count, 1, 1)
+
+
+def test_envelopes_never_appear_without_their_parts(spark, source, out):
+    run = runs.run_reminders(spark, source, "test")
+    failing = run.letter_parts().withColumn("html", F.raise_error("stop").cast("string"))
+    with pytest.raises(JOB_FAILURE):
+        RunStore(spark, out).write_letters(OUTBOX, run.label, run.envelopes(), failing)
+    assert RunStore(spark, out).read_envelopes(OUTBOX).isEmpty()
+
+
+def test_messages_list_the_files_that_exist(spark, source, tmp_path, caplog):
+    for name in ("logo.JPEG", "t1.pdf", "plain.txt"):
+        (tmp_path / name).write_text(name)
+    attachments = ((f"{tmp_path}/t1.pdf", "Bedingungen ü.pdf"), f"{tmp_path}/absent.pdf", f"{tmp_path}/plain.txt")
+    mail = MailSettings(logo_path=f"{tmp_path}/logo.JPEG", attachments=attachments)
+    listed = runs.reminder_attachments(spark, source, mail=mail).drop("customer_name", "company_no", "message_id")
+    files = [
+        (1, "inline", "logo.JPEG", "image/jpeg", "logo", f"file:{tmp_path}/logo.JPEG", 9),
+        (2, "attachment", "Bedingungen ü.pdf", "application/octet-stream", None, f"file:{tmp_path}/t1.pdf", 6),
+        (3, "attachment", "plain.txt", "application/octet-stream", None, f"file:{tmp_path}/plain.txt", 9),
+    ]
+    assert_same_rows(listed.collect(), files * 4)
+    assert "absent.pdf is missing" in caplog.text
+
+
+def test_a_log_row_leads_to_exactly_one_letter(spark, ledger, tmp_path, out):
+    lines = [document(f"{name}{number}", customer_name=f"A{name}B") for name in "&/" for number in range(3)]
+    source = ledger(ar_documents=lines, contacts=[contact(1, "SA10", "ap@acme.example")])
+    first, second = (runs.run_reminders(spark, source, mail=MailSettings(rows_per_part=2), out=out) for _ in range(2))
+    found = archived_letter_lookup(spark, out).collect()
+    assert (len({row.saved_file for row in found}), len({row.file_name for row in found})) == (4, 1)
+    assert all(Path(out, row.saved_file).parents[1].is_dir() for row in found)
+    assert sorted(row[5:] for row in found) == [(3, 300, "&0", "&2")] * 2 + [(3, 300, "/0", "/2")] * 2
+    assert archived_letter_lookup(spark, out, company=2).isEmpty()
+
+    archived_letter_lookup(spark, out, label=first.label, customer="A/B", html_file=f"{tmp_path}/letter.html")
+    assert [row[1] for row in Letter((tmp_path / "letter.html").read_text()).rows] == ["/0", "/1", "/2"]
+    for file in Path(second.folders()["archive"].removeprefix("file:"), "parts").glob("part-*"):
+        file.unlink()
+    with pytest.raises(FileNotFoundError, match=r"dry-run 2.*missing or incomplete"):
+        archived_letter_lookup(spark, out)
+
+
+@pytest.mark.parametrize("job", [runs.reminder_prod_run, runs.reminder_trial_run, runs.reminder_resume_after_stop])
+def test_a_live_run_needs_its_cut_off_and_its_folder(spark, source, live, job):
+    for name, value in live.items():
+        with pytest.raises(ValueError, match="reaches customers"):
+            job(spark, source, **{name: value})
+    with pytest.raises(ValueError, match="reaches customers"):
+        runs.reminder_run(spark, source, mode="prod")
+    assert not Path(live["out"]).exists()
 
 
 @pytest.mark.parametrize(
@@ -104,7 +185,7 @@ def test_a_run_without_contacts_fails_instead_of_skipping_everyone(spark, source
         if table.stem != "contacts":
             (tmp_path / table.name).symlink_to(table)
     with pytest.raises(FileNotFoundError, match="contacts"):
-        runs.run_reminders(spark, str(tmp_path), "prod", out=out)
+        runs.run_reminders(spark, str(tmp_path), "prod", as_of=DEFAULT_AS_OF, out=out)
     assert not Path(out).exists()
 
 
@@ -115,8 +196,8 @@ def test_a_label_is_never_given_twice(spark, out):
     assert claimed == ["first", "second", "third", "second"]
 
 
-def test_nothing_overdue_gives_an_empty_run(spark, ledger):
-    run = runs.run_reminders(spark, ledger(), "prod")
+def test_nothing_overdue_gives_an_empty_run(spark, ledger, live):
+    run = runs.run_reminders(spark, ledger(), "prod", **live)
     assert run.report().isEmpty()
     assert run.totals()["statements"] == 0
 
@@ -128,9 +209,9 @@ def test_a_run_from_an_edited_report_and_its_results(spark, source, tmp_path, ou
     edited = [line.replace("2025-05-31", "2025-06-30") if "Cog" in line else line for line in kept]
     (tmp_path / "edited.csv").write_text("\r\n".join(edited), "utf-8")
 
-    run = runs.run_reminders(spark, source, "prod", report=str(tmp_path / "edited.csv"), out=out)
+    run = runs.run_reminders(spark, source, "prod", report=str(tmp_path / "edited.csv"), as_of=DEFAULT_AS_OF, out=out)
 
-    (message,) = run.letter_parts().collect()
+    (message,) = whole_letters(run.envelopes(), run.letter_parts()).collect()
     assert (message.customer_name, message.to_list, message.total_amount) == ("Bolt", "ap@bolt.example", 100)
     assert "<td>05/31/2025</td>" in message.html
     results = str(tmp_path / "results")
@@ -139,15 +220,15 @@ def test_a_run_from_an_edited_report_and_its_results(spark, source, tmp_path, ou
     assert {row.customer_name: row.status for row in final} == {"Bolt": "FAILED", "Mute": "SKIPPED_NO_EMAIL"}
 
 
-def test_a_resume_that_is_stopped_itself_queues_each_message_once(spark, source, out, monkeypatch):
+def test_a_resume_that_is_stopped_itself_queues_each_message_once(spark, source, out, live, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch:
         patch.setattr(RunStore, "write_log", stop)
         with pytest.raises(InterruptedError):
-            runs.reminder_resume_after_stop(spark, source, out=out)
-    outcomes = runs.reminder_resume_after_stop(spark, source, out=out).collect()
+            runs.reminder_resume_after_stop(spark, source, **live)
+    outcomes = runs.reminder_resume_after_stop(spark, source, **live).collect()
 
     assert {row[:2]: row[2:4] for row in outcomes} == {
         ("Acme", 1): ("ALREADY_SENT", 1),
@@ -156,11 +237,46 @@ def test_a_resume_that_is_stopped_itself_queues_each_message_once(spark, source,
         ("Cog", 1): ("SEND", 0),
         ("Mute", 1): ("SKIPPED_NO_EMAIL", 0),
     }
-    queued = spark.read.parquet(f"{out}/outbox").select("run_label", "customer_name", "company_no").collect()
-    assert sorted(queued) == [("2025-06-30 (prod 2)", *key) for key in (("Acme", 2), ("Bolt", 1), ("Cog", 1))]
+    assert queued(spark, out) == [("2025-06-30 (prod 2)", *key) for key in (("Acme", 2), ("Bolt", 1), ("Cog", 1))]
     assert read_run_logs(spark, f"{out}/log").count() == 4
 
 
+@pytest.mark.parametrize("finished", [False, True])
+def test_a_restart_queues_nothing_again_once_results_are_logged(spark, ledger, out, live, monkeypatch, finished):
+    source = ledger(
+        ar_documents=[document("D1"), document("D2", customer_name="Bolt")],
+        contacts=[contact(1, "SA10", "ap@acme.example")],
+        reminder_log=[logged("2025-06-30 (prod 1)", "FAILED", at("06-30 09:00"))],
+    )
+    with monkeypatch.context() as patch:
+        if not finished:
+            patch.setattr(RunStore, "write_totals", lambda *_: None)
+        runs.reminder_resume_after_stop(spark, source, **live)
+    add_rows(source, "reminder_log", [logged("2025-06-30 (prod 2)", "SUCCESS", at("06-30 12:01"))])
+    runs.reminder_resume_after_stop(spark, source, **live)
+    assert queued(spark, out) == [("2025-06-30 (prod 2)", name, 1) for name in ("Acme", "Bolt")]
+    summary = run_summary(spark, source, runs=out).where("run_label LIKE '%2)'").first()
+    assert (summary.statements, summary.succeeded) == (2, 1)
+
+
+def test_a_resume_knows_the_runs_and_results_in_its_own_folder(spark, ledger, tmp_path, out, live):
+    lines = [document(name, customer_name=name) for name in ("Acme", "Bolt", "Cog")]
+    source = ledger(ar_documents=lines, contacts=[contact(1, "SA10", "ap@acme.example")])
+    results = str(tmp_path / "results")
+    first = runs.run_reminders(spark, source, "prod", **live)
+    answers = [("Acme", 1, "SUCCESS", at("06-30 13:00")), ("Bolt", 1, "FAILED", at("06-30 13:00"))]
+    spark.createDataFrame(answers, RESULT_SCHEMA).write.parquet(results)
+    delivery_results_merge(spark, out, label=first.label, results=[results])
+
+    outcomes = runs.reminder_resume_after_stop(spark, source, **live).orderBy("customer_name").collect()
+
+    assert [row[2:4] for row in outcomes] == [("ALREADY_SENT", 1), ("RETRY", 1), ("ALREADY_QUEUED", 0)]
+    assert queued(spark, out)[3:] == [("2025-06-30 (prod 2)", "Bolt", 1)]
+    assert min(run_summary(spark, source, runs=out).collect())[:4] == (first.label, 3, 1, 1)
+    log, outbox = first.folders().values()
+    assert min(run_catalog(spark, out).collect())[1:] == ("own", 3, 1, 1, 1, 0, 3, 300, 0, 3, log, None, outbox)
+
+
 def test_a_preview_ignores_contacts(spark, source):
     preview = runs.single_customer_test_send(spark, source, customer="Acme", company=2, recipient="me@example.org")
     (row,) = preview.collect()

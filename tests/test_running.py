@@ -49,7 +49,7 @@ def test_running_values(configure, groups, rows, hot_rows):
 
 def test_only_large_groups_are_hot(configure, rows):
     configure({HOT_GROUP_SETTING: 50})
-    hot = rows.where(HotGroups(rows, ["key"]).hold_row)
+    hot = HotGroups(rows, ["key"]).mark(rows, "is_hot").where("is_hot")
     assert {row.key for row in hot.collect()} == {"hot", "sparse", None}
 
 

@@ -61,6 +61,15 @@ def test_a_stored_query_can_be_edited_and_fails_loudly(spark, ledger, tmp_path):
         stored_query_payment_totals(spark, source, query_file=str(query))
 
 
+def test_a_stored_query_leaves_the_views_of_the_session_as_they_were(spark, ledger):
+    source = ledger(payments=[posting("D1", 1)])
+    spark.range(7).createOrReplaceTempView("payments")
+    totals = stored_query_payment_totals(spark, source, tables=["payments", "credits"])
+    assert (spark.table("payments").count(), totals.count()) == (7, 1)
+    assert not spark.catalog.tableExists("credits")
+    spark.catalog.dropTempView("payments")
+
+
 def test_publishing_replaces_a_table_only_when_the_new_one_is_complete(spark, tmp_path):
     out = str(tmp_path / "month end's reports")
     publish_table(spark.range(2), "published", out)
@@ -111,6 +120,17 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, out):
     assert len(table.superseded()) == 4
 
 
+def test_a_small_lookup_reads_only_the_partitions_of_its_keys(spark, out):
+    table = KeyedTable(spark, out, ["id"])
+    table.replace(spark.range(1000))
+    others = [file for file in Path(out).rglob("*.parquet") if 7 not in pq.read_table(file)["id"].to_pylist()]
+    assert len(others) == 7
+    for file in others:
+        # These files are broken on purpose, so that reading them would fail.
+        file.write_bytes(b"not a Parquet file")
+    assert table.read(among=spark.range(7, 8)).collect() == [(7,)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, out):
     table = KeyedTable(spark, out, ["id"])
     table.replace(spark.range(2))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from duebook import Ledger
 from duebook.definitions import sql_definition
 from duebook.jobs import all_jobs
 from duebook.sources.stored_tables import KeyedTable
+from duebook.sources.workspace import write_table
 from duebook.streaming import alerts, receipts
 from duebook.streaming.feeds import BATCH_SIZE_SETTING
+from duebook.streaming.seen import SeenRows
 from tests.comparison import assert_matches_sql
 from tests.ledgers import add_rows, at, cheque, credit, credit_use, document, logged, posting
 from tests.rough import rough_tables
@@ -88,3 +94,26 @@ def test_a_feed_may_start_empty_and_undated_postings_are_set_aside(spark, tmp_pa
     add_rows(str(tmp_path), "payments", [posting("D1", 5), posting("D1", 5), posting("D2", 7, period_date=None)])
     assert receipts.stream_daily_payments(spark, str(tmp_path), out=out).first()[1:3] == (1, 5)
     assert [row.pay_doc_no for row in spark.read.parquet(f"{out}/undated").collect()] == ["D2"]
+
+
+def test_a_mass_of_copies_is_stored_once_and_a_replay_adds_nothing(spark, ledger, out):
+    first, late = posting("D1", 5), posting("D1", 5, entered_at=at("06-01 00:00:00.000001"))
+    batches = [Ledger(spark, ledger(payments=rows)).raw("payments") for rows in ([first] * 20_000, [first, late] * 2)]
+    seen = SeenRows(batches[0], out, "period_date")
+    for number in (0, 1, 1):
+        days = seen.add(batches[number], number)
+    assert sorted(row.batch for row in seen.read(days).collect()) == [0, 1]
+    assert seen.read([at("06-02").date()]).isEmpty()
+
+
+def test_the_receipts_of_a_hot_document_are_split_among_tasks(spark, configure):
+    adaptive = {"advisoryPartitionSizeInBytes": "20k", "skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    configure({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    events = spark.range(0, 60_001, 1, 8).selectExpr(
+        "'D1' AS doc_no", "TIMESTAMP_NTZ '2025-06-01' + id * INTERVAL 1 SECOND AS dated", "nullif(id, 0) AS amount"
+    )
+    matches = receipts.new_matches(write_table(events.withColumn("is_new", F.lit(True))), timedelta(days=30))
+    per_task = Counter(row[0] for row in matches.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 60_000
+    assert max(per_task.values()) < 60_000 / 3
