@@ -84,6 +84,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
     """
     key, found = private_name(), private_name()
     packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(found))
-    # A stored right side has no partitioning to keep, so adaptive execution can split a hot key.
-    joined = docs.join(staged(packed), row_key() == F.col(key), "left")
+    # A stored right side has no partitioning to keep, so adaptive execution can split a hot key. Its size on disk
+    # does not bound its lists of spans, so it is never broadcast. A text is shuffled only if a used column needs it.
+    joined = docs.select("*", row_key().alias(key)).join(staged(packed).hint("merge"), key, "left")
     return joined.withColumns(columns(F.col(found))).drop(key, found)
