@@ -29,6 +29,9 @@ BLOCK_WEIGHT = 500_000
 """The size of a block. A text weighs as many as it has shingles, plus a share that bounds the number of texts."""
 
 _WEIGHT_PER_TEXT = 1000
+# The first order's prefix has one spare token for so many that a text must share. Similar texts then have not
+# just one prefix token in common, but one more for each spare token of the shorter text.
+_SHARED_PER_SPARE = 20
 
 
 def similarity_components(
@@ -137,14 +140,29 @@ class _Join:
             for batch in batches:
                 shingles = Shingles(batch, similarity.words)
                 sizes, ranks = shingles.sets().sizes, order.value.ranks(shingles)
-                prefixes = ranks.prefixes(similarity.prefix_lengths(sizes))
+                lengths = similarity.prefix_lengths(sizes)
+                prefixes = ranks.prefixes(lengths + (sizes - lengths + 1) // _SHARED_PER_SPARE)
                 n_rare = np.diff(offsets_of(ranks.tokens < LEAST_FREQUENT_RANK)[ranks.offsets])
                 yield sizes, n_rare, list_column(prefixes.tokens.view(np.int64), prefixes.offsets)
 
         return from_texts(texts, describe, "size long, n_rare long, prefix array<long>")
 
     def _canopies(self) -> DataFrame:
-        """Each text that shares a prefix token with another, once for every hub of such a token.
+        """Each text with the hubs that it has to visit.
+
+        A long text shares a few prefix tokens with many strangers by chance. It skips the hubs that the fewest
+        of its tokens lead to, up to half the spare tokens of its shortest possible partner. Even if that
+        partner does the same, one of their common tokens is left.
+        """
+        above, below = self._similarity.ratio
+        spare = F.expr(f"size * {above} DIV {below} * {above} DIV {below} DIV {_SHARED_PER_SPARE}")
+        visits = self._hubs_of_shared_tokens().groupBy("member", "size", "hub").count()
+        given_up = F.sum("count").over(Window.partitionBy("member").orderBy("count", "hub"))
+        needed = staged(visits.withColumn("count", given_up).where(2 * F.col("count") > spare).drop("count"))
+        return lookup(needed, needed.groupBy("hub").count().where("count > 1"), "hub", "left_semi")
+
+    def _hubs_of_shared_tokens(self) -> DataFrame:
+        """A text and a hub for each prefix token that the text shares with another.
 
         The hub has the fewest rare shingles, so in a crowd of near copies it is the one least changed. The
         texts of a rare token are few enough for a window; those of a frequent one are only ever aggregated.
@@ -168,7 +186,7 @@ class _Join:
         is_shared = F.min("member") != F.max("member")
         hubs = frequent.groupBy("token").agg(hub["member"].alias("hub"), is_shared.alias("is_shared"))
         frequent = lookup(frequent, hubs.where("is_shared"), "token", "inner").select("member", "size", "hub")
-        return rare.union(frequent).distinct()
+        return rare.union(frequent)
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         """Deal the texts out to one tile per pair of blocks, leaving out pairs of blocks that are both at the hub."""

@@ -67,6 +67,17 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert_same_rows(copies.collect(), [(doc_id, first_ids[text]) for doc_id, text in rows if shingles_of(text, 3)])
 
 
+def test_pairs_on_the_threshold_survive_many_chance_partners(spark):
+    """Each pair differs in its rarest words, and every word that it shares is also in other texts."""
+    random, similarity = Random(5), Similarity(1, 0.8)
+    pool, texts = [f"w{number}" for number in range(6000)], []
+    for pair in range(60):
+        shared = random.sample(pool, 400)
+        texts += [" ".join([*shared, *(f"own{pair}.{side}.{n}" for n in range(50 + pair % 2))]) for side in "ab"]
+    links, _ = similar_pairs(documents(spark, enumerate(texts)), similarity)
+    assert_same_rows(links.collect(), [(first, first + 1, 0.8) for first in range(0, 120, 4)])
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_are_defined(spark):
     words = VOCABULARY[:12]
     rows = [
