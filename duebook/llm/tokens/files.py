@@ -65,7 +65,7 @@ class TokenShard:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, *, end_id: int, shard_tokens: int = 1 << 22
+    docs: DataFrame, folder: str, tokenizer: str, *, end_id: int, shard_tokens: int = 1 << 21
 ) -> None:
     """Encode every whole ``text``, append ``end_id``, and write the ids in ``doc_id`` order to the new ``folder``.
 
@@ -78,13 +78,10 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(shared.value)
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in in_slices([batch["text"]]):
-                ids, offsets = encoder(texts)
-                ended = binary_column(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-                yield pa.record_batch({"doc_id": doc_ids[: len(texts)], "ids": ended})
-                doc_ids = doc_ids[len(texts) :]
+        for batch in _sliced(batches, "text"):
+            ids, offsets = encoder(batch["text"])
+            ended = binary_column(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_place = TaskContext.get().partitionId() << _SHARD_BITS
@@ -113,7 +110,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 shard = TokenShard(content.as_buffer())
                 offsets = shard.boundaries.take(np.arange(len(shard) + 1)).astype(np.int64)
                 located = {"doc_id": shard.doc_ids(), "start": before + offsets[:-1], "n_tokens": np.diff(offsets)}
-                yield pa.record_batch(located | {"ids": binary_column(shard.ids.astype(ID_TYPE), offsets)})
+                documents = pa.record_batch(located | {"ids": binary_column(shard.ids.astype(ID_TYPE), offsets)})
+                yield from _sliced([documents], "ids")
 
     share_library(spark)
     placed = files.join(broadcast_if_few(_ids_before(files)), "path").select("content", "before")
@@ -137,6 +135,14 @@ def _ids_before(files: DataFrame) -> DataFrame:
     return shards.join(earlier, "section").select("path", (F.col("earlier") + within).alias("before"))
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` is small."""
+    for batch in batches:
+        for part in in_slices([batch[column]]):
+            yield batch[: len(part)]
+            batch = batch[len(part) :]
+
+
 def _in_shards(encoded: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
     """The same documents, regrouped so that each batch ends with the document that fills it."""
     held, room = [], shard_tokens
