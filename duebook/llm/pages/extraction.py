@@ -39,8 +39,11 @@ def train_block_labeller(
     """
     known = pages.select("html", (F.col(truth) if truth else F.lit(None)).cast("string").alias("truth"))
     fitting = known.where(F.octet_length("html").between(1, sample_page_bytes) & F.is_valid_utf8("html"))
-    sample = fitting.orderBy(F.col("truth").isNull(), F.xxhash64("html", "truth")).limit(sample_pages).collect()
-    examples = [_labelled(*page) for page in dict.fromkeys(sample)]
+    # Every task puts forward its own best candidates, so they compete as hashes and only the winners are fetched.
+    ranked = fitting.withColumns({"unlabelled": F.isnull("truth"), "rank": F.xxhash64("html", "truth")})
+    winners = ranked.select("unlabelled", "rank").distinct().orderBy("unlabelled", "rank").limit(sample_pages)
+    sample = ranked.join(F.broadcast(winners.select("rank")), "rank", "left_semi").distinct().collect()
+    examples = [_labelled(page.html, page.truth) for page in sorted(sample, key=lambda page: page.rank)]
 
     words = [word for blocks, _ in examples for block in blocks for word in block.text.split()]
     composer = PageComposer(words + " ".join(HINTS.values()).split())
