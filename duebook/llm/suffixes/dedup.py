@@ -41,8 +41,8 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 200, bucket_rows:
     Null and short texts lose nothing. Ids may be null or shared, and a repeated row is a copy like any
     other, so both lose their text. ``bucket_rows``, the suffixes sorted at a time, changes only the cost.
     """
-    if not 1 <= length <= _LONGEST:
-        raise ValueError(f"the length must be between 1 and {_LONGEST} bytes")
+    if not 1 <= length <= _LONGEST or bucket_rows < 1:
+        raise ValueError(f"the length must be between 1 and {_LONGEST} bytes, and a bucket must hold a row")
     lead = min(_LEAD_BYTES, (length + 1) // 2)
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
     suffixes = staged(_cut_out(texts, staged(_segments_with_shared_leads(texts, length, lead, bucket_rows)), length))
