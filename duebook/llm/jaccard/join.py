@@ -72,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share that id, the one with the greatest text stays. Rows without id all stay.
     """
     components = similarity_components(docs, similarity).where("doc_id IS NOT NULL")
-    verdicts = staged(components.groupBy("doc_id", F.expr("doc_id = component_id").alias("stays")).count())
+    outcomes = staged(components.groupBy("doc_id", F.expr("doc_id = component_id").alias("stays")).count())
 
     def having(condition: str, how: str) -> DataFrame:
         listed = private_name()
-        ids = broadcast_if_few(verdicts.where(condition).select(F.col("doc_id").alias(listed)))
+        ids = broadcast_if_few(outcomes.where(condition).select(F.col("doc_id").alias(listed)))
         return docs.join(ids, F.col("doc_id") == F.col(listed), how)
 
     place = private_name()

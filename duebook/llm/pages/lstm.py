@@ -59,9 +59,9 @@ class BlockLabeller:
             "embed": (inputs, _EMBEDDING),
             "read": (2, _EMBEDDING, 4 * _STATE),
             "recur": (2, _STATE, 4 * _STATE),
-            "judge": (_EMBEDDING + 2 * _STATE, 1),
+            "score": (_EMBEDDING + 2 * _STATE, 1),
         }
-        biases = {"embed_bias": (_EMBEDDING,), "gate_bias": (2, 1, 4 * _STATE), "judge_bias": (1,)}
+        biases = {"embed_bias": (_EMBEDDING,), "gate_bias": (2, 1, 4 * _STATE), "score_bias": (1,)}
         self.weights = {name: random.normal(0, shape[-2] ** -0.5, shape).astype("f") for name, shape in shapes.items()}
         self.weights |= {name: np.zeros(shape, "f") for name, shape in biases.items()}
         # The gates are input, forget and output, in that order. Start out remembering.
@@ -71,7 +71,7 @@ class BlockLabeller:
         """For the block vectors of each page, the probability that each block is main text."""
         lengths = np.array([len(page) for page in pages])
         schedule, embedded = _Schedule(lengths), self._embed(np.concatenate(pages))
-        _, logits = self._judge(embedded, [step.state for step in self._read(embedded, schedule)], schedule)
+        _, logits = self._score(embedded, [step.state for step in self._read(embedded, schedule)], schedule)
         return np.split(sigmoid(logits), offsets_of(lengths)[1:-1])
 
     def fit(self, pages: Sequence[np.ndarray], labels: Sequence[np.ndarray], steps: int, seed: int = 0) -> None:
@@ -93,10 +93,10 @@ class BlockLabeller:
         weights, vectors = self.weights, np.concatenate(pages)
         schedule, embedded = _Schedule(np.array([len(page) for page in pages])), self._embed(vectors)
         steps = list(self._read(embedded, schedule))
-        seen, logits = self._judge(embedded, [step.state for step in steps], schedule)
+        seen, logits = self._score(embedded, [step.state for step in steps], schedule)
 
         d_logits = ((sigmoid(logits) - np.concatenate(labels)) / len(logits))[:, None]
-        d_embedded, *d_directions = np.split(d_logits * weights["judge"].T, [_EMBEDDING, _EMBEDDING + _STATE], axis=1)
+        d_embedded, *d_directions = np.split(d_logits * weights["score"].T, [_EMBEDDING, _EMBEDDING + _STATE], axis=1)
         d_gates = self._unread(steps, np.stack(d_directions)[[[0], [1]], schedule.rows], schedule)
         d_embedded = d_embedded + schedule.in_page_order(d_gates @ weights["read"].swapaxes(1, 2)).sum(axis=0)
         d_embedded *= embedded > 0
@@ -106,8 +106,8 @@ class BlockLabeller:
             "read": embedded[schedule.rows].swapaxes(1, 2) @ d_gates,
             "recur": np.concatenate([step.state_before for step in steps], axis=1).swapaxes(1, 2) @ d_gates,
             "gate_bias": d_gates.sum(axis=1, keepdims=True),
-            "judge": seen.T @ d_logits,
-            "judge_bias": d_logits.sum(axis=0),
+            "score": seen.T @ d_logits,
+            "score_bias": d_logits.sum(axis=0),
         }
 
     def _embed(self, vectors: np.ndarray) -> np.ndarray:
@@ -142,13 +142,13 @@ class BlockLabeller:
             d_next_cell[:, : stop - start] = d_cell * keep
         return d_summed
 
-    def _judge(
+    def _score(
         self, embedded: np.ndarray, states: Sequence[np.ndarray], schedule: _Schedule
     ) -> tuple[np.ndarray, np.ndarray]:
         """What the last layer sees of each block, and its logit."""
         read = np.concatenate([np.empty((2, 0, _STATE), embedded.dtype), *states], axis=1)
         seen = np.hstack([embedded, *schedule.in_page_order(read)])
-        return seen, (seen @ self.weights["judge"])[:, 0] + self.weights["judge_bias"]
+        return seen, (seen @ self.weights["score"])[:, 0] + self.weights["score_bias"]
 
 
 def _three(gates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
