@@ -112,7 +112,7 @@ def stream_mail_outages(
 
 
 def outage_windows(attempts: DataFrame, least_attempts: int, is_new: Column) -> DataFrame:
-    """From distinct attempts, the counts and the verdict of each run's windows that hold a new one."""
+    """From distinct attempts, the counts and the outage mark of each run's windows that hold a new one."""
     counts = attempts.groupBy("run_label", F.window("logged_at", "30 minutes", "10 minutes")).agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("status") == FAILED).alias("failures"),
