@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.file_columns import STRICT_READ
+from duebook.sources.paths import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a single-machine session falls back on a temporary one."""
@@ -41,7 +49,29 @@ def write_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has true size statistics. Loops need that: the estimate for a join
     is the product of its sides and would grow beyond all bounds from pass to pass.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark, None, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = _ScratchTable(rows)
+    if scope := _scope.get():
+        scope.callback(table.remove)
+    return rows.sparkSession.read.options(**STRICT_READ).schema(rows.schema).parquet(str(table))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that this thread wrote in it, and nothing else.
+
+    A DataFrame built in the block may read those tables, so its rows have to be saved or shown in it too.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+class _ScratchTable(SharedPath):
+    """A folder that is named and made here. The write fails if the name is taken, so it holds only ``rows``."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__(rows.sparkSession, output_folder(rows.sparkSession, None, "scratch"))
+        rows.write.parquet(str(self))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
