@@ -17,22 +17,25 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     A root is a parent that has no link of its own. Nodes on a loop, or below one, get nulls. Each pass
     lets every unfinished node jump to where its current ancestor has got, which doubles its reach.
+    A pass writes only those nodes, so one long chain does not cost a copy of all the short ones.
     """
     linked = links.select(F.col("node").alias("parent"), F.lit(False).alias("done"))
     start = lookup(links, linked, "parent").selectExpr("node", "parent AS top", "1L AS hops", "done IS NULL AS done")
     state = write_table(start)
-    unfinished = state.where("NOT done").count()
+    finished, waiting = state.where("done"), state.where("NOT done")
+    unfinished = waiting.count()
     while unfinished:
-        ahead = state.selectExpr("node AS top", "top AS next_top", "hops AS next_hops", "done AS next_done")
-        jumped = lookup(state.where("NOT done"), ahead, "top", "inner")
+        ahead = finished.union(waiting).toDF("top", "next_top", "next_hops", "next_done")
+        jumped = lookup(waiting, ahead, "top", "inner")
         advanced = jumped.selectExpr("node", "next_top AS top", "hops + next_hops AS hops", "next_done AS done")
-        state = write_table(state.where("done").unionByName(advanced))
-        before, unfinished = unfinished, state.where("NOT done").count()
+        state = write_table(advanced)
+        finished, waiting = finished.union(state.where("done")), state.where("NOT done")
+        before, unfinished = unfinished, waiting.count()
         # A chain that ends finishes at least one node in every pass, so what is left now never will.
         if unfinished == before:
             break
-    done = F.col("done")
-    return state.select("node", F.when(done, F.col("top")).alias("root"), F.when(done, F.col("hops")).alias("hops"))
+    rooted = finished.selectExpr("node", "top AS root", "hops")
+    return rooted.unionByName(waiting.select("node"), allowMissingColumns=True)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from duebook.operators import graphs
 from duebook.operators.graphs import chain_roots, connected_components
 from duebook.operators.near_texts import near_pairs
 from duebook.plans.customers.matching import similar_customer_names
+from duebook.sources.workspace import write_table
 from tests.comparison import assert_same_rows, open_database
 
 
@@ -30,6 +32,19 @@ def test_chains_of_any_depth_and_loops(spark):
     assert_same_rows(roots, [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in loops])
 
 
+def test_finished_chains_are_written_once(spark, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(write_table(rows))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "write_table", recorded)
+    links = [*((node, node - 1) for node in range(1, 9)), *((node, 0) for node in range(100, 600))]
+    assert chain_roots(spark.createDataFrame(links, "node int, parent int")).where("root = 0").count() == 508
+    assert [table.count() for table in written] == [508, 7, 6, 4]
+
+
 def test_components_of_a_long_path_a_star_and_a_ring(spark):
     path, star, ring = range(150), range(200, 400), range(500, 505)
     edges = [*pairwise(path), *((node, star[-1]) for node in star), *pairwise([*ring, ring[0]]), (3, 2), (900, 900)]
