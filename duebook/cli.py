@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from duebook.jobs import Job, all_jobs, input_name
 from duebook.session import build_session
 from duebook.settings import load_settings
+from duebook.sources.workspace import scratch_scope
 
 _FROM_SETTINGS = ("rules", "mail")
 _PARSERS = {int: int, float: float} | {kind: kind.fromisoformat for kind in (date, datetime, time)}
@@ -26,37 +27,56 @@ _INPUTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result. Unless ``--as-of`` says otherwise, the cut-off is now."""
+    """Run one ledger job. Unless ``--as-of`` says otherwise, the cut-off is now."""
     given = vars(build_parser().parse_args(arguments))
-    job = all_jobs()[given["job"]]
     given.setdefault("as_of", datetime.now().replace(microsecond=0))
     if given["settings"]:
         given.update(zip(_FROM_SETTINGS, load_settings(given["settings"]), strict=True))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("duebook").setLevel(logging.INFO)
-    result = job(build_session(), given["source"], **{name: given[name] for name in _keywords(job) if name in given})
-    if given["save"]:
-        result.write.parquet(given["save"])
-    else:
-        result.show(given["show"], truncate=40)
+    run_job(all_jobs()[given["job"]], given)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="duebook", description="Receivables reports and reminders on Spark.")
+    for command in add_commands(parser, all_jobs(), _INPUTS):
+        command.add_argument("--settings", metavar="FILE", help="a TOML file with [rules] and [mail] sections")
+    return parser
+
+
+def add_commands(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Job], inputs: Mapping[str, str]
+) -> list[argparse.ArgumentParser]:
+    """Give the parser a command for each job. ``inputs`` explains what the jobs read, by the argument's name."""
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", metavar=input_name(job), help=_INPUTS[input_name(job)])
-        command.add_argument("--settings", metavar="FILE", help="a TOML file with [rules] and [mail] sections")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("source", metavar=input_name(job), help=inputs[input_name(job)])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="or else print this many rows")
         for keyword, kind in _keywords(job).items():
             if keyword not in _FROM_SETTINGS:
                 command.add_argument(f"--{keyword.replace('_', '-')}", **_reading(kind), **_default(job, keyword, kind))
-    return parser
+    return list(commands.choices.values())
+
+
+def run_job(job: Job, given: Mapping[str, Any]) -> None:
+    """Run a job with its parsed options, show or save the result, and then remove the job's scratch tables."""
+    log_progress()
+    options = {name: given[name] for name in _keywords(job) if name in given}
+    with scratch_scope():
+        result = job(build_session(), given["source"], **options)
+        if given["save"]:
+            result.write.parquet(given["save"])
+        else:
+            result.show(given["show"], truncate=40)
+
+
+def log_progress() -> None:
+    """Print what the jobs report about their steps and folders."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
 
 
 def _keywords(job: Job) -> dict[str, Any]:

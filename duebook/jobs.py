@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,13 +22,19 @@ def all_jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == entry.name and not name.startswith("_") and _is_job(function):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def input_name(job: Job) -> str:
     """What the job reads: for nearly all, the ledger at ``source``."""
     return list(inspect.signature(job).parameters)[1]
