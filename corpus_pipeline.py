@@ -7,16 +7,21 @@ further columns pass through whatever their names. Every stage turns no document
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.cli import log_progress
 from duebook.llm.decontamination import drop_contaminated
-from duebook.llm.frames import staged, text_of
+from duebook.llm.frames import text_of
 from duebook.llm.jaccard import Similarity, drop_near_duplicates
 from duebook.llm.pii import find_personal_data
 from duebook.llm.quality import score_quality, train_quality_classifier
 from duebook.llm.queries import BYTE_TOKENIZER, corpus_table, training_labels
+from duebook.llm.stages import run_stages
 from duebook.llm.tokens import BytePairCodec, encode_documents, read_tokenizer
+from duebook.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +64,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, out: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next stage.
+
+    The results go to ``out``, by default a new folder in the shared one. Give a stopped run's ``out`` to resume it.
+    """
+    return run_stages(spark, sf_dir, STAGES, out)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="the folder for the stages' results; that of a stopped run resumes it")
+    given = parser.parse_args()
+    log_progress()
+    run(build_session(), given.source, out=given.out)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text next to the whole ``document``, whose columns an operator then cannot replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

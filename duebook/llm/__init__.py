@@ -5,7 +5,8 @@ Unless its docstring says otherwise, an operator
 
 - returns every input row with its own columns added, which replace input columns of the same names;
 - treats a null text as an empty one, and turns an empty table into an empty result with the full schema;
-- leaves its intermediate tables in the folder that ``spark.checkpoint.dir`` names.
+- leaves its intermediate tables in the folder that ``spark.checkpoint.dir`` names, until the end of the
+  ``scratch_scope`` that it runs in, if there is one.
 
 Nothing else in duebook depends on this package.
 """

@@ -20,7 +20,7 @@ from duebook.sources.workspace import write_table
 BatchFunction = Callable[[Iterator[pa.Array]], Iterator[Sequence]]
 """Takes the batches of one column within a task, and yields the values of the new columns for each."""
 
-_WHILE_STAGING = {
+STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -43,7 +43,7 @@ def private_name() -> str:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and free the shuffle files behind them, which bounds peak disk use."""
-    with default_settings(rows.sparkSession, _WHILE_STAGING):
+    with default_settings(rows.sparkSession, STORING_SETTINGS):
         return write_table(rows)
 
 
