@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from duebook.llm.pages.markup import START, TEXT, read_attributes, read_markup
+
 # What words in class names, ids and ARIA roles suggest about an element.
 HINTS = {
     "content": "article body content entry main post prose story text",
@@ -37,9 +38,7 @@ _BLOCK_LEVEL = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNREAD = ("audio", "button", "canvas", "datalist", "object", "select", "svg", "template", "video")
 _FRAME = frozenset(("html", "head", "body"))
 
 # A start tag on the left ends an open element in the middle, unless one on the right lies between the two.
@@ -56,8 +55,6 @@ _IMPLIED_ENDS = {
 _HINT_OF_WORD = {word: MARKS[f".{hint}"] for hint, words in HINTS.items() for word in words.split()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Far beyond Unicode, and too long for Python to convert.
-_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
@@ -90,14 +87,21 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced. Any markup is accepted."""
     splitter = _Splitter()
-    splitter.feed(_HUGE_REFERENCE.sub("�", html))
+    for kind, value, attributes in read_markup(html):
+        if kind == TEXT:
+            splitter.add_text(value)
+        elif kind == START:
+            splitter.start(value, attributes)
+        else:
+            splitter.end(value)
     splitter.close()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
+    """Follows the open elements. Tags within a hidden one do not cut the text around it."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [Element()]
         self._containers = self._open.copy()
@@ -105,31 +109,27 @@ class _Splitter(HTMLParser):
         self._pieces: list[str] = []
         self._path, self._linked_chars, self._shared_depth = -1, 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_LEVEL:
-            self._end_block()
-            if tag != "br":
-                self._end_nearest(("p",), ("button",))
+    def start(self, tag: str, attributes: str) -> None:
+        self._cut_at(tag)
+        if tag in _BLOCK_LEVEL and tag != "br":
+            self._end_nearest(("p",), _UNREAD)
         if tag in _IMPLIED_ENDS:
-            self._end_nearest(*_IMPLIED_ENDS[tag])
+            ended, barriers = _IMPLIED_ENDS[tag]
+            self._end_nearest(ended, barriers + _UNREAD)
         if tag in _VOID or tag in _FRAME:
             return
-        marks, hidden = MARKS.get(tag, 0), tag in _UNREAD
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop") and value:
-                marks |= _hints(value)
-            hidden = hidden or name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value or "")))
+        hints, hidden = _hints_and_hiding(attributes)
+        parent = self._open[-1]
         self._places.setdefault(tag, []).append(len(self._open))
-        self._open.append(Element(tag, marks, hidden, self._open[-1]))
-        if tag in _BLOCK_LEVEL:
+        self._open.append(Element(tag, MARKS.get(tag, 0) | hints, hidden or tag in _UNREAD, parent))
+        if tag in _BLOCK_LEVEL and not parent.hidden:
             self._containers.append(self._open[-1])
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_LEVEL:
-            self._end_block()
+    def end(self, tag: str) -> None:
+        self._cut_at(tag)
         self._end_nearest((tag,), ())
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.hidden:
             self._pieces.append(data)
@@ -137,15 +137,14 @@ class _Splitter(HTMLParser):
                 self._path &= element.path
                 self._linked_chars += len(data) if element.path & MARKS["a"] else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do. Some versions of the parser raise on it."""
-        return self.parse_bogus_comment(i)
-
     def close(self) -> None:
-        super().close()
         self._end_block()
         self._end_from(1)
 
+    def _cut_at(self, tag: str) -> None:
+        if tag in _BLOCK_LEVEL and not self._open[-1].hidden:
+            self._end_block()
+
     def _end_nearest(self, tags: tuple[str, ...], barriers: tuple[str, ...]) -> None:
         if (place := self._innermost(tags)) and place > self._innermost(barriers):
             self._end_from(place)
@@ -178,6 +177,15 @@ class _Splitter(HTMLParser):
         self._pieces, self._path, self._linked_chars = [], -1, 0
 
 
+def _hints_and_hiding(attributes: str) -> tuple[int, bool]:
+    hints, hidden = 0, False
+    for name, value in read_attributes(attributes).items():
+        if name in ("class", "id", "role", "itemprop"):
+            hints |= _hints(value)
+        hidden = hidden or name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
+    return hints, hidden
+
+
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> int:
     return sum({_HINT_OF_WORD.get(part.lower(), 0) for part in _NAME_PART.findall(names)})

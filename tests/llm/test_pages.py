@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import process_time
+
 import numpy as np
 import pytest
 
@@ -84,6 +86,25 @@ def test_blocks(html, texts):
     assert [block.text for block in split_blocks(html)] == texts
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<a b=c ", "<a b='>' ", "<!--", "</", "<?", "<script>"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(unfinished):
+    started = process_time()
+    assert [block.text for block in split_blocks("<p>cut " + unfinished * 100_000)] == ["cut"]
+    assert process_time() - started < 5
+
+
+@pytest.mark.parametrize("unread", ["noscript", "template", "object", "video", "select", "textarea", "NOFRAMES"])
+@pytest.mark.parametrize("tag", ["p", "li", "div"])
+def test_unread_content_neither_shows_nor_cuts_its_block(unread, tag):
+    html = f"<{tag}>one <{unread}><{tag}>fallback</{tag}><hr>more</{unread}>two</{tag}>three"
+    assert [block.text for block in split_blocks(html)] == ["one two", "three"]
+
+
+def test_a_slash_closes_a_tag_unless_it_ends_a_value():
+    blocks = split_blocks("<p><a href=/>Home</a><p><a name='top'/>Title<svg/><script src='s' /> and<!--> more")
+    assert [(block.text, block.linked) for block in blocks] == [("Home", 1), ("Title and more", 0)]
+
+
 def test_gradients_match_finite_differences():
     random, model = np.random.default_rng(0), BlockLabeller(5)
     model.weights = {name: weight.astype(float) for name, weight in model.weights.items()}
