@@ -59,7 +59,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     """Each labeller's accuracy and each pattern's probability of being true, by expectation-maximisation.
 
     ``votes`` has a row of 1, -1 or 0 for each pattern, which occurs ``counts`` times. Labellers are taken to
-    err independently, and a span without votes to be as likely true as not.
+    err independently, and a span without votes to be as likely true as not. None is taken to be worse than
+    chance: a labeller that a mass of junk outvotes loses its say, but its vote against never counts in favour.
     """
     cast = counts @ np.abs(votes)
     believed = _PRIOR_VOTES + _PRIOR_SHARE * cast
@@ -67,7 +68,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     for _ in range(_MOST_STEPS):
         truth = sigmoid(votes @ _log_odds(accuracies))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        accuracies, before = (right + believed * _PRIOR_ACCURACY) / (cast + believed), accuracies
+        accuracies, before = np.maximum((right + believed * _PRIOR_ACCURACY) / (cast + believed), 0.5), accuracies
         if np.abs(accuracies - before).max() < 1e-9:
             break
     return accuracies, sigmoid(votes @ _log_odds(accuracies))
