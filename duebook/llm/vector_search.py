@@ -5,26 +5,31 @@ approximates a vector by the numbers of its cells. Scanning those gives two boun
 vectors are then read from the most promising bound down, until no unread one can enter the result.
 
 A task takes one shard and one block of queries at a time and returns k rows per query, so neither side is
-broadcast and a crowd of equal vectors adds no rows.
+broadcast and a crowd of equal vectors adds no rows. Shards and blocks are bounded by their components as well
+as by their rows, so a task needs the same memory whatever the number of dimensions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import ColumnOrName, as_column
 from duebook.llm.frames import share_library, staged
 
-_SHARD = "bits int, ids binary, marks binary, cells binary, vectors binary"
+_SHARD = "bits int, item_bytes int, ids binary, marks binary, cells binary, vectors binary"
 _FOUND = "query_id long, query_hash long, vec_id long, score long"
 _QUERIES_PER_SCAN = 128
 _READ_AT_ONCE = 16
+# The most components in a shard or a block of queries, unless a single vector has more: 32 MB as doubles.
+_MOST_COMPONENTS = 1 << 22
 # Scores of vectors with a squared length below this fit 64 bits.
 _MOST_SQUARED_LENGTH = 9.2e18
 # The bounds are computed with doubles, and widened by this share for their rounding.
@@ -47,14 +52,12 @@ def build_approximation_file(vectors: DataFrame, *, bits: int = 6, shard_rows: i
     Rows take no part if the id, the vector or a component is null, or if the vector is so long that its
     scores could overflow 64 bits. Repeated rows are all indexed. There is no shuffle and no sample.
     """
-    if not 1 <= bits <= 8:
-        raise ValueError("a cell number has 1 to 8 bits")
+    if not 1 <= bits <= 8 or shard_rows < 1:
+        raise ValueError("a cell number has 1 to 8 bits, and a shard must hold a row")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), shard_rows):
-                ids, rows = batch.slice(start, shard_rows).columns
-                yield _Shard.of(ids.to_numpy(), _as_matrix(rows), bits).to_row()
+        for rows in _in_shards(batches, shard_rows):
+            yield _Shard.of(rows["vec_id"].to_numpy(), _as_matrix(rows["vector"]), bits).to_row()
 
     share_library(vectors.sparkSession)
     return staged(_usable(vectors).mapInArrow(build, _SHARD))
@@ -70,10 +73,11 @@ def search(
     id are no candidates. A repeated query is answered once, and different vectors under one id each get
     their ranking. A shorter vector counts as filled up with zeros. If either table is empty, so is the result.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if k < 1 or block_rows < 1:
+        raise ValueError("k must be positive, and a block must hold a row")
     asked = staged(_usable(queries).distinct().withColumn("query_hash", F.xxhash64("vec_id", "vector")))
-    block_count, lane_count = max(1, -(-asked.count() // block_rows)), max(1, index.count())
+    share_of_block = F.greatest(F.size("vector") / _MOST_COMPONENTS, F.lit(1 / block_rows))
+    block_count, lane_count = asked.agg(F.ceil(F.sum(share_of_block))).first()[0] or 1, index.count() or 1
     blocks = asked.groupBy(F.pmod("query_hash", F.lit(block_count)).alias("block"))
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "query_hash", "vector")).alias("queries"))
     shards = index.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lane_count)))
@@ -88,8 +92,9 @@ def search(
             for place in range(len(batch)):
                 shard = _Shard.from_row(batch.drop_columns("queries").slice(place, 1).to_pylist()[0])
                 block = batch["queries"][place].values
-                for start in range(0, len(block), _QUERIES_PER_SCAN):
-                    yield shard.answer(block.slice(start, _QUERIES_PER_SCAN), k, exclude_own)
+                step = _rows_that_fit(shard.vectors.shape[1], _QUERIES_PER_SCAN)
+                for start in range(0, len(block), step):
+                    yield shard.answer(block.slice(start, step), k, exclude_own)
 
     share_library(index.sparkSession)
     found = shards.join(blocks.hint("merge"), ["block", "lane"]).mapInArrow(scan, _FOUND)
@@ -100,7 +105,10 @@ def search(
 
 @dataclass(frozen=True)
 class _Shard:
-    """``vectors[i, d]`` lies between ``marks[c, d]`` and ``marks[c + 1, d]``, where ``c`` is ``cells[i, d]``."""
+    """``vectors[i, d]`` lies between ``marks[c, d]`` and ``marks[c + 1, d]``, where ``c`` is ``cells[i, d]``.
+
+    Vectors and marks are kept in the narrowest integers that hold them, since they travel to every block.
+    """
 
     bits: int
     ids: np.ndarray
@@ -110,22 +118,27 @@ class _Shard:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> _Shard:
+        bits = min(bits, len(vectors).bit_length())
+        vectors = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max()))
         marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, 2**bits + 1).astype(int)]
         cells = [np.searchsorted(inner, values) for inner, values in zip(marks[1:-1].T, vectors.T, strict=True)]
         return cls(bits, ids, marks, np.column_stack(cells).astype(np.uint8), vectors)
 
     @classmethod
     def from_row(cls, row: dict) -> _Shard:
-        ids, marks, vectors = (np.frombuffer(row[name], "<i8") for name in ("ids", "marks", "vectors"))
+        ids = np.frombuffer(row["ids"], "<i8")
+        marks, vectors = (np.frombuffer(row[name], f"<i{row['item_bytes']}") for name in ("marks", "vectors"))
         bits = np.unpackbits(np.frombuffer(row["cells"], np.uint8), count=vectors.size * row["bits"])
         cells = np.packbits(bits.reshape(len(ids), -1, row["bits"]), axis=2, bitorder="little")[:, :, 0]
         return cls(row["bits"], ids, marks.reshape(2 ** row["bits"] + 1, -1), cells, vectors.reshape(cells.shape))
 
     def to_row(self) -> pa.RecordBatch:
         cells = np.packbits(np.unpackbits(self.cells[:, :, None], axis=2, count=self.bits, bitorder="little"))
-        ids, marks, vectors = (values.astype("<i8").tobytes() for values in (self.ids, self.marks, self.vectors))
-        row = {"bits": np.int32(self.bits), "ids": ids, "marks": marks, "cells": cells.tobytes(), "vectors": vectors}
-        return pa.RecordBatch.from_pylist([row])
+        item_bytes = self.vectors.itemsize
+        marks, vectors = (values.astype(f"<i{item_bytes}").tobytes() for values in (self.marks, self.vectors))
+        sizes = {"bits": np.int32(self.bits), "item_bytes": np.int32(item_bytes)}
+        data = {"ids": self.ids.astype("<i8").tobytes(), "marks": marks, "cells": cells.tobytes(), "vectors": vectors}
+        return pa.RecordBatch.from_pylist([sizes | data])
 
     def answer(self, queries: pa.StructArray, k: int, exclude_own: bool) -> pa.RecordBatch:
         """The shard's best ``k`` for each of the queries."""
@@ -143,12 +156,18 @@ class _Shard:
         asking = {"query_id": np.repeat(query_ids, counts), "query_hash": np.repeat(hashes, counts)}
         return pa.record_batch(asking | {"vec_id": self.ids[rows], "score": scores})
 
+    @cached_property
+    def _boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centre of each vector's cell, and how far the cell reaches from there in every dimension."""
+        low, high = self.marks[:-1].astype(float), self.marks[1:].astype(float)
+        centre = (low + high) / 2
+        reach = (high - low) / 2 * (1 + _SLACK) + _SLACK * np.abs(centre)
+        return np.take_along_axis(centre, self.cells, axis=0), np.take_along_axis(reach, self.cells, axis=0)
+
     def _bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each query can have with each vector, from the cells alone."""
-        low, high = (np.take_along_axis(marks, self.cells, axis=0) for marks in (self.marks[:-1], self.marks[1:]))
-        centre = (low + high) / 2
-        middle = queries.astype(float) @ centre.T
-        margin = np.abs(queries).astype(float) @ ((high - low) / 2 * (1 + _SLACK) + _SLACK * np.abs(centre)).T
+        centre, reach = self._boxes
+        middle, margin = queries.astype(float) @ centre.T, np.abs(queries).astype(float) @ reach.T
         return middle - margin, middle + margin
 
     def _refine(self, query: np.ndarray, upper: np.ndarray, assured: float, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,12 +189,32 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & (squared_length < _MOST_SQUARED_LENGTH))
 
 
+def _in_shards(batches: Iterable[pa.RecordBatch], shard_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows as full shards. Lengths within one differ less than twofold, so padding adds little."""
+    held: dict[int, pa.RecordBatch] = {}
+    for batch in batches:
+        widths = 2 ** np.ceil(np.log2(batch["vector"].value_lengths().to_numpy().clip(min=1))).astype(np.int64)
+        for width in np.unique(widths).tolist():
+            rows = pa.concat_batches([held.get(width, batch[:0]), batch.filter(pa.array(widths == width))])
+            size = _rows_that_fit(width, shard_rows)
+            while len(rows) >= size:
+                yield rows[:size]
+                rows = rows[size:]
+            held[width] = rows
+    yield from filter(len, held.values())
+
+
+def _rows_that_fit(width: int, most: int) -> int:
+    return min(most, max(1, _MOST_COMPONENTS // width))
+
+
 def _as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled up with zeros, and cut to ``width`` if it is given."""
+    """The vectors as rows, filled up with zeros. Components beyond a given ``width`` would only meet zeros."""
+    vectors = pc.list_slice(vectors, 0, width) if width else vectors
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
+    matrix = np.zeros((len(vectors), width or max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    return matrix
 
 
 def _each_of(count: int) -> Column:

@@ -39,6 +39,30 @@ def test_the_result_is_exact(spark, bits, shard_rows, k):
     assert_same_rows(found.collect(), expected)
 
 
+def test_shards_fill_up_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    vectors = table(spark, [(number, [number, 1]) for number in range(200)], VECTORS).coalesce(1)
+    index = build_approximation_file(vectors, shard_rows=40)
+    assert [len(shard.ids) // 8 for shard in index.collect()] == [40] * 5
+
+
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    rows = [*((number, [number % 100, 1]) for number in range(5000)), (5000, [100] * 200_000)]
+    index = build_approximation_file(table(spark, rows, VECTORS).coalesce(1))
+    assert sum(len(shard.vectors) + len(shard.marks) + len(shard.cells) for shard in index.collect()) < 1_000_000
+    found = search(index, table(spark, [rows[1], rows[-1]], VECTORS), k=2, exclude_own=False)
+    expected = [(1, 1, 5000, 200), (1, 2, 99, 100), (5000, 1, 5000, 2_000_000_000), (5000, 2, 99, 10_000)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_components_at_the_edges_of_each_integer_width(spark):
+    values = [sign * (2**bits + step) for bits in (7, 15, 31) for step in (-1, 0, 1) for sign in (1, -1)]
+    index = build_approximation_file(table(spark, [(value, [value]) for value in values], VECTORS), shard_rows=1)
+    found = search(index, table(spark, [(0, [3])], VECTORS), k=len(values))
+    expected = [(0, rank, value, 3 * value) for rank, value in enumerate(sorted(values, reverse=True), 1)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_fixed_point_rounds_down_and_refuses_what_it_cannot_hold(spark):
     floats = table(spark, [([0.5, -0.001, nan, inf, -inf, 1e30, None],), (None,)], "embedding array<float>")
     assert [row[0] for row in floats.select(to_fixed_point("embedding")).collect()] == [[128, -1, *[None] * 5], None]
