@@ -26,7 +26,10 @@ from duebook.operators.graphs import connected_components
 from duebook.operators.joins import broadcast_if_few, lookup
 
 BLOCK_WEIGHT = 500_000
-"""The size of a block. A text weighs as many as it has shingles, plus a share that bounds the number of texts."""
+"""The size of a block. A text weighs as many as it has shingles, plus a share that bounds the number of texts.
+
+No text counts for more than a block: further blocks would stay empty, yet each would get a copy of it.
+"""
 
 _WEIGHT_PER_TEXT = 1000
 # The first order's prefix has one spare token for so many that a text must share. Similar texts then have not
@@ -93,7 +96,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, block_weight: int) -> None:
         self._similarity = similarity
-        self._block_count = F.ceil(F.sum(F.col("size") + _WEIGHT_PER_TEXT) / block_weight)
+        self._block_count = F.ceil(F.sum(F.least(F.col("size") + _WEIGHT_PER_TEXT, F.lit(block_weight))) / block_weight)
         self._order = docs.sparkSession.sparkContext.broadcast(RarityOrder.measure(docs, similarity.words))
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
         texts = texts.withColumn("member", F.xxhash64("text"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from duebook.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_components
+from duebook.llm.jaccard.join import _Join
 from duebook.llm.jaccard.shingles import RarityOrder
 from duebook.llm.jaccard.tiles import link_tile
 from tests.comparison import assert_same_rows
@@ -101,6 +102,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(result.collect(), [(*row, *["theirs"] * 4) for row in kept])
 
 
+def test_texts_far_heavier_than_a_block_are_not_copied_for_empty_blocks(spark, monkeypatch):
+    random = Random(8)
+    long = prose(random, 20_000)
+    join = _Join(documents(spark, [(1, long), (2, edited(random, long, 5))]), Similarity(), block_weight=1000)
+    assert {(link.a, link.b) for link in join.all_links().collect()} == {(1, 2)}
+    monkeypatch.setattr(join, "_link", lambda dealt, every_link: dealt)
+    assert {row["count"] for row in join.all_links().groupBy("hub", "doc_id").count().collect()} == {2}
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
