@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.frames import from_texts
 from duebook.llm.pages.blocks import HINTS, MARKS, Block, split_blocks
-from duebook.llm.pages.features import block_vectors
+from duebook.llm.pages.features import block_vectors, vector_slices
 from duebook.llm.pages.layouts import PageComposer
 from duebook.llm.pages.lstm import BlockLabeller
 
@@ -69,9 +69,10 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, *, threshold: f
     def extract(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
         for batch in batches:
             split = [split_blocks(html.decode(errors="replace")) for html in batch.cast(pa.large_binary()).to_pylist()]
-            kept = [scores >= threshold for scores in shared.value.probabilities(block_vectors(split))]
+            n_blocks = np.array([len(blocks) for blocks in split])
+            kept = [scores >= threshold for scores in shared.value.read_slices(vector_slices(split), n_blocks)]
             texts = ["\n".join(block.text for block in compress(*page)) for page in zip(split, kept, strict=True)]
-            yield texts, [len(blocks) for blocks in split], [int(keep.sum()) for keep in kept]
+            yield texts, n_blocks, [int(keep.sum()) for keep in kept]
 
     return from_texts(pages, extract, "text string, n_blocks long, n_kept long", "html")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,25 @@ from duebook.llm.words import LETTERS_AND_DIGITS, hash_words
 
 _WORD_BUCKETS = 64
 _SENTENCE_ENDS = ".!?…。"
+_BLOCKS_PER_SLICE = 4096
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     """For each page, a matrix with one row per block."""
+    return np.split(np.concatenate(list(vector_slices(pages))), _page_offsets(pages)[1:-1])
+
+
+def vector_slices(pages: Sequence[Sequence[Block]]) -> Iterator[np.ndarray]:
+    """The rows of all pages in order, a few thousand at a time, since a row is far larger than a short block."""
     blocks = [block for page in pages for block in page]
-    offsets = offsets_of(np.array([len(page) for page in pages]))
-    vectors = np.hstack([_tag_paths(blocks), _hashed_words(blocks), _layout(blocks, offsets)], dtype=np.float32)
-    return np.split(vectors, offsets[1:-1])
+    layout = _layout(blocks, _page_offsets(pages))
+    for start in range(0, max(len(blocks), 1), _BLOCKS_PER_SLICE):
+        part = slice(start, start + _BLOCKS_PER_SLICE)
+        yield np.hstack([_tag_paths(blocks[part]), _hashed_words(blocks[part]), layout[part]], dtype=np.float32)
+
+
+def _page_offsets(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    return offsets_of(np.array([len(page) for page in pages]))
 
 
 def _tag_paths(blocks: Sequence[Block]) -> np.ndarray:
@@ -40,7 +51,7 @@ def _hashed_words(blocks: Sequence[Block]) -> np.ndarray:
 
 def _layout(blocks: Sequence[Block], offsets: np.ndarray) -> np.ndarray:
     """Size and links, how much of the page's text lies around and before the block, and the steps to its neighbours."""
-    measures = [
+    measures = (
         (
             len(block.text),
             block.linked,
@@ -51,8 +62,8 @@ def _layout(blocks: Sequence[Block], offsets: np.ndarray) -> np.ndarray:
             block.element.parent.parent.chars,
         )
         for block in blocks
-    ]
-    chars, linked, is_sentence, depth, shared, in_parent, in_grandparent = np.array(measures, float).reshape(-1, 7).T
+    )
+    chars, linked, is_sentence, depth, shared, in_parent, in_grandparent = np.fromiter(measures, (float, 7)).T
     # A page's first block shares depth 0 with the one before, so nothing reaches from page to page.
     depth_before = np.append(0, depth)
     depth_before[offsets] = 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ _STATE = 24
 _PAGES_PER_STEP = 24
 _LEARNING_RATE = 0.012
 _WEIGHT_DECAY = 0.05
+_BLOCKS_AT_ONCE = 16_384
 
 
 class _Schedule:
@@ -69,9 +70,20 @@ class BlockLabeller:
 
     def probabilities(self, pages: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For the block vectors of each page, the probability that each block is main text."""
-        lengths = np.array([len(page) for page in pages])
-        schedule, embedded = _Schedule(lengths), self._embed(np.concatenate(pages))
-        _, logits = self._score(embedded, [step.state for step in self._read(embedded, schedule)], schedule)
+        return self.read_slices(pages, np.array([len(page) for page in pages]))
+
+    def read_slices(self, vectors: Iterable[np.ndarray], lengths: np.ndarray) -> list[np.ndarray]:
+        """:meth:`probabilities` for pages of these ``lengths``, whose vectors arrive cut at any places.
+
+        Only embeddings and states are kept, so even a very long page is read whole and in both directions.
+        """
+        schedule, embedded = _Schedule(lengths), np.concatenate([self._embed(part) for part in vectors])
+        states = np.empty((2, len(embedded), _STATE), embedded.dtype)
+        for step, (start, stop) in zip(self._read(embedded, schedule), schedule.steps, strict=True):
+            states[:, start:stop] = step.state
+        of_block, of_states = np.split(self.weights["score"], [_EMBEDDING])
+        context = schedule.in_page_order(states @ of_states.reshape(2, _STATE, 1)).sum(axis=0)
+        logits = (embedded @ of_block + context)[:, 0] + self.weights["score_bias"]
         return np.split(sigmoid(logits), offsets_of(lengths)[1:-1])
 
     def fit(self, pages: Sequence[np.ndarray], labels: Sequence[np.ndarray], steps: int, seed: int = 0) -> None:
@@ -113,12 +125,20 @@ class BlockLabeller:
     def _embed(self, vectors: np.ndarray) -> np.ndarray:
         return np.maximum(vectors @ self.weights["embed"] + self.weights["embed_bias"], 0)
 
+    def _gate_inputs(self, embedded: np.ndarray, schedule: _Schedule) -> Iterator[np.ndarray]:
+        """What the blocks of each step add to the gates, computed for many steps at a time."""
+        first = last = 0
+        for start, stop in schedule.steps:
+            if stop > last:
+                first, last = start, max(stop, start + _BLOCKS_AT_ONCE)
+                inputs = embedded[schedule.rows[:, first:last]] @ self.weights["read"] + self.weights["gate_bias"]
+            yield inputs[:, start - first : stop - first]
+
     def _read(self, embedded: np.ndarray, schedule: _Schedule) -> Iterator[_Step]:
-        inputs = embedded[schedule.rows] @ self.weights["read"] + self.weights["gate_bias"]
         state = cell = np.zeros((2, schedule.steps[0][1] if schedule.steps else 0, _STATE), embedded.dtype)
-        for start, stop in schedule.steps:
-            before = state[:, : stop - start], cell[:, : stop - start]
-            summed = inputs[:, start:stop] + before[0] @ self.weights["recur"]
+        for inputs in self._gate_inputs(embedded, schedule):
+            before = state[:, : inputs.shape[1]], cell[:, : inputs.shape[1]]
+            summed = inputs + before[0] @ self.weights["recur"]
             gates, proposal = sigmoid(summed[..., : 3 * _STATE]), np.tanh(summed[..., 3 * _STATE :])
             admit, keep, show = _three(gates)
             cell = keep * before[1] + admit * proposal
@@ -146,8 +166,7 @@ class BlockLabeller:
         self, embedded: np.ndarray, states: Sequence[np.ndarray], schedule: _Schedule
     ) -> tuple[np.ndarray, np.ndarray]:
         """What the last layer sees of each block, and its logit."""
-        read = np.concatenate([np.empty((2, 0, _STATE), embedded.dtype), *states], axis=1)
-        seen = np.hstack([embedded, *schedule.in_page_order(read)])
+        seen = np.hstack([embedded, *schedule.in_page_order(np.concatenate(states, axis=1))])
         return seen, (seen @ self.weights["score"])[:, 0] + self.weights["score_bias"]
 
 

@@ -7,10 +7,11 @@ from time import process_time
 import numpy as np
 import pytest
 
-from duebook.llm.pages import BlockLabeller, extract_main_text, train_block_labeller
+from duebook.llm.pages import BlockLabeller, extract_main_text, features, lstm, train_block_labeller
 from duebook.llm.pages.blocks import split_blocks
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import table, with_columns_named
+from tests.llm.memory import peak_bytes
 
 PAGES = "page_id long, html string"
 
@@ -122,6 +123,26 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_slicing_changes_no_probability(monkeypatch):
+    pages = [split_blocks(html) for html in ["", *LAYOUTS]]
+    vectors = features.block_vectors(pages)
+    model = BlockLabeller(vectors[0].shape[1])
+    at_once = np.concatenate(model.probabilities(vectors))
+    monkeypatch.setattr(features, "_BLOCKS_PER_SLICE", 5)
+    monkeypatch.setattr(lstm, "_BLOCKS_AT_ONCE", 4)
+    sliced = model.read_slices(features.vector_slices(pages), np.array([len(page) for page in pages]))
+    assert np.concatenate(sliced) == pytest.approx(at_once, abs=1e-6)
+
+
+def test_a_page_of_very_many_blocks_takes_less_memory_than_its_vectors(monkeypatch):
+    monkeypatch.setattr(features, "_BLOCKS_PER_SLICE", 100)
+    monkeypatch.setattr(lstm, "_BLOCKS_AT_ONCE", 100)
+    page = split_blocks("<table>" + "<tr><td>a<td>b c" * 2500)
+    (vectors,) = features.block_vectors([page])
+    model = BlockLabeller(vectors.shape[1])
+    assert peak_bytes(lambda: model.read_slices(features.vector_slices([page]), np.array([len(page)]))) < vectors.nbytes
+
+
 def test_context_reaches_both_ways_but_not_into_other_pages():
     random, model = np.random.default_rng(1), BlockLabeller(5)
     page, other = random.normal(size=(2, 5, 5)).astype("f")
