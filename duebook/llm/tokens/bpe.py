@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from duebook.llm.arrays import binary_column, offsets_of, ranges
+from duebook.llm.arrays import binary_column, flat_bytes, offsets_of
 from duebook.llm.tokens.chunks import ASCII_LETTERS, ASCII_SIGNS, ChunkedEncoder
 
 # The pre-tokens of a byte-level tokenizer, with slots for its letters, numbers and white space.
@@ -106,9 +106,8 @@ class BytePairCodec:
         """The texts of ``ids[offsets[i]:offsets[i + 1]]``. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
         nothing = len(self._offsets) - 2
         ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
-        starts = self._offsets[ids]
-        lengths = self._offsets[ids + 1] - starts
-        texts = binary_column(self._bytes[ranges(starts, lengths)], offsets_of(lengths)[offsets])
+        data, starts = flat_bytes(binary_column(self._bytes, self._offsets).take(ids))
+        texts = binary_column(data, starts[offsets])
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:

@@ -28,6 +28,7 @@ from duebook.llm.tokens import (
 from duebook.llm.tokens.library import library_encoder
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_columns_named
+from tests.llm.memory import peak_bytes
 
 FRAGMENTS = [
     *" \n\t\r\x1c\x85\xa0    　'<>=|.!-aZé1٣Σİ😀中̸́՘",
@@ -84,6 +85,13 @@ def test_any_ids_decode_like_the_library(codec, by_bytes, ids):
     assert decoded.to_pylist() == [by_bytes.decode(ids, skip_special_tokens=False)]
 
 
+def test_decoding_needs_no_index_per_byte(codec):
+    text = " understanding" * 200_000
+    encoded = codec.batch_encoder()(pa.array([text]))
+    assert codec.decode(*encoded).to_pylist() == [text]
+    assert peak_bytes(lambda: codec.decode(*encoded)) < 3 * len(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(read_tokenizer(WORD_TOKENIZER))
