@@ -61,10 +61,14 @@ WITH split AS (
 ), lines AS (
     SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
 ), normalised AS (
-    SELECT *, trim(regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')) AS plain FROM lines
+    SELECT *, trim(CASE
+        WHEN regexp_matches(line, '[\p{L}\p{N}]') THEN regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')
+        ELSE regexp_replace(line, '[\t-\r\x85\p{Z}]+', ' ', 'g')
+    END) AS plain
+    FROM lines
 ), judged AS (
     SELECT *, sum(length(line)) OVER (PARTITION BY doc_id ORDER BY place) AS stop,
-        length(plain) >= 30 AND row_number() OVER (PARTITION BY plain ORDER BY doc_id, place) > 1 AS goes
+        plain <> '' AND row_number() OVER (PARTITION BY plain ORDER BY doc_id, place) > 1 AS goes
     FROM normalised
 )
 SELECT doc_id,

@@ -22,18 +22,23 @@ UNITS = {
 
 
 def normalise(unit: Column) -> Column:
-    """A unit in lower case, with one space for every run of characters that are no letters, marks or digits."""
-    return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]++", " "))
+    """A unit in lower case, with one space for every run of characters that are no letters, marks or digits.
+
+    A unit without any letter or digit, such as a rule, keeps its signs, since nothing else tells it from others.
+    """
+    words = F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]++", " ")
+    signs = F.regexp_replace(unit, r"[\t-\r\x85\p{Z}]++", " ")
+    return F.trim(F.when(unit.rlike(r"[\p{L}\p{N}]"), words).otherwise(signs))
 
 
 def remove_repeated_units(
-    docs: DataFrame, *, unit: str = "line", min_chars: int = 30, rank: ColumnOrName = "doc_id"
+    docs: DataFrame, *, unit: str = "line", min_chars: int = 1, rank: ColumnOrName = "doc_id"
 ) -> DataFrame:
     """Keep only the first occurrence of every ``line`` or ``paragraph`` in the whole corpus.
 
-    Units are equal if they :func:`normalise` alike. Those shorter than ``min_chars`` then repeat by chance
-    and always stay, as do blank ones. The first occurrence is in the document of the least ``rank``, nulls
-    last; ties go by ``doc_id``, then by a hash of the text, then by the place in it.
+    Units are equal if they :func:`normalise` alike. Blank ones always stay, and a caller can spare short ones by
+    raising ``min_chars``, the least normalised length. The first occurrence is in the document of the least
+    ``rank``, nulls last; ties go by ``doc_id``, then by a hash of the text, then by the place in it.
 
     ``text`` is replaced by what remains (empty for null). ``removed`` lists the ``start`` and ``end`` of each
     removed unit in code points of the original text, with the document that it is ``kept_in``, and

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 from random import Random
 
+import duckdb
 from pyspark.sql import functions as F
 
+from duebook.llm.definitions import UNREPEATED_LINES_SQL
 from duebook.llm.line_dedup import remove_repeated_units
+from duebook.llm.queries import unrepeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named
 
@@ -24,8 +27,8 @@ def test_only_first_occurrences_stay(spark):
     for doc_id, text in rows:
         kept, removed = [], []
         for line in re.finditer(r"[^\n]*\n|[^\n]+", text or ""):
-            plain = re.sub(r"[\W_]+", " ", line[0].lower()).strip()
-            if len(plain) >= 30 and plain in keepers:
+            plain = re.sub(r"[\W_]+", " ", line[0].lower()).strip() or " ".join(line[0].split())
+            if plain and plain in keepers:
                 removed.append((*line.span(), keepers[plain]))
             else:
                 kept.append(line[0])
@@ -34,6 +37,20 @@ def test_only_first_occurrences_stay(spark):
     assert_same_rows(remove_repeated_units(documents(spark, rows)).collect(), expected)
 
 
+def test_short_and_wordless_repeats_go_and_blank_lines_stay(spark, tmp_path):
+    rows = [(1, "Read more\nx\n\n---\n❤️\nx\n"), (2, "read more!\n\n \t\n ---\n***\n✔️\n \t\nX")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (1, "Read more\nx\n\n---\n❤️\n", 1, 2, "20:22"),
+        (2, "\n \t\n***\n✔️\n \t\n", 3, 17, "0:11,15:20,30:31"),
+    ]
+    assert_same_rows(unrepeated_lines(spark, str(tmp_path)).collect(), expected)
+
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    assert_same_rows(database.sql(UNREPEATED_LINES_SQL).fetchall(), expected)
+
+
 def test_paragraphs_by_a_rank_with_ties_and_odd_ids(spark):
     rows = [(1, "a\nb\n\nc"), (2, "A b\n \n\nd"), (2, "A b\n \n\nd"), (3, "d\n\nc\n"), (None, "d\n\ne")]
     docs = with_columns_named(documents(spark, rows), "key rank unit removed")
