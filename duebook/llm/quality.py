@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import from_texts, text_of
+from duebook.llm.frames import from_texts, staged, text_of
 from duebook.llm.logistic import fit_logistic, sigmoid
 
 _LEVEL = 1
@@ -40,6 +40,14 @@ class CompressionClassifier:
     weights: tuple[float, float, float]
 
 
+@dataclass(frozen=True)
+class _Example:
+    """The digest of a whole training text, and as much of the text as a dictionary may learn from."""
+
+    digest: str
+    excerpt: bytes
+
+
 class _Contest:
     """Compresses texts with both dictionaries."""
 
@@ -69,8 +77,9 @@ def train_quality_classifier(
 ) -> CompressionClassifier:
     """Fit the classifier on documents whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
 
-    Training is bounded: it takes at most ``sample_rows`` documents of each class, chosen by hash, and at
-    most ``example_bytes`` of each. Null ids, null labels, ids with conflicting labels and empty texts
+    Training is bounded: it takes at most ``sample_rows`` documents of each class, chosen by hash. The
+    dictionaries get at most ``example_bytes`` of each, drawn evenly from its start to its end, and the
+    calibration reads the whole texts. Null ids, null labels, ids with conflicting labels and empty texts
     teach nothing, and repeated examples count once. Without bad examples every text will score 1, and with
     only bad ones 0.
     """
@@ -78,10 +87,9 @@ def train_quality_classifier(
     agreed = votes.where("quality IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     classes = (agreed.where(F.col("quality") == label) for label in (1, 0))
     chosen = F.broadcast(DataFrame.union(*(ids.orderBy(F.xxhash64("doc_id")).limit(sample_rows) for ids in classes)))
-    excerpts = docs.select("doc_id", F.substring(text_of().cast("binary"), 1, example_bytes).alias("text"))
-    examples = excerpts.join(chosen, "doc_id").groupBy("doc_id", "quality").agg(F.max("text").alias("text")).collect()
-    good, bad = (sorted({bytes(row.text) for row in examples if row.quality == label and row.text}) for label in (1, 0))
-    return _fit(good, bad)
+    labelled = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
+    sample = labelled.groupBy("doc_id", "quality").agg(F.max("text").alias("text")).where("text != ''")
+    return _fit(staged(sample.select("quality", F.sha2("text", 256).alias("digest"), "text")), example_bytes)
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier, *, threshold: float = 0.7) -> DataFrame:
@@ -102,14 +110,15 @@ def score_quality(docs: DataFrame, classifier: CompressionClassifier, *, thresho
     return from_texts(docs, score, "score double, predicted int")
 
 
-def _fit(good: list[bytes], bad: list[bytes]) -> CompressionClassifier:
+def _fit(sample: DataFrame, example_bytes: int) -> CompressionClassifier:
+    good, bad = _examples(sample, example_bytes)
     if not good or not bad:
         return CompressionClassifier(b"", b"", (0.0, 0.0, -_CERTAIN if bad else _CERTAIN))
-    good, bad = (sorted(texts, key=zlib.crc32) for texts in (good, bad))
-    seen_in = Counter(line for text in good + bad for line in set(text.split(b"\n")))
-    dictionaries = _dictionary(good[::2], seen_in), _dictionary(bad[::2], seen_in)
+    seen_in = Counter(line for example in good + bad for line in set(example.excerpt.split(b"\n")))
+    dictionaries = [_dictionary([example.excerpt for example in examples[::2]], seen_in) for examples in (good, bad)]
     unseen_good, unseen_bad = good[1::2] or good, bad[1::2] or bad
-    features = _Contest(*dictionaries).features(unseen_good + unseen_bad)
+    by_digest = _whole_text_features(sample, dictionaries)
+    features = np.array([by_digest[example.digest] for example in unseen_good + unseen_bad])
     targets = np.repeat([1.0, 0.0], [len(unseen_good), len(unseen_bad)])
 
     centre = np.append(features[:, :-1].mean(axis=0), 0)
@@ -119,6 +128,39 @@ def _fit(good: list[bytes], bad: list[bytes]) -> CompressionClassifier:
     return CompressionClassifier(*dictionaries, tuple(weights.tolist()))
 
 
+def _examples(sample: DataFrame, example_bytes: int) -> list[list[_Example]]:
+    """The distinct good and the distinct bad examples, each in the order of a hash."""
+
+    def draw(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
+        for texts in batches:
+            yield ([_excerpt(text, example_bytes) for text in texts.cast(pa.large_binary()).to_pylist()],)
+
+    rows = from_texts(sample, draw, "excerpt binary").drop("text").collect()
+    classes = ({_Example(row.digest, bytes(row.excerpt)) for row in rows if row.quality == label} for label in (1, 0))
+    return [sorted(examples, key=lambda example: (zlib.crc32(example.excerpt), example.digest)) for examples in classes]
+
+
+def _excerpt(text: bytes, limit: int) -> bytes:
+    """The text if it fits in ``limit`` bytes, or else evenly spaced pieces of it with line breaks between them."""
+    if len(text) <= limit:
+        return text
+    count = max(-(-limit // _PIECE_BYTES), 2)
+    size = max(limit // count - 1, 0)
+    starts = ((len(text) - size) * place // (count - 1) for place in range(count))
+    return b"\n".join(text[start : start + size] for start in starts)
+
+
+def _whole_text_features(sample: DataFrame, dictionaries: Sequence[bytes]) -> dict[str, list[float]]:
+    """The features of each text by its digest. The texts themselves stay on the executors."""
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
+        contest = _Contest(*dictionaries)
+        for texts in batches:
+            yield (contest.features(texts.cast(pa.large_binary()).to_pylist()).tolist(),)
+
+    return dict(from_texts(sample, measure, "features array<double>").select("digest", "features").collect())
+
+
 def _dictionary(texts: Sequence[bytes], seen_in: Counter[bytes]) -> bytes:
     """A dictionary of the texts without the lines that several examples share, since boilerplate says nothing."""
     own = [b"\n".join(line for line in text.split(b"\n") if seen_in[line] == 1) for text in texts]

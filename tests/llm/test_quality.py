@@ -34,6 +34,27 @@ def test_unseen_documents_are_told_apart(spark):
     assert len({(row.text or "", row.score) for row in scored}) == len({row.text or "" for row in scored})
 
 
+def test_texts_that_turn_bad_late_teach_their_bad_part(spark):
+    random = Random(7)
+    rows = [(n, f"{prose(random, 1200)} {(prose if n % 2 else junk)(random, 1800)}") for n in range(240)]
+    docs = documents(spark, rows)
+    classifier = train_quality_classifier(docs, table(spark, [(n, n % 2) for n in range(200)], LABELS))
+    assert b"$$$ " in classifier.bad and b"!! " in classifier.bad
+    assert all(row.predicted == row.doc_id % 2 for row in score_quality(docs, classifier).collect())
+
+
+def test_calibration_reads_what_lies_between_the_drawn_pieces(spark):
+    def trained(bad_middle):
+        ends, inside = Random(8), Random(9)
+        parts = [(prose(ends, 300), (prose if n % 2 else bad_middle)(inside, 600), prose(ends, 300)) for n in range(40)]
+        labels = table(spark, [(n, n % 2) for n in range(40)], LABELS)
+        return train_quality_classifier(documents(spark, enumerate(map(" ".join, parts))), labels, example_bytes=2048)
+
+    clean, spoilt = trained(prose), trained(junk)
+    assert (clean.good, clean.bad) == (spoilt.good, spoilt.bad)
+    assert clean.weights != spoilt.weights
+
+
 def test_training_does_not_depend_on_partitioning(spark):
     random = Random(6)
     docs = documents(spark, [(n, (prose if n % 2 else junk)(random, 50)) for n in range(200)])
