@@ -5,6 +5,9 @@ character. So each text is filed under signatures of the form (start, trimmed mi
 texts under one signature are a true pair: the join yields results, not candidates. The start of a pair
 must stop where two texts of the collection part ways, and so must its end. A text has few such forks
 however long it is, which keeps the number of signatures small even when thousands of names end alike.
+
+That is still some hundred signatures per text, and Spark takes exploded rows to be no larger than the rows they
+come from. Left to itself it would make them in one task and broadcast them, so every join here names its method.
 """
 
 from __future__ import annotations
@@ -20,14 +23,16 @@ MOST_EDITS = 2
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """For distinct values of ``text``, every pair ``text_a`` < ``text_b`` with its edit ``distance`` of 1 or 2."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = texts.select(F.xxhash64("text").alias("id"), "text")
-    filed = _signatures(checkpoint(known.join(_forks(known), "id")))
-    ids = filed.join(filed.withColumnRenamed("id", "other_id"), "signature").where("id < other_id")
+    spread = known.repartition(tasks, "id")
+    filed = _signatures(checkpoint(spread.join(_forks(spread).hint("merge"), "id")))
+    ids = filed.join(filed.withColumnRenamed("id", "other_id").hint("merge"), "signature").where("id < other_id")
     pairs = (
         ids.select("id", "other_id")
         .distinct()
-        .transform(lookup, known, "id", "inner")
-        .transform(lookup, known.toDF("other_id", "other"), "other_id", "inner")
+        .transform(lookup, known.hint("merge"), "id", "inner")
+        .transform(lookup, known.toDF("other_id", "other").hint("merge"), "other_id", "inner")
     )
     measured = pairs.select(
         F.least("text", "other").alias("text_a"),
@@ -51,7 +56,7 @@ def _forks(known: DataFrame) -> DataFrame:
     forks = steps.groupBy("stem").agg(F.min("next").alias("low"), F.max("next").alias("high")).where("low != high")
     forward, taken = F.col("forward"), F.col("taken")
     starts, ends = F.collect_set(F.when(forward, taken)), F.collect_set(F.when(~forward, taken))
-    at_forks = lookup(steps, forks.select("stem"), "stem", "left_semi")
+    at_forks = lookup(steps, forks.select("stem").hint("merge"), "stem", "left_semi")
     return at_forks.groupBy("id").agg(starts.alias("starts"), ends.alias("ends"))
 
 

@@ -50,8 +50,8 @@ def similar_customer_names(spark: SparkSession, source: str, *, least_length: in
     pairs = (
         near_pairs(cores)
         .union(respelled)
-        .transform(lookup, spellings.toDF("one", "text_a"), "text_a", "inner")
-        .transform(lookup, spellings.toDF("other", "text_b"), "text_b", "inner")
+        .transform(lookup, spellings.toDF("one", "text_a").hint("merge"), "text_a", "inner")
+        .transform(lookup, spellings.toDF("other", "text_b").hint("merge"), "text_b", "inner")
         .where("distance > 0 OR one < other")
     )
     return pairs.select(F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b"), "distance")

@@ -14,6 +14,7 @@ from duebook.operators.near_texts import near_pairs
 from duebook.plans.customers.matching import similar_customer_names
 from duebook.sources.workspace import write_table
 from tests.comparison import assert_same_rows, open_database
+from tests.ledgers import document
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -85,3 +86,11 @@ def test_similar_names(spark, rough, sample, scale):
     expected = [pair for pair in measured if pair[2] <= 2]
     assert {distance for *_, distance in expected} >= {0, 1}
     assert_same_rows(similar_customer_names(spark, source).collect(), expected)
+
+
+def test_neither_names_nor_their_signatures_are_broadcast(spark, ledger, capsys):
+    names = ["Acme Aviation", "ACME Aviation.", "Acme Aviaton", "Bolt Engine Works"]
+    pairs = similar_customer_names(spark, ledger(ar_documents=[document(name, customer_name=name) for name in names]))
+    assert_same_rows(pairs.collect(), [(names[1], names[0], 0), (names[0], names[2], 1), (names[1], names[2], 1)])
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
