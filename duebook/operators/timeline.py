@@ -10,28 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import present
-from duebook.functions.dates import instant_sql
+from duebook.functions.dates import instant, instant_sql
 from duebook.operators import aging, balances, credits, overdue
 from duebook.operators.joins import lookup
 from duebook.settings import DEFAULT_RULES, VOID, Rules
 from duebook.sources.ledger import Tables
+from duebook.sources.workspace import write_table
 
 AS_OF = "as_of"
 
 
-def overdue_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The overdue list at each of the cut-offs."""
+def overdue_by_cutoff(
+    tables: Tables, cutoffs: Sequence[datetime], rules: Rules = DEFAULT_RULES, *, reusable: bool = False
+) -> DataFrame:
+    """The overdue list at each of the cut-offs.
+
+    A ``reusable`` list has its spells in a scratch table, from which any cut-offs can be taken without a shuffle.
+    """
     cutoffs = sorted(set(cutoffs))
     open_spells = _open_spells(tables, cutoffs, rounded=False)
     marked = overdue.mark_voided_documents(open_spells, tables["ar_documents"])
     owing = balances.open_amount(marked, _paid_spells(open_spells, tables, cutoffs))
     chased = overdue.chased(owing, tables, cutoffs[-1], rules)
-    return overdue.past_due(_per_cutoff(chased, overdue.report_columns(), cutoffs), AS_OF)
+    per_cutoff = _per_cutoff_from_scratch_table if reusable else _per_cutoff
+    return overdue.past_due(per_cutoff(chased, overdue.report_columns(), cutoffs), AS_OF)
 
 
 def open_items_by_cutoff(tables: Tables, cutoffs: Sequence[datetime], rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,11 +99,28 @@ def _spells(changes: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> D
 
 def _per_cutoff(rows: DataFrame, columns: Sequence[Column | str], cutoffs: Sequence[datetime]) -> DataFrame:
     """The columns of each row, once per cut-off that lies in both its open spell and its paid spell."""
-    since, until = F.greatest("since", "paid_since"), F.least("until", "paid_until")
+    since, until = _open_and_paid_spell()
     covered = F.slice(_as_array(cutoffs), since + 1, F.greatest(until - since, F.lit(0)))
     return rows.where(since < until).select(covered.alias(AS_OF), *columns).withColumn(AS_OF, F.explode(AS_OF))
 
 
+def _per_cutoff_from_scratch_table(
+    rows: DataFrame, columns: Sequence[Column | str], cutoffs: Sequence[datetime]
+) -> DataFrame:
+    """Like :func:`_per_cutoff`. Each cut-off scans the stored spells, so no task yields more rows than it reads."""
+    since, until = _open_and_paid_spell()
+    spells = write_table(rows.where(since < until).select(since.alias("since"), until.alias("until"), *columns))
+    lists = (
+        spells.where(f"since <= {number} AND {number} < until").select(instant(cutoff).alias(AS_OF), "*")
+        for number, cutoff in enumerate(cutoffs)
+    )
+    return reduce(DataFrame.union, lists).drop("since", "until")
+
+
+def _open_and_paid_spell() -> tuple[Column, Column]:
+    return F.greatest("since", "paid_since"), F.least("until", "paid_until")
+
+
 def _first_to_see(time: str, cutoffs: Sequence[datetime]) -> Column:
     """The number of the first cut-off at or after the time; null if there is none."""
     cases = (f"WHEN {time} <= {instant_sql(cutoff)} THEN {number}" for number, cutoff in enumerate(cutoffs))

@@ -81,7 +81,8 @@ def overdue_weekly_backfill(
     """Store the overdue list of every week in a range, and total each week by company.
 
     Weeks that are stored already are skipped, so a stopped backfill carries on where it was;
-    ``recompute`` replaces them instead. One pass over the ledger yields and commits ``weeks_per_pass`` weeks.
+    ``recompute`` replaces them instead. The ledger is worked through once for all weeks, and each pass over the
+    result commits ``weeks_per_pass`` of them.
     """
     weeks = weekly(first_week, last_week)
     if not weeks:
@@ -89,11 +90,13 @@ def overdue_weekly_backfill(
     ledger = Ledger(spark, source)
     stored = DailyTable(spark, output_folder(spark, out, "overdue-weeks"), "as_of_day")
     missing = weeks if recompute else sorted(set(weeks) - stored.days())
-    for start in range(0, len(missing), weeks_per_pass):
-        days = missing[start : start + weeks_per_pass]
-        rows = overdue_by_cutoff(ledger, [datetime.combine(day, run_time) for day in days], rules)
-        stored.store(rows.withColumn("as_of_day", day_of(AS_OF)).drop(AS_OF), days)
-        logger.info("Stored %d weeks from %s to %s.", len(days), days[0], days[-1])
+    if missing:
+        lists = overdue_by_cutoff(ledger, [datetime.combine(day, run_time) for day in missing], rules, reusable=True)
+        rows = lists.withColumn("as_of_day", day_of(AS_OF)).drop(AS_OF)
+        for start in range(0, len(missing), weeks_per_pass):
+            days = missing[start : start + weeks_per_pass]
+            stored.store(rows.where(F.col("as_of_day").isin(days)), days)
+            logger.info("Stored %d weeks from %s to %s.", len(days), days[0], days[-1])
 
     return (
         stored.read()

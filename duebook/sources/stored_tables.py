@@ -134,10 +134,13 @@ class DailyTable:
         return set(self._load_by_day())
 
     def store(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Make ``rows`` the content of ``days``: of all of them, or of none if the job stops."""
+        """Make ``rows`` the content of ``days``: of all of them, or of none if the job stops.
+
+        The rows are not shuffled: each task writes one file for every day that it holds.
+        """
         load = self._root / f"{_next_number(self._root):08d}-days"
         draft = load.draft()
-        rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column).parquet(str(draft))
+        rows.write.partitionBy(self._day_column).parquet(str(draft))
         (draft / "_days").create(" ".join(day.isoformat() for day in days))
         (draft / "_schema").create(rows.schema.toDDL())
         draft.move_to(load)

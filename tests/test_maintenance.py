@@ -89,6 +89,25 @@ def test_a_backfill_resumes_and_recomputes_single_weeks(spark, ledger, out, monk
     assert totals(corrected) == {2: 100, 9: 100, 16: 70}
 
 
+def test_a_backfill_works_through_the_ledger_once_for_all_passes(spark, ledger, out, monkeypatch):
+    source = ledger(
+        ar_documents=[document("D1")],
+        invoice_headers=[header("D1")],
+        check_lines=[cheque("D1", 30, applied_at=at("06-10"))],
+    )
+    store, reads_ledger = DailyTable.store, []
+
+    def recorded(table, rows, days):
+        reads_ledger.append(any(source in file for file in rows.inputFiles()))
+        store(table, rows, days)
+
+    monkeypatch.setattr(DailyTable, "store", recorded)
+    totals = history.overdue_weekly_backfill(spark, source, first_week=date(2025, 5, 26), weeks_per_pass=2, out=out)
+    assert {row.as_of_day.day: row.total_oa for row in totals.collect()} == {2: 100, 9: 100, 16: 70, 23: 70, 30: 70}
+    assert reads_ledger == [False] * 3
+    assert sum(pq.read_metadata(file).num_rows for file in Path(out).rglob("*.parquet")) == 5
+
+
 def test_retention_keeps_a_summary_and_removes_nothing_twice(spark, ledger, out):
     old = logged("old", "DRY_RUN", at("03-31 23:59:59"), saved_file="a.html")
     straddling = [logged("straddling", "SUCCESS", at(day)) for day in ("03-01", "04-01", "04-01")]
