@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook import MailSettings
-from duebook.operators import letters
+from duebook.operators import letters, running
 from duebook.operators.skew import HOT_GROUP_SETTING
 from duebook.plans.reminders.runs import basic_statement_send, statement_archive, statement_letter_parts
 from duebook.plans.statements.grouping import statement_lines
 from duebook.plans.trace.mail import render_basic_statement, render_statement
 from duebook.settings import DEFAULT_AS_OF
+from duebook.sources.workspace import checkpoint
 from tests.comparison import defined_rows
-from tests.ledgers import document, header
+from tests.ledgers import contact, document, header
 
 
 class Letter(HTMLParser):
@@ -92,6 +93,23 @@ def test_a_statement_that_headers_multiply_is_spread_over_tasks(spark, configure
     assert max(len(task.lines) for task in tasks) < 10_000 / 3
 
 
+def test_a_hot_statement_makes_only_its_own_lines_be_stored_again(spark, ledger, configure, monkeypatch):
+    configure({HOT_GROUP_SETTING: 10})
+    stored = []
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(running, "checkpoint", recorded)
+    sizes = {"Large": 12} | {f"Small {number}": 2 for number in range(10)}
+    lines = [document(f"{name}/{line}", customer_name=name) for name, size in sizes.items() for line in range(size)]
+    # The address is made up for the test.
+    archive = statement_archive(spark, ledger(ar_documents=lines, contacts=[contact(1, "SA10", "ap@example.org")]))
+    assert {row.customer_name: len(Letter(row.html).rows) for row in archive.collect()} == sizes
+    assert [rows.count() for rows in stored] == [12, 12]
+
+
 def test_basic_statements_span_companies(spark, rough):
     def day(when):
         return f"{when:%m/%d/%Y}" if when else ""
