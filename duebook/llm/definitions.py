@@ -57,26 +57,42 @@ FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
 
 UNREPEATED_LINES_SQL = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(text, '[^\n]*\n|[^\n]+') AS lines FROM documents
-), lines AS (
-    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+    SELECT doc_id, true AS is_line, regexp_extract_all(text, '[^\n]*\n|[^\n]+') AS units FROM documents
+    UNION ALL
+    SELECT doc_id, false, regexp_extract_all(text, '[^.!?。！？\n]*(?:[.!?。！？]+[ \t\r]*\n?|\n)|[^.!?。！？\n]+')
+    FROM documents
+), units AS (
+    SELECT doc_id, is_line, unnest(units) AS unit, generate_subscripts(units, 1) AS place FROM split
 ), normalised AS (
-    SELECT *, trim(CASE
-        WHEN regexp_matches(line, '[\p{L}\p{N}]') THEN regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')
-        ELSE regexp_replace(line, '[\t-\r\x85\p{Z}]+', ' ', 'g')
+    SELECT *, length(unit) AS chars, trim(CASE
+        WHEN regexp_matches(unit, '[\p{L}\p{N}]') THEN regexp_replace(lower(unit), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')
+        ELSE regexp_replace(unit, '[\t-\r\x85\p{Z}]+', ' ', 'g')
     END) AS plain
-    FROM lines
+    FROM units
 ), judged AS (
-    SELECT *, sum(length(line)) OVER (PARTITION BY doc_id ORDER BY place) AS stop,
-        plain <> '' AND row_number() OVER (PARTITION BY plain ORDER BY doc_id, place) > 1 AS goes
+    SELECT *, sum(chars) OVER (PARTITION BY is_line, doc_id ORDER BY place) AS stop, stop - chars AS start,
+        plain <> '' AND row_number() OVER (PARTITION BY is_line, plain ORDER BY doc_id, place) > 1 AS repeats
     FROM normalised
+), runs AS (
+    SELECT *, count(*) FILTER (plain <> '' AND NOT repeats) OVER (PARTITION BY doc_id ORDER BY place) AS run
+    FROM judged WHERE NOT is_line
+), sentences AS (
+    SELECT s.*, CASE WHEN l.repeats THEN l.place END AS repeated_line,
+        l.repeats OR s.repeats AND sum(s.chars) FILTER (s.repeats) OVER (PARTITION BY s.doc_id, run) >= 150 AS goes
+    FROM runs s ASOF JOIN (FROM judged WHERE is_line) l ON s.doc_id = l.doc_id AND s.start >= l.start
+), stretches AS (
+    SELECT *, count(*) FILTER (NOT goes OR repeated_line IS NOT NULL) OVER (PARTITION BY doc_id ORDER BY place) AS gaps
+    FROM sentences
+), spans AS (
+    SELECT doc_id, goes, min(start) AS start, max(stop) AS stop, string_agg(unit, '' ORDER BY place) AS piece
+    FROM stretches GROUP BY doc_id, goes, repeated_line, CASE WHEN repeated_line IS NULL THEN gaps END
 )
 SELECT doc_id,
-    coalesce(string_agg(line, '' ORDER BY place) FILTER (NOT goes), '') AS text,
+    coalesce(string_agg(piece, '' ORDER BY start) FILTER (NOT goes), '') AS text,
     count(*) FILTER (goes) AS n_removed,
-    coalesce(sum(length(line)) FILTER (goes), 0)::BIGINT AS n_chars_removed,
-    coalesce(string_agg((stop - length(line)) || ':' || stop, ',' ORDER BY place) FILTER (goes), '') AS removed_spans
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+    coalesce(sum(stop - start) FILTER (goes), 0)::BIGINT AS n_chars_removed,
+    coalesce(string_agg(start || ':' || stop, ',' ORDER BY start) FILTER (goes), '') AS removed_spans
+FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
 """
 
 NEAREST_VECTORS_SQL = """

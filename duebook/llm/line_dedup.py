@@ -1,4 +1,4 @@
-"""Removing lines or paragraphs that a corpus repeats, with Spark's own functions.
+"""Removing lines, paragraphs and passages that a corpus repeats, with Spark's own functions.
 
 Only digests and offsets are grouped. The keeper of a digest is found by an aggregate and handed back by
 a join that adaptive execution can split, so a line that stands in every document is no burden on one task.
@@ -19,6 +19,8 @@ UNITS = {
     "line": r"[^\n]*+\n|[^\n]++",
     "paragraph": r"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\z)",
 }
+# A sentence ends with its line at the latest, so it lies within one unit of either kind.
+SENTENCE = r"[^.!?。！？\n]*+(?:[.!?。！？]++[ \t\r]*+\n?|\n)|[^.!?。！？\n]++"
 
 
 def normalise(unit: Column) -> Column:
@@ -32,7 +34,12 @@ def normalise(unit: Column) -> Column:
 
 
 def remove_repeated_units(
-    docs: DataFrame, *, unit: str = "line", min_chars: int = 1, rank: ColumnOrName = "doc_id"
+    docs: DataFrame,
+    *,
+    unit: str = "line",
+    min_chars: int = 1,
+    passage_chars: int | None = None,
+    rank: ColumnOrName = "doc_id",
 ) -> DataFrame:
     """Keep only the first occurrence of every ``line`` or ``paragraph`` in the whole corpus.
 
@@ -40,17 +47,20 @@ def remove_repeated_units(
     raising ``min_chars``, the least normalised length. The first occurrence is in the document of the least
     ``rank``, nulls last; ties go by ``doc_id``, then by a hash of the text, then by the place in it.
 
+    A passage that was copied into the middle of a line makes no equal units. With ``passage_chars``, sentences are
+    compared in the same way, and consecutive repeated ones go too if they have that many code points together.
+    Each unbroken stretch of them outside the removed units counts as one more unit.
+
     ``text`` is replaced by what remains (empty for null). ``removed`` lists the ``start`` and ``end`` of each
     removed unit in code points of the original text, with the document that it is ``kept_in``, and
     ``n_removed`` counts them. Rows with the same id and text count as one document and get the same result.
     """
     if unit not in UNITS:
         raise ValueError(f"the unit must be one of {list(UNITS)}")
-    units = staged(_units(docs, UNITS[unit], max(min_chars, 1), as_column(rank)))
-    occurrence = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "key", "start")
-    keepers = units.groupBy("digest").agg(F.min(occurrence).alias("keeper"), F.count("*").alias("copies"))
-    repeats = lookup(units, keepers.where("copies > 1"), "digest", "inner").where(occurrence != F.col("keeper"))
-    span = F.struct("start", "end", F.col("keeper.key.doc_id").alias("kept_in"), "byte_start", "byte_end")
+    repeats = _repeats(docs, UNITS[unit], max(min_chars, 1), as_column(rank))
+    if passage_chars is not None:
+        repeats = _with_passages(repeats, _repeats(docs, SENTENCE, 1, as_column(rank)), passage_chars)
+    span = F.struct("start", "end", "kept_in", "byte_start", "byte_end")
 
     def columns(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
@@ -63,8 +73,42 @@ def remove_repeated_units(
     return with_findings(docs, repeats.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans")), columns)
 
 
+def _repeats(docs: DataFrame, pattern: str, min_chars: int, rank: Column) -> DataFrame:
+    """Every unit that an earlier place has, with the document that it is ``kept_in``."""
+    units = staged(_units(docs, pattern, min_chars, rank))
+    occurrence = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "key", "start")
+    keepers = units.groupBy("digest").agg(F.min(occurrence).alias("keeper"), F.count("*").alias("copies"))
+    repeated = staged(keepers.where("copies > 1").drop("copies")).hint("merge")
+    repeats = lookup(units, repeated, "digest", "inner").where(occurrence != F.col("keeper"))
+    return repeats.withColumn("kept_in", F.col("keeper.key.doc_id")).drop("digest", "rank", "keeper")
+
+
+def _with_passages(units: DataFrame, sentences: DataFrame, least_chars: int) -> DataFrame:
+    """The spans of the repeated ``units``, and of what they leave of long runs of repeated ``sentences``."""
+    in_order, is_unit = Window.partitionBy("key").orderBy("start"), F.col("is_unit")
+    passages = (
+        sentences.withColumn("run", F.col("number") - F.row_number().over(in_order))
+        .withColumn("chars", F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("key", "run")))
+        .where(F.col("chars") >= least_chars)
+        .select(*units.columns, F.lit(False).alias("is_unit"))
+    )
+    disjoint = (
+        units.withColumn("is_unit", F.lit(True))
+        .unionByName(passages)
+        .withColumn("covered_to", F.max(F.when(is_unit, F.col("end")).otherwise(0)).over(in_order))
+        .where("is_unit OR start >= covered_to")
+    )
+    opens = is_unit | F.lag(is_unit).over(in_order) | (F.lag("end").over(in_order) < F.col("start"))
+    stretches = disjoint.withColumn("opens", opens).withColumn("stretch", F.count_if("opens").over(in_order))
+    return stretches.groupBy("key", "stretch").agg(
+        *(F.min(name).alias(name) for name in ("start", "byte_start")),
+        *(F.max(name).alias(name) for name in ("end", "byte_end")),
+        F.min_by("kept_in", "start").alias("kept_in"),
+    )
+
+
 def _units(docs: DataFrame, pattern: str, min_chars: int, rank: Column) -> DataFrame:
-    """The digest and offsets of every unit that is long enough to be compared."""
+    """The digest, offsets and running number of every unit that is long enough to be compared."""
     keyed = docs.select(row_key().alias("key"), rank.alias("rank"), text_of().alias("text"))
     split = keyed.select(
         "key", "rank", F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("place", "unit")
@@ -80,6 +124,7 @@ def _units(docs: DataFrame, pattern: str, min_chars: int, rank: Column) -> DataF
     once = measured.groupBy("key", "place", "chars", "bytes", "digest").agg(F.min("rank").alias("rank"))
     so_far = Window.partitionBy("key").orderBy("place")
     placed = once.withColumns({"end": F.sum("chars").over(so_far), "byte_end": F.sum("bytes").over(so_far)})
-    return placed.where("digest IS NOT NULL").selectExpr(
-        "digest", "rank", "key", "end - chars AS start", "end", "byte_end - bytes AS byte_start", "byte_end"
+    numbered = placed.withColumn("number", F.count("digest").over(so_far))
+    return numbered.where("digest IS NOT NULL").selectExpr(
+        "digest", "rank", "key", "number", "end - chars AS start", "end", "byte_end - bytes AS byte_start", "byte_end"
     )

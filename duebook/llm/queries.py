@@ -93,8 +93,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the lines that an earlier place in the corpus has, and their original offsets."""
-    cleaned = remove_repeated_units(corpus_table(spark, source, "documents"))
+    """Every document without the lines and long passages that an earlier place has, and their original offsets."""
+    cleaned = remove_repeated_units(corpus_table(spark, source, "documents"), passage_chars=150)
     return cleaned.select(
         "doc_id",
         "text",

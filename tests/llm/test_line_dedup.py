@@ -51,6 +51,27 @@ def test_short_and_wordless_repeats_go_and_blank_lines_stay(spark, tmp_path):
     assert_same_rows(database.sql(UNREPEATED_LINES_SQL).fetchall(), expected)
 
 
+def test_a_passage_copied_into_a_line_goes_and_a_chance_sentence_stays(spark, tmp_path):
+    random = Random(7)
+    one, two, three = (f"{prose(random, 17)}. " for _ in range(3))
+    passage = one + two + three
+    texts = [
+        f"First. {passage}Last.\nFooter",
+        f"Über uns. {passage}Ende.\nFooter",
+        f"Third. {two}Alone.",
+        f"Fourth. {one}\n\n{two}\nFooter\n{three}Over.",
+    ]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = sorted(unrepeated_lines(spark, str(tmp_path)).collect())
+    expected = [(texts[0], 0), ("Über uns. Ende.\n", 2), (texts[2], 0), ("Fourth. \nOver.", 4)]
+    assert [(row.text, row.n_removed) for row in result] == expected
+    assert result[1].removed_spans == f"10:{10 + len(passage)},{len(texts[1]) - 6}:{len(texts[1])}"
+
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    assert_same_rows(database.sql(UNREPEATED_LINES_SQL).fetchall(), result)
+
+
 def test_paragraphs_by_a_rank_with_ties_and_odd_ids(spark):
     rows = [(1, "a\nb\n\nc"), (2, "A b\n \n\nd"), (2, "A b\n \n\nd"), (3, "d\n\nc\n"), (None, "d\n\ne")]
     docs = with_columns_named(documents(spark, rows), "key rank unit removed")
