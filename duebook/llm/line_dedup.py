@@ -1,36 +1,48 @@
-"""Removing lines, paragraphs and passages that a corpus repeats, with Spark's own functions.
+"""Removing lines, paragraphs and passages that a corpus repeats.
 
-Only digests and offsets are grouped. The keeper of a digest is found by an aggregate and handed back by
-a join that adaptive execution can split, so a line that stands in every document is no burden on one task.
+A text is cut into units by the task that reads it, and only digests and offsets are grouped. The keeper of a
+digest is found by an aggregate and handed back by a join that adaptive execution can split, so a line that stands
+in every document is no burden on one task.
 """
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import ColumnOrName, as_column
-from duebook.llm.frames import row_key, staged, text_of, with_findings
+from duebook.llm.arrays import list_column, offsets_of
+from duebook.llm.frames import from_texts, row_key, staged, text_of, with_findings
 from duebook.llm.spans import replace_spans
 from duebook.operators.joins import lookup
 
 # A unit includes the break that ends it, so the units of a text add up to the text.
 UNITS = {
     "line": r"[^\n]*+\n|[^\n]++",
-    "paragraph": r"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\z)",
+    "paragraph": r"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\Z)",
 }
 # A sentence ends with its line at the latest, so it lies within one unit of either kind.
 SENTENCE = r"[^.!?。！？\n]*+(?:[.!?。！？]++[ \t\r]*+\n?|\n)|[^.!?。！？\n]++"
 
+_BLANKS = r"\t-\r\x85\p{Z}"
+# Words that are one space apart already make a single match, which costs less than a match for each.
+_SPACED_WORDS = r"[\p{L}\p{M}\p{N}]++(?: [\p{L}\p{M}\p{N}]++)*+"
+_SPLIT_SCHEMA = "units array<struct<unit: string, start: long, end: long, byte_start: long, byte_end: long>>"
+
 
 def normalise(unit: Column) -> Column:
     """A unit in lower case, with one space for every run of characters that are no letters, marks or digits.
 
     A unit without any letter or digit, such as a rule, keeps its signs, since nothing else tells it from others.
     """
-    words = F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]++", " ")
-    signs = F.regexp_replace(unit, r"[\t-\r\x85\p{Z}]++", " ")
-    return F.trim(F.when(unit.rlike(r"[\p{L}\p{N}]"), words).otherwise(signs))
+    words = F.array_join(F.regexp_extract_all(F.lower(unit), F.lit(_SPACED_WORDS), 0), " ")
+    signs = F.trim(F.regexp_replace(unit, f"[{_BLANKS}]++", " "))
+    return F.when(unit.rlike(r"[\p{L}\p{N}]"), words).otherwise(signs)
 
 
 def remove_repeated_units(
@@ -79,52 +91,59 @@ def _repeats(docs: DataFrame, pattern: str, min_chars: int, rank: Column) -> Dat
     occurrence = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "key", "start")
     keepers = units.groupBy("digest").agg(F.min(occurrence).alias("keeper"), F.count("*").alias("copies"))
     repeated = staged(keepers.where("copies > 1").drop("copies")).hint("merge")
-    repeats = lookup(units, repeated, "digest", "inner").where(occurrence != F.col("keeper"))
-    return repeats.withColumn("kept_in", F.col("keeper.key.doc_id")).drop("digest", "rank", "keeper")
+    repeats = lookup(units, repeated, "digest", "inner").where("start != keeper.start OR key != keeper.key")
+    found = staged(repeats.withColumn("kept_in", F.col("keeper.key.doc_id")).drop("digest", "rank", "keeper"))
+    # Rows with the same id and text each bring the same units.
+    return found.distinct()
 
 
 def _with_passages(units: DataFrame, sentences: DataFrame, least_chars: int) -> DataFrame:
     """The spans of the repeated ``units``, and of what they leave of long runs of repeated ``sentences``."""
-    in_order, is_unit = Window.partitionBy("key").orderBy("start"), F.col("is_unit")
-    passages = (
-        sentences.withColumn("run", F.col("number") - F.row_number().over(in_order))
-        .withColumn("chars", F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("key", "run")))
-        .where(F.col("chars") >= least_chars)
-        .select(*units.columns, F.lit(False).alias("is_unit"))
-    )
-    disjoint = (
-        units.withColumn("is_unit", F.lit(True))
-        .unionByName(passages)
-        .withColumn("covered_to", F.max(F.when(is_unit, F.col("end")).otherwise(0)).over(in_order))
-        .where("is_unit OR start >= covered_to")
-    )
-    opens = is_unit | F.lag(is_unit).over(in_order) | (F.lag("end").over(in_order) < F.col("start"))
-    stretches = disjoint.withColumn("opens", opens).withColumn("stretch", F.count_if("opens").over(in_order))
-    return stretches.groupBy("key", "stretch").agg(
+    is_unit, sentence_chars = F.col("is_unit"), F.expr("if(is_unit, 0, end - start)")
+    both = units.withColumn("is_unit", F.lit(True)).unionByName(sentences.withColumn("is_unit", F.lit(False)))
+    # Rows sort much faster by a number than by a struct, so the key is taken apart.
+    document = ["text_hash", "doc_id"]
+    so_far = Window.partitionBy(*document).orderBy("start", is_unit.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Along sentences that touch, ``skipped`` stays the same. So does ``run``, which also bridges blank lines.
+    marks = {
+        "run": F.col("number") - F.count_if(~is_unit).over(so_far),
+        "skipped": F.col("end") - F.sum(sentence_chars).over(so_far),
+        "covered_to": F.max(F.when(is_unit, F.col("end")).otherwise(0)).over(so_far),
+    }
+    marked = both.select("key.*", "*").withColumns(marks).withColumn("covered", F.expr("start < covered_to"))
+    stretches = marked.groupBy(*document, *marks, "covered", "is_unit").agg(
         *(F.min(name).alias(name) for name in ("start", "byte_start")),
         *(F.max(name).alias(name) for name in ("end", "byte_end")),
         F.min_by("kept_in", "start").alias("kept_in"),
     )
+    run_chars = F.sum(sentence_chars).over(Window.partitionBy(*document, "run"))
+    return (
+        stretches.withColumn("long_run", run_chars >= least_chars)
+        .where("is_unit OR long_run AND NOT covered")
+        .withColumn("key", F.struct("doc_id", "text_hash"))
+    )
 
 
 def _units(docs: DataFrame, pattern: str, min_chars: int, rank: Column) -> DataFrame:
     """The digest, offsets and running number of every unit that is long enough to be compared."""
-    keyed = docs.select(row_key().alias("key"), rank.alias("rank"), text_of().alias("text"))
-    split = keyed.select(
-        "key", "rank", F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("place", "unit")
-    )
-    measured = split.withColumn("plain", normalise(F.col("unit"))).select(
-        "key",
-        "rank",
-        "place",
-        F.length("unit").alias("chars"),
-        F.octet_length("unit").alias("bytes"),
-        F.when(F.length("plain") >= min_chars, F.unhex(F.md5("plain"))).alias("digest"),
-    )
-    once = measured.groupBy("key", "place", "chars", "bytes", "digest").agg(F.min("rank").alias("rank"))
-    so_far = Window.partitionBy("key").orderBy("place")
-    placed = once.withColumns({"end": F.sum("chars").over(so_far), "byte_end": F.sum("bytes").over(so_far)})
-    numbered = placed.withColumn("number", F.count("digest").over(so_far))
-    return numbered.where("digest IS NOT NULL").selectExpr(
-        "digest", "rank", "key", "number", "end - chars AS start", "end", "byte_end - bytes AS byte_start", "byte_end"
-    )
+    keyed = docs.select(row_key().alias("key"), rank.alias("rank"), F.make_valid_utf8(text_of()).alias("text"))
+    split = from_texts(keyed, lambda slices: ([_split(texts, pattern)] for texts in slices), _SPLIT_SCHEMA)
+    units = split.select("key", "rank", F.posexplode("units").alias("number", "found"))
+    # Filters cannot pass a generator, so the one on the length does not normalise the unit a second time.
+    plain = F.explode(F.array(normalise(F.col("found.unit")))).alias("plain")
+    compared = units.select("rank", "key", "number", "found.*", plain).where(F.length("plain") >= min_chars)
+    return compared.withColumn("digest", F.unhex(F.md5("plain"))).drop("unit", "plain")
+
+
+def _split(texts: pa.Array, pattern: str) -> pa.Array:
+    """For each text, its units that are not blank, with their offsets in code points and in bytes."""
+    by_text = pa.array(map(re.compile(pattern).findall, texts.to_pylist()), pa.list_(pa.string()))
+    units, offsets = by_text.flatten(), by_text.offsets.to_numpy()
+    fields = {"unit": units}
+    for prefix, lengths in (("", pc.utf8_length(units)), ("byte_", pc.binary_length(units))):
+        bounds = offsets_of(lengths.to_numpy())
+        text_starts = np.repeat(bounds[offsets[:-1]], np.diff(offsets))
+        fields |= {f"{prefix}start": bounds[:-1] - text_starts, f"{prefix}end": bounds[1:] - text_starts}
+    filled = pc.match_substring_regex(units, f"[^{_BLANKS}]").to_numpy(zero_copy_only=False)
+    found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return list_column(found.filter(filled), offsets_of(filled)[offsets])

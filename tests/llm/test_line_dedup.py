@@ -8,7 +8,9 @@ from random import Random
 import duckdb
 from pyspark.sql import functions as F
 
+from duebook.llm import line_dedup
 from duebook.llm.definitions import UNREPEATED_LINES_SQL
+from duebook.llm.frames import staged
 from duebook.llm.line_dedup import remove_repeated_units
 from duebook.llm.queries import unrepeated_lines
 from tests.comparison import assert_same_rows
@@ -72,6 +74,39 @@ def test_a_passage_copied_into_a_line_goes_and_a_chance_sentence_stays(spark, tm
     assert_same_rows(database.sql(UNREPEATED_LINES_SQL).fetchall(), result)
 
 
+def test_lines_and_sentences_get_their_offsets_without_a_shuffle(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows):
+        if {"digest", "byte_start"} <= set(rows.columns):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return staged(rows)
+
+    monkeypatch.setattr(line_dedup, "staged", explained)
+    docs = documents(spark, [(1, "Één. Twee.\nEinde"), (2, "Nul。Één. Twee. Drie.\n\nEinde")])
+    result = remove_repeated_units(docs, passage_chars=11).where("doc_id = 2").collect()
+    assert result == [(2, "Nul。Drie.\n\n", 2, [(4, 15, 1), (22, 27, 1)])]
+    assert [plan.count("Exchange") for plan in plans] == [0, 0]
+
+
+def test_passages_among_blank_and_removed_lines_in_rows_that_come_twice(spark, tmp_path):
+    random = Random(8)
+    sentences = [prose(random, random.randint(1, 9)) for _ in range(25)] + ["", "😀", "中文", "\u00a0\u2028", "x  y"]
+    ends = [". ", "?! ", "。", "！\t", ".\r\n", "\n", "\n\n", "\n\u3000\x85\n"]
+
+    def sentence() -> str:
+        return (prose(random, 5) if random.random() < 0.15 else random.choice(sentences)) + random.choice(ends)
+
+    rows = list(enumerate([*ODD_TEXTS, *("".join(sentence() for _ in range(count)) for count in range(120))]))
+    rows += [(200, f"{prose(Random(9), 100_000)}."), (201, f"New. {prose(Random(9), 100_000)}")]
+    documents(spark, rows * 2).write.parquet(f"{tmp_path}/documents.parquet")
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").distinct().create_view("documents")
+    expected = database.sql(UNREPEATED_LINES_SQL).fetchall()
+    assert_same_rows(unrepeated_lines(spark, str(tmp_path)).collect(), expected * 2)
+
+
 def test_paragraphs_by_a_rank_with_ties_and_odd_ids(spark):
     rows = [(1, "a\nb\n\nc"), (2, "A b\n \n\nd"), (2, "A b\n \n\nd"), (3, "d\n\nc\n"), (None, "d\n\ne")]
     docs = with_columns_named(documents(spark, rows), "key rank unit removed")
