run_catalog: let runs in a row share their overdue list

Symptom: Going from rehearsal to live run worked through the whole ledger five times, although the cut-off and settings never changed.
Evidence: On 0.13 GB, each run reopened the tables and rebuilt its invoices and statements; the three full lists alone took 189 MB of shuffle each.
Fix: run_reminders also takes a SharedLedger, which opens each table once and keeps the full list and the trial list on shared disk until the cut-off or settings change. Every run still writes its own letters, log and totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2756 -> 1480 s, shuffle 7.96 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 4.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 9110 -> 4566 s, shuffle 71.72 -> 33.43 GB, spill 0.00 -> 0.00 GB, read 58.82 -> 24.14 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2440 -> 1803 s, shuffle 7.75 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 4.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -44,9 +44,32 @@ class RunOptions(TypedDict, total=False):
     out: str | None
 
 
+class SharedLedger(Ledger):
+    """A ledger for several runs in a row, which then work out only once what they have in common.
+
+    The runs see each table as it was when it was first read. Make a new one to take in later rows.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self._terms: tuple[datetime, Rules, MailSettings] | None = None
+        self._worklists: dict[bool, tuple[DataFrame, DataFrame]] = {}
+
+    def worklist(
+        self, listed_only: bool, as_of: datetime, rules: Rules, mail: MailSettings
+    ) -> tuple[DataFrame, DataFrame]:
+        """A run's invoices and addressed statements, kept until a run has another cut-off or other settings."""
+        if self._terms != (as_of, rules, mail):
+            self._terms, self._worklists = (as_of, rules, mail), {}
+        if listed_only not in self._worklists:
+            invoices, addressed = _worklist(self._spark, self, listed_only, as_of, rules, mail)
+            self._worklists[listed_only] = invoices, checkpoint(addressed)
+        return self._worklists[listed_only]
+
+
 def run_reminders(
     spark: SparkSession,
-    source: str,
+    source: str | SharedLedger,
     mode: str = RunMode.DRY_RUN,
     *,
     as_of: datetime | None = None,
@@ -60,19 +83,18 @@ def run_reminders(
     The invoices come from the ledger, or from the exported CSV ``report`` if one is given. The cut-off
     is also the time of the run. A run that reaches customers needs both ``as_of`` and ``out``. An unknown
     mode, incomplete settings, a missing table or an unreadable report stop the run before it takes a label
-    or writes anything.
+    or writes anything. Give runs that follow each other one :class:`SharedLedger` as their ``source``.
     """
     mode = messages.check_mode(mode, mail)
     if mode.is_live:
         _require_for_live_run(mode, as_of, out)
     as_of = as_of or DEFAULT_AS_OF
     stationery = Stationery.reminder(spark, mail)
-    ledger = Ledger(spark, source)
-    covered = statements.is_listed(mail.trial_targets) if mode.listed_only else None
-    invoices = _reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules, covered)
-    invoices = checkpoint(statements.trial_targets(invoices, mail.trial_targets, mode.listed_only))
-    contacts = contacts_of(ledger["contacts"], invoices) if mode.listed_only else ledger["contacts"]
-    addressed = statements.customer_statements(invoices, contacts, rules, mail)
+    ledger = source if isinstance(source, SharedLedger) else Ledger(spark, source)
+    if isinstance(ledger, SharedLedger) and not report:
+        invoices, addressed = ledger.worklist(mode.listed_only, as_of, rules, mail)
+    else:
+        invoices, addressed = _worklist(spark, ledger, mode.listed_only, as_of, rules, mail, report)
     run = ReminderRun.start(spark, mode, as_of, mail, out, ledger["reminder_log"])
     return run.write(addressed, invoices, stationery)
 
@@ -315,6 +337,22 @@ def _archive(
     return run
 
 
+def _worklist(
+    spark: SparkSession,
+    ledger: Ledger,
+    listed_only: bool,
+    as_of: datetime,
+    rules: Rules,
+    mail: MailSettings,
+    report: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    covered = statements.is_listed(mail.trial_targets) if listed_only else None
+    invoices = _reported_invoices(spark, report, as_of) if report else _invoices(ledger, as_of, rules, covered)
+    invoices = checkpoint(statements.trial_targets(invoices, mail.trial_targets, listed_only))
+    contacts = contacts_of(ledger["contacts"], invoices) if listed_only else ledger["contacts"]
+    return invoices, statements.customer_statements(invoices, contacts, rules, mail)
+
+
 def _invoices(ledger: Ledger, as_of: datetime, rules: Rules, only: Column | None = None) -> DataFrame:
     rows = overdue.overdue_invoices(ledger, as_of, rules, only).drop("open_balance", "c_open_balance", "post_gl_date")
     return overdue.days_overdue(rows, as_of)

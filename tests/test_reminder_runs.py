@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from duebook import MailSettings
+from duebook import MailSettings, Rules
+from duebook.operators import overdue
 from duebook.operators.letters import whole_letters
 from duebook.operators.statements import STATEMENT_KEY
 from duebook.plans.overdue.reports import overdue_report_export
@@ -61,6 +63,11 @@ def queued(spark, out: str) -> list[tuple]:
     return sorted(RunStore(spark, out).read_envelopes(OUTBOX).select("run_label", *STATEMENT_KEY).collect())
 
 
+def written(run) -> list:
+    tables = (run.log(), run.envelopes(), run.letter_parts())
+    return [run.totals(), *(sorted(map(repr, rows.collect())) for rows in tables)]
+
+
 def test_a_dry_run_archives_logs_and_counts_but_queues_nothing(spark, source, out):
     run = runs.run_reminders(spark, source, mail=MAIL, out=out)
 
@@ -202,6 +209,38 @@ def test_nothing_overdue_gives_an_empty_run(spark, ledger, live):
     assert run.totals()["statements"] == 0
 
 
+def test_runs_on_a_shared_ledger_work_out_each_list_once(spark, source, live, monkeypatch):
+    monkeypatch.setattr(overdue, "chased", lists := Mock(wraps=overdue.chased))
+    shared = runs.SharedLedger(spark, source)
+    modes = ("dry-run", "trial-safe", "trial", "prod")
+    done = [runs.run_reminders(spark, shared, mode, mail=MAIL, **live) for mode in modes]
+    assert [run.totals()["statements"] for run in done] == [5, 2, 2, 5]
+    assert lists.call_count == 2
+
+
+def test_a_shared_ledger_follows_the_terms_of_each_run(spark, source, tmp_path, out):
+    def counts(**options):
+        totals = runs.run_reminders(spark, shared, out=out, **options).totals()
+        return totals["statements"], totals["trial_list"]["statements"]
+
+    shared, at_home = runs.SharedLedger(spark, source), Rules(excluded_companies=(2,))
+    (tmp_path / "edited.csv").write_text("customer_name,company_no,acct_no,due_date\nBolt,1,A2,2025-05-31\n")
+    assert counts() == (5, 0)
+    assert counts(report=str(tmp_path / "edited.csv")) == (1, 0)
+    assert counts(mail=MAIL) == (5, 2)
+    assert counts(mail=MAIL, rules=at_home) == (4, 2)
+    assert counts(mail=MAIL, rules=at_home, as_of=at("05-31")) == (0, 0)
+
+
+def test_sharing_a_ledger_with_nulls_and_repeats_changes_no_output(spark, rough, tmp_path):
+    shared = runs.SharedLedger(spark, rough)
+    for mode in ("dry-run", "trial", "prod"):
+        together = runs.run_reminders(spark, shared, mode, as_of=DEFAULT_AS_OF, out=f"{tmp_path}/together")
+        apart = runs.run_reminders(spark, rough, mode, as_of=DEFAULT_AS_OF, out=f"{tmp_path}/apart")
+        assert together.totals()["statements"] > 0
+        assert written(together) == written(apart)
+
+
 def test_a_run_from_an_edited_report_and_its_results(spark, source, tmp_path, out):
     (exported,) = overdue_report_export(spark, source).inputFiles()
     lines = Path(urlparse(exported).path).read_text("utf-8").splitlines()
