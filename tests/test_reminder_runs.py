@@ -241,6 +241,13 @@ def test_sharing_a_ledger_with_nulls_and_repeats_changes_no_output(spark, rough,
         assert written(together) == written(apart)
 
 
+def test_a_later_week_on_a_shared_ledger_with_nulls_and_repeats_gets_its_own_letters(spark, rough, tmp_path, out):
+    shared = runs.SharedLedger(spark, rough)
+    earlier, later = (runs.run_reminders(spark, shared, as_of=at(f"06-{day} 12:00"), out=out) for day in (23, 30))
+    assert written(later) == written(runs.run_reminders(spark, rough, out=f"{tmp_path}/apart"))
+    assert {row.run_label for row in archived_letter_lookup(spark, out).collect()} == {earlier.label, later.label}
+
+
 def test_a_run_from_an_edited_report_and_its_results(spark, source, tmp_path, out):
     (exported,) = overdue_report_export(spark, source).inputFiles()
     lines = Path(urlparse(exported).path).read_text("utf-8").splitlines()
